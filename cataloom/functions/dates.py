@@ -1,4 +1,4 @@
-"""Reading air dates, which the site gives as free text."""
+"""Air dates, which the site gives as free text, and spans of time."""
 
 from cataloom.functions.text import matches, replaced, strip
 
@@ -22,3 +22,8 @@ def is_real_date(numbers: str) -> str:
 def iso_date(numbers: str) -> str:
     """``numbers`` as YYYY, YYYY-MM or YYYY-MM-DD."""
     return replaced(f"array_join(CAST({numbers} AS ARRAY<STRING>), '-')", r"-(?=[0-9]\b)", "-0")
+
+
+def millis_between(start: str, end: str) -> str:
+    """Milliseconds between two zoneless times. ``timestampdiff`` would apply the session's summer time."""
+    return f"(({end} - {start}) DIV INTERVAL '0.001' SECOND)"

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from cataloom.functions.dates import millis_between
 from cataloom.functions.sql import named, with_columns
 from cataloom.functions.text import captured, matches, strip_end
 from cataloom.operators.ordering import last_before, mark_middle, scan_ordered
@@ -59,7 +60,7 @@ def crawl_runs(events: DataFrame) -> DataFrame:
         .agg(
             *named(
                 started_at="min_by(logged_at, line_no)",
-                seconds="timestampdiff(MILLISECOND, min_by(logged_at, line_no), max_by(logged_at, line_no)) / 1000",
+                seconds=millis_between("min_by(logged_at, line_no)", "max_by(logged_at, line_no)") + " / 1000",
                 finished="bool_or(event = 'finish')",
                 n_requested="count_if(event = 'request')",
                 n_skipped="count_if(event = 'skip')",
@@ -84,7 +85,7 @@ def page_timings(events: DataFrame) -> DataFrame:
         .selectExpr("*", f"{phase} AS phase", "date(visit.logged_at) AS log_date", "visit.line_no AS request_line")
         .where("visit.event = 'request' AND phase IS NOT NULL")
         .groupBy("listing_id", "request_line", "log_date", "phase")
-        .agg(*named(millis="min_by(timestampdiff(MILLISECOND, visit.logged_at, logged_at), line_no)"))
+        .agg(*named(millis=f"min_by({millis_between('visit.logged_at', 'logged_at')}, line_no)"))
         .groupBy("log_date", "phase", "millis")
         .agg(*named(n="count(*)"))
     )

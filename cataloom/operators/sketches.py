@@ -23,7 +23,7 @@ _NAMES_TRACKED = 24_000
 def approx_dataset_profile(lines: DataFrame) -> DataFrame:
     """Per month and for ``all``: the records, and estimates of the different records, titles and actors."""
     values = with_fingerprint(load_lines(lines)).selectExpr(
-        "date_format(appended_at, 'yyyy-MM') AS period",
+        "left(string(date(appended_at)), 7) AS period",
         f"{_MERGE_GROUP} AS merge_group",
         f"""posexplode(concat(
             array(hex(fingerprint), nullif(detail_url, '')), {known_names("voice_actors")})) AS (place, value)""",

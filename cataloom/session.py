@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 
 import cataloom
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the session has no value of its own.
 _PREFERRED = {
     # Markup and JSON compress well and are costly to parse, so even small files are worth splitting.
@@ -18,7 +24,7 @@ _PREFERRED = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for running the jobs. ``master`` defaults to what spark-submit names."""
-    builder = SparkSession.builder.appName("cataloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cataloom").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     return tune(builder.config(map=dict(settings or {})).getOrCreate())
