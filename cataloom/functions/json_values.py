@@ -4,9 +4,22 @@ Spark's JSON reader would turn an array line into several rows, coerce types, an
 absent key alike. A VARIANT keeps all of that apart without leaving the JVM.
 """
 
+import re
+from collections.abc import Sequence
+
 from cataloom.functions.sql import listed, quoted
 from cataloom.functions.text import replaced
-from cataloom.record import COUNT, NAMES, NUMBER, TEXT
+from cataloom.record import COUNT, NAMES, NUMBER, TEXT, Field
+
+# The plainest spellings of each type, which any JSON reader takes the same way.
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_STRING = rf'"{_UNESCAPED}(?:\\["\\/bfnrt]{_UNESCAPED})*+"'
+_PLAIN_VALUE = {
+    TEXT: _STRING,
+    COUNT: "(?:0|[1-9][0-9]{0,17})",
+    NUMBER: r"(?:0|[1-9][0-9]{0,14})\.[0-9]{1,17}",
+    NAMES: rf"\[(?:{_STRING}(?:, ?{_STRING})*+)?\]",
+}
 
 # Everything up to the next number with a fraction or exponent, then that number in three parts.
 _UP_TO_FLOAT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
@@ -14,6 +27,12 @@ _SIGN_OF_ZERO = r"(?:-(?=0(?:\.0++)?+(?![.\d])))?+"
 _FLOAT = r"(-?\d++(?:\.\d++)?+)(?:[eE]([+-]?)(\d++))?"
 
 
+def object_pattern(fields: Sequence[Field]) -> str:
+    """A pattern for plainly spelt objects with the first of ``fields`` and any others, in their order."""
+    first, *others = (f'"{re.escape(field.key)}": ?{_PLAIN_VALUE[field.type]}' for field in fields)
+    return r"\A\{" + first + "".join(f"(?:, ?{other})?+" for other in others) + r"\}\r?\z"
+
+
 def parse_sealed(text: str) -> str:
     """Parse ``text`` inside an object that ends with the text's own hash.
 
@@ -54,9 +73,7 @@ def typed(value: str, wanted: str) -> str:
             WHEN 'BIGINT' THEN true
             WHEN 'DOUBLE' THEN {as_double} = {converted} AND {as_double} < pow(2, 63)
             ELSE {stored_as} LIKE 'DECIMAL(%,0)' END""",
-        # Searching a list for something that it lacks gives null exactly if the list holds a null.
-        NAMES: f"""{stored_as} IN ('ARRAY<STRING>', 'ARRAY<VOID>')
-            AND array_contains(array_remove({converted}, ''), '') IS NOT NULL""",
+        NAMES: f"{stored_as} IN ('ARRAY<STRING>', 'ARRAY<VOID>') AND forall({converted}, name -> name IS NOT NULL)",
     }
     return f"if({fits[wanted]}, {converted}, NULL)"
 
@@ -71,12 +88,9 @@ def is_zero(value: str) -> str:
     return f"({value} IS NULL OR try_cast({value} AS DOUBLE) <=> 0 AND schema_of_variant({value}) <> 'STRING')"
 
 
-def is_empty(value: str, *empty_texts: str) -> str:
-    """Zero as above, null, an empty string, list or object, or one of ``empty_texts``."""
-    return f"""CASE schema_of_variant({value})
-        WHEN 'STRING' THEN try_cast({value} AS STRING) IN ({listed(map(quoted, ("", *empty_texts)))})
-        WHEN 'ARRAY<STRING>' THEN false
-        ELSE {is_zero(value)} OR to_json({value}) IN ('null', '[]', '{{}}') END"""
+def is_empty(value: str) -> str:
+    """Zero as above, null, or an empty string, list or object."""
+    return f"""({is_zero(value)} OR to_json({value}) IN ('null', '""', '[]', '{{}}'))"""
 
 
 def canonical(text: str) -> str:

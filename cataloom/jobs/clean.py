@@ -18,7 +18,7 @@ def clean_dataset(lines: DataFrame, output: str, site: Site = CATALOG_SITE) -> D
     (the lines that do not load) and ``report`` (JSON that accounts for every line).
     """
     cleaned = clean_records(with_raw_rejects(parse_lines(lines)), site).selectExpr(
-        *SAVE_ORDER, "doc IS NOT NULL AS loads", "reason", "raw", *COLUMNS, "changes"
+        *SAVE_ORDER, "loads", "reason", "raw", *COLUMNS, "changes"
     )
     cleaned = materialize(cleaned, "cleaned-lines")
     kept = save_table(distinct_records(cleaned), f"{output}/records")

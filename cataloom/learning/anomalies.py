@@ -1,8 +1,9 @@
 """Finding records that were probably misread although none of the fields in question is missing.
 
-Every value is reduced to its shape, such as "9年9月9日" for a date or "A" for a Latin name. Records
+Every value is reduced to its shape, such as "Y年9月9日" for a date or "A" for a name. Records
 that lack no checked field show which shapes are normal. A value is as surprising as its shape is
-rarer there than the field's commonest: a name in the date, say, or a year among the episodes.
+rarer there than the field's commonest, and more so if another field has that shape more often:
+a name in the date, say, or a month as the director.
 """
 
 from pyspark.sql import DataFrame
@@ -12,43 +13,50 @@ from cataloom.functions.sql import listed, named, quoted, with_columns
 from cataloom.functions.text import replaced
 from cataloom.operators.ordering import row_number, scan_ordered
 from cataloom.operators.quality import FLAGS, missing_flags
-from cataloom.operators.records import LINE_KEY, load_lines, raw_value, with_fields
+from cataloom.operators.records import LINE_KEY, if_irregular, load_lines, raw_value
 from cataloom.operators.skew import lookup
-from cataloom.record import NAME_SEPARATOR
+from cataloom.record import CHECKED_COLUMNS, NAME_SEPARATOR
 from cataloom.workspace import materialize
 
+_RECORD = (*LINE_KEY, "title", "detail_url")
+
 
 def suspicious_records(lines: DataFrame, min_bits: float = 7.0) -> DataFrame:
     """The records with a surprising value, ranked for review by their total ``surprise`` in bits.
 
-    By default a value counts if its shape is at least 128 times rarer than the commonest.
+    By default a value counts from 7 bits, which are odds of 128 to 1 against it.
     """
-    shapes = listed(
-        f"'{name}', if(missing_{name}, NULL, if({name} IS NULL, concat('<', {json_type(raw_value(name))}, '>'), {shape}))"
-        for name, shape in _shapes().items()
-    )
-    records = missing_flags(with_fields(load_lines(lines))).selectExpr(
-        *LINE_KEY, "title", "detail_url", f"NOT ({' OR '.join(FLAGS)}) AS is_complete", f"map({shapes}) AS shapes"
+    shapes = listed(f"'{name}', {_shape_or_type(name, shape)}" for name, shape in _shapes().items())
+    records = missing_flags(load_lines(lines, ["detail_url", *CHECKED_COLUMNS])).selectExpr(
+        *_RECORD, f"NOT ({' OR '.join(FLAGS)}) AS is_complete", f"map({shapes}) AS shapes"
     )
     values = (
         materialize(records, "record-shapes")
-        .selectExpr("* EXCEPT (shapes)", "explode(shapes) AS (field, shape)")
+        .selectExpr(*_RECORD, "is_complete", "explode(shapes) AS (field, shape)")
         .where("shape IS NOT NULL")
     )
-    counts = values.groupBy("field", "shape").agg(*named(n_normal="count_if(is_complete)"))
-    commonest = counts.groupBy("field").agg(*named(n_commonest="max(n_normal)"))
-    surprising = (
-        lookup(counts, commonest, "field")
-        .selectExpr("field", "shape", "CAST(log2((n_commonest + 1) / (n_normal + 1)) AS DECIMAL(5, 2)) AS bits")
-        .where(f"bits >= {min_bits}")
-    )
+    reasons = "sort_array(collect_list(concat(field, ' looks like ', shape)))"
     suspects = (
-        lookup(values, surprising, ["field", "shape"], "inner")
-        .groupBy(*LINE_KEY, "title", "detail_url")
-        .agg(*named(surprise="double(sum(bits))", reasons="sort_array(collect_list(concat(field, ' looks like ', shape)))"))
+        lookup(values, _surprise_by_shape(values).where(f"bits >= {min_bits}"), ["field", "shape"], "inner")
+        .groupBy(*_RECORD)
+        .agg(*named(surprise="double(sum(bits))", mildness="-sum(bits)", reasons=reasons))
     )
-    ranked = scan_ordered(with_columns(suspects, mildness="-surprise"), [], ["mildness", *LINE_KEY], review_rank=row_number())
-    return ranked.select("review_rank", *suspects.columns)
+    ranked = scan_ordered(suspects, [], ["mildness", *LINE_KEY], review_rank=row_number())
+    return ranked.select("review_rank", *_RECORD, "surprise", "reasons")
+
+
+def _surprise_by_shape(values: DataFrame) -> DataFrame:
+    """The ``bits`` of each field and shape, as a decimal so that sums do not depend on their order."""
+    counts = values.groupBy("field", "shape").agg(*named(n="count_if(is_complete) + 1"))
+    commonest = counts.groupBy("field").agg(*named(n_commonest="max(n)"))
+    bits = "log2(n_commonest / n) + log2(max(n) OVER (PARTITION BY shape) / n)"
+    return lookup(counts, commonest, "field").selectExpr("field", "shape", f"CAST({bits} AS DECIMAL(5, 2)) AS bits")
+
+
+def _shape_or_type(column: str, shape: str) -> str:
+    """Null for a missing value, and the JSON type in angle brackets for a value of the wrong type."""
+    wrong_type = f"concat('<', {if_irregular(json_type(raw_value(column)))}, '>')"
+    return f"CASE WHEN missing_{column} THEN NULL WHEN {column} IS NULL THEN {wrong_type} ELSE {shape} END"
 
 
 def _shapes() -> dict[str, str]:
@@ -66,9 +74,10 @@ def _shapes() -> dict[str, str]:
 
 
 def _text_shape(text: str) -> str:
-    """Runs of digits become 9 and runs of words A, while a lone letter such as a unit stays."""
-    return replaced(replaced(text, r"\p{L}[\p{L} ・、]++", "A"), r"\p{Nd}++", "9")
+    """Words become A, four digits Y and other numbers 9, while a lone letter such as a unit stays."""
+    without_words = replaced(text, r"\p{L}[\p{L} ・、]++", "A")
+    return replaced(replaced(without_words, r"(?<!\d)\d{4}(?!\d)", "Y"), r"\p{Nd}++", "9")
 
 
 def _number_shape(number: str) -> str:
-    return replaced(f"string({number})", "[0-9]", "9")
+    return replaced(f"string({number})", "[0-9]", "#")

@@ -28,6 +28,12 @@ _TRAITS = {
 # A track record counts as if it began with this many titles of average score.
 _PRIOR_TITLES = 2
 
+_FEATURES = {
+    "votes_known": "int(popularity IS NOT NULL)",
+    "log_votes": "coalesce(popularity, 0)",
+    **{f"{kind}_record": f"coalesce(avg(track_record) FILTER (WHERE kind = '{kind}'), 0)" for kind in _TRAITS},
+}
+
 
 def predict_score(titles: DataFrame) -> DataFrame:
     """A ``predicted_score`` for the held-out and the unrated titles.
@@ -35,22 +41,17 @@ def predict_score(titles: DataFrame) -> DataFrame:
     ``baseline_score`` is the mean score of the training titles.
     """
     traits = listed(f"'{kind}', array_distinct({values})" for kind, values in _TRAITS.items())
-    described = titles.selectExpr(
-        "detail_url", "if(score > 0, score, NULL) AS actual_score", "ln(votes) AS popularity", f"map({traits}) AS traits"
+    described = titles.select(
+        "detail_url", *named(actual_score="if(score > 0, score, NULL)", popularity="ln(votes)", traits=f"map({traits})")
     )
-    described = with_columns(with_split(described, "actual_score"), label=f"if({TRAINING}, {_on_scale('actual_score')}, NULL)")
-    described = materialize(described, "title-traits")
-    mean_score, mean_popularity = described.where(TRAINING).selectExpr("avg(label)", "coalesce(avg(popularity), 0)").first()
+    label = f"if({TRAINING}, {_on_scale('actual_score')}, NULL)"
+    described = materialize(with_columns(with_split(described, "actual_score"), label=label), "title-traits")
+    mean_score = described.selectExpr("avg(label)").first()[0]
     if mean_score is None:
         predictions = with_columns(described, predicted_score="double(NULL)", baseline_score="double(NULL)")
     else:
-        examples = _examples(described, mean_score, mean_popularity)
-        model = LinearRegression(solver="normal", regParam=0.001).fit(examples.where(TRAINING))
-        predictions = with_columns(
-            model.transform(examples.where(f"NOT {TRAINING}")),
-            predicted_score=_on_scale("prediction"),
-            baseline_score=f"{mean_score}D",
-        )
+        predictions = _regress(materialize(_examples(described, mean_score), "score-examples"), mean_score)
+        predictions = with_columns(predictions, predicted_score=_on_scale("prediction"), baseline_score=f"{mean_score}D")
     return predictions.select("detail_url", "split", "actual_score", "predicted_score", "baseline_score")
 
 
@@ -65,23 +66,29 @@ def error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _examples(described: DataFrame, mean_score: float, mean_popularity: float) -> DataFrame:
-    """One feature vector per title. A training title's own score is left out of its track records."""
+def _examples(described: DataFrame, mean_score: float) -> DataFrame:
+    """The features of each title. A training title's own score is left out of its track records."""
     title = ["detail_url", "split", "actual_score", "label", "popularity"]
     traits = described.selectExpr(*title, f"label - {mean_score}D AS excess", "explode(traits) AS (kind, of_kind)")
     traits = traits.selectExpr(*title, "excess", "kind", "explode(of_kind) AS value")
-    totals = traits.where(TRAINING).groupBy("kind", "value").agg(*named(total_excess="sum(excess)", n_titles="count(*)"))
-    records = with_columns(
-        lookup(traits, totals, ["kind", "value"]),
-        other_excess="total_excess - coalesce(excess, 0)",
-        n_others="n_titles - int(excess IS NOT NULL)",
-    )
-    features = {"votes_known": "int(popularity IS NOT NULL)", "log_votes": f"coalesce(popularity, {mean_popularity}D)"}
-    for kind in _TRAITS:
-        of_kind = f"FILTER (WHERE kind = '{kind}' AND n_others > 0)"
-        features[f"{kind}_record"] = f"coalesce(avg(other_excess / (n_others + {_PRIOR_TITLES})) {of_kind}, 0)"
-    examples = materialize(records.groupBy(*title).agg(*named(**features)), "score-examples")
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    totals = traits.where(TRAINING).groupBy("kind", "value").agg(*named(total="sum(excess)", n_titles="count(*)"))
+    n_others = "(n_titles - int(excess IS NOT NULL))"
+    track_record = f"if({n_others} > 0, (total - coalesce(excess, 0)) / ({n_others} + {_PRIOR_TITLES}), NULL)"
+    records = with_columns(lookup(traits, totals, ["kind", "value"]), track_record=track_record)
+    return records.groupBy(*title).agg(*named(**_FEATURES))
+
+
+def _regress(examples: DataFrame, mean_score: float) -> DataFrame:
+    """Fit the training examples and add a ``prediction`` to the others. Constant features are left out."""
+    training, wanted = examples.where(TRAINING), examples.where(f"NOT {TRAINING}")
+    spreads = training.selectExpr(*(f"stddev_pop({name})" for name in _FEATURES)).first()
+    varying = [name for name, spread in zip(_FEATURES, spreads) if spread > 1e-6]
+    if not varying:
+        return with_columns(wanted, prediction=f"{mean_score}D")
+    assembler = VectorAssembler(inputCols=varying, outputCol="features")
+    # Standardising would magnify the trace that leaving a score out puts into a large group's record.
+    regression = LinearRegression(solver="normal", regParam=0.001, standardization=False)
+    return regression.fit(assembler.transform(training)).transform(assembler.transform(wanted))
 
 
 def _on_scale(score: str) -> str:

@@ -3,24 +3,28 @@
 In a cleaned record null is the only way to say "unknown", and lists are never null.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame
 
 from cataloom.functions.dates import date_numbers, is_real_date, iso_date
 from cataloom.functions.json_values import typed
 from cataloom.functions.sql import listed, named, quoted, with_columns
 from cataloom.functions.text import captured, digits_or_zero, finite_number, is_known, matches, replaced, strip
-from cataloom.operators.records import LINE_KEY, SAVE_ORDER, raw_value, with_fields
+from cataloom.operators.records import LINE_KEY, SAVE_ORDER, if_irregular, raw_value
 from cataloom.record import COLUMNS, COUNT, FIELDS, NAME_SEPARATOR, NAMES, NUMBER, TEXT
 from cataloom.site import CATALOG_SITE, Site
 
 # What the site writes in place of a date that is not yet announced.
 _DATE_TO_BE_ANNOUNCED = "待定"
 
+_MONTH_OR_DAY = r"\A[0-9]{1,2}\z"
+
 
 def cleaning_rules(site: Site = CATALOG_SITE) -> dict[str, dict[str, str]]:
     """The rules in the order of their use, each with the new values of the fields that it may change."""
     return {
-        "retyped": {column: f"coalesce({column}, {_converted(column, kind)})" for column, _, kind in FIELDS},
+        "retyped": {column: f"coalesce({column}, {if_irregular(_converted(column, kind))})" for column, _, kind in FIELDS},
         "trimmed": {
             **{name: strip(name) for name in _columns(TEXT)},
             **{name: f"transform({name}, name -> {strip('name')})" for name in _columns(NAMES)},
@@ -38,23 +42,24 @@ def cleaning_rules(site: Site = CATALOG_SITE) -> dict[str, dict[str, str]]:
         "date_rejoined": _rejoin_date(),
         "staff_unshifted": _unshift_staff(),
         "date_normalized": {"air_date": _normal_date()},
-        "type_normalized": {"media_type": f"if({matches('media_type', '[a-z]')}, upper(media_type), media_type)"},
+        "type_normalized": {"media_type": f"translate(media_type, '{ascii_lowercase}', '{ascii_uppercase}')"},
         "repeats_removed": {name: f"array_distinct({name})" for name in _columns(NAMES)},
         "url_normalized": _normal_urls(site),
     }
 
 
 def clean_records(parsed: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
-    """Add the twelve cleaned fields to parsed lines, and ``changes``: the rules that had an effect."""
-    records = with_columns(with_fields(parsed), changes="CAST(array() AS ARRAY<STRING>)")
-    for rule, values in cleaning_rules(site).items():
+    """Clean the twelve fields of parsed lines, and add ``changes``: the rules that had an effect."""
+    records = parsed
+    rules = cleaning_rules(site)
+    for rule, values in rules.items():
         proposed = with_columns(records, **{f"new_{name}": value for name, value in values.items()})
-        unchanged = " AND ".join(f"new_{name} <=> {name}" for name in values)
         records = proposed.selectExpr(
-            *(f"new_{name} AS {name}" if name in values else name for name in records.columns if name != "changes"),
-            f"if({unchanged}, changes, concat(changes, array('{rule}'))) AS changes",
+            *(f"new_{name} AS {name}" if name in values else name for name in records.columns),
+            f"NOT ({' AND '.join(f'new_{name} <=> {name}' for name in values)}) AS {rule}",
         )
-    return records
+    changes = listed(f"if({rule}, '{rule}', '')" for rule in rules)
+    return records.selectExpr(*parsed.columns, f"array_remove(array({changes}), '') AS changes")
 
 
 def distinct_records(cleaned: DataFrame) -> DataFrame:
@@ -102,14 +107,18 @@ def _converted(column: str, kind: str) -> str:
 
 
 def _rejoin_date() -> dict[str, str]:
-    """A date written 2018/9/21 was cut at its slashes: the month became the director, the day a writer."""
+    """A date written 2018/9/21 was cut at its slashes: the month became the director, the day a writer.
+
+    An infobox may since have replaced either of those two, and with it that part of the date.
+    """
     is_year = matches("air_date", r"\A[0-9]{4}\z")
-    has_month, has_day = (f"{is_year} AND " + matches(part, r"\A[0-9]{1,2}\z") for part in ("director", "get(writers, 0)"))
-    n_date_pieces = f"if({has_day}, 1, 0)"
+    has_month = f"{is_year} AND {matches('director', _MONTH_OR_DAY)}"
+    has_day = f"{is_year} AND {matches('get(writers, 0)', _MONTH_OR_DAY)}"
+    date = f"concat_ws('-', air_date, director, if({has_day}, get(writers, 0), NULL))"
     return {
-        "air_date": f"if({has_month}, concat_ws('-', air_date, director, slice(writers, 1, {n_date_pieces})), air_date)",
-        "director": f"if({has_month}, get(writers, {n_date_pieces}), director)",
-        "writers": f"slice(writers, 1 + {n_date_pieces} + if({has_month}, 1, 0), size(writers))",
+        "air_date": f"if({has_month}, {date}, air_date)",
+        "director": f"if({has_month}, if({has_day}, get(writers, 1), NULL), director)",
+        "writers": f"if({has_day}, slice(writers, 3, size(writers)), writers)",
     }
 
 

@@ -26,15 +26,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         hashed = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS a_hash", f"xxhash64({step}, b) AS b_hash")
-        # A node is in one star per batch at most, which bounds this window.
-        stars = hashed.mapInArrow(_into_stars, "node bigint, centre bigint").selectExpr(
-            "*", f"min_by(centre, xxhash64({step}, centre)) OVER (PARTITION BY node) AS component"
+        # A node is in one star per batch at most, which bounds its centres.
+        stars = (
+            hashed.mapInArrow(_into_stars, "node bigint, centre bigint")
+            .groupBy("node")
+            .agg(*named(centres="collect_set(centre)", component=f"min_by(centre, xxhash64({step}, centre))"))
         )
         stars = materialize(stars, "stars")
-        merges.append(stars.where("centre = component").drop("centre"))
-        if stars.where("centre <> component").isEmpty():
+        merges.append(stars.drop("centres"))
+        if stars.where("size(centres) > 1").isEmpty():
             break
-        spokes = stars.selectExpr("component AS a", "centre AS node").distinct()
+        spokes = stars.selectExpr("component AS a", "explode(centres) AS node").distinct()
         edges = lookup(spokes, merges[-1], "node").selectExpr("a", "component AS b").where("a <> b").distinct()
 
     components = merges.pop()

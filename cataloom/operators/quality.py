@@ -1,5 +1,6 @@
 """The quality check: missing fields, duplicate records and schema drift."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,15 @@ from pyspark.sql import DataFrame
 from cataloom.functions import json_values
 from cataloom.functions.sql import listed, named, quoted, with_columns
 from cataloom.operators.ordering import last_before, scan_ordered
-from cataloom.operators.records import SAVE_ORDER, parse_lines, raw_value, with_fingerprint, with_raw_rejects
+from cataloom.operators.records import (
+    SAVE_ORDER,
+    if_irregular,
+    parse_lines,
+    parse_objects,
+    raw_value,
+    with_fingerprint,
+    with_raw_rejects,
+)
 from cataloom.record import CHECKED_COLUMNS, COUNT, FIELDS, NAMES, NUMBER, TEXT, UNKNOWN
 
 CHECKED_STRINGS = ("title", "air_date", "director", "media_type")
@@ -23,19 +32,17 @@ _JSON_TYPE = {TEXT: "string", COUNT: "number", NUMBER: "number", NAMES: "array"}
 
 def flag_missing_strings(parsed: DataFrame) -> DataFrame:
     """Flag text fields that are empty or the sentinel. White space alone is not missing."""
-    return with_columns(
-        parsed, **{f"missing_{name}": json_values.is_empty(raw_value(name), UNKNOWN) for name in CHECKED_STRINGS}
-    )
+    return _flag(parsed, CHECKED_STRINGS, f"{{}} IN ('', {quoted(UNKNOWN)})", json_values.is_empty)
 
 
 def flag_missing_numbers(parsed: DataFrame) -> DataFrame:
     """Flag numbers that are absent, false or zero. An explicit null is not missing."""
-    return with_columns(parsed, **{f"missing_{name}": json_values.is_zero(raw_value(name)) for name in CHECKED_NUMBERS})
+    return _flag(parsed, CHECKED_NUMBERS, "{} = 0", json_values.is_zero)
 
 
 def flag_missing_lists(parsed: DataFrame) -> DataFrame:
     """Flag lists that are empty. A list of sentinels is not missing."""
-    return with_columns(parsed, **{f"missing_{name}": json_values.is_empty(raw_value(name)) for name in CHECKED_LISTS})
+    return _flag(parsed, CHECKED_LISTS, "array_size({}) = 0", json_values.is_empty)
 
 
 def missing_flags(parsed: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def record_count(parsed: DataFrame) -> DataFrame:
     """How many lines load, copies included."""
-    return parsed.agg(*named(total_count="count(doc)"))
+    return parsed.agg(*named(total_count="count_if(loads)"))
 
 
 def missing_profile(flagged: DataFrame) -> DataFrame:
@@ -121,17 +128,27 @@ def duplicate_records(fingerprinted: DataFrame) -> DataFrame:
     )
 
 
-def schema_profile(loaded: DataFrame) -> DataFrame:
+def schema_profile(lines: DataFrame) -> DataFrame:
     """Which top-level keys occur with which JSON types, how often and since when."""
     expected = listed(quoted(f"{_JSON_TYPE[field.type]} {field.key}") for field in FIELDS)
     return (
-        loaded.selectExpr("appended_at", "explode(doc) AS (json_key, value)")
+        parse_objects(lines)
+        .selectExpr("appended_at", "explode(doc) AS (json_key, value)")
         .groupBy("json_key", *named(json_type=json_values.json_type("value")))
         .agg(*named(n_records="count(*)", first_seen="min(appended_at)"))
         .selectExpr("*", f"concat(json_type, ' ', json_key) IN ({expected}) AS expected")
     )
 
 
+def _flag(parsed: DataFrame, columns: Sequence[str], if_typed: str, if_raw: Callable[[str], str]) -> DataFrame:
+    """Judge each column's typed value, or else its raw one. A regular line with neither lacks the key."""
+    flags = {
+        f"missing_{name}": f"coalesce({if_typed.format(name)}, {if_irregular(if_raw(raw_value(name)))}, true)"
+        for name in columns
+    }
+    return with_columns(parsed, **flags)
+
+
 def _packed_flags() -> str:
     """The nine flags as the bits of one number, which keeps the shuffled rows narrow."""
     return " + ".join(f"if({flag}, {1 << bit}, 0)" for bit, flag in enumerate(FLAGS))

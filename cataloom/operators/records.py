@@ -1,14 +1,19 @@
-"""Loading the JSON Lines dataset tolerantly: no line, however broken, fails a job."""
+"""Loading the JSON Lines dataset tolerantly: no line, however broken, fails a job.
+
+Nearly every line is regular: valid JSON with the known keys in their order, each with a value of
+its own type. One pattern proves that, and Spark's JSON reader then types the line directly. Only
+the other lines are taken apart value by value, which is several times dearer.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from cataloom.functions import json_values
-from cataloom.functions.sql import listed, with_columns
-from cataloom.functions.text import strip
+from cataloom.functions.sql import listed, quoted, with_columns
+from cataloom.functions.text import matches, strip
 from cataloom.operators.ordering import row_number, scan_ordered
-from cataloom.record import COLUMNS, COUNT, FIELD, FIELDS
+from cataloom.record import COLUMNS, COUNT, FIELD, FIELDS, NAMES, NUMBER, TEXT
 from cataloom.session import allow_repeated_json_keys
 
 LINE_KEY = ("file_path", "file_pos")
@@ -19,71 +24,100 @@ SAVE_ORDER = ("appended_at", *LINE_KEY)
 # A file's lines are numbered in stretches of four million positions, each in one task.
 LINE_SLICE = "shiftright(file_pos, 22)"
 
-
-def raw_value(column: str) -> str:
-    """The JSON value in ``doc`` behind one of the twelve columns."""
-    return json_values.member("doc", FIELD[column].key)
+# A byte that UTF-8 never uses, to separate values.
+_NOT_IN_TEXT = "string(X'FF')"
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the trimmed ``text``, the members of its one JSON object as ``doc``, or else a ``reason``.
+def parse_objects(lines: DataFrame, condition: str = "true") -> DataFrame:
+    """Add the trimmed ``text``, and the members of its one JSON object as ``doc`` or else a ``reason``.
 
-    A blank line has neither a ``doc`` nor a ``reason``.
+    A blank line has neither. All three columns are null for lines that fail ``condition``.
     """
     allow_repeated_json_keys(lines.sparkSession)
-    is_one_value = json_values.is_one_value("sealed", "text")
     reason = "CASE WHEN doc IS NULL AND text <> '' THEN if(is_json, 'not_object', 'malformed') END"
     return (
-        lines.selectExpr("*", f"if(startswith(line, '{{') AND endswith(line, '}}'), line, {strip('line')}) AS text")
+        lines.selectExpr("*", f"if({condition}, {strip('line')}, NULL) AS text")
         .selectExpr("*", f"{json_values.parse_sealed('text')} AS sealed")
-        .selectExpr("*", f"{is_one_value} AS is_json")
+        .selectExpr("*", f"{json_values.is_one_value('sealed', 'text')} AS is_json")
         .selectExpr("*", f"if(is_json, {json_values.members('sealed')}, NULL) AS doc")
         .selectExpr("* EXCEPT (sealed, is_json)", f"{reason} AS reason")
     )
 
 
-def load_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold exactly one JSON object, with their ``text`` and ``doc``."""
-    return parse_lines(lines).selectExpr("* EXCEPT (line, doc, reason)", _rows_having("doc"))
+def parse_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """Add ``loads`` and the typed ``columns``, and for irregular lines the columns of ``parse_objects``.
 
+    A value of the wrong type gives null and never rejects its line.
+    """
+    judged = with_columns(lines, is_regular=matches("line", json_values.object_pattern(FIELDS)))
+    parsed = with_columns(parse_objects(judged, "NOT is_regular"), loads="is_regular OR doc IS NOT NULL")
+    if columns:
+        fields = [FIELD[name] for name in columns]
+        schema = quoted(listed(f"`{field.key}` {field.type}" for field in fields))
+        typed = {
+            name: f"coalesce(regular.`{key}`, {if_irregular(json_values.typed(raw_value(name), kind))})"
+            for name, key, kind in fields
+        }
+        parsed = with_columns(with_columns(parsed, regular=f"from_json(if(is_regular, line, NULL), {schema})"), **typed)
+    return parsed.drop("is_regular", "regular")
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank and do not load, with their ``reason``."""
-    return parse_lines(lines).selectExpr(*lines.columns, _rows_having("reason"))
+
+def raw_value(column: str) -> str:
+    """The JSON value in ``doc`` behind one of the twelve columns."""
+    return json_values.member("doc", FIELD[column].key)
+
+
+def if_irregular(expression: str) -> str:
+    """An expression of ``doc``, which is null for every line without one.
+
+    As a lambda it is interpreted. Compiled, these rarely taken branches would make the generated
+    method too long for the JVM to optimise, and halve the speed of all lines.
+    """
+    return f"if(doc IS NULL, NULL, transform(array(doc), doc -> {expression})[0])"
 
 
-def with_fields(parsed: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
-    """Add typed ``columns``. A value of the wrong type gives null and never rejects its line."""
-    return with_columns(parsed, **{name: json_values.typed(raw_value(name), FIELD[name].type) for name in columns})
+def load_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
+    """The rows of ``parse_lines`` that hold exactly one JSON object."""
+    kept = lines.drop("line").columns
+    return parse_lines(lines, columns).selectExpr(*kept, _only_where("loads", "loads", "text", "doc", *columns))
 
 
 def read_jsonl(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """One typed record per line that loads, beside the other columns of ``lines``."""
-    return with_fields(load_lines(lines), columns).drop("text", "doc")
+    return load_lines(lines, columns).drop("loads", "text", "doc")
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are not blank and do not load, with their ``reason``."""
+    return parse_lines(lines, []).selectExpr(*lines.columns, _only_where("reason IS NOT NULL", "reason"))
 
 
 def with_fingerprint(parsed: DataFrame) -> DataFrame:
-    """Add the typed fields and ``fingerprint``, a SHA-256 digest that equal JSON objects share.
+    """Add ``fingerprint``, a SHA-256 digest that equal JSON objects share, to fully typed lines.
 
-    Key order, spacing and escapes do not matter; extra keys, list order and 9 against 9.0 do. A
-    record as the crawler writes it is told in full by its typed fields, which are far cheaper to
-    print than the canonical form that all others need.
+    Key order, spacing and escapes do not matter; extra keys, list order and 9 against 9.0 do. An
+    object that a regular line could spell is told in full by its typed fields, which are far
+    cheaper to digest than the canonical JSON that all others need.
     """
-    n_typed = " + ".join(f"int({name} IS NOT NULL)" for name in COLUMNS)
-    is_regular = " AND ".join(
+    could_be_regular = " AND ".join(
         [
-            f"size(doc) = {n_typed}",
-            *(json_values.is_integer(raw_value(field.column)) for field in FIELDS if field.type == COUNT),
-            f"NOT {json_values.is_integer(raw_value('score'))} AND abs(score) < 1e15",
+            "size(doc) = " + " + ".join(f"int({name} IS NOT NULL)" for name in COLUMNS),
+            *(f"({json_values.is_integer(raw_value(name))}) IS NOT FALSE" for name, _, kind in FIELDS if kind == COUNT),
+            f"({json_values.is_integer(raw_value('score'))} OR abs(score) > 1e16) IS NOT TRUE",
         ]
     )
-    # Adding zero turns -0.0 into 0.0.
-    fields = listed("score + 0 AS score" if name == "score" else name for name in COLUMNS)
+    # Each value follows a mark of its presence or length. Adding zero turns -0.0 into 0.0.
+    pieces = {
+        TEXT: "string({0} IS NULL), {0}",
+        COUNT: "string({0} IS NULL), string({0})",
+        NUMBER: "string({0} IS NULL), string({0} + 0)",
+        NAMES: "string(coalesce(array_size({0}), -1)), {0}",
+    }
     content = f"""CASE
-        WHEN doc IS NULL THEN NULL
-        WHEN {is_regular} THEN concat('fields', to_json(struct({fields})))
-        ELSE {json_values.canonical("text")} END"""
-    return with_columns(with_fields(parsed), fingerprint=f"unhex(sha2({content}, 256))")
+        WHEN NOT loads THEN NULL
+        WHEN NOT {if_irregular(could_be_regular)} THEN {json_values.canonical("text")}
+        ELSE concat_ws({_NOT_IN_TEXT}, {listed(pieces[kind].format(name) for name, _, kind in FIELDS)}) END"""
+    return with_columns(parsed, fingerprint=f"unhex(sha2({content}, 256))")
 
 
 def with_raw_rejects(parsed: DataFrame) -> DataFrame:
@@ -98,6 +132,9 @@ def jsonl_rejects(marked: DataFrame) -> DataFrame:
     return numbered.where("reason IS NOT NULL").select("file_path", "line_no", "raw", "reason")
 
 
-def _rows_having(column: str) -> str:
-    """Select ``column`` where it is not null. A filter would be pushed below the parse and repeat it."""
-    return f"explode(if({column} IS NULL, NULL, array({column}))) AS {column}"
+def _only_where(condition: str, *columns: str) -> str:
+    """Select ``columns`` from the rows that meet ``condition``.
+
+    A filter on them, here or later, would be pushed below the parse and repeat it; none passes a generator.
+    """
+    return f"inline(if({condition}, array(struct({listed(columns)})), NULL))"

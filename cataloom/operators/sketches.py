@@ -76,14 +76,17 @@ def approx_frequent_actors(lines: DataFrame, min_share: float = 0.00075) -> Data
 
     The default reports everyone with 0.1% of the mentions and nobody with less than 0.05%.
     """
-    merged = f"approx_top_k_combine(sketch, {_NAMES_TRACKED})"
-    return (
+    sketches = (
         read_jsonl(lines, ["voice_actors"])
         .selectExpr(f"{_MERGE_GROUP} AS merge_group", f"explode({known_names('voice_actors')}) AS actor")
         .groupBy("merge_group")
         .agg(*named(n="count(*)", sketch=f"approx_top_k_accumulate(actor, {_NAMES_TRACKED})"))
-        .agg(*named(total_mentions="sum(n)", sketch=merged))
-        .where("total_mentions > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)})) AS (actor, mentions)", "total_mentions")
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_NAMES_TRACKED}), {int(2 / min_share)})"
+    # All sketches share this key. Without one, Spark fails on the empty sketch of an empty partition.
+    return (
+        sketches.groupBy(*named(has_mentions="n > 0"))
+        .agg(*named(total_mentions="sum(n)", top=top))
+        .selectExpr("inline(top) AS (actor, mentions)", "total_mentions")
         .where(f"mentions >= {min_share}D * total_mentions")
     )

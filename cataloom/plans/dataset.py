@@ -57,7 +57,7 @@ FROM ({_JUDGED_LINES_SQL}) QUALIFY text <> '' AND line_type IS DISTINCT FROM 'OB
 
 def jsonl_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine every line that cannot be loaded, with its line number and the reason."""
-    marked = records.with_raw_rejects(records.parse_lines(dataset_lines(spark, tables)))
+    marked = records.with_raw_rejects(records.parse_lines(dataset_lines(spark, tables), []))
     return save_table(records.jsonl_rejects(marked), f"{output_folder(spark, output, 'rejects')}/quarantine")
 
 

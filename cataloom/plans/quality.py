@@ -1,12 +1,14 @@
 """Queries on the dataset's quality."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.jobs.check import check_dataset
 from cataloom.operators import quality
-from cataloom.operators.records import LINE_KEY, load_lines, with_fingerprint
+from cataloom.operators.records import LINE_KEY, load_lines, parse_lines, with_fingerprint
 from cataloom.plans.dataset import LOADED_LINES_SQL, WHITE_SPACE_SQL, dataset_lines
-from cataloom.record import FIELD
+from cataloom.record import CHECKED_COLUMNS, FIELD
 from cataloom.sources.report import save_report
 from cataloom.sources.tables import stream_table
 from cataloom.streaming.totals import follow_quality
@@ -62,7 +64,7 @@ MISSING_STRINGS_SQL = f"SELECT file_path, file_pos, {_STRING_FLAGS} FROM ({LOADE
 
 def flag_missing_strings(spark: SparkSession, tables: str) -> DataFrame:
     """For each record: whether its title, air date, director and format are missing."""
-    return quality.flag_missing_strings(_documents(spark, tables)).drop("doc")
+    return _flags(spark, tables, quality.flag_missing_strings, quality.CHECKED_STRINGS)
 
 
 MISSING_NUMBERS_SQL = f"SELECT file_path, file_pos, {_NUMBER_FLAGS} FROM ({LOADED_LINES_SQL})"
@@ -70,7 +72,7 @@ MISSING_NUMBERS_SQL = f"SELECT file_path, file_pos, {_NUMBER_FLAGS} FROM ({LOADE
 
 def flag_missing_numbers(spark: SparkSession, tables: str) -> DataFrame:
     """For each record: whether its episodes, score and votes are missing."""
-    return quality.flag_missing_numbers(_documents(spark, tables)).drop("doc")
+    return _flags(spark, tables, quality.flag_missing_numbers, quality.CHECKED_NUMBERS)
 
 
 MISSING_LISTS_SQL = f"SELECT file_path, file_pos, {_LIST_FLAGS} FROM ({LOADED_LINES_SQL})"
@@ -78,7 +80,7 @@ MISSING_LISTS_SQL = f"SELECT file_path, file_pos, {_LIST_FLAGS} FROM ({LOADED_LI
 
 def flag_missing_lists(spark: SparkSession, tables: str) -> DataFrame:
     """For each record: whether its writers and voice actors are missing."""
-    return quality.flag_missing_lists(_documents(spark, tables)).drop("doc")
+    return _flags(spark, tables, quality.flag_missing_lists, quality.CHECKED_LISTS)
 
 
 MISSING_FLAGS_SQL = f"SELECT file_path, file_pos, {', '.join(quality.FLAGS)} FROM ({_CHECKED_SQL})"
@@ -86,7 +88,7 @@ MISSING_FLAGS_SQL = f"SELECT file_path, file_pos, {', '.join(quality.FLAGS)} FRO
 
 def missing_flags(spark: SparkSession, tables: str) -> DataFrame:
     """For each record: which of the nine checked fields are missing."""
-    return quality.missing_flags(_documents(spark, tables)).selectExpr(*LINE_KEY, *quality.FLAGS)
+    return _flags(spark, tables, quality.missing_flags, CHECKED_COLUMNS)
 
 
 RECORD_COUNT_SQL = f"SELECT count(*) AS total_count FROM ({LOADED_LINES_SQL})"
@@ -94,7 +96,7 @@ RECORD_COUNT_SQL = f"SELECT count(*) AS total_count FROM ({LOADED_LINES_SQL})"
 
 def record_count(spark: SparkSession, tables: str) -> DataFrame:
     """How many records load, copies included."""
-    return quality.record_count(_documents(spark, tables))
+    return quality.record_count(parse_lines(dataset_lines(spark, tables), []))
 
 
 MISSING_PROFILE_SQL = f"SELECT {_MISSING_COUNTS} FROM ({_CHECKED_SQL})"
@@ -166,7 +168,7 @@ FROM counts"""
 
 def schema_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Schema drift: which keys occur, with which JSON types, and since when."""
-    return quality.schema_profile(load_lines(dataset_lines(spark, tables)))
+    return quality.schema_profile(dataset_lines(spark, tables))
 
 
 QUALITY_BY_LISTING_SQL = f"SELECT listing_id, {_COUNTS_OF_LINES} GROUP BY ALL"
@@ -177,5 +179,6 @@ def stream_quality_report(spark: SparkSession, tables: str, output: str | None =
     return follow_quality(stream_table(spark, tables, "dataset_lines"), output_folder(spark, output, "quality"))
 
 
-def _documents(spark: SparkSession, tables: str) -> DataFrame:
-    return load_lines(dataset_lines(spark, tables)).select(*LINE_KEY, "doc")
+def _flags(spark: SparkSession, tables: str, add_flags: Callable, columns: Sequence[str]) -> DataFrame:
+    flagged = add_flags(load_lines(dataset_lines(spark, tables), columns))
+    return flagged.selectExpr(*LINE_KEY, *(f"missing_{name}" for name in columns))

@@ -19,6 +19,8 @@ _PREFERRED = {
     "spark.sql.files.openCostInBytes": "128k",
     # Split the hot key of a join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never optimises a longer method, so such a stage is better compiled operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

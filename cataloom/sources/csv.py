@@ -14,6 +14,8 @@ from cataloom.record import FIELDS, NAMES, TEXT
 _FORMAT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -9,6 +9,7 @@ from cataloom.operators.fetching import fetch_health
 from cataloom.operators.quality import FLAGS, missing_flags
 from cataloom.operators.records import load_lines, parse_lines, rejected_lines, with_fingerprint
 from cataloom.operators.titles import current_catalog
+from cataloom.record import CHECKED_COLUMNS
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources.filesystem import batch_folder
 from cataloom.sources.keyed_table import KeyedTable
@@ -35,7 +36,7 @@ def follow_quality(lines: DataFrame, output: str) -> DataFrame:
     run_available(rejected_lines(lines), quarantine, save_rejects)
 
     # A stream cannot count distinct values, so first copies come as rows of their own.
-    every_line = missing_flags(parse_lines(lines)).selectExpr("listing_id", "doc IS NOT NULL AS loads", "reason", *FLAGS)
+    every_line = missing_flags(parse_lines(lines, CHECKED_COLUMNS)).selectExpr("listing_id", "loads", "reason", *FLAGS)
     first_copies = with_fingerprint(load_lines(lines)).select("listing_id", "fingerprint").distinct()
     counts = (
         every_line.unionByName(first_copies, allowMissingColumns=True)

@@ -41,11 +41,6 @@ def odd_tables(tmp_path_factory):
     return inputs.write_tables(tmp_path_factory.mktemp("odd"), **inputs.odd_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
-    return inputs.write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture(params=["sample", "odd"])
 def tables(request):
     """The sample tables, and then small ones full of ties, repeats, nulls and hot keys."""
