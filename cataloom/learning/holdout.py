@@ -10,4 +10,5 @@ TRAINING = "split = 'train'"
 def with_split(titles: DataFrame, label: str) -> DataFrame:
     """Add ``split``. A fifth of the labelled titles is held out, by URL, so it is the same in every run."""
     held_out = "crc32(binary(detail_url)) % 5 = 0"
-    return with_columns(titles, split=f"CASE WHEN {label} IS NULL THEN 'fill' WHEN {held_out} THEN 'test' ELSE 'train' END")
+    split = f"CASE WHEN {label} IS NULL THEN 'fill' WHEN {held_out} THEN 'test' ELSE 'train' END"
+    return with_columns(titles, split=split)

@@ -49,7 +49,8 @@ def impute_media_type(titles: DataFrame) -> DataFrame:
     if formats:
         wanted = _classify(training, wanted, formats)
     else:
-        wanted = with_columns(wanted, predicted_type="string(NULL)", confidence="double(NULL)", baseline_type="string(NULL)")
+        no_type = "string(NULL)"
+        wanted = with_columns(wanted, predicted_type=no_type, confidence="double(NULL)", baseline_type=no_type)
     return wanted.select("detail_url", "split", "actual_type", "predicted_type", "confidence", "baseline_type")
 
 
@@ -69,10 +70,12 @@ def _classify(training: DataFrame, wanted: DataFrame, formats: list[str]) -> Dat
     vocabulary = _commonest(training, "explode(traits)", _MAX_TRAITS, _MIN_TITLES_PER_TRAIT)
     # With too few titles for any trait, the model is left with the formats' frequencies alone.
     encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "traits", "features")
-    labelled = with_columns(training, label=f"double(array_position({format_list}, actual_type) - 1)").where("label >= 0")
+    label = f"double(array_position({format_list}, actual_type) - 1)"
+    labelled = with_columns(training, label=label).where("label >= 0")
     model = NaiveBayes(smoothing=0.1).fit(encoder.transform(labelled))
+    classified = model.transform(encoder.transform(wanted))
     return with_columns(
-        model.transform(encoder.transform(wanted)).withColumn("confidence", F.array_max(vector_to_array("probability"))),
+        classified.withColumn("confidence", F.array_max(vector_to_array("probability"))),
         predicted_type=f"{format_list}[int(prediction)]",
         baseline_type=quoted(formats[0]),
     )

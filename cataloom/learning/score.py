@@ -50,8 +50,8 @@ def predict_score(titles: DataFrame) -> DataFrame:
     if mean_score is None:
         predictions = with_columns(described, predicted_score="double(NULL)", baseline_score="double(NULL)")
     else:
-        predictions = _regress(materialize(_examples(described, mean_score), "score-examples"), mean_score)
-        predictions = with_columns(predictions, predicted_score=_on_scale("prediction"), baseline_score=f"{mean_score}D")
+        fitted = _regress(materialize(_examples(described, mean_score), "score-examples"), mean_score)
+        predictions = with_columns(fitted, predicted_score=_on_scale("prediction"), baseline_score=f"{mean_score}D")
     return predictions.select("detail_url", "split", "actual_score", "predicted_score", "baseline_score")
 
 

@@ -24,7 +24,7 @@ _MONTH_OR_DAY = r"\A[0-9]{1,2}\z"
 def cleaning_rules(site: Site = CATALOG_SITE) -> dict[str, dict[str, str]]:
     """The rules in the order of their use, each with the new values of the fields that it may change."""
     return {
-        "retyped": {column: f"coalesce({column}, {if_irregular(_converted(column, kind))})" for column, _, kind in FIELDS},
+        "retyped": {name: f"coalesce({name}, {if_irregular(_converted(name, kind))})" for name, _, kind in FIELDS},
         "trimmed": {
             **{name: strip(name) for name in _columns(TEXT)},
             **{name: f"transform({name}, name -> {strip('name')})" for name in _columns(NAMES)},
@@ -129,9 +129,10 @@ def _unshift_staff() -> dict[str, str]:
     """
     shifted = f"NOT {matches('air_date', '[0-9０-９]')}"
     from_list = f"{shifted} AND media_type IS NULL AND NOT contains(replace(director, ' ', ''), air_date)"
+    is_year, is_cut_year = "episodes BETWEEN 1900 AND 2099", "episodes BETWEEN 190 AND 209"
     return {
-        "episodes": f"if({shifted} AND (episodes BETWEEN 190 AND 209 OR episodes BETWEEN 1900 AND 2099), NULL, episodes)",
-        "air_date": f"if({shifted}, if(episodes BETWEEN 1900 AND 2099, string(episodes), NULL), air_date)",
+        "episodes": f"if({shifted} AND ({is_year} OR {is_cut_year}), NULL, episodes)",
+        "air_date": f"if({shifted}, if({is_year}, string(episodes), NULL), air_date)",
         "director": f"if({from_list} OR {shifted} AND director IS NULL, air_date, director)",
         "writers": f"if({from_list}, concat(array(director), writers), writers)",
     }

@@ -57,7 +57,8 @@ def person_links(pages: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
 
 def filter_role(pages: DataFrame, role: str, site: Site = CATALOG_SITE) -> DataFrame:
     """Keep the ``links`` that have ``role``."""
-    return with_columns(pages, links=f"filter(links, link -> {link_role('link.sibling_labels', site)} = {quoted(role)})")
+    has_role = f"{link_role('link.sibling_labels', site)} = {quoted(role)}"
+    return with_columns(pages, links=f"filter(links, link -> {has_role})")
 
 
 def collect_cast(pages: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:

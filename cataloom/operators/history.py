@@ -22,7 +22,9 @@ def rating_history(lines: DataFrame) -> DataFrame:
     ).drop(*LINE_KEY)
     timeline = ["detail_url"], ["appended_at"]
     changes = scan_ordered(observations, *timeline, previous=last_before("rating")).where("NOT rating <=> previous")
-    versions = scan_ordered(changes.drop("previous"), *timeline, version=row_number(), valid_to=next_value("appended_at"))
+    versions = scan_ordered(
+        changes.drop("previous"), *timeline, version=row_number(), valid_to=next_value("appended_at")
+    )
     return versions.selectExpr("detail_url", "version", "rating.*", "appended_at AS valid_from", "valid_to")
 
 

@@ -73,7 +73,9 @@ def resolve_people(titles: DataFrame, credits: DataFrame, site: Site = CATALOG_S
 
 
 def _dataset_role(site: Site) -> str:
-    return f"""CASE role WHEN {quoted(site.director_label)} THEN 'director' WHEN {quoted(site.writers_label)} THEN 'writer'
+    return f"""CASE role
+        WHEN {quoted(site.director_label)} THEN 'director'
+        WHEN {quoted(site.writers_label)} THEN 'writer'
         WHEN {quoted(site.original_role)} THEN 'actor' ELSE 'other' END"""
 
 

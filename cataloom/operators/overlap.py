@@ -97,7 +97,8 @@ def related_titles(titles: DataFrame, min_shared: int = 3, min_overlap: float =
         _pair_up(smaller, larger)
         .where("one < other")
         .where(can_reach("least(one.n_from_here, other.n_from_here)", "one.cast_size", "other.cast_size"))
-        .selectExpr("least(one.detail_url, other.detail_url) AS url_a", "greatest(one.detail_url, other.detail_url) AS url_b")
+        .selectExpr("sort_array(array(one.detail_url, other.detail_url)) AS urls")
+        .selectExpr("urls[0] AS url_a", "urls[1] AS url_b")
         .distinct()
     )
     for side in "ab":

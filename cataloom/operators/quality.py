@@ -111,7 +111,8 @@ def quality_by_crawl(checked: DataFrame) -> DataFrame:
         missing_share=f"try_divide({' + '.join(FLAGS)}, {len(FLAGS)} * total_count)",
     )
     # Wrapped in a struct, a null share still counts as the previous one.
-    scanned = scan_ordered(crawls, ["listing_id"], ["ended_at", "file_path"], before=last_before("struct(missing_share)"))
+    before = last_before("struct(missing_share)")
+    scanned = scan_ordered(crawls, ["listing_id"], ["ended_at", "file_path"], before=before)
     return scanned.selectExpr(*crawls.columns, "before.missing_share AS previous_share")
 
 

@@ -49,7 +49,7 @@ def upsert_catalog(stored: DataFrame, catalog: DataFrame) -> DataFrame:
     merged = with_columns(
         fresh.join(stored.selectExpr("*", "true AS is_stored"), "detail_url", "left"),
         **{name: f"fresh.{name}" for name in TITLE_COLUMNS},
-        action=f"CASE WHEN is_stored IS NULL THEN 'inserted' WHEN fresh <=> {fields} THEN 'unchanged' ELSE 'updated' END",
+        action=f"if(is_stored, if(fresh <=> {fields}, 'unchanged', 'updated'), 'inserted')",
     )
     return merged.drop("is_stored", "fresh")
 

@@ -45,7 +45,8 @@ WITH events AS (
     SELECT *, max(line_no) FILTER (event = 'start') OVER (PARTITION BY listing_id ORDER BY line_no) AS start_line
     FROM ({PARSE_CRAWL_LOG_SQL}))
 SELECT listing_id, start_line, arg_min(logged_at, line_no) AS started_at,
-    (epoch_ms(arg_max(logged_at, line_no)) - epoch_ms(started_at)) / 1000 AS seconds, bool_or(event = 'finish') AS finished,
+    (epoch_ms(arg_max(logged_at, line_no)) - epoch_ms(started_at)) / 1000 AS seconds,
+    bool_or(event = 'finish') AS finished,
     count(*) FILTER (event = 'request') AS n_requested, count(*) FILTER (event = 'skip') AS n_skipped,
     coalesce(sum(amount) FILTER (event = 'parsed'), 0)::BIGINT AS n_records,
     count(*) FILTER (level = 'WARNING') AS n_warnings, count(*) FILTER (level = 'ERROR') AS n_errors,
@@ -61,7 +62,8 @@ def crawl_runs(spark: SparkSession, tables: str) -> DataFrame:
 PAGE_TIMINGS_SQL = f"""
 WITH events AS ({PARSE_CRAWL_LOG_SQL}),
 visits AS (
-    SELECT *, lead(line_no) OVER file AS end_line, lead(logged_at) OVER file AS ended_at, lead(event) OVER file AS ending
+    SELECT *, lead(line_no) OVER file AS end_line, lead(logged_at) OVER file AS ended_at,
+        lead(event) OVER file AS ending
     FROM events WHERE event IN ('request', 'skip', 'finish', 'start')
     WINDOW file AS (PARTITION BY listing_id ORDER BY line_no) QUALIFY event = 'request'),
 spans AS (

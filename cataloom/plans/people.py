@@ -20,7 +20,8 @@ roles AS MATERIALIZED (
 
 PEOPLE_SUMMARY_SQL = f"""
 WITH {_CREDITS}
-SELECT role, name, count(*) AS n_titles, count(*) FILTER (score > 0) AS n_rated, avg(score) FILTER (score > 0) AS mean_score,
+SELECT role, name, count(*) AS n_titles, count(*) FILTER (score > 0) AS n_rated,
+    avg(score) FILTER (score > 0) AS mean_score,
     first(detail_url ORDER BY score DESC, detail_url) FILTER (score > 0) AS best_url
 FROM credits JOIN titles USING (detail_url) GROUP BY ALL"""
 

@@ -93,7 +93,8 @@ WITH done AS (
         count(*) FILTER (page NOT BETWEEN 1 AND coalesce(total_pages, 0)) AS n_outside
     FROM (SELECT listing_id, page, count(DISTINCT batch_id) AS n_batches FROM progress GROUP BY ALL)
     LEFT JOIN listings USING (listing_id) GROUP BY ALL),
-pending AS (SELECT listing_id, count(*) AS n_pending, min(page) AS first_pending FROM ({PENDING_PAGES_SQL}) GROUP BY ALL)
+pending AS (
+    SELECT listing_id, count(*) AS n_pending, min(page) AS first_pending FROM ({PENDING_PAGES_SQL}) GROUP BY ALL)
 SELECT listing_id, total_pages IS NOT NULL AS listed, coalesce(n_done, 0) AS n_done,
     coalesce(n_outside, 0) AS n_outside, coalesce(n_recommitted, 0) AS n_recommitted,
     coalesce(n_pending, 0) AS n_pending, first_pending

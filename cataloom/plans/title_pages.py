@@ -39,7 +39,8 @@ def extract_links(spark: SparkSession, tables: str) -> DataFrame:
 def person_links(spark: SparkSession, tables: str) -> DataFrame:
     """The anchors that name an actor, each with its role."""
     links = details.extract_links(details.person_links(_cast_pages(spark, tables)))
-    return links.selectExpr("url", "pos", "href", "text", f"{details.link_role('sibling_labels', CATALOG_SITE)} AS role")
+    role = details.link_role("sibling_labels", CATALOG_SITE)
+    return links.selectExpr("url", "pos", "href", "text", f"{role} AS role")
 
 
 def filter_role(spark: SparkSession, tables: str, role: str = CATALOG_SITE.original_role) -> DataFrame:

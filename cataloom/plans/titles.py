@@ -125,7 +125,8 @@ RANK_CHANGES_SQL = f"""
 WITH ranked AS (
     SELECT *, max(appended_at) OVER (PARTITION BY listing_id, file_path) AS ended_at
     FROM ({_TITLE_RECORDS_SQL}) WHERE rank > 0),
-aged AS (SELECT *, dense_rank() OVER (PARTITION BY listing_id ORDER BY ended_at DESC, file_path DESC) AS age FROM ranked)
+aged AS (
+    SELECT *, dense_rank() OVER (PARTITION BY listing_id ORDER BY ended_at DESC, file_path DESC) AS age FROM ranked)
 SELECT listing_id, detail_url, min(rank) FILTER (age = 2) AS old_rank, min(rank) FILTER (age = 1) AS new_rank,
     old_rank - new_rank AS places_gained,
     CASE WHEN places_gained > 0 THEN 'up' WHEN places_gained < 0 THEN 'down' WHEN places_gained = 0 THEN 'same'
@@ -160,14 +161,16 @@ WITH dated AS (
     FROM ({CURRENT_CATALOG_SQL}) JOIN ({PARSE_AIR_DATES_SQL}) USING (detail_url))
 SELECT ['cell', 'year', 'type', 'total'][grouping(y, t) + 1] AS level,
     coalesce(y, 'all') AS air_year, coalesce(t, 'all') AS media_type,
-    count(*) AS n_titles, count(*) FILTER (rated) AS n_rated, coalesce(sum(votes) FILTER (rated), 0)::BIGINT AS total_votes,
+    count(*) AS n_titles, count(*) FILTER (rated) AS n_rated,
+    coalesce(sum(votes) FILTER (rated), 0)::BIGINT AS total_votes,
     avg(score) FILTER (rated) AS mean_score, median(episodes) FILTER (episodes > 0) AS median_episodes
 FROM dated GROUP BY CUBE (y, t) HAVING n_titles > 0"""
 
 
 def year_type_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Output and ratings by year of first airing and media type, with subtotals."""
-    return rankings.year_type_summary(current_titles(spark, tables, "air_date", "media_type", "episodes", "score", "votes"))
+    columns = "air_date", "media_type", "episodes", "score", "votes"
+    return rankings.year_type_summary(current_titles(spark, tables, *columns))
 
 
 def _title_path(spark: SparkSession, output: str | None) -> str:

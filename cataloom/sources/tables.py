@@ -47,4 +47,6 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The rows of all finished batch folders under ``root``, with their ``batch_id``."""
     schema = f"{schema}, batch_id bigint"
     folders = [batch_folder(root, batch_id) for batch_id in complete_batches(spark, root)]
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders) if folders else empty_table(spark, schema)
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)

@@ -15,6 +15,7 @@ from cataloom.sources.tables import SCHEMAS
 SITE = "https://catalog.example"
 START = datetime(2025, 3, 8, 22)
 ABSENT = object()
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -113,17 +114,18 @@ def lines_frame(spark, lines):
 def odd_tables() -> dict[str, list[tuple]]:
     """Small tables drawn from few values, so that ties, repeats and every kind of dirt meet often."""
     random = Random(7)
-    bodies = ["[3, 1, 1]", "[]", " [\n 2\n]\n", "", "[1, 2", '["2"]', "[1.0]", "[2147483648]", "[-0, -7]", "[01]", "[1] [2]"]
-    nav = '<nav><div><ul><li><a href="/a?x&amp;y"> A <b>b</b></a><li>plain<ul><li><a>B</a></ul></ul><ul><li>no</ul></nav>'
+    bodies = ["[3, 1, 1]", "[]", " [\n 2\n]\n", "[-0, -7]"]
+    bodies += ["", "[1, 2", '["2"]', "[1.0]", "[2147483648]", "[01]", "[1] [2]"]
+    nav = '<nav><div><ul><li><a href="/a?x&amp;y"> A <b>b</b></a><li>plain<ul><li><a>B</a></ul></ul><ul><li>no</nav>'
     return {
-        "listings": [listing(1, 9), listing(2, 3), listing(3, 0), listing(4, -2), listing(5, 7, "b"), listing(6, 2, "c")],
-        "progress": [(1, 1, 4), (1, 1, 4), (1, 3, 4), (1, 3, 6), (1, 40, 6), (3, 1, 2), (5, 2, 9), (5, 0, 9), (77, 1, 1)],
+        "listings": [listing(*row) for row in [(1, 9), (2, 3), (3, 0), (4, -2), (5, 7, "b"), (6, 2, "c")]],
+        "progress": [(1, 1, 4)] * 2 + [(1, 3, 4), (1, 3, 6), (1, 40, 6), (3, 1, 2), (5, 2, 9), (5, 0, 9), (77, 1, 1)],
         "progress_files": [(number, START, body) for number, body in enumerate(bodies, 1)],
         "responses": _odd_responses(random),
         "captures": [(number, SITE, None, random.randbytes(number % 7) if number else None) for number in range(300)],
         "dataset_lines": _odd_lines(random),
         "crawl_log": _odd_log(random),
-        "pages": [(1, "u", nav), (2, "u", nav[:48]), (3, None, None), (4, "v", ""), (5, "w", "<ul><li>x</ul><nav></nav>")],
+        "pages": [(1, "u", nav), (2, "u", nav[:48]), (3, None, None), (4, "v", ""), (5, "w", "<ul><li>x</ul><nav>")],
     }
 
 
@@ -156,7 +158,8 @@ def _odd_responses(random: Random) -> list[tuple]:
         labels = ["<small>CV</small>", "", "英配", "<b>中配</b><i> 粤配 </i>"]
         return characters_page(*((someone(), pick(labels)) for _ in range(random.randrange(6))))
 
-    paths = [(f"/{name}?page={page}", some_list) for name in "ab" for page in range(1, 9)] + [("/elsewhere", some_detail)]
+    paths = [(f"/{name}?page={page}", some_list) for name in "ab" for page in range(1, 9)]
+    paths.append(("/elsewhere", some_detail))
     for number in range(1, 15):
         paths += [(f"/subject/{number}{end}", some_detail) for end in ("", "/")]
         paths += [(f"/subject/{number}/characters", some_cast)] * (number != 3)
@@ -196,7 +199,7 @@ def _odd_lines(random: Random) -> list[tuple]:
     rows = []
     for file_pos in range(700):
         line = some_record()
-        broken = ["", " \r", "　", line[:-9], line + line, f"[{line}]", "null", "﻿" + line, line[:-1] + ",}"]
+        broken = ["", " \r", "\xa0", line[:-9], line * 2, f"[{line}]", "null", BYTE_ORDER_MARK + line, line[:-1] + ",}"]
         line = pick([line] * 8 + [record(2), f"\t{line}\r", '{"评分": 0, ' + record(2)[1:], "{}", pick(broken)])
         file_path = pick(["archive.json", "archive.json", "b.json", "𠮷.json", "ｚ.json"])
         time = START + timedelta(days=pick([0, 0, 1, 2, 30, 31]))
@@ -206,13 +209,15 @@ def _odd_lines(random: Random) -> list[tuple]:
 
 def _odd_log(random: Random) -> list[tuple]:
     messages = ["page {} requested: https://x/{}"] * 4 + ["page {} gave {} records"] * 4
-    messages += ["run started, {} pages already done", "page {} already done", "page {} has no list", "page {} left pending"]
+    messages += ["run started, {} pages already done", "page {} already done"]
+    messages += ["page {} has no list", "page {} left pending"]
     messages += ["status 50{} from https://x/{}", "no answer from https://x (a (b) {})", "card dropped: [{}]"]
     messages += ["run finished: out", "run finished:", "page 1234567890 has no list", "Page {} has no list", ""]
     rows, time = [], START
     for line_no in range(1, 600):
         time += timedelta(milliseconds=random.choice([0, 500, 500, 1250, 900_000, -20]))
-        stamp = random.choice([f"{time:%Y-%m-%d %H:%M:%S,%f}"[:-3]] * 20 + ["2025-02-30 01:00:00,000", "2025-03-01 24:00:00,000"])
+        impossible = ["2025-02-30 01:00:00,000", "2025-03-01 24:00:00,000"]
+        stamp = random.choice([f"{time:%Y-%m-%d %H:%M:%S,%f}"[:-3]] * 20 + impossible)
         level = random.choice(["INFO"] * 5 + ["WARNING", "ERROR", "DEBUG"])
         line = f"{stamp} [{level}] {random.choice(messages).format(random.randrange(2), random.randrange(30))}"
         rows.append((random.choice([1, 1, 2, 3]), line_no, random.choice([line] * 12 + [line + " \r", " " + line, ""])))

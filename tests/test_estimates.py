@@ -23,6 +23,11 @@ def is_held_out(url: str) -> bool:
     return zlib.crc32(url.encode()) % 5 == 0
 
 
+def rows_to_predict(labels: dict) -> list[tuple]:
+    tested = [(url, "test", label) for url, label in labels.items() if label and is_held_out(url)]
+    return sorted(tested + [(url, "fill", None) for url, label in labels.items() if not label])
+
+
 def test_distinct_counts_are_within_five_percent(spark, tables):
     periods = defaultdict(list, all=records(tables))
     for row in records(tables):
@@ -68,7 +73,7 @@ def test_frequent_actors(spark, tables):
 
 
 def test_frequent_actors_stand_out_among_more_names_than_the_sketch_holds(spark):
-    casts = [[f"rare {n} {i}" for i in range(100)] + [f"{k}th" for k in range(1, 40) if n % k == 0] for n in range(3000)]
+    casts = [[f"rare {n} {i}" for i in range(100)] + [str(k) for k in range(1, 40) if n % k == 0] for n in range(3000)]
     lines = lines_frame(spark, [record(voice_actors=cast) for cast in casts])
     found = sketches.approx_frequent_actors(lines).collect()
     assert_frequent(found, Counter(name for cast in casts for name in cast))
@@ -79,8 +84,7 @@ def test_formats_are_predicted_far_better_than_by_the_commonest(spark, sample_ta
     labels = {url: label if label not in ("", UNKNOWN) else None for url, label in labels.items()}
     training = [label for url, label in labels.items() if label and not is_held_out(url)]
     found = estimates.impute_media_type(spark, sample_tables, str(tmp_path)).collect()
-    wanted = [(url, "test" if label else "fill", label) for url, label in labels.items() if not label or is_held_out(url)]
-    assert sorted(row[:3] for row in found) == sorted(wanted)
+    assert sorted(row[:3] for row in found) == rows_to_predict(labels)
     assert all(row.predicted_type in training and 0 <= row.confidence <= 1 for row in found)
 
     tested = [row for row in found if row.split == "test"]
@@ -92,11 +96,10 @@ def test_formats_are_predicted_far_better_than_by_the_commonest(spark, sample_ta
 
 
 def test_scores_are_predicted_better_than_by_the_mean(spark, sample_tables, tmp_path):
-    scores = {url: title["score"] if (title["score"] or 0) > 0 else None for url, title in titles(sample_tables).items()}
+    scores = {url: row["score"] if (row["score"] or 0) > 0 else None for url, row in titles(sample_tables).items()}
     mean = fmean(value for url, value in scores.items() if value and not is_held_out(url))
     found = estimates.predict_score(spark, sample_tables, str(tmp_path)).collect()
-    wanted = [(url, "test" if value else "fill", value) for url, value in scores.items() if not value or is_held_out(url)]
-    assert sorted(row[:3] for row in found) == sorted(wanted)
+    assert sorted(row[:3] for row in found) == rows_to_predict(scores)
     assert all(1 <= row.predicted_score <= 10 for row in found)
 
     tested = [row for row in found if row.split == "test"]
@@ -111,7 +114,8 @@ MODELS = {"predicted_type": media_type.impute_media_type, "predicted_score": sco
 
 
 @pytest.mark.parametrize(
-    ("prediction", "label", "values"), [("predicted_type", "media_type", "AZ"), ("predicted_score", "score", (1.0, 9.0))]
+    ("prediction", "label", "values"),
+    [("predicted_type", "media_type", "AZ"), ("predicted_score", "score", (1.0, 9.0))],
 )
 def test_the_labels_of_held_out_titles_change_no_prediction(spark, prediction, label, values):
     def predict(held_out_value):
@@ -149,7 +153,7 @@ def test_misread_records_are_ranked_and_normal_ones_left_out(spark):
 
 
 def test_names_in_the_date_field_are_suspected(spark, sample_tables):
-    staff = {name.replace(" ", "") for row in records(sample_tables) for name in known((row["director"] or "").split("、"))}
+    staff = known("、".join(row["director"] or "" for row in records(sample_tables)).replace(" ", "").split("、"))
     shifted = {(row["file_path"], row["file_pos"]) for row in records(sample_tables) if row["air_date"] in staff}
     found = {(row.file_path, row.file_pos) for row in estimates.suspicious_records(spark, sample_tables).collect()}
     assert shifted and shifted <= found and len(found) < 2 * len(shifted)

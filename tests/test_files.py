@@ -12,10 +12,9 @@ from cataloom.record import COUNT, FIELDS, NAMES, NUMBER, TEXT
 from cataloom.sources import csv, jsonl
 from cataloom.sources.keyed_table import KeyedTable
 from tests.support.frames import assert_rows, settings, written_lines
-from tests.support.inputs import lines_frame, record
+from tests.support.inputs import BYTE_ORDER_MARK, lines_frame, record
 
 RECORD_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in FIELDS)
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def awkward_records(count: int) -> list[tuple]:
@@ -43,7 +42,8 @@ def test_an_export_replaces_the_last_and_reads_back_without_loss(spark, tmp_path
 
 
 def test_file_formats(spark, tmp_path):
-    one = spark.createDataFrame([("", "𠮷", 1, 0, "a,b", None, ["B"], 9.0, 2, "u", None, None)], RECORD_SCHEMA).coalesce(1)
+    row = "", "𠮷", 1, 0, "a,b", None, ["B"], 9.0, 2, "u", None, None
+    one = spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1)
     jsonl.write_records(one.selectExpr("*", "1 AS page"), f"{tmp_path}/jsonl")
     csv.write_records(one, f"{tmp_path}/csv")
     assert written_lines(tmp_path / "jsonl") == [
@@ -71,7 +71,8 @@ def test_raw_lines_load_the_same_after_a_trip_through_files(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), StructType.fromDDL("id bigint, version int"), ["id"], changes_per_snapshot=3)
+    schema = StructType.fromDDL("id bigint, version int")
+    return KeyedTable(spark, str(tmp_path), schema, ["id"], changes_per_snapshot=3)
 
 
 def test_a_keyed_table_keeps_the_last_row_of_each_key_across_snapshots(spark, table):

@@ -17,8 +17,9 @@ def test_spellings_are_joined_and_namesakes_separated(spark):
     credits = [(url, "CV", person, name) for url, cast in linked_casts.items() for person, name in cast.items()]
     casts = {"south/": ["AnnLee"], "sequel": ["ann lee", "Di", "Ed"], "new": ["Zo e", "21"], "newer": ["Zoe"]}
     rows = [(url, None, [], cast) for url, cast in casts.items()]
+    schema = "detail_url string, director string, writers array<string>, voice_actors array<string>"
     resolved = resolve_people(
-        spark.createDataFrame(rows, "detail_url string, director string, writers array<string>, voice_actors array<string>"),
+        spark.createDataFrame(rows, schema),
         spark.createDataFrame(credits, "title_url string, role string, person_id string, name string"),
     )
     expected = [

@@ -92,7 +92,11 @@ def mark_one_page_and_stop(pages, path, batch_id):
 
 @pytest.mark.parametrize(
     "step",
-    [(jsonl, "write_records", stop), (ingest_job, "write_progress", stop), (ingest_job, "write_progress", mark_one_page_and_stop)],
+    [
+        (jsonl, "write_records", stop),
+        (ingest_job, "write_progress", stop),
+        (ingest_job, "write_progress", mark_one_page_and_stop),
+    ],
     ids=["before the lines", "before the ledger", "within the ledger"],
 )
 def test_a_stopped_ingest_neither_loses_nor_doubles_a_page(job, monkeypatch, step):

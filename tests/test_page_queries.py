@@ -155,7 +155,8 @@ def test_refetch_queue(spark, tables):
     for (kind, url), n_waiting in needs.items():
         status = site.final.get(url, {}).get("status")
         if status != 200:
-            expected.append((kind, url, n_waiting, url in site.final, status, status in (None, 429, 500, 502, 503, 504)))
+            retryable = status in (None, 429, 500, 502, 503, 504)
+            expected.append((kind, url, n_waiting, url in site.final, status, retryable))
     assert_rows(catalog.refetch_queue(spark, tables), expected)
 
 
@@ -189,7 +190,8 @@ def test_ingest_incremental(spark, tables):
 def test_ingest_restart(spark, tables):
     site = plain_site(tables)
     pages = site.done | {card_order(record)[:2] for record in site.base}
-    assert_rows(ingest.ingest_restart(spark, tables), [(*key, key in site.done, len(site.new_records)) for key in pages])
+    expected = [(*key, key in site.done, len(site.new_records)) for key in pages]
+    assert_rows(ingest.ingest_restart(spark, tables), expected)
 
 
 def test_write_progress(spark, tables):
@@ -215,7 +217,10 @@ def test_repair_enrichment(spark, tables):
         lacks_type, lacks_cast = saved["media_type"] in (None, "", UNKNOWN), not saved["voice_actors"]
         details = plain_site(tables).details(url) or {}
         taken = [name for name in ("director", "writers") if details.get(name) is not None]
-        taken += ["media_type"] * bool(details and lacks_type) + ["voice_actors"] * (lacks_cast and details.get("cast_ok", 0))
+        if details and lacks_type:
+            taken.append("media_type")
+        if details.get("cast_ok") and lacks_cast:
+            taken.append("voice_actors")
         repaired = saved | {name: details[name] for name in taken}
         outcome = "no_page" if not details else "unchanged" if repaired == saved else "changed"
         if lacks_type or lacks_cast:

@@ -22,7 +22,9 @@ from tests.support.frames import assert_rows, executed_plan, settings
 @pytest.mark.parametrize("slice_by", [None, "id DIV 70"])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_scans_equal_plain_windows(spark, many_partitions, keys, slice_by):
-    rows = spark.range(2000).selectExpr("id", "if(id % 3 = 0, id % 100, -1) AS key", "if(id % 401 = 5, id, NULL) AS rare")
+    rows = spark.range(2000).selectExpr(
+        "id", "if(id % 3 = 0, id % 100, -1) AS key", "if(id % 401 = 5, id, NULL) AS rare"
+    )
     scanned = scan_ordered(
         rows,
         keys,
@@ -51,7 +53,7 @@ def test_the_middle_values_give_the_exact_median(spark, many_partitions):
     groups = [[1], [1, 1], [2, 0, 2], [1, 5, 1], [3, 1, 1, 1], [0, 1, 2, 3, 4, 5, 6]]
     rows = [(key, value**2, n) for key, weights in enumerate(groups) for value, n in enumerate(weights)]
     marked = mark_middle(spark.createDataFrame(rows, "key int, value int, n int"), ["key"], "value", "n")
-    expected = [(key, median(value for k, value, n in rows if k == key for _ in range(n))) for key in range(len(groups))]
+    expected = enumerate(median(v for k, v, n in rows if k == key for _ in range(n)) for key in range(len(groups)))
     assert_rows(marked.where("is_middle").groupBy("key").avg("value"), expected)
 
 

@@ -55,7 +55,8 @@ def test_quality_report(spark, odd_tables, feed, tmp_path):
     lines = read_table(spark, odd_tables, "dataset_lines")
     expected = quality_counts(check_lines(lines), "listing_id").collect()
     assert_rows(feed(quality.stream_quality_report, "dataset_lines"), expected)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine/lines").drop("batch_id"), rejected_lines(lines).collect())
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/lines")
+    assert_rows(quarantine.drop("batch_id"), rejected_lines(lines).collect())
 
 
 def test_title_details(odd_tables, feed):
