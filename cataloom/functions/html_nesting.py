@@ -22,6 +22,7 @@ _SIBLING_ITEMS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")}
 _WITHOUT_EFFECT = ("", "html", "head", "body", "/html", "/head", "/body", "/br")
 _SCOPE = frozenset("applet caption marquee object table td th".split())
 _SPECIAL = _BLOCKS | _SCOPE | frozenset(_TABLE_LEVEL) | {"button", "select"}
+_ITEM_SCOPE = _SPECIAL - {"address", "div", "p"}
 _END_TAG_SCOPE = {
     **dict.fromkeys(_SPECIAL | _FORMATTING, _SCOPE),
     **dict.fromkeys(_TABLE_LEVEL, ("table",)),
@@ -72,7 +73,7 @@ class Nesting(dict):
             ended = self.innermost(_HEADINGS if name in _HEADINGS else (name,), _END_TAG_SCOPE.get(name, _SPECIAL))
             return ended.parent if ended else self if name == "p" else None
         if tag in _BLOCKS:
-            kept = self._without(_SIBLING_ITEMS.get(tag, ()), _SPECIAL - {"address", "div", "p"})
+            kept = self._without(_SIBLING_ITEMS.get(tag, ()), _ITEM_SCOPE)
             kept = kept._without(("p",), _END_TAG_SCOPE["p"])
             return kept.parent if tag in _HEADINGS and kept.name in _HEADINGS else kept
         if tag in _TABLE_LEVEL:

@@ -16,7 +16,7 @@ def page_url(template: str, page: str) -> str:
 
 
 def absolute_url(href: str, base_url: str) -> str:
-    """The first half of resolving a reference by RFC 3986; ``without_dot_segments`` is the second."""
+    """The first half of resolving a link by RFC 3986; ``without_dot_segments`` is the second."""
     base = urlsplit(base_url)
     origin = f"{base.scheme}://{base.netloc}"
     return f"""concat(CASE

@@ -22,7 +22,7 @@ def save_catalog(listings: DataFrame, responses: DataFrame, output: str, site: S
     """
     wanted, pages = page_frontier(listings), parse_site(responses, site)
     records = save_table(build_catalog(wanted, pages, site), f"{output}/records")
-    jsonl.write_records(records, f"{output}/dataset")
+    jsonl.write_records(records, f"{output}/dataset", mode="overwrite")
     wanted_cards = cards.extract_cards(cards.attach_list_pages(wanted, pages), *PAGE_KEY)
     save_table(cards.card_rejects(wanted_cards), f"{output}/card_rejects")
     save_table(cards.page_yield(wanted, pages), f"{output}/page_yield")
@@ -35,6 +35,6 @@ def export_in_order(records: DataFrame, path: str) -> DataFrame:
     Returns the export as read back, with each line's ``line_no`` in the whole of it.
     """
     # Sorting samples its input first, which would otherwise compute the records twice.
-    jsonl.write_records(materialize(records, "records").orderBy(*CARD_KEY), path)
+    jsonl.write_records(materialize(records, "records").orderBy(*CARD_KEY), path, mode="overwrite")
     lines = jsonl.read_records(records.sparkSession, path, with_position=True)
     return scan_ordered(lines, [], LINE_KEY, slice_by=f"struct(file_path, {LINE_SLICE})", line_no=row_number())

@@ -30,7 +30,7 @@ def crawl_and_check(ingest: Ingest, listings: DataFrame, responses: DataFrame, e
     """
     earlier = f"{ingest.dataset}/earlier"
     if not filesystem.is_complete(ingest.spark, earlier):
-        jsonl.write_lines(existing, earlier)
+        jsonl.write_lines(existing, earlier, mode="overwrite")
     ingest.run(listings, responses)
 
     before = existing.selectExpr("'before' AS stage", "line")

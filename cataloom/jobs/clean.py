@@ -22,8 +22,8 @@ def clean_dataset(lines: DataFrame, output: str, site: Site = CATALOG_SITE) -> D
     )
     cleaned = materialize(cleaned, "cleaned-lines")
     kept = save_table(distinct_records(cleaned), f"{output}/records")
-    jsonl.write_records(kept, f"{output}/jsonl")
-    csv.write_records(kept, f"{output}/csv")
+    jsonl.write_records(kept, f"{output}/jsonl", mode="overwrite")
+    csv.write_records(kept, f"{output}/csv", mode="overwrite")
     save_table(jsonl_rejects(cleaned), f"{output}/quarantine")
     cleaning_report(cleaned, kept.count()).write.json(f"{output}/report", mode="overwrite")
     return kept

@@ -104,7 +104,7 @@ class Ingest:
     def _publish(self, records: DataFrame, batch_id: int) -> None:
         folder = filesystem.batch_folder(self.dataset, batch_id)
         if not filesystem.is_complete(self.spark, folder):
-            jsonl.write_records(records, folder)
+            jsonl.write_records(records, folder, mode="overwrite")
 
     def _batch_ids(self) -> list[int]:
         return filesystem.complete_batches(self.spark, f"{self.output}/records")

@@ -1,6 +1,7 @@
 """The networks that shared staff and shared casts form.
 
-Titles and people stay the two sides of one graph, so a cast is never expanded into its pairs.
+Titles and people stay the two sides of one graph, so a cast is never expanded into its pairs. A
+person may have any number of titles, but a window over one title holds only that record's names.
 """
 
 from functools import reduce
@@ -45,8 +46,7 @@ def staff_circles(titles: DataFrame) -> DataFrame:
 
 def actor_influence(titles: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over actors, where influence flows from an actor to their titles and on to those casts."""
-    casts = materialize(_numbered_casts(titles), "casts")
-    roles = _roles(casts)
+    roles = materialize(_roles(titles), "roles")
     actors = materialize(roles.groupBy("actor").agg(*named(n_titles="count(*)")), "actors")
     even_share = 1 / max(actors.count(), 1)
     actors = actors.withColumn("influence", F.lit(even_share))
@@ -55,13 +55,9 @@ def actor_influence(titles: DataFrame, steps: int = 20, damping: float = 0.85) -
             actors = materialize(actors, "influence")
         actors = (
             lookup(roles, actors, "actor")
-            .groupBy("title_id")
-            .agg(*named(per_actor="avg(influence / n_titles)"))
-            # Broadcast, the casts would be unpacked by the few tasks that these small sums need.
-            .join(casts.hint("merge"), "title_id")
-            .selectExpr("explode(actors) AS actor", "per_actor")
+            .selectExpr("actor", "avg(influence / n_titles) OVER (PARTITION BY title_id) AS received")
             .groupBy("actor")
-            .agg(*named(n_titles="count(*)", influence=f"{(1 - damping) * even_share}D + {damping}D * sum(per_actor)"))
+            .agg(*named(n_titles="count(*)", influence=f"{(1 - damping) * even_share}D + {damping}D * sum(received)"))
         )
     return actors
 
@@ -71,7 +67,7 @@ def actor_distance(titles: DataFrame) -> DataFrame:
 
     The search goes level by level. Casts that it has reached are dropped, so each level reads less.
     """
-    unreached = materialize(_roles(_numbered_casts(titles)), "roles")
+    unreached = materialize(_roles(titles), "roles")
     busiest = unreached.groupBy("actor").count().orderBy(F.desc("count"), "actor").first()
     hub = F.lit(busiest and busiest.actor).cast("string")
     frontier = unreached.where(F.col("actor") == hub).select("actor")
@@ -89,10 +85,7 @@ def actor_distance(titles: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels).groupBy("actor").agg(hub.alias("hub"), *named(distance="min(distance)"))
 
 
-def _numbered_casts(titles: DataFrame) -> DataFrame:
-    """The casts under short ids, which hold only once the rows are saved."""
-    return casts_of(titles).selectExpr("monotonically_increasing_id() AS title_id", "actors")
-
-
-def _roles(casts: DataFrame) -> DataFrame:
-    return casts.selectExpr("title_id", "explode(actors) AS actor")
+def _roles(titles: DataFrame) -> DataFrame:
+    """One row per cast and actor. The ids hold only once the rows are saved."""
+    numbered = casts_of(titles).selectExpr("monotonically_increasing_id() AS title_id", "actors")
+    return numbered.selectExpr("title_id", "explode(actors) AS actor")

@@ -37,7 +37,7 @@ def done_pages(progress: DataFrame) -> DataFrame:
 
 def pending_pages(frontier: DataFrame, progress: DataFrame) -> DataFrame:
     """The wanted pages that the ledger does not hold."""
-    return frontier.join(progress, list(PAGE_KEY), "left_anti")
+    return frontier.join(done_pages(progress), list(PAGE_KEY), "left_anti")
 
 
 def productive_pages(records: DataFrame) -> DataFrame:

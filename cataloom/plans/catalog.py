@@ -30,7 +30,7 @@ def build_catalog(spark: SparkSession, tables: str, output: str | None = None) -
 
 def listing_order(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export the catalog in crawl order: by listing, then page, then position."""
-    exported = export_in_order(catalog_records(spark, tables), f"{output_folder(spark, output, 'ordered')}/dataset")
+    exported = export_in_order(catalog_records(spark, tables), output_folder(spark, output, "ordered_catalog"))
     return exported.select("line_no", "rank", "title", "detail_url")
 
 

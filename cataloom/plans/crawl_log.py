@@ -34,9 +34,9 @@ FROM events WHERE year(logged_at) > 0"""
 
 
 def parse_crawl_log(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The log as typed events. Lines that are not blank and give none go to ``quarantine``."""
+    """The log as typed events. Lines that are not blank and give none go to ``log_quarantine``."""
     log = read_table(spark, tables, "crawl_log")
-    save_table(crawl_log.unreadable_lines(log), f"{output_folder(spark, output, 'log')}/quarantine")
+    save_table(crawl_log.unreadable_lines(log), output_folder(spark, output, "log_quarantine"))
     return crawl_log.parse_crawl_log(log)
 
 

@@ -58,7 +58,7 @@ FROM ({_JUDGED_LINES_SQL}) QUALIFY text <> '' AND line_type IS DISTINCT FROM 'OB
 def jsonl_rejects(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Quarantine every line that cannot be loaded, with its line number and the reason."""
     marked = records.with_raw_rejects(records.parse_lines(dataset_lines(spark, tables), []))
-    return save_table(records.jsonl_rejects(marked), f"{output_folder(spark, output, 'rejects')}/quarantine")
+    return save_table(records.jsonl_rejects(marked), output_folder(spark, output, "line_quarantine"))
 
 
 EXPORTED_RECORDS_SQL = f"SELECT {_FIELDS_SQL} FROM ({LOADED_LINES_SQL})"
@@ -66,15 +66,15 @@ EXPORTED_RECORDS_SQL = f"SELECT {_FIELDS_SQL} FROM ({LOADED_LINES_SQL})"
 
 def export_jsonl(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Save the records that load as well-formed JSON Lines, and return them as read back."""
-    path = f"{output_folder(spark, output, 'export')}/jsonl"
-    jsonl.write_records(read_jsonl(spark, tables), path)
+    path = output_folder(spark, output, "jsonl_export")
+    jsonl.write_records(read_jsonl(spark, tables), path, mode="overwrite")
     return jsonl.read_records(spark, path)
 
 
 def export_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Save the records that load as CSV, and return them as read back."""
-    path = f"{output_folder(spark, output, 'export')}/csv"
-    csv.write_records(read_jsonl(spark, tables), path)
+    path = output_folder(spark, output, "csv_export")
+    csv.write_records(read_jsonl(spark, tables), path, mode="overwrite")
     return csv.read_records(spark, path)
 
 

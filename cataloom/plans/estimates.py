@@ -27,7 +27,7 @@ def approx_frequent_actors(spark: SparkSession, tables: str) -> DataFrame:
 
 def impute_media_type(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Suggest a format for titles without one. Saves ``predictions`` and the held-out ``evaluation``."""
-    output = output_folder(spark, output, "media-types")
+    output = output_folder(spark, output, "media_types")
     titles = current_titles(spark, tables, *media_type.INPUT_COLUMNS)
     predictions = save_table(media_type.impute_media_type(titles), f"{output}/predictions")
     media_type.accuracy(predictions).write.json(f"{output}/evaluation", mode="overwrite")

@@ -89,4 +89,5 @@ FROM (SELECT DISTINCT * EXCLUDE (html) FROM responses) GROUP BY ALL"""
 
 def stream_fetch_health(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Count newly arrived responses into hourly windows that show throttling and outages."""
-    return follow_fetch_health(stream_table(spark, tables, "responses"), output_folder(spark, output, "fetch-health"))
+    arrivals = stream_table(spark, tables, "responses")
+    return follow_fetch_health(arrivals, output_folder(spark, output, "stream_fetch_health"))

@@ -42,7 +42,7 @@ def ingest_restart(spark: SparkSession, tables: str, output: str | None = None)
 def ingest_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Ingest newly arrived list pages, committing records and progress batch by batch."""
     listings, responses = _listings_and_responses(spark, tables)
-    ingest = StreamIngest(spark, output_folder(spark, output, "ingest"))
+    ingest = StreamIngest(spark, output_folder(spark, output, "stream_ingest"))
     ingest.run(stream_table(spark, tables, "responses"), listings, given_ledger(spark, tables), responses)
     return ingest.records()
 

@@ -6,7 +6,7 @@ from cataloom.operators import cards, progress
 from cataloom.plans.fetching import USABLE_RESPONSES_SQL, read_responses, usable_responses
 from cataloom.plans.progress import PENDING_PAGES_SQL, page_frontier, pending_pages
 from cataloom.site import NAVIGATION_CARDS
-from cataloom.sources.tables import read_table
+from cataloom.sources.tables import read_spread
 
 
 def list_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -21,7 +21,7 @@ def extract_cards(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_nav_cards(spark: SparkSession, tables: str) -> DataFrame:
     """The same extraction with other selectors, on the navigation lists of foreign pages."""
-    pages = cards.parse_plain_pages(read_table(spark, tables, "pages").select("page_id", "html"), NAVIGATION_CARDS)
+    pages = cards.parse_plain_pages(read_spread(spark, tables, "pages", "page_id").drop("url"), NAVIGATION_CARDS)
     return cards.extract_cards(pages, "page_id").select("page_id", "pos", "link_text", "href")
 
 

@@ -56,7 +56,7 @@ QUALITY_COUNTS_SQL = f"SELECT {_COUNTS_OF_LINES}"
 def export_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Save just the quality counts as JSON, in one pass and without a quarantine."""
     counts = quality.quality_counts(quality.check_lines(dataset_lines(spark, tables)))
-    return save_report(counts, f"{output_folder(spark, output, 'quality')}/report")
+    return save_report(counts, output_folder(spark, output, "quality_counts"))
 
 
 MISSING_STRINGS_SQL = f"SELECT file_path, file_pos, {_STRING_FLAGS} FROM ({LOADED_LINES_SQL})"
@@ -176,7 +176,7 @@ QUALITY_BY_LISTING_SQL = f"SELECT listing_id, {_COUNTS_OF_LINES} GROUP BY ALL"
 
 def stream_quality_report(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bring each listing's quality counts up to date with newly appended lines."""
-    return follow_quality(stream_table(spark, tables, "dataset_lines"), output_folder(spark, output, "quality"))
+    return follow_quality(stream_table(spark, tables, "dataset_lines"), output_folder(spark, output, "stream_quality"))
 
 
 def _flags(spark: SparkSession, tables: str, add_flags: Callable, columns: Sequence[str]) -> DataFrame:

@@ -66,7 +66,8 @@ def person_directory(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_title_details(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Join newly arrived detail and characters pages into one current row of details per title."""
-    return follow_title_details(stream_table(spark, tables, "responses"), output_folder(spark, output, "details"))
+    arrivals = stream_table(spark, tables, "responses")
+    return follow_title_details(arrivals, output_folder(spark, output, "stream_details"))
 
 
 def _detail_pages(spark: SparkSession, tables: str, extractor: Extractor) -> DataFrame:

@@ -29,12 +29,13 @@ QUALIFY row_number() OVER (PARTITION BY detail_url ORDER BY appended_at DESC, fi
 
 def current_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Compact the append-only dataset into a saved table with the newest record of each title."""
-    return compact_dataset(dataset_lines(spark, tables), _title_path(spark, output)).read()
+    return compact_dataset(dataset_lines(spark, tables), output_folder(spark, output, "titles")).read()
 
 
 def stream_current_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert newly appended records into the saved title table."""
-    return follow_current_catalog(stream_table(spark, tables, "dataset_lines"), output_folder(spark, output, "titles"))
+    arrivals = stream_table(spark, tables, "dataset_lines")
+    return follow_current_catalog(arrivals, output_folder(spark, output, "stream_titles"))
 
 
 def upsert_catalog(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -173,11 +174,7 @@ def year_type_summary(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.year_type_summary(current_titles(spark, tables, *columns))
 
 
-def _title_path(spark: SparkSession, output: str | None) -> str:
-    return f"{output_folder(spark, output, 'titles')}/titles"
-
-
 def _saved_titles(spark: SparkSession, tables: str, output: str | None) -> KeyedTable:
     """The title table under ``output``, compacted from the dataset if there is none yet."""
-    table = title_table(spark, _title_path(spark, output))
+    table = title_table(spark, output_folder(spark, output, "titles"))
     return table if table.last_batch_id() >= 0 else compact_dataset(dataset_lines(spark, tables), table.path)

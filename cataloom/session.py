@@ -15,8 +15,9 @@ _AT_START = {
 
 # Applied only where the session has no value of its own.
 _PREFERRED = {
-    # Markup and JSON compress well and are costly to parse, so even small files are worth splitting.
+    # Markup and JSON compress well and are costly to parse, so even small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split the hot key of a join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never optimises a longer method, so such a stage is better compiled operator by operator.

@@ -25,10 +25,10 @@ _FORMAT = {
 _RECORDS_PER_FILE = 500_000
 
 
-def write_records(records: DataFrame, path: str) -> None:
+def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     cells = (f"to_json({column}) AS {column}" if kind == NAMES else column for column, _, kind in FIELDS)
     writer = records.selectExpr(*cells).write.options(**_FORMAT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode=mode)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

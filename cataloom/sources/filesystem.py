@@ -13,6 +13,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    filesystem, path = _locate(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _locate(spark, location)
     filesystem.mkdirs(path)

@@ -12,7 +12,7 @@ _FILE_PATH = "_metadata.file_path AS file_path"
 _FILE_POS = f"_metadata.file_block_start * 1024 + (monotonically_increasing_id() & {(1 << 33) - 1}) AS file_pos"
 
 
-def write_records(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the twelve fields as UTF-8 JSON Lines. Null fields and all other columns are left out."""
     keyed = records.selectExpr(*(f"{field.column} AS `{field.key}`" for field in FIELDS))
     keyed.write.json(path, mode=mode, ignoreNullFields=True)
@@ -32,8 +32,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.selectExpr(_FILE_PATH, _FILE_POS, "make_valid_utf8(value) AS line")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write raw lines so that each reads back as one line that loads, or fails, as it did before."""
     # Readers drop a byte order mark that starts a file, and JSON treats both line ends alike.
     guarded = replaced(r"replace(line, '\n', '\r')", r"\A\x{FEFF}", " $0")
-    lines.selectExpr(guarded).write.mode("overwrite").text(path)
+    lines.selectExpr(guarded).write.mode(mode).text(path)

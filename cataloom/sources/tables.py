@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cataloom.session import tune
-from cataloom.sources.filesystem import batch_folder, complete_batches
+from cataloom.sources.filesystem import batch_folder, complete_batches, size_in_bytes
 
 SCHEMAS = {
     "listings": "listing_id bigint, url_template string, total_pages int",
@@ -17,6 +17,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def table_path(tables: str, name: str) -> str:
     return f"{tables}/{name}.parquet"
@@ -26,6 +28,13 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
+def read_spread(spark: SparkSession, tables: str, name: str, key: str) -> DataFrame:
+    """The table, shuffled by ``key`` only if it is too small to give every core a row group to parse."""
+    rows, cores = read_table(spark, tables, name), spark.sparkContext.defaultParallelism
+    is_small = size_in_bytes(spark, table_path(tables, name)) < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores, key) if is_small else rows
+
+
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table's files as a stream, in the order of their arrival."""
     reader = tune(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

@@ -70,11 +70,12 @@ class StreamIngest:
         if n_records := base.count():
             records = catalog_records(base, details_of(base, n_records, responses, self._site))
             records = save_table(records, batch_folder(f"{self._output}/records", batch_id))
-            jsonl.write_records(records, batch_folder(self.dataset, batch_id))
+            jsonl.write_records(records, batch_folder(self.dataset, batch_id), mode="overwrite")
 
+        # One id per earlier batch at most.
         for (earlier,) in pages.select("replaces").dropna().distinct().collect():
             kept = self._live_records().where(f"batch_id = {earlier}").join(pages, list(PAGE_KEY), "left_anti")
-            jsonl.write_records(kept, batch_folder(self.dataset, earlier))
+            jsonl.write_records(kept, batch_folder(self.dataset, earlier), mode="overwrite")
 
         marked = pages.join(productive_pages(base).selectExpr("*", "true AS productive"), list(PAGE_KEY), "left")
         self._ledger.upsert(marked.selectExpr("*", f"{batch_id}L AS batch_id", "productive IS TRUE AS done"), batch_id)

@@ -24,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
-    """The caller's output folder, or else a new one in the shared folder. Neither is removed."""
-    return chosen or f"{shared_folder(spark)}/cataloom-{name}-{uuid.uuid4().hex}"
+    """The folder ``name`` within the caller's output folder, or else within a new one in the shared folder.
+
+    Each job has its own name, so jobs that share an output folder never replace each other's files.
+    """
+    parent = chosen or f"{shared_folder(spark)}/cataloom-output-{uuid.uuid4().hex}"
+    return f"{parent}/{name}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -115,7 +115,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     """Small tables drawn from few values, so that ties, repeats and every kind of dirt meet often."""
     random = Random(7)
     bodies = ["[3, 1, 1]", "[]", " [\n 2\n]\n", "[-0, -7]"]
-    bodies += ["", "[1, 2", '["2"]', "[1.0]", "[2147483648]", "[01]", "[1] [2]"]
+    bodies += ["", "[1, 2", '["2"]', "[1.0]", "[1, 2147483648, 2]", "[01]", "[1] [2]"]
     nav = '<nav><div><ul><li><a href="/a?x&amp;y"> A <b>b</b></a><li>plain<ul><li><a>B</a></ul></ul><ul><li>no</nav>'
     return {
         "listings": [listing(*row) for row in [(1, 9), (2, 3), (3, 0), (4, -2), (5, 7, "b"), (6, 2, "c")]],

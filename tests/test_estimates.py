@@ -92,7 +92,7 @@ def test_formats_are_predicted_far_better_than_by_the_commonest(spark, sample_ta
     baseline = fmean(mode(training) == row.actual_type for row in tested)
     assert accuracy >= baseline + 0.15
     reported = {"n_test": len(tested), "accuracy": accuracy, "baseline_accuracy": baseline}
-    assert written_json(tmp_path / "evaluation") == [pytest.approx(reported)]
+    assert written_json(tmp_path / "media_types/evaluation") == [pytest.approx(reported)]
 
 
 def test_scores_are_predicted_better_than_by_the_mean(spark, sample_tables, tmp_path):
@@ -107,7 +107,7 @@ def test_scores_are_predicted_better_than_by_the_mean(spark, sample_tables, tmp_
     baseline = math.sqrt(fmean((mean - row.actual_score) ** 2 for row in tested))
     assert error <= 0.9 * baseline
     reported = {"n_test": len(tested), "rmse": error, "baseline_rmse": baseline}
-    assert written_json(tmp_path / "evaluation") == [pytest.approx(reported)]
+    assert written_json(tmp_path / "scores/evaluation") == [pytest.approx(reported)]
 
 
 MODELS = {"predicted_type": media_type.impute_media_type, "predicted_score": score.predict_score}

@@ -37,7 +37,7 @@ def awkward_records(count: int) -> list[tuple]:
 @pytest.mark.parametrize("files", [jsonl, csv], ids=["jsonl", "csv"])
 def test_an_export_replaces_the_last_and_reads_back_without_loss(spark, tmp_path, files):
     for rows in (awkward_records(3000), awkward_records(2), []):
-        files.write_records(spark.createDataFrame(rows, RECORD_SCHEMA), f"{tmp_path}/export")
+        files.write_records(spark.createDataFrame(rows, RECORD_SCHEMA), f"{tmp_path}/export", "overwrite")
         assert_rows(files.read_records(spark, f"{tmp_path}/export"), rows)
 
 

@@ -86,7 +86,8 @@ def test_a_long_flat_cast_takes_the_one_label_at_its_end():
     assert [link[-1] for link in found] == [["英配"]] * 20_000
 
 
-_PIECES = [f"<{end}{name}>" for name in "a b p li ul div span h3 table tr td br".split() for end in ("", "/")]
+_NAMES = "a b p li ul div span h2 h3 table tr td br button".split()
+_PIECES = [f"<{end}{name}>" for name in _NAMES for end in ("", "/")]
 
 
 @settings(max_examples=1000, deadline=None, database=None)

@@ -44,7 +44,7 @@ class Stopped(Exception):
     pass
 
 
-def stop(*_):
+def stop(*arguments, **options):
     raise Stopped
 
 
@@ -63,11 +63,11 @@ def run(job: Ingest, responses=RESPONSES):
 
 def test_build_catalog_saves_lines_rejects_and_yield(spark, tmp_path):
     catalog.build_catalog(spark, write_tables(tmp_path, listings=LISTINGS, responses=RESPONSES), f"{tmp_path}/out")
-    assert ranks(tmp_path / "out/dataset") == [1, 1, 4]
-    assert list(written_json(tmp_path / "out/dataset")[0]) == [field.key for field in FIELDS]
-    rejects = spark.read.parquet(f"{tmp_path}/out/card_rejects").select("page", "pos", "reason")
+    assert ranks(tmp_path / "out/catalog/dataset") == [1, 1, 4]
+    assert list(written_json(tmp_path / "out/catalog/dataset")[0]) == [field.key for field in FIELDS]
+    rejects = spark.read.parquet(f"{tmp_path}/out/catalog/card_rejects").select("page", "pos", "reason")
     assert_rows(rejects, [(1, 2, "bad_score"), (3, 0, "no_rating_block")])
-    outcomes = spark.read.parquet(f"{tmp_path}/out/page_yield").select("page", "outcome")
+    outcomes = spark.read.parquet(f"{tmp_path}/out/catalog/page_yield").select("page", "outcome")
     assert_rows(outcomes, enumerate(["productive", "failed", "no_records", "productive", "not_stored"], 1))
 
 
@@ -158,8 +158,8 @@ def test_crawl_and_check_counts_new_records_as_copies_of_old_ones(spark, tmp_pat
     counts = ingest.crawl_and_check(spark, tables, f"{tmp_path}/out")
     shown = counts.select("stage", "total_count", "duplicates", "rejected_lines", "missing_media_type")
     assert_rows(shown, [("before", 1, 0, 1, 1), ("after", 4, 2, 1, 2)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/ledger").select("page"), [(1,), (4,)])
-    assert len(written_json(tmp_path / "out/report")) == 2
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/ingest/ledger").select("page"), [(1,), (4,)])
+    assert len(written_json(tmp_path / "out/ingest/report")) == 2
 
 
 def test_merging_a_crawl_again_changes_nothing(spark, tmp_path):
@@ -184,9 +184,10 @@ def test_merge_progress_saves_ledger_arrays_and_quarantine(spark, tmp_path):
     files = [(1, START, "[10, 2, 2]"), (2, START, "[1,")]
     tables = write_tables(tmp_path, progress=[(1, 2, 5), (1, 3, 7)], progress_files=files)
     progress.merge_progress(spark, tables, f"{tmp_path}/out")
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/ledger").drop("imported"), [(1, 2, 5), (1, 3, 7), (1, 10, 8)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), files[1:])
-    arrays = {line["listing_id"]: line["done_pages"] for line in written_json(tmp_path / "out/progress_files")}
+    ledger = spark.read.parquet(f"{tmp_path}/out/progress/ledger")
+    assert_rows(ledger.drop("imported"), [(1, 2, 5), (1, 3, 7), (1, 10, 8)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/progress/quarantine"), files[1:])
+    arrays = {line["listing_id"]: line["done_pages"] for line in written_json(tmp_path / "out/progress/progress_files")}
     assert arrays == {1: [2, 3, 10], 2: []}
 
 
@@ -195,4 +196,4 @@ def test_unreadable_log_lines_are_quarantined(spark, tmp_path):
     log = [(1, number, line) for number, line in enumerate(lines, 1)]
     events = crawl_log.parse_crawl_log(spark, write_tables(tmp_path, crawl_log=log), f"{tmp_path}/out")
     assert_rows(events.select("line_no", "event"), [(1, "other")])
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), log[2:])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/log_quarantine"), log[2:])

@@ -55,7 +55,7 @@ def test_quality_report(spark, odd_tables, feed, tmp_path):
     lines = read_table(spark, odd_tables, "dataset_lines")
     expected = quality_counts(check_lines(lines), "listing_id").collect()
     assert_rows(feed(quality.stream_quality_report, "dataset_lines"), expected)
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/lines")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/stream_quality/quarantine/lines")
     assert_rows(quarantine.drop("batch_id"), rejected_lines(lines).collect())
 
 
@@ -66,14 +66,14 @@ def test_title_details(odd_tables, feed):
 
 def test_ingest_follows_each_pages_newest_response(spark, tmp_path, monkeypatch):
     tables = write_tables(tmp_path, listings=[listing(1, 4), listing(2, 1)], progress=[(1, 4, 1)])
-    output = f"{tmp_path}/out"
+    output = f"{tmp_path}/stream_ingest"
 
     def fetched(page: int, rank: int | None, hour: int) -> tuple:
         return response(10 * page + hour, f"/a?page={page}", list_page(card(rank)), 200 if rank else 503, hour)
 
     def arrive(*rows) -> list[int]:
         add_file(tmp_path, "responses", rows)
-        returned = sorted(row.rank for row in ingest.ingest_stream(spark, tables, output).collect())
+        returned = sorted(row.rank for row in ingest.ingest_stream(spark, tables, str(tmp_path)).collect())
         assert sorted(line["排名"] for line in written_json(f"{output}/dataset")) == returned
         return returned
 
@@ -82,8 +82,8 @@ def test_ingest_follows_each_pages_newest_response(spark, tmp_path, monkeypatch)
 
     write_records = jsonl.write_records
 
-    def write_and_stop(*arguments):
-        write_records(*arguments)
+    def write_and_stop(*arguments, **options):
+        write_records(*arguments, **options)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
