@@ -3,7 +3,7 @@
 Implied end tags, stray tags and formatting elements that are left open or closed out of turn are
 all covered. Misplaced content is not moved out of tables, and SVG gets no special treatment.
 
-A tag is its name here, with a leading slash for an end tag, and ``None`` for a comment.
+A tag is its name here, with a leading slash for an end tag, and ``None`` or empty for a comment.
 """
 
 from collections import deque
@@ -39,6 +39,8 @@ class Nesting(dict):
     """The chain of elements open after a tag. ``nesting[tag]`` is the chain after the next one.
 
     Pages of one site take the same few steps again and again, so each step is worked out once.
+    ``opened`` names the element that the tag started, if any; ``kept_depth`` is the depth down to
+    which earlier elements stayed open; and ``around_text`` is the chain that holds the next text.
     """
 
     def __init__(self, name: str = "body", parent: "Nesting | None" = None, just_opened: bool = False):
@@ -102,59 +104,83 @@ def mend(tokens: Iterable[tuple], body: Nesting) -> list[list]:
     Stray tags go. Formatting that a block cuts short is opened again after it, at most three
     alike, and formatting that ends inside a later block is moved into that block.
     """
-    waiting = deque(((tag or "").lower(), attributes, text) for tag, attributes, text in tokens)
-    here, mended, starts, to_reopen = body, [], {}, []
+    return _Mender(tokens, body).run()
+
+
+class _Mender:
+    def __init__(self, tokens: Iterable[tuple], body: Nesting):
+        self._waiting = deque(((tag or "").lower(), attributes, text) for tag, attributes, text in tokens)
+        self._mended: list[list] = []
+        self._here = body
+        self._start_by_depth: dict[int, int] = {}
+        self._to_reopen: list[list] = []
+
+    def run(self) -> list[list]:
+        while self._waiting:
+            tag, attributes, text = self._waiting[0]
+            name = tag.removeprefix("/")
+            if tag == "a" or (tag != name and name in _FORMATTING):
+                if not self._end_formatting(name):
+                    continue
+            elif kept := self._here.kept_by(tag):
+                self._close_up_to(kept)
+                # Any tag that counts parts the text around it, as a comment does.
+                self._emit("")
+            else:
+                tag = ""
+            self._waiting.popleft()
+            if _opens(tag):
+                if tag not in _BLOCKS and tag not in _TABLE_LEVEL:
+                    self._reopen()
+                self._emit(tag, attributes)
+            if text:
+                self._reopen()
+                self._mended[-1][2] += text
+        return self._mended
+
+    def _end_formatting(self, name: str) -> bool:
+        """End the innermost element of this name. False if it had to be moved first, so try again."""
+        if cut_short := [start for start in self._to_reopen if start[0] == name]:
+            self._to_reopen.remove(cut_short[-1])
+        elif ended := self._here.innermost((name,), _SCOPE):
+            if blocks := [element for element in self._here.up_to(ended) if element.name in _SPECIAL]:
+                self._move_into(ended, blocks[-1])
+                return False
+            self._close_up_to(ended)
+            self._emit("/" + name)
+        return True
 
-    def emit(tag: str, attributes: str = "") -> None:
-        nonlocal here
-        if _opens(tag):
-            starts[here[tag].depth] = len(mended)
-        here = here[tag].around_text
-        mended.append([tag, attributes, ""])
-
-    def close_up_to(kept: Nesting) -> None:
-        for element in here.up_to(kept):
-            start = mended[starts[element.depth]][:2]
-            if element.name in _FORMATTING and to_reopen.count(start) < 3:
-                to_reopen.insert(0, start)
+    def _move_into(self, formatting: Nesting, block: Nesting) -> None:
+        """Go back to the block's start and read ``<b><p>`` as ``<b></b><p><b>``."""
+        block_start = self._start_by_depth[block.depth]
+        (*block_tag, block_text), *inside = self._mended[block_start:]
+        moved = [("/" + formatting.name, "", ""), (*block_tag, ""), (*self._start_tag(formatting), block_text)]
+        self._waiting.extendleft(reversed(moved + inside))
+        del self._mended[block_start:]
+        self._here = block.parent
+        self._to_reopen.clear()
+
+    def _close_up_to(self, kept: Nesting) -> None:
+        for element in self._here.up_to(kept):
+            if element.name in _FORMATTING and self._to_reopen.count(self._start_tag(element)) < 3:
+                self._to_reopen.insert(0, self._start_tag(element))
             elif element.name in _SCOPE:
-                to_reopen.clear()
-            emit("/" + element.name)
-
-    def reopen() -> None:
-        while to_reopen:
-            emit(*to_reopen.pop(0))
-
-    while waiting:
-        tag, attributes, text = token = waiting.popleft()
-        name = tag.lstrip("/")
-        if tag == "a" or (tag != name and name in _FORMATTING):
-            if cut_short := [start for start in to_reopen if start[0] == name]:
-                to_reopen.remove(cut_short[-1])
-            elif ended := here.innermost((name,), _SCOPE):
-                if blocks := [element for element in here.up_to(ended) if element.name in _SPECIAL]:
-                    (*block, block_text), *inside = mended[starts[blocks[-1].depth] :]
-                    moved = [(*block, ""), (*mended[starts[ended.depth]][:2], block_text)]
-                    waiting.extendleft(reversed([("/" + name, "", ""), *moved, *inside, token]))
-                    del mended[starts[blocks[-1].depth] :]
-                    here = blocks[-1].parent
-                    to_reopen.clear()
-                    continue
-                close_up_to(ended)
-                emit("/" + name)
-        elif kept := here.kept_by(tag):
-            close_up_to(kept)
-            emit("")
-        else:
-            tag = ""
-        if _opens(tag):
-            if tag not in _BLOCKS and tag not in _TABLE_LEVEL:
-                reopen()
-            emit(tag, attributes)
-        if text:
-            reopen()
-            mended[-1][2] += text
-    return mended
+                self._to_reopen.clear()
+            self._emit("/" + element.name)
+
+    def _reopen(self) -> None:
+        while self._to_reopen:
+            self._emit(*self._to_reopen.pop(0))
+
+    def _start_tag(self, element: Nesting) -> list:
+        return self._mended[self._start_by_depth[element.depth]][:2]
+
+    def _emit(self, tag: str, attributes: str = "") -> None:
+        after = self._here[tag]
+        if after.opened:
+            self._start_by_depth[after.depth] = len(self._mended)
+        self._here = after.around_text
+        self._mended.append([tag, attributes, ""])
 
 
 def _opens(tag: str) -> bool:

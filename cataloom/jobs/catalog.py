@@ -13,6 +13,9 @@ from cataloom.sources import jsonl
 from cataloom.sources.tables import save_table
 from cataloom.workspace import materialize
 
+# Spark pads the number in a file's name to five digits, so more files would not sort by name.
+_MAX_ORDERED_FILES = 100_000
+
 
 def save_catalog(listings: DataFrame, responses: DataFrame, output: str, site: Site = CATALOG_SITE) -> DataFrame:
     """Build every listing's records and return them with the keys of their cards.
@@ -35,6 +38,9 @@ def export_in_order(records: DataFrame, path: str) -> DataFrame:
     Returns the export as read back, with each line's ``line_no`` in the whole of it.
     """
     # Sorting samples its input first, which would otherwise compute the records twice.
-    jsonl.write_records(materialize(records, "records").orderBy(*CARD_KEY), path, mode="overwrite")
+    records = materialize(records, "records")
+    n_files = min(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_FILES)
+    ordered = records.repartitionByRange(n_files, *CARD_KEY).sortWithinPartitions(*CARD_KEY)
+    jsonl.write_records(ordered, path, mode="overwrite")
     lines = jsonl.read_records(records.sparkSession, path, with_position=True)
     return scan_ordered(lines, [], LINE_KEY, slice_by=f"struct(file_path, {LINE_SLICE})", line_no=row_number())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cataloom.functions.text import matches
 from cataloom.jobs.ingest import Ingest
 from cataloom.operators.quality import check_lines, quality_counts, quality_report
 from cataloom.operators.records import LINE_KEY, jsonl_rejects
@@ -33,9 +34,12 @@ def crawl_and_check(ingest: Ingest, listings: DataFrame, responses: DataFrame, e
         jsonl.write_lines(existing, earlier, mode="overwrite")
     ingest.run(listings, responses)
 
-    before = existing.selectExpr("'before' AS stage", "line")
-    after = jsonl.read_lines(ingest.spark, ingest.dataset).selectExpr("'after' AS stage", "line")
-    # A blank line counts for nothing, but gives its stage a row even if the dataset is empty.
-    blanks = ingest.spark.sql("VALUES ('before', ''), ('after', '')")
-    counts = quality_counts(check_lines(before.union(after).union(blanks)), "stage")
+    # Every line is checked once, and the earlier ones then count for both stages.
+    lines = jsonl.read_lines(ingest.spark, ingest.dataset).selectExpr(
+        f"{matches('file_path', '/earlier/[^/]*$')} AS is_earlier", "line"
+    )
+    # A blank line counts for nothing, but gives both stages a row even if the dataset is empty.
+    checked = check_lines(lines.union(ingest.spark.sql("VALUES (true, '')")))
+    stages = "explode(if(is_earlier, array('before', 'after'), array('after'))) AS stage"
+    counts = quality_counts(checked.selectExpr("*", stages), "stage")
     return save_report(counts, f"{ingest.output}/report")

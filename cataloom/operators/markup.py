@@ -1,7 +1,7 @@
 """Reading markup in Spark tasks: a map over Arrow batches, with no shuffle."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import repeat
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +21,8 @@ def read_markup(
 ) -> DataFrame:
     """Replace the ``html`` column by one column per extractor.
 
-    A page is parsed once however many extractors read it, and its text does not leave the JVM if
-    none of them applies. ``thin`` may drop rows from each batch before they are parsed.
+    A body is parsed once per batch, however many rows hold it and extractors read it, and it does
+    not leave the JVM if no extractor applies. ``thin`` may drop rows from each batch beforehand.
     """
     send_code_with_tasks()
     kept = [field for field in pages.schema if field.name != "html"]
@@ -30,7 +30,7 @@ def read_markup(
     added = StructType.fromDDL(listed(f"{extractor.column} {extractor.type}" for extractor in extractors))
     arrow_types = [to_arrow_type(field.dataType) for field in added]
 
-    def read_page(body: bytes | None, applies: list[bool], memo: PageMemo) -> list:
+    def read_page(memo: PageMemo, body: bytes | None, applies: tuple[bool, ...]) -> list:
         if body is None:
             return [None] * len(extractors)
         page = Page(body.decode("utf-8", "replace"), memo)
@@ -38,7 +38,8 @@ def read_markup(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(thin, batches) if thin else batches:
-            rows = list(map(read_page, batch["body"].to_pylist(), batch["applies"].to_pylist(), repeat(PageMemo())))
+            read_once = cache(partial(read_page, PageMemo()))
+            rows = list(map(read_once, batch["body"].to_pylist(), map(tuple, batch["applies"].to_pylist())))
             result = batch.select(kept_names)
             for place, (name, arrow_type) in enumerate(zip(added.names, arrow_types)):
                 result = result.append_column(name, pa.array([row[place] for row in rows], arrow_type))

@@ -7,6 +7,7 @@ from cataloom.operators import history, rankings, titles
 from cataloom.plans.catalog import catalog_records
 from cataloom.plans.dataset import READ_JSONL_SQL, WHITE_SPACE_SQL, dataset_lines
 from cataloom.plans.fetching import read_responses
+from cataloom.record import TITLE_COLUMNS
 from cataloom.sources.keyed_table import KeyedTable
 from cataloom.sources.tables import stream_table
 from cataloom.streaming.totals import follow_current_catalog
@@ -16,8 +17,8 @@ _TITLE_RECORDS_SQL = f"FROM ({READ_JSONL_SQL}) WHERE detail_url <> ''"
 
 
 def current_titles(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    """Just ``columns`` of each title's newest record, without saving them."""
-    return titles.current_catalog(dataset_lines(spark, tables), columns)
+    """Each title's newest record, or just some of its columns, without saving them."""
+    return titles.current_catalog(dataset_lines(spark, tables), columns or TITLE_COLUMNS)
 
 
 CURRENT_CATALOG_SQL = f"""

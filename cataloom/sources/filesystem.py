@@ -1,6 +1,8 @@
 """The few questions that jobs ask of a Hadoop-compatible file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+_SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _locate(spark: SparkSession, location: str):
@@ -28,6 +30,11 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def writer(rows: DataFrame, mark_complete: bool = True) -> DataFrameWriter:
+    """A writer that leaves the marker for ``is_complete``, or none, whatever the cluster's default."""
+    return rows.write.option(_SUCCESS_MARKER_OPTION, mark_complete)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

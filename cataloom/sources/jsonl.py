@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cataloom.functions.sql import listed
 from cataloom.functions.text import replaced
 from cataloom.record import FIELDS
+from cataloom.sources.filesystem import writer
 
 # Where a row stands in its file. A task reads each split in order, so the split's offset, widened
 # to leave room, plus the row's count within the task grows along the file.
@@ -15,7 +16,7 @@ _FILE_POS = f"_metadata.file_block_start * 1024 + (monotonically_increasing_id()
 def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the twelve fields as UTF-8 JSON Lines. Null fields and all other columns are left out."""
     keyed = records.selectExpr(*(f"{field.column} AS `{field.key}`" for field in FIELDS))
-    keyed.write.json(path, mode=mode, ignoreNullFields=True)
+    writer(keyed).json(path, mode=mode, ignoreNullFields=True)
 
 
 def read_records(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
@@ -36,4 +37,4 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
     """Write raw lines so that each reads back as one line that loads, or fails, as it did before."""
     # Readers drop a byte order mark that starts a file, and JSON treats both line ends alike.
     guarded = replaced(r"replace(line, '\n', '\r')", r"\A\x{FEFF}", " $0")
-    lines.selectExpr(guarded).write.mode(mode).text(path)
+    writer(lines.selectExpr(guarded)).mode(mode).text(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cataloom.operators.skew import last_per_key
-from cataloom.sources.filesystem import batch_folder, complete_batches
+from cataloom.sources.filesystem import batch_folder, complete_batches, writer
 from cataloom.sources.tables import empty_table
 
 
@@ -65,4 +65,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         versioned = rows.selectExpr(*self.schema.names, f"{batch_id}L AS _version")
-        versioned.write.parquet(batch_folder(f"{self.path}/{kind}", batch_id), mode="overwrite")
+        writer(versioned).parquet(batch_folder(f"{self.path}/{kind}", batch_id), mode="overwrite")

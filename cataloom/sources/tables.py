@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cataloom.session import tune
-from cataloom.sources.filesystem import batch_folder, complete_batches, size_in_bytes
+from cataloom.sources.filesystem import batch_folder, complete_batches, size_in_bytes, writer
 
 SCHEMAS = {
     "listings": "listing_id bigint, url_template string, total_pages int",
@@ -48,7 +48,7 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of any earlier table, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite")
+    writer(rows).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -40,7 +40,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    filesystem.writer(rows, mark_complete=False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,8 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # Times have no zone, so no result may depend on this one's half hours and summer time.
             "spark.sql.session.timeZone": "America/St_Johns",

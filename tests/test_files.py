@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from cataloom.operators import records
+from cataloom.operators.progress import parse_progress_files
 from cataloom.record import COUNT, FIELDS, NAMES, NUMBER, TEXT
-from cataloom.sources import csv, jsonl
+from cataloom.sources import csv, jsonl, ledger
 from cataloom.sources.keyed_table import KeyedTable
 from tests.support.frames import assert_rows, settings, written_lines
 from tests.support.inputs import BYTE_ORDER_MARK, lines_frame, record
@@ -69,6 +70,15 @@ def test_raw_lines_load_the_same_after_a_trip_through_files(spark, tmp_path):
     assert_rows(parsed.select("loads", "reason"), [(False, "malformed"), (True, None)] * 2 + [(False, None)])
 
 
+def test_a_crawlers_progress_file_is_read_whole_and_may_be_missing(spark, tmp_path):
+    def pages():
+        return parse_progress_files(ledger.read_progress_file(spark, f"{tmp_path}/done.json", 7)).drop("body")
+
+    assert_rows(pages(), [])
+    (tmp_path / "done.json").write_text("[\n  3,\n  1\n]\n")
+    assert_rows(pages(), [(7, [3, 1])])
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     schema = StructType.fromDDL("id bigint, version int")

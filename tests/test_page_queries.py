@@ -1,14 +1,17 @@
 """Queries on stored pages against a brute-force reading of the same tables."""
 
+import json
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from cataloom.operators.quality import check_lines, quality_counts
 from cataloom.plans import catalog, fetching, ingest, list_pages, title_pages, titles
-from cataloom.record import TITLE_COLUMNS, UNKNOWN
+from cataloom.record import FIELDS, TITLE_COLUMNS, UNKNOWN
 from tests.support import plain_dataset
 from tests.support.frames import assert_rows
+from tests.support.inputs import lines_frame
 from tests.support.plain_site import attribute, every, first, parse, plain_site, table, text, tight
 
 
@@ -194,6 +197,19 @@ def test_ingest_restart(spark, tables):
     assert_rows(ingest.ingest_restart(spark, tables), expected)
 
 
+def test_crawl_and_check(spark, tables):
+    earlier = [row["line"] for row in table(tables, "dataset_lines")]
+    added = [
+        json.dumps({field.key: row[field.column] for field in FIELDS if row[field.column] is not None})
+        for row in plain_site(tables).new_records
+    ]
+    expected = [
+        (stage, *quality_counts(check_lines(lines_frame(spark, lines))).first())
+        for stage, lines in (("before", earlier), ("after", earlier + added))
+    ]
+    assert_rows(ingest.crawl_and_check(spark, tables), expected)
+
+
 def test_write_progress(spark, tables):
     earlier = table(tables, "progress")
     batch_id = max(row["batch_id"] for row in earlier) + 1
