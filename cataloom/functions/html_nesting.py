@@ -46,6 +46,7 @@ class Nesting(dict):
     def __init__(self, name: str = "body", parent: "Nesting | None" = None, just_opened: bool = False):
         self.name, self.parent = name, parent
         self.depth = 0 if parent is None else parent.depth + 1
+        self.open_names = frozenset({name}).union(parent.open_names if parent else ())
         self.opened = name if just_opened else None
         self.kept_depth = self.depth - just_opened
         self.around_text = self if not just_opened else parent if name in VOID else Nesting(name, parent)
@@ -84,8 +85,10 @@ class Nesting(dict):
 
     def innermost(self, names: Collection[str], scope: Collection[str]) -> "Nesting | None":
         """The innermost open element among ``names``, unless an element in ``scope`` hides it."""
-        found = next((element for element in self.up_to(None) if element.name in names or element.name in scope), None)
-        return found if found and found.name in names else None
+        if self.open_names.isdisjoint(names):
+            return None
+        found = next(element for element in self.up_to(None) if element.name in names or element.name in scope)
+        return found if found.name in names else None
 
     def up_to(self, outer: "Nesting | None") -> Iterator["Nesting"]:
         element = self

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.operators.cards import base_records, parse_list_pages
-from cataloom.operators.catalog import catalog_records, details_of
+from cataloom.operators.catalog import TitleDetails, catalog_records
 from cataloom.operators.progress import page_frontier, pending_pages, productive_pages
 from cataloom.operators.responses import narrow_to
 from cataloom.record import KEYED_RECORD_SCHEMA
@@ -79,7 +79,7 @@ class Ingest:
         n_records = base.count()
         if n_records:
             batch_id = max(next_batch_id(self.progress()), max(self._batch_ids(), default=0) + 1)
-            records = catalog_records(base, details_of(base, n_records, responses, self.site))
+            records = catalog_records(base, TitleDetails(responses, self.site).covering(base, n_records))
             self._publish(save_table(records, self._records_folder(batch_id)), batch_id)
         return n_records
 

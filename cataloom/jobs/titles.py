@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from cataloom.functions.sql import listed
 from cataloom.operators import titles
-from cataloom.operators.catalog import details_of
+from cataloom.operators.catalog import TitleDetails
 from cataloom.record import FIELD, TITLE_COLUMNS
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources.keyed_table import KeyedTable
@@ -35,7 +35,7 @@ def merge_crawl(table: KeyedTable, catalog: DataFrame) -> DataFrame:
 def repair_titles(table: KeyedTable, responses: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
     """Fill in the incomplete titles of ``table`` from stored pages, and return them with their ``outcome``."""
     incomplete = titles.incomplete_titles(table.read())
-    details = details_of(incomplete, incomplete.count(), responses, site)
+    details = TitleDetails(responses, site).covering(incomplete, incomplete.count())
     repaired = materialize(titles.repair_enrichment(incomplete, details), "repaired-titles")
     table.upsert(repaired.where("outcome = 'changed'"))
     return repaired

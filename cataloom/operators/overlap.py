@@ -44,13 +44,13 @@ def costar_pairs(titles: DataFrame, min_shared: int = 3) -> DataFrame:
     prefixes = (
         lookup(roles, careers.select("actor", "prefix_end"), "actor", "inner")
         .where("title <= prefix_end")
-        .selectExpr("title.detail_url AS shared", "title.cast_size AS n_sharing", "struct(prefix_end, actor) AS member")
+        .selectExpr("title.detail_url AS shared", "title.cast_size", "struct(prefix_end, actor) AS member")
     )
 
     # All titles shared up to the earlier end of the two prefixes are counted here. Any others
     # are among the few set aside for the actor whose prefix ends first.
     candidates = (
-        _pair_up(prefixes, prefixes)
+        _pair_up(prefixes, prefixes, "cast_size", "cast_size")
         .where("one < other")
         .groupBy(*named(actor="one.actor", partner="other.actor"))
         .agg(*named(n_in_prefix="count(*)"))
@@ -76,11 +76,43 @@ def costar_pairs(titles: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 def related_titles(titles: DataFrame, min_shared: int = 3, min_overlap: float = 0.5) -> DataFrame:
-    """The pairs of titles whose casts share ``min_shared`` actors and ``min_overlap`` of all in either."""
-    casts = materialize(casts_of(titles).where(f"size(actors) >= {min_shared}"), "casts")
-    roles = casts.selectExpr("detail_url", "size(actors) AS cast_size", "explode(actors) AS actor")
-    ranked = lookup(roles, roles.groupBy("actor").agg(*named(n_sharing="count(*)")), "actor").selectExpr(
-        "*", "row_number() OVER (PARTITION BY detail_url ORDER BY n_sharing DESC, actor DESC) AS n_from_here"
+    """The pairs of titles whose casts share ``min_shared`` actors and ``min_overlap`` of all in either.
+
+    Each distinct cast is compared once, however many titles have it. Titles are paired only at
+    the end, where every pair belongs to the result.
+    """
+    cast_id = "unhex(sha2(to_json(sort_array(actors)), 256)) AS cast_id"
+    titles = materialize(casts_of(titles).where(f"size(actors) >= {min_shared}").selectExpr("*", cast_id), "casts")
+    casts = titles.groupBy("cast_id").agg(*named(actors="first(actors)", n_titles="count(*)"))
+    casts = materialize(casts, "distinct-casts")
+    repeated = casts.where("n_titles > 1").selectExpr("cast_id AS id_a", "cast_id AS id_b")
+    pairs = _candidate_casts(casts, min_shared, min_overlap).unionByName(repeated)
+    for side in "ab":
+        cast = casts.selectExpr(f"cast_id AS id_{side}", f"actors AS actors_{side}", f"n_titles AS n_{side}")
+        pairs = lookup(pairs, cast, f"id_{side}")
+    similar = (
+        pairs.selectExpr("*", "bigint(size(array_intersect(actors_a, actors_b))) AS n_shared")
+        .selectExpr("*", "n_shared / (size(actors_a) + size(actors_b) - n_shared) AS overlap")
+        .where(f"n_shared >= {min_shared} AND overlap >= {min_overlap}D")
+    )
+    similar = materialize(similar.drop("actors_a", "actors_b"), "similar-casts")
+
+    def members(side: str) -> DataFrame:
+        matches = similar.selectExpr(f"id_{side} AS cast_id", "struct(*) AS shared")
+        return lookup(titles, matches, "cast_id", "inner").selectExpr("shared", "detail_url AS member")
+
+    return (
+        _pair_up(members("a"), members("b"), "shared.n_a", "shared.n_b")
+        .where("shared.id_a <> shared.id_b OR one < other")
+        .selectExpr("least(one, other) AS url_a", "greatest(one, other) AS url_b", "shared.n_shared", "shared.overlap")
+    )
+
+
+def _candidate_casts(casts: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
+    """Pairs ``id_a`` and ``id_b`` of different casts, among which are all that overlap enough."""
+    roles = casts.selectExpr("cast_id", "size(actors) AS cast_size", "explode(actors) AS actor")
+    ranked = lookup(roles, roles.groupBy("actor").agg(*named(n_casts="count(*)")), "actor").selectExpr(
+        "*", "row_number() OVER (PARTITION BY cast_id ORDER BY n_casts DESC, actor DESC) AS n_from_here"
     )
 
     def can_reach(n_shared: str, size_a: str, size_b: str) -> str:
@@ -88,37 +120,33 @@ def related_titles(titles: DataFrame, min_shared: int = 3, min_overlap: float =
 
     # If this actor is the rarest one shared, at most ``n_from_here`` are shared. The best case for
     # the larger cast is a partner made of just those, and for the smaller one a partner of its size.
-    members = ranked.where(f"n_sharing > 1 AND {can_reach('n_from_here', 'cast_size', 'n_from_here')}").selectExpr(
-        "actor AS shared", "n_sharing", "struct(cast_size, detail_url, n_from_here) AS member"
+    prefixes = ranked.where(f"n_casts > 1 AND {can_reach('n_from_here', 'cast_size', 'n_from_here')}").selectExpr(
+        "actor AS shared", "n_casts", "struct(cast_size, cast_id, n_from_here) AS member"
     )
-    larger = materialize(members, "cast-prefixes")
+    larger = materialize(prefixes, "cast-prefixes")
     smaller = larger.where(can_reach("member.n_from_here", "member.cast_size", "member.cast_size"))
-    candidates = (
-        _pair_up(smaller, larger)
+    return (
+        _pair_up(smaller, larger, "n_casts", "n_casts")
         .where("one < other")
         .where(can_reach("least(one.n_from_here, other.n_from_here)", "one.cast_size", "other.cast_size"))
-        .selectExpr("sort_array(array(one.detail_url, other.detail_url)) AS urls")
-        .selectExpr("urls[0] AS url_a", "urls[1] AS url_b")
+        .selectExpr("one.cast_id AS id_a", "other.cast_id AS id_b")
         .distinct()
     )
-    for side in "ab":
-        cast = casts.selectExpr(f"detail_url AS url_{side}", f"actors AS actors_{side}")
-        candidates = lookup(candidates, cast, f"url_{side}")
-    return (
-        candidates.selectExpr("*", "bigint(size(array_intersect(actors_a, actors_b))) AS n_shared")
-        .selectExpr("url_a", "url_b", "n_shared", "n_shared / (size(actors_a) + size(actors_b) - n_shared) AS overlap")
-        .where(f"n_shared >= {min_shared} AND overlap >= {min_overlap}D")
-    )
 
 
-def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
+def _pair_up(left: DataFrame, right: DataFrame, n_left: str, n_right: str) -> DataFrame:
     """Pair each ``member`` on the left, as ``one``, with each ``other`` on the right of equal ``shared``.
 
-    ``n_sharing`` bounds the rows of a key, and sets into how many tiles its pairs are split.
+    ``n_left`` and ``n_right`` bound a key's rows on each side, and set into how many tiles its pairs are split.
     """
-    n_tiles = f"(n_sharing DIV {TILE_SIDE} + 1)"
-    own_tile, every_tile = f"pmod(xxhash64(member), {n_tiles})", f"explode(sequence(0, {n_tiles} - 1))"
-    rows = left.selectExpr("shared", "member AS one", f"{own_tile} AS tile_row", f"{every_tile} AS tile_column")
-    columns = right.selectExpr("shared", "member AS other", f"{every_tile} AS tile_row", f"{own_tile} AS tile_column")
+
+    def own_tile(n_rows: str) -> str:
+        return f"pmod(xxhash64(member), {n_rows} DIV {TILE_SIDE} + 1)"
+
+    def every_tile(n_rows: str) -> str:
+        return f"explode(sequence(0, {n_rows} DIV {TILE_SIDE}))"
+
+    rows = left.select("shared", *named(one="member", tile_row=own_tile(n_left), tile_column=every_tile(n_right)))
+    columns = right.select("shared", *named(other="member", tile_row=every_tile(n_left), tile_column=own_tile(n_right)))
     # Broadcasting one side would leave the tiles of a key wherever the other side happens to lie.
-    return rows.hint("merge").join(columns, ["shared", "tile_row", "tile_column"]).select("one", "other")
+    return rows.hint("merge").join(columns, ["shared", "tile_row", "tile_column"]).select("shared", "one", "other")

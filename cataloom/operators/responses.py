@@ -68,13 +68,17 @@ def parse_final(responses: DataFrame, *extractors: Extractor) -> DataFrame:
     return keep_final(parse_attempts(responses, extractors))
 
 
+def can_narrow(n_wanted: int) -> bool:
+    return n_wanted <= MAX_BROADCAST_URLS
+
+
 def narrow_to(responses: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
     """Spare the parsing of responses whose ``url`` is not among at most ``n_wanted`` ones.
 
     This only saves work: other responses may pass, and all do when the URLs are too many to
     broadcast, because parsing a page in place is better than shuffling it.
     """
-    if n_wanted > MAX_BROADCAST_URLS:
+    if not can_narrow(n_wanted):
         return responses
     hashes = wanted.selectExpr("xxhash64(url) AS wanted_hash")
     return responses.join(F.broadcast(hashes), F.expr("xxhash64(url) = wanted_hash"), "left_semi")

@@ -24,6 +24,13 @@ _PREFERRED = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Estimates know neither compression nor unpacked lists, so all but tiny tables must be measured
+# before they are broadcast. Applied only if the session has chosen neither limit.
+_BROADCAST_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for running the jobs. ``master`` defaults to what spark-submit names."""
@@ -35,9 +42,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the settings that suit these jobs, leaving every explicit choice alone."""
-    for key, value in _PREFERRED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    unset = {key: value for key, value in _PREFERRED.items() if spark.conf.get(key, None) is None}
+    if all(spark.conf.get(key, None) is None for key in _BROADCAST_LIMITS):
+        unset |= _BROADCAST_LIMITS
+    for key, value in unset.items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from cataloom.functions.sql import listed
 from cataloom.operators.cards import attach_list_pages, parse_list_pages, records_on
-from cataloom.operators.catalog import catalog_records, details_of
+from cataloom.operators.catalog import TitleDetails, catalog_records
 from cataloom.operators.progress import page_frontier, pending_pages, productive_pages
 from cataloom.operators.responses import FETCH_ORDER, narrow_to
 from cataloom.record import CARD_KEY, COLUMNS, KEYED_RECORD_SCHEMA, PAGE_KEY
@@ -38,12 +38,12 @@ class StreamIngest:
     def run(self, arrivals: DataFrame, listings: DataFrame, progress: DataFrame, responses: DataFrame) -> None:
         """Ingest the list pages among ``arrivals`` that ``progress`` lacks, with details from ``responses``."""
         wanted = materialize(pending_pages(page_frontier(listings), progress), "pending")
-        n_wanted = wanted.count()
+        n_wanted, details = wanted.count(), TitleDetails(responses, self._site)
 
         def save_batch(arrived: DataFrame, batch_id: int) -> None:
             if batch_id > self._ledger.last_batch_id():
                 list_pages = parse_list_pages(narrow_to(arrived, wanted, n_wanted), self._site)
-                self._commit(self._newer_pages(attach_list_pages(wanted, list_pages)), responses, batch_id)
+                self._commit(self._newer_pages(attach_list_pages(wanted, list_pages)), details, batch_id)
 
         run_available(arrivals, self._output, save_batch)
 
@@ -65,10 +65,10 @@ class StreamIngest:
         )
         return materialize(newer, "newer-pages")
 
-    def _commit(self, pages: DataFrame, responses: DataFrame, batch_id: int) -> None:
+    def _commit(self, pages: DataFrame, details: TitleDetails, batch_id: int) -> None:
         base = materialize(records_on(pages, self._site), "base-records")
         if n_records := base.count():
-            records = catalog_records(base, details_of(base, n_records, responses, self._site))
+            records = catalog_records(base, details.covering(base, n_records))
             records = save_table(records, batch_folder(f"{self._output}/records", batch_id))
             jsonl.write_records(records, batch_folder(self.dataset, batch_id), mode="overwrite")
 

@@ -90,3 +90,11 @@ def test_overlap_joins_find_every_pair(spark, many_partitions, monkeypatch, min_
     together = Counter(pair for cast in by_url.values() for pair in combinations(sorted(cast), 2))
     costars = overlap.costar_pairs(titles_frame(spark, by_url), min_shared).select("actor_a", "actor_b", "n_shared")
     assert_rows(costars, [(*pair, n) for pair, n in together.items() if n >= min_shared])
+
+
+def test_huge_casts_are_not_expanded_into_their_pairs(spark):
+    crowd = [f"a{number}" for number in range(60_000)]
+    by_url = {"crowd": crowd, "same crowd": crowd, "duo": crowd[:2]} | {actor: [actor] for actor in crowd}
+    costars = overlap.costar_pairs(titles_frame(spark, by_url))
+    assert_rows(costars.select("actor_a", "actor_b", "n_shared"), [("a0", "a1", 3)])
+    assert_rows(overlap.related_titles(titles_frame(spark, by_url)), [("crowd", "same crowd", 60_000, 1.0)])

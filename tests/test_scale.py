@@ -62,6 +62,7 @@ def test_a_lookup_splits_its_hot_key_where_a_plain_join_does_not(spark):
     counts = rows.groupBy("key").count()
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }

@@ -10,7 +10,7 @@ from cataloom.operators.titles import current_catalog
 from cataloom.plans import fetching, ingest, quality, title_pages, titles
 from cataloom.sources import jsonl
 from cataloom.sources.keyed_table import KeyedTable
-from cataloom.sources.tables import read_table
+from cataloom.sources.tables import read_table, stream_table
 from cataloom.streaming.ingest import StreamIngest
 from tests.support import inputs
 from tests.support.frames import assert_rows, written_json
@@ -64,6 +64,14 @@ def test_title_details(odd_tables, feed):
     assert_rows(feed(title_pages.stream_title_details, "responses"), map(site.details, site.detail_urls))
 
 
+def test_ingest_in_several_batches_of_one_run(spark, odd_tables, tmp_path):
+    job = StreamIngest(spark, str(tmp_path))
+    static = (read_table(spark, odd_tables, name) for name in ("listings", "progress", "responses"))
+    job.run(stream_table(spark, odd_tables, "responses", files_per_batch=1), *static)
+    assert_rows(job.records(), plain_site(odd_tables).new_records)
+    assert_rows(jsonl.read_records(spark, job.dataset), plain_site(odd_tables).new_records)
+
+
 def test_ingest_follows_each_pages_newest_response(spark, tmp_path, monkeypatch):
     tables = write_tables(tmp_path, listings=[listing(1, 4), listing(2, 1)], progress=[(1, 4, 1)])
     output = f"{tmp_path}/stream_ingest"
