@@ -30,6 +30,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9A-Za-z]+;?|[0-9A-Za-z]++(?:;|(?!=)))")
 
+# Eight digits are beyond Unicode already, and thousands of them would make Python's decoder fail.
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class _Attributes(dict):
     """The attributes of a tag by their source text. Of repeated names the first counts."""
@@ -62,7 +65,9 @@ class Page:
 
     def __init__(self, html: str, memo: PageMemo):
         self._memo = memo
-        pieces = _MARKUP.split("<body>" + html.replace("\r\n", "\n").replace("\r", "\n"))
+        html = _DECIMAL_ENTITY.sub(r"&#\1", html.replace("\r\n", "\n").replace("\r", "\n"))
+        pieces = _MARKUP.split("<body>" + html)
+        # Each piece of markup gives four: its tag, that again if opaque, its attributes and the text after it.
         tokens = pieces[1::4], pieces[3::4], pieces[4::4]
         try:
             self._nest(*tokens)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.sql import listed, named, quoted, with_columns
+from cataloom.functions.sql import listed, named, with_columns
 from cataloom.functions.text import captured, is_known, replaced
 from cataloom.learning.holdout import TRAINING, with_split
 from cataloom.workspace import materialize
@@ -66,18 +66,18 @@ def accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _classify(training: DataFrame, wanted: DataFrame, formats: list[str]) -> DataFrame:
-    format_list = f"array({listed(map(quoted, formats))})"
+    format_list = F.lit(formats)
     vocabulary = _commonest(training, "explode(traits)", _MAX_TRAITS, _MIN_TITLES_PER_TRAIT)
     # With too few titles for any trait, the model is left with the formats' frequencies alone.
     encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "traits", "features")
-    label = f"double(array_position({format_list}, actual_type) - 1)"
-    labelled = with_columns(training, label=label).where("label >= 0")
-    model = NaiveBayes(smoothing=0.1).fit(encoder.transform(labelled))
-    classified = model.transform(encoder.transform(wanted))
-    return with_columns(
-        classified.withColumn("confidence", F.array_max(vector_to_array("probability"))),
-        predicted_type=f"{format_list}[int(prediction)]",
-        baseline_type=quoted(formats[0]),
+    labelled = training.withColumn("label", F.array_position(format_list, F.col("actual_type")) - 1.0)
+    model = NaiveBayes(smoothing=0.1).fit(encoder.transform(labelled.where("label >= 0")))
+    return model.transform(encoder.transform(wanted)).withColumns(
+        {
+            "predicted_type": format_list[F.col("prediction").cast("int")],
+            "confidence": F.array_max(vector_to_array("probability")),
+            "baseline_type": format_list[0],
+        }
     )
 
 

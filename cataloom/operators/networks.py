@@ -38,6 +38,7 @@ def staff_circles(titles: DataFrame) -> DataFrame:
         .join(n_anchored, "node", "left")
         .selectExpr("detail_url", "coalesce(component, node) AS component", "coalesce(n_people, 0) AS n_people")
     )
+    members = materialize(members, "circle-members")
     circles = members.groupBy("component").agg(
         *named(circle="min(detail_url)", n_titles="count(*)", n_people="sum(n_people)")
     )

@@ -20,13 +20,15 @@ class Scan(NamedTuple):
     """A window function in parts, each an SQL template.
 
     ``window`` runs over the rows of a slice and again over the slices of a group, for which
-    ``summary`` reduces a slice to one value. ``combine`` joins the two results.
+    ``summary`` reduces a slice to one value. ``combine`` joins the two results, and ``finish``
+    is applied to that once.
     """
 
     value: str
     window: str
     summary: str
     combine: str
+    finish: str = "{}"
 
 
 def sum_before(value: str) -> Scan:
@@ -41,8 +43,7 @@ def sum_before(value: str) -> Scan:
 
 def row_number() -> Scan:
     """The row's place in its group, from 1, as a 64-bit number."""
-    earlier_rows = sum_before("1")
-    return earlier_rows._replace(combine=f"{earlier_rows.combine} + 1")
+    return sum_before("1")._replace(finish="{} + 1")
 
 
 def last_before(value: str) -> Scan:
@@ -82,36 +83,29 @@ def scan_ordered(
 
     Keys must not be null, and ``order`` must tell a group's rows apart. Slices are range
     partitions, so they are even whatever the data; they are saved because their bounds come from
-    a sample. Where the order has a natural unit, ``slice_by`` can name an expression that never
-    falls along it instead. That spares a shuffle and the saving, but reads ``rows`` twice.
+    a sample. For very many rows, ``slice_by`` can instead name an expression that never falls
+    along the order and that few rows share. Then only the summaries of those slices are range
+    partitioned and saved, but ``rows`` is read more than once.
     """
     if slice_by:
         sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
+        summaries = _summarise(sliced, keys, order, scans).withColumnRenamed("_slice", "_stretch")
+        over_summaries = {f"_group_{name}": scan._replace(value=name, finish="{}") for name, scan in scans.items()}
+        context = scan_ordered(summaries, keys, ["_stretch"], **over_summaries)
+        context = context.selectExpr(*keys, "_stretch AS _slice", *over_summaries)
     else:
         ranges = rows.repartitionByRange(*keys, *order)
         sliced = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"), "slices")
+        context = _scan_cut_groups(_summarise(sliced, keys, order, scans), keys, scans)
 
-    slice_key = [*keys, "_slice"]
-    group = f"PARTITION BY {listed(keys)}" if keys else ""
-    over_rows = f"PARTITION BY {listed(slice_key)} ORDER BY {listed(order)}"
-    summaries, in_slice, in_group, combined = {}, {}, {}, {}
-    for name, scan in scans.items():
-        summaries[name] = scan.summary.format(value=scan.value, order=listed(order))
-        in_slice[f"_slice_{name}"] = scan.window.format(value=scan.value, over=over_rows)
-        in_group[f"_group_{name}"] = scan.window.format(value=name, over=f"{group} ORDER BY _slice")
-        combined[name] = scan.combine.format(in_slice=f"_slice_{name}", in_group=f"_group_{name}")
-
-    cut_groups = (
-        sliced.groupBy(*slice_key)
-        .agg(*named(**summaries))
-        .select(*slice_key, *named(**in_group, _n_slices=f"count(*) OVER ({group})"))
-        .where("_n_slices > 1")
-    )
-    return (
-        sliced.select("*", *named(**in_slice))
-        .join(cut_groups, slice_key, "left")
-        .select(*rows.columns, *named(**combined))
-    )
+    over = f"PARTITION BY {listed([*keys, '_slice'])} ORDER BY {listed(order)}"
+    in_slice = {f"_slice_{name}": scan.window.format(value=scan.value, over=over) for name, scan in scans.items()}
+    results = {
+        name: scan.finish.format(scan.combine.format(in_slice=f"_slice_{name}", in_group=f"_group_{name}"))
+        for name, scan in scans.items()
+    }
+    windowed = sliced.select("*", *named(**in_slice))
+    return windowed.join(context, [*keys, "_slice"], "left").select(*rows.columns, *named(**results))
 
 
 def mark_middle(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
@@ -122,3 +116,17 @@ def mark_middle(histogram: DataFrame, keys: Sequence[str], value: str, weight: s
     scanned = scan_ordered(histogram, keys, [value], _below=sum_before(weight), _total=group_total(weight))
     is_middle = f"{weight} > 0 AND 2 * _below <= _total AND 2 * (_below + {weight}) >= _total"
     return scanned.selectExpr(*histogram.columns, f"{is_middle} AS is_middle")
+
+
+def _summarise(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    summaries = {name: scan.summary.format(value=scan.value, order=listed(order)) for name, scan in scans.items()}
+    return sliced.groupBy(*keys, "_slice").agg(*named(**summaries))
+
+
+def _scan_cut_groups(summaries: DataFrame, keys: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+    """Scan the groups that span several range partitions. A window here has one row per partition at most."""
+    group = f"PARTITION BY {listed(keys)}" if keys else ""
+    over = f"{group} ORDER BY _slice"
+    in_group = {f"_group_{name}": scan.window.format(value=name, over=over) for name, scan in scans.items()}
+    scanned = summaries.select(*keys, "_slice", *named(**in_group, _n_slices=f"count(*) OVER ({group})"))
+    return scanned.where("_n_slices > 1")

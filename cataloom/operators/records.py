@@ -21,8 +21,8 @@ LINE_KEY = ("file_path", "file_pos")
 # The order in which lines were saved.
 SAVE_ORDER = ("appended_at", *LINE_KEY)
 
-# A file's lines are numbered in stretches of four million positions, each in one task.
-LINE_SLICE = "shiftright(file_pos, 22)"
+# A file's lines are numbered in stretches of 65,536 positions, each in one task.
+LINE_SLICE = "shiftright(file_pos, 16)"
 
 # A byte that UTF-8 never uses, to separate values.
 _NOT_IN_TEXT = "string(X'FF')"

@@ -203,7 +203,7 @@ def _odd_lines(random: Random) -> list[tuple]:
         line = pick([line] * 8 + [record(2), f"\t{line}\r", '{"评分": 0, ' + record(2)[1:], "{}", pick(broken)])
         file_path = pick(["archive.json", "archive.json", "b.json", "𠮷.json", "ｚ.json"])
         time = START + timedelta(days=pick([0, 0, 1, 2, 30, 31]))
-        rows.append((file_path, file_pos * 100_003, pick([1, 1, 2, 5]), time, line))
+        rows.append((file_path, file_pos * 1_003, pick([1, 1, 2, 5]), time, line))
     return rows + line_rows(["oops", ""], "bad.json", 1) + line_rows([record(70)], "one.json", 9)
 
 

@@ -49,6 +49,7 @@ def links(html: str) -> list[tuple]:
         ("<p>1 < 2 &lt; &#x33; &copy &bogus;&nbsp;", "p", ["1 < 2 < 3 © &bogus;"]),
         ("<p>a\r\nb<br/>c<img src=x>d", "p", ["a\nbcd"]),
         ('<p>a<span title="b > c', "p", ["a"]),
+        pytest.param(f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "p", ["\N{REPLACEMENT CHARACTER}A"], id="long entities"),
         ("<p>a</sp", "p", ["a"]),
         ("<p>a</", "p", ["a</"]),
         ("", "p", []),
