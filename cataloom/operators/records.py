@@ -78,8 +78,9 @@ def if_irregular(expression: str) -> str:
 
 def load_lines(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     """The rows of ``parse_lines`` that hold exactly one JSON object."""
-    kept = lines.drop("line").columns
-    return parse_lines(lines, columns).selectExpr(*kept, _only_where("loads", "loads", "text", "doc", *columns))
+    # A filter, here or later, would be pushed below the parse and repeat it; none passes a generator.
+    parsed = f"inline(if(loads, array(struct({listed(['loads', 'text', 'doc', *columns])})), NULL))"
+    return parse_lines(lines, columns).selectExpr(*lines.drop("line").columns, parsed)
 
 
 def read_jsonl(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -87,11 +88,6 @@ def read_jsonl(lines: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
     return load_lines(lines, columns).drop("loads", "text", "doc")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank and do not load, with their ``reason``."""
-    return parse_lines(lines, []).selectExpr(*lines.columns, _only_where("reason IS NOT NULL", "reason"))
-
-
 def with_fingerprint(parsed: DataFrame) -> DataFrame:
     """Add ``fingerprint``, a SHA-256 digest that equal JSON objects share, to fully typed lines.
 
@@ -130,11 +126,3 @@ def jsonl_rejects(marked: DataFrame) -> DataFrame:
     lines = marked.select(*LINE_KEY, "raw", "reason")
     numbered = scan_ordered(lines, ["file_path"], ["file_pos"], slice_by=LINE_SLICE, line_no=row_number())
     return numbered.where("reason IS NOT NULL").select("file_path", "line_no", "raw", "reason")
-
-
-def _only_where(condition: str, *columns: str) -> str:
-    """Select ``columns`` from the rows that meet ``condition``.
-
-    A filter on them, here or later, would be pushed below the parse and repeat it; none passes a generator.
-    """
-    return f"inline(if({condition}, array(struct({listed(columns)})), NULL))"

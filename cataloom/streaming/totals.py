@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 
 from cataloom.functions.sql import named
 from cataloom.operators.fetching import fetch_health
-from cataloom.operators.quality import FLAGS, missing_flags
-from cataloom.operators.records import load_lines, parse_lines, rejected_lines, with_fingerprint
+from cataloom.operators.quality import FLAGS, check_lines
 from cataloom.operators.titles import current_catalog
-from cataloom.record import CHECKED_COLUMNS
 from cataloom.site import CATALOG_SITE, Site
-from cataloom.sources.filesystem import batch_folder
+from cataloom.sources.filesystem import batch_folder, make_folder
 from cataloom.sources.keyed_table import KeyedTable
+from cataloom.sources.tables import save_table
 from cataloom.streaming.runner import run_available
 
 
@@ -27,17 +26,25 @@ def follow_fetch_health(responses: DataFrame, output: str, site: Site = CATALOG_
 
 
 def follow_quality(lines: DataFrame, output: str) -> DataFrame:
-    """Count arriving lines into each listing's ``report`` under ``output``, and ``quarantine`` bad ones."""
-    quarantine = f"{output}/quarantine"
+    """Count arriving lines into each listing's ``report`` under ``output``, and ``quarantine`` bad ones.
 
-    def save_rejects(rejects: DataFrame, batch_id: int) -> None:
-        rejects.write.parquet(batch_folder(f"{quarantine}/lines", batch_id), mode="overwrite")
+    A first stream parses each line once and saves its narrow verdict in ``checked``. When that has
+    caught up, a second one counts the new verdicts.
+    """
+    spark, checked, folder = lines.sparkSession, check_lines(lines), f"{output}/checked"
 
-    run_available(rejected_lines(lines), quarantine, save_rejects)
+    def save_verdicts(batch: DataFrame, batch_id: int) -> None:
+        saved = save_table(batch, batch_folder(f"{folder}/lines", batch_id))
+        rejects = saved.where("reason IS NOT NULL").drop("fingerprint", *FLAGS)
+        save_table(rejects, batch_folder(f"{output}/quarantine", batch_id))
+
+    make_folder(spark, f"{folder}/lines")
+    run_available(checked, folder, save_verdicts)
+    verdicts = spark.readStream.schema(checked.schema).parquet(f"{folder}/lines", recursiveFileLookup=True)
 
     # A stream cannot count distinct values, so first copies come as rows of their own.
-    every_line = missing_flags(parse_lines(lines, CHECKED_COLUMNS)).selectExpr("listing_id", "loads", "reason", *FLAGS)
-    first_copies = with_fingerprint(load_lines(lines)).select("listing_id", "fingerprint").distinct()
+    every_line = verdicts.selectExpr("listing_id", "fingerprint IS NOT NULL AS loads", "reason", *FLAGS)
+    first_copies = verdicts.select("listing_id", "fingerprint").distinct()
     counts = (
         every_line.unionByName(first_copies, allowMissingColumns=True)
         .groupBy("listing_id")

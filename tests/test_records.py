@@ -45,7 +45,7 @@ def test_lines_load_as_a_strict_parser_reads_them(spark, lines):
         for pos, doc in docs.items()
         if not isinstance(doc, dict) and lines[pos].strip()
     ]
-    assert_rows(records.rejected_lines(lines_frame(spark, lines)).select("file_pos", "reason"), rejected)
+    assert_rows(records.parse_lines(lines_frame(spark, lines), []).select("file_pos", "reason").dropna(), rejected)
 
 
 def test_fingerprints_are_equal_exactly_for_equal_objects(spark, lines):

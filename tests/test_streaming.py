@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from cataloom.operators.fetching import fetch_health
 from cataloom.operators.quality import check_lines, quality_counts
-from cataloom.operators.records import rejected_lines
+from cataloom.operators.records import parse_lines
 from cataloom.operators.titles import current_catalog
 from cataloom.plans import fetching, ingest, quality, title_pages, titles
 from cataloom.sources import jsonl
@@ -55,8 +55,9 @@ def test_quality_report(spark, odd_tables, feed, tmp_path):
     lines = read_table(spark, odd_tables, "dataset_lines")
     expected = quality_counts(check_lines(lines), "listing_id").collect()
     assert_rows(feed(quality.stream_quality_report, "dataset_lines"), expected)
-    quarantine = spark.read.parquet(f"{tmp_path}/out/stream_quality/quarantine/lines")
-    assert_rows(quarantine.drop("batch_id"), rejected_lines(lines).collect())
+    quarantine = spark.read.parquet(f"{tmp_path}/out/stream_quality/quarantine")
+    rejects = parse_lines(lines, []).select("file_path", "file_pos", "line", "reason").dropna()
+    assert_rows(quarantine.select("file_path", "file_pos", "raw", "reason"), rejects.collect())
 
 
 def test_title_details(odd_tables, feed):
