@@ -18,6 +18,7 @@ SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 << 20
+_EVER = "36500d"
 
 
 def table_path(tables: str, name: str) -> str:
@@ -37,7 +38,8 @@ def read_spread(spark: SparkSession, tables: str, name: str, key: str) -> DataFr
 
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table's files as a stream, in the order of their arrival."""
-    reader = tune(spark).readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark skips a late file that was written a week before the newest one it has seen.
+    reader = tune(spark).readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_EVER)
     # A file stream takes only a folder or a pattern; as a pattern, the name may also be one file.
     return reader.parquet(f"{tables}/{{{name}.parquet}}")
 

@@ -36,11 +36,13 @@ def frame(spark, name: str, rows):
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def add_file(folder, name: str, rows) -> None:
+def add_file(folder, name: str, rows) -> Path:
     """Let one more file of a table arrive."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{uuid.uuid4().hex}.parquet")
+    file = table / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def write_tables(folder, **tables) -> str:

@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the batches, also when they stop and a batch is replayed."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -65,6 +68,14 @@ def test_title_details(odd_tables, feed):
     assert_rows(feed(title_pages.stream_title_details, "responses"), map(site.details, site.detail_urls))
 
 
+def test_a_file_written_weeks_before_it_arrives_still_counts(spark, tmp_path):
+    add_file(tmp_path, "responses", [response(1, "/a", "")])
+    fetching.stream_fetch_health(spark, str(tmp_path), f"{tmp_path}/out")
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(add_file(tmp_path, "responses", [response(2, "/a", "")]), (a_month_ago, a_month_ago))
+    assert_rows(fetching.stream_fetch_health(spark, str(tmp_path), f"{tmp_path}/out").select("n_attempts"), [(2,)])
+
+
 def test_ingest_in_several_batches_of_one_run(spark, odd_tables, tmp_path):
     job = StreamIngest(spark, str(tmp_path))
     static = (read_table(spark, odd_tables, name) for name in ("listings", "progress", "responses"))
