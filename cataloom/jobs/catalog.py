@@ -39,8 +39,10 @@ def export_in_order(records: DataFrame, path: str) -> DataFrame:
     """
     # Sorting samples its input first, which would otherwise compute the records twice.
     records = materialize(records, "records")
-    n_files = min(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_ORDERED_FILES)
-    ordered = records.repartitionByRange(n_files, *CARD_KEY).sortWithinPartitions(*CARD_KEY)
+    if int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MAX_ORDERED_FILES:
+        ordered = records.orderBy(*CARD_KEY)
+    else:
+        ordered = records.repartitionByRange(_MAX_ORDERED_FILES, *CARD_KEY).sortWithinPartitions(*CARD_KEY)
     jsonl.write_records(ordered, path, mode="overwrite")
     lines = jsonl.read_records(records.sparkSession, path, with_position=True)
     return scan_ordered(lines, [], LINE_KEY, slice_by=f"struct(file_path, {LINE_SLICE})", line_no=row_number())

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from cataloom.jobs import catalog as catalog_job
 from cataloom.jobs import ingest as ingest_job
 from cataloom.jobs.check import check_dataset
 from cataloom.jobs.ingest import Ingest
@@ -71,6 +72,15 @@ def test_build_catalog_saves_lines_rejects_and_yield(spark, tmp_path):
     assert_rows(outcomes, enumerate(["productive", "failed", "no_records", "productive", "not_stored"], 1))
 
 
+def test_an_ordered_export_has_no_more_files_than_sort_by_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog_job, "_MAX_ORDERED_FILES", 3)
+    fields = (f"CAST({'id' if field.column == 'rank' else 'NULL'} AS {field.type}) {field.column}" for field in FIELDS)
+    records = spark.range(99, -1, -1).selectExpr("id DIV 30 AS listing_id", "id DIV 5 AS page", "id AS pos", *fields)
+    catalog_job.export_in_order(records, f"{tmp_path}/out")
+    assert [line["排名"] for line in written_json(tmp_path / "out")] == list(range(100))
+    assert len(list(tmp_path.glob("out/part-*"))) == 3
+
+
 def test_an_ingest_resumes_without_touching_earlier_output(job):
     first = run(job)
     assert (first.n_skipped, first.n_records, first.n_left_pending) == (0, 3, 3)
