@@ -1,5 +1,8 @@
 """The few questions that jobs ask of a Hadoop-compatible file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -15,6 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and authority under which Spark would find it."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     filesystem, path = _locate(spark, location)
     return filesystem.getContentSummary(path).getLength()
@@ -51,10 +60,25 @@ def complete_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
 
 
+def make_new_folder(spark: SparkSession, folder: str) -> None:
+    if exists(spark, folder):
+        raise FileExistsError(folder)
+    make_folder(spark, folder)
+
+
 def remove_at_exit(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and have it removed when the application ends. It must be new."""
+    make_new_folder(spark, folder)
     filesystem, path = _locate(spark, folder)
-    if filesystem.exists(path):
-        raise FileExistsError(folder)
-    filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Create ``folder`` and remove it when the block ends. It must be new."""
+    make_new_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem, path = _locate(spark, folder)
+        filesystem.delete(path, True)

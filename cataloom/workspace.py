@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +13,24 @@ from cataloom.sources import filesystem
 
 # The folder for this process's intermediate tables, by shared folder.
 _scratch_folders: dict[str, str] = {}
+# The folder of the innermost ``scratch_scope`` in this thread.
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach.
+
+    Only a local session may do without the setting. It gets a folder that goes when the application ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cataloom-"))
+    folder = f"file:{Path(tempfile.gettempdir(), f'cataloom-{uuid.uuid4().hex}')}"
+    filesystem.remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -32,14 +43,30 @@ def output_folder(spark: SparkSession, chosen: str | None, name: str) -> str:
     return f"{parent}/{name}"
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused shared location, removed when the enclosing ``scratch_scope`` or else the application ends."""
+    return f"{_scope.get() or _scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within the block when it ends, as a long-running stream must."""
+    with filesystem.temporary_folder(spark, scratch_path(spark, "scope")) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a table that outlives any executor.
+    """Compute ``rows`` now, once, and return them as a table at a ``scratch_path``, which outlives any executor.
 
     Unlike a cache, a Parquet table cuts the lineage, lets each reader prune its own columns, and
-    gives the planner a measured size. It is removed when the application ends.
+    gives the planner a measured size.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = scratch_path(spark, name)
     filesystem.writer(rows, mark_complete=False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
