@@ -1,7 +1,7 @@
 """The candidate segments of lines of text, each with features of the span as a whole.
 
 A candidate is a run of up to ``MAX_TOKENS`` tokens in one line that has an anchor, or begins just after one.
-No other run can be an entity, so leaving out the lines without an anchor changes no result.
+No other run can be an entity, so the text far from any anchor need not be looked at.
 """
 
 import re
@@ -22,6 +22,9 @@ _ANCHOR = re.compile(ANCHOR, re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _HEXADECIMAL = re.compile(r"[0-9a-f]+")
 _TOKENS_AFTER_ANCHOR = 2
+_REACH = MAX_TOKENS + _TOKENS_AFTER_ANCHOR + 2
+_ANCHORED_TOKEN = re.compile(rf"(?a:{ANCHOR})[^\W_]*")
+_FOLLOWING_TOKENS = re.compile(rf"(?:[^\S\n]*+(?:{_TOKEN.pattern})){{0,{_REACH}}}")
 # Empty tokens between lines, so that no feature looks into another line.
 _GAP = 3
 _CLASSES = ("none", "digits", "hex", "mixed", "lower", "title", "upper", "at", "dot", "sign", *"@.-:+()[]/,_")
@@ -29,11 +32,18 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """Each line that has an anchor, after its offset."""
-    end = 0
-    while anchor := _ANCHOR.search(text, end):
-        start, end = text.rfind("\n", 0, anchor.start()) + 1, text.find("\n", anchor.end())
-        end = len(text) if end < 0 else end
+    """The parts of lines that candidates and their features can reach, each after its offset."""
+    start = end = 0
+    for anchor in _ANCHORED_TOKEN.finditer(text):
+        before = text[end : anchor.start()].rpartition("\n")[2]
+        far, *near = before.rsplit(None, _REACH) or [""]
+        reached = anchor.start() - len(before) + (len(far) if len(near) == _REACH else 0)
+        if reached > end:
+            if end:
+                yield start, text[start:end]
+            start = reached
+        end = _FOLLOWING_TOKENS.match(text, anchor.end()).end()
+    if end:
         yield start, text[start:end]
 
 

@@ -12,7 +12,7 @@ from cataloom.llm.pii import span_model
 from cataloom.llm.pii.examples import generated_examples
 from cataloom.llm.pii.masking import default_model, find_personal_data, masked, train_model
 from cataloom.llm.pii.patterns import strict_spans
-from cataloom.llm.pii.segments import FEATURE_BITS, Tokens
+from cataloom.llm.pii.segments import FEATURE_BITS, Tokens, anchored_lines
 from cataloom.llm.queries import personal_data
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose
 from tests.support.frames import assert_rows
@@ -101,6 +101,14 @@ def test_held_out_lines_are_tagged_exactly():
     assert len(found & truth) > 0.98 * max(len(found), len(truth))
 
 
+def test_skipping_the_text_far_from_anchors_changes_nothing():
+    lines = [f"{line} {prose(n, n % 70)}" for n, (line, _) in enumerate(generated_examples(300, seed=2))]
+    text = " ".join(lines)
+    offsets, parts = zip(*anchored_lines(text))
+    found = {(kind, offsets[n] + start, offsets[n] + end) for n, (kind, start, end) in default_model().decode(parts)}
+    assert found == {span for _, span in default_model().decode([text])} and len(parts) > 100
+
+
 def test_masking_adds_to_the_strict_matches_and_spares_lookalikes(frame):
     changed = {
         "😀 mail ann.lee@post.example.com.": "😀 mail <EMAIL>.",
