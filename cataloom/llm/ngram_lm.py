@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,29 +84,40 @@ def score_documents(
 
 
 def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block holds whole texts: their lengths, the hashes of its distinct words, and each word as an index."""
+    """A block holds whole texts: their lengths, its distinct words in order of first use, and each word's number.
+
+    A first use is written as 0, since its number follows from counting them.
+    """
     for batch in batches:
         for portion in portions(batch["text"], block_bytes):
             words, ids = Words(batch["text"][portion].to_pylist(), AT_ASCII_PUNCTUATION), batch["id"][portion]
             buffers = [None, pa.py_buffer(words.starts), pa.py_buffer(words.joined)]
             encoded = pa.Array.from_buffers(pa.large_binary(), words.first[-1], buffers).dictionary_encode()
-            vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
+            numbers = encoded.indices.to_numpy() + 1
+            numbers[packed.begins_run(np.maximum.accumulate(numbers))] = 0
             yield pa.record_batch(
                 {
                     "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
                     "lengths": [packed.pack(words.counts)],
-                    "vocabulary": [packed.pack(vocabulary)],
-                    "words": [packed.pack(encoded.indices.to_numpy())],
+                    "vocabulary": [zstandard.compress(b"".join(encoded.dictionary.to_pylist()))],
+                    "words": [packed.pack(numbers)],
                     "n_words": [len(encoded)],
                 }
             )
 
 
+def _word_hashes(block: dict) -> np.ndarray:
+    vocabulary = zstandard.decompress(block["vocabulary"]).split()
+    numbers = packed.unpack(block["words"])
+    numbers[numbers == 0] = np.arange(1, len(vocabulary) + 1)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[numbers - 1]
+
+
 def _ngram_hashes(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n up to ``order``: the words at which an n-gram ends, and the hashes of those n-grams."""
     lengths = packed.unpack(block["lengths"]).astype(np.int64)
     n_before = packed.ranges(np.zeros_like(lengths), lengths).astype(np.int32)
-    words = hashes = packed.unpack(block["vocabulary"])[packed.unpack(block["words"])]
+    words = hashes = _word_hashes(block)
     for n in range(1, order + 1):
         if n > 1:
             hashes = np.roll(hashes ^ hashes >> 29, 1) * np.uint64(0x9E3779B97F4A7C15) + words

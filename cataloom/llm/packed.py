@@ -21,8 +21,11 @@ def partitions_for(spark: SparkSession, n_keys: int) -> int:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """The numbers' lowest bytes, then their next bytes and so on, compressed. Unused high bytes cost nothing."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+    """The numbers' lowest bytes, then their next bytes and so on, each run compressed by its own statistics."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=8 * len(numbers))
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
