@@ -1,13 +1,13 @@
 """Which elements are open after each tag of a page, by the HTML standard's rules for a body.
 
-Implied end tags, stray tags and formatting elements that are left open or closed out of turn are
-all covered. Misplaced content is not moved out of tables, and SVG gets no special treatment.
+Implied end tags, stray tags, formatting that is left open or closed out of turn, templates, SVG and
+MathML are all covered. Misplaced content is not moved out of tables.
 
 A tag is its name here, with a leading slash for an end tag, and ``None`` or empty for a comment.
 """
 
-from collections import deque
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterator
+from typing import Self
 
 # Element categories of the HTML standard's parsing rules.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,170 +20,246 @@ _BLOCKS = _HEADINGS | frozenset(
 _TABLE_LEVEL = {"table": 0, "caption": 1, "colgroup": 1, "tbody": 1, "tfoot": 1, "thead": 1, "tr": 2, "td": 3, "th": 3}
 _SIBLING_ITEMS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")}
 _WITHOUT_EFFECT = ("", "html", "head", "body", "/html", "/head", "/body", "/br")
-_SCOPE = frozenset("applet caption marquee object table td th".split())
+_HTML_WITHIN_FOREIGN = frozenset("foreignobject desc title mi mo mn ms mtext".split())
+_ENDS_FOREIGN = _HEADINGS | _FORMATTING - {"a", "font"} | frozenset(
+    "blockquote body br center dd div dl dt embed head hr img li listing menu meta ol p pre ruby span sub sup "
+    "table ul var /br /p".split()
+)
+_SCOPE = _HTML_WITHIN_FOREIGN | frozenset("applet caption marquee object table td template th".split())
+_HIDES_FORMATTING = _SCOPE - _HTML_WITHIN_FOREIGN - {"table"}
 _SPECIAL = _BLOCKS | _SCOPE | frozenset(_TABLE_LEVEL) | {"button", "select"}
 _ITEM_SCOPE = _SPECIAL - {"address", "div", "p"}
 _END_TAG_SCOPE = {
     **dict.fromkeys(_SPECIAL | _FORMATTING, _SCOPE),
-    **dict.fromkeys(_TABLE_LEVEL, ("table",)),
+    **dict.fromkeys(_TABLE_LEVEL, ("table", "template")),
     "p": _SCOPE | {"button"},
     "li": _SCOPE | {"ol", "ul"},
 }
 
 
 class Misnested(Exception):
-    """The page has a stray tag or overlapping formatting, and needs ``mend`` first."""
+    """The page has a stray tag, overlapping formatting, a template or foreign content, and needs a ``Mender``."""
 
 
-class Nesting(dict):
-    """The chain of elements open after a tag. ``nesting[tag]`` is the chain after the next one.
+class _Open:
+    """An open element, and through its ``parent`` all those around it."""
 
-    Pages of one site take the same few steps again and again, so each step is worked out once.
-    ``opened`` names the element that the tag started, if any; ``kept_depth`` is the depth down to
-    which earlier elements stayed open; and ``around_text`` is the chain that holds the next text.
-    """
-
-    def __init__(self, name: str = "body", parent: "Nesting | None" = None, just_opened: bool = False):
+    def __init__(self, name: str, parent: Self | None):
         self.name, self.parent = name, parent
-        self.depth = 0 if parent is None else parent.depth + 1
-        self.open_names = frozenset({name}).union(parent.open_names if parent else ())
-        self.opened = name if just_opened else None
-        self.kept_depth = self.depth - just_opened
-        self.around_text = self if not just_opened else parent if name in VOID else Nesting(name, parent)
-        self.children: dict[str, Nesting] = {}
+        around = parent.open_names if parent else frozenset()
+        self.open_names = around if name in around else around | {name}
 
     def __bool__(self) -> bool:
         return True
 
-    def __missing__(self, written: str | None) -> "Nesting":
-        tag, here = (written or "").lower(), self.around_text
-        kept = here.kept_by(tag)
-        if kept is None:
-            raise Misnested
-        if tag != "/" + here.name and any(closed.name in _FORMATTING for closed in here.up_to(kept)):
-            raise Misnested
-        if _opens(tag):
-            kept = kept.children.setdefault(tag, Nesting(tag, kept, just_opened=True))
-        self[written] = kept
-        return kept
-
-    def kept_by(self, tag: str) -> "Nesting | None":
+    def kept_by(self, tag: str) -> Self | None:
         """The innermost of these elements that stays open at ``tag``; ``None`` for a stray tag."""
         if tag in _WITHOUT_EFFECT:
             return self
         if tag.startswith("/"):
             name = tag[1:]
-            ended = self.innermost(_HEADINGS if name in _HEADINGS else (name,), _END_TAG_SCOPE.get(name, _SPECIAL))
+            scope = () if name == "template" else _END_TAG_SCOPE.get(name, _SPECIAL)
+            ended = self.innermost(_HEADINGS if name in _HEADINGS else (name,), scope)
             return ended.parent if ended else self if name == "p" else None
         if tag in _BLOCKS:
             kept = self._without(_SIBLING_ITEMS.get(tag, ()), _ITEM_SCOPE)
             kept = kept._without(("p",), _END_TAG_SCOPE["p"])
             return kept.parent if tag in _HEADINGS and kept.name in _HEADINGS else kept
         if tag in _TABLE_LEVEL:
-            return self.innermost([name for name, level in _TABLE_LEVEL.items() if level < _TABLE_LEVEL[tag]], ())
+            above = [name for name, level in _TABLE_LEVEL.items() if level < _TABLE_LEVEL[tag]]
+            return self.innermost([*above, "template"], ())
         return self._without(("a",), _SCOPE) if tag == "a" else self
 
-    def innermost(self, names: Collection[str], scope: Collection[str]) -> "Nesting | None":
+    def innermost(self, names: Collection[str], scope: Collection[str]) -> Self | None:
         """The innermost open element among ``names``, unless an element in ``scope`` hides it."""
-        if self.open_names.isdisjoint(names):
-            return None
-        found = next(element for element in self.up_to(None) if element.name in names or element.name in scope)
-        return found if found.name in names else None
+        for element in () if self.open_names.isdisjoint(names) else self.up_to(None):
+            if element.name in names or element.name in scope:
+                return element if element.name in names else None
+        return None
 
-    def up_to(self, outer: "Nesting | None") -> Iterator["Nesting"]:
+    def up_to(self, outer: Self | None) -> Iterator[Self]:
         element = self
         while element is not outer:
             yield element
             element = element.parent
 
-    def _without(self, names: Collection[str], scope: Collection[str]) -> "Nesting":
+    def _without(self, names: Collection[str], scope: Collection[str]) -> Self:
         ended = self.innermost(names, scope)
         return ended.parent if ended else self
 
 
-def mend(tokens: Iterable[tuple], body: Nesting) -> list[list]:
-    """Rewrite (tag, attributes, following text) triples so that they nest properly.
+class Nesting(_Open, dict):
+    """The chain of elements open after a tag. ``nesting[tag]`` is the chain after the next one.
+
+    Pages of one site take the same few steps again and again, so each step is worked out once.
+    ``opened`` names the element that the tag started, if any; ``kept_depth`` is the depth down to
+    which earlier elements stayed open; and ``around_text`` is the chain that holds the next text.
+    """
+
+    def __init__(self, name: str = "body", parent: Self | None = None, just_opened: bool = False):
+        super().__init__(name, parent)
+        self.depth = 0 if parent is None else parent.depth + 1
+        self.opened = name if just_opened else None
+        self.kept_depth = self.depth - just_opened
+        self.around_text = self if not just_opened else parent if name in VOID else Nesting(name, parent)
+        self.children: dict[str, Nesting] = {}
+
+    def __missing__(self, written: str | None) -> Self:
+        tag, here = (written or "").lower(), self.around_text
+        kept = here.kept_by(tag)
+        if kept is None or tag in ("svg", "math", "template"):
+            raise Misnested
+        if tag != "/" + here.name and any(closed.name in _FORMATTING for closed in here.up_to(kept)):
+            raise Misnested
+        if _opens(tag):
+            kept = kept.children.setdefault(tag, Nesting(tag, kept, just_opened=True))
+        self[written] = kept
+        return kept
+
+
+class _Element(_Open):
+    """An element of a page under repair. Its ``content`` is elements, texts and, for comments, ``None``."""
+
+    def __init__(self, name: str, source: str, parent: Self | None, is_foreign: bool = False):
+        super().__init__(name, parent)
+        self.source, self.is_foreign, self.is_open, self.content = source, is_foreign, True, []
+        if parent:
+            parent.content.append(self)
+
+
+class Mender:
+    """Takes a page's tags and texts in order, and nests them properly without ever going back.
 
     Stray tags go. Formatting that a block cuts short is opened again after it, at most three
     alike, and formatting that ends inside a later block is moved into that block.
     """
-    return _Mender(tokens, body).run()
-
-
-class _Mender:
-    def __init__(self, tokens: Iterable[tuple], body: Nesting):
-        self._waiting = deque(((tag or "").lower(), attributes, text) for tag, attributes, text in tokens)
-        self._mended: list[list] = []
-        self._here = body
-        self._start_by_depth: dict[int, int] = {}
-        self._to_reopen: list[list] = []
-
-    def run(self) -> list[list]:
-        while self._waiting:
-            tag, attributes, text = self._waiting[0]
-            name = tag.removeprefix("/")
-            if tag == "a" or (tag != name and name in _FORMATTING):
-                if not self._end_formatting(name):
-                    continue
-            elif kept := self._here.kept_by(tag):
-                self._close_up_to(kept)
-                # Any tag that counts parts the text around it, as a comment does.
-                self._emit("")
-            else:
-                tag = ""
-            self._waiting.popleft()
+
+    def __init__(self):
+        self._body = self._here = _Element("body", "", None)
+        # The formatting in force, with a list of its own for each open table cell and the like.
+        self._formatting: list[list[_Element]] = [[]]
+
+    @property
+    def in_foreign(self) -> bool:
+        """Whether the next tag is one of SVG or MathML."""
+        return self._here.is_foreign and self._here.name not in _HTML_WITHIN_FOREIGN
+
+    def add_tag(self, tag: str, source: str, closes_itself: bool, raw_text: str | None) -> None:
+        name = tag.removeprefix("/")
+        while self.in_foreign and tag in _ENDS_FOREIGN:
+            self._close_up_to(self._here.parent)
+        if self.in_foreign and _opens(tag):
+            self._open(tag, source, closes_itself, is_foreign=True)
+        elif self._here.is_foreign and tag != name and (ended := self._here.innermost((name,), ())) and ended.is_foreign:
+            self._close_up_to(ended.parent)
+        elif tag == "a" or (tag != name and name in _FORMATTING):
+            self._end_formatting(name)
+            if tag == "a":
+                self._start(tag, source, closes_itself, raw_text)
+        elif kept := self._here.kept_by(tag):
+            self._close_up_to(kept)
             if _opens(tag):
-                if tag not in _BLOCKS and tag not in _TABLE_LEVEL:
-                    self._reopen()
-                self._emit(tag, attributes)
-            if text:
-                self._reopen()
-                self._mended[-1][2] += text
-        return self._mended
-
-    def _end_formatting(self, name: str) -> bool:
-        """End the innermost element of this name. False if it had to be moved first, so try again."""
-        if cut_short := [start for start in self._to_reopen if start[0] == name]:
-            self._to_reopen.remove(cut_short[-1])
-        elif ended := self._here.innermost((name,), _SCOPE):
-            if blocks := [element for element in self._here.up_to(ended) if element.name in _SPECIAL]:
-                self._move_into(ended, blocks[-1])
-                return False
-            self._close_up_to(ended)
-            self._emit("/" + name)
-        return True
+                self._start(tag, source, closes_itself, raw_text)
+            else:
+                # Any tag that counts parts the text around it, as a comment does.
+                kept.content.append(None)
 
-    def _move_into(self, formatting: Nesting, block: Nesting) -> None:
-        """Go back to the block's start and read ``<b><p>`` as ``<b></b><p><b>``."""
-        block_start = self._start_by_depth[block.depth]
-        (*block_tag, block_text), *inside = self._mended[block_start:]
-        moved = [("/" + formatting.name, "", ""), (*block_tag, ""), (*self._start_tag(formatting), block_text)]
-        self._waiting.extendleft(reversed(moved + inside))
-        del self._mended[block_start:]
-        self._here = block.parent
-        self._to_reopen.clear()
-
-    def _close_up_to(self, kept: Nesting) -> None:
-        for element in self._here.up_to(kept):
-            if element.name in _FORMATTING and self._to_reopen.count(self._start_tag(element)) < 3:
-                self._to_reopen.insert(0, self._start_tag(element))
-            elif element.name in _SCOPE:
-                self._to_reopen.clear()
-            self._emit("/" + element.name)
+    def add_text(self, text: str) -> None:
+        if text:
+            self._reopen()
+            self._here.content.append(text)
+
+    def places(self) -> Iterator[tuple]:
+        """For each tag of the mended page: what it opens, its kept depth, its parent, attributes and text."""
+        place, texts = (None, 0, None, ""), []
+        unfinished = [(self._body, iter(self._body.content))]
+        while unfinished:
+            element, rest = unfinished[-1]
+            if isinstance(item := next(rest, element), str):
+                texts.append(item)
+                continue
+            if item is element:
+                unfinished.pop()
+            yield *place, "".join(texts)
+            place, texts = (None, len(unfinished) - 1, None, ""), []
+            if item and item is not element:
+                place = item.name, len(unfinished) - 1, element, item.source
+                if item.name not in VOID:
+                    unfinished.append((item, iter(() if item.name == "template" else item.content)))
+
+    def _start(self, tag: str, source: str, closes_itself: bool, raw_text: str | None) -> None:
+        if tag not in _BLOCKS and tag not in _TABLE_LEVEL and raw_text is None:
+            self._reopen()
+        is_foreign = tag in ("svg", "math")
+        self._open(tag, source, closes_itself if is_foreign else tag in VOID, is_foreign)
+        if raw_text:
+            self._here.content.append(raw_text)
+        if tag in _FORMATTING:
+            in_force = self._formatting[-1]
+            if len(alike := [other for other in in_force if other.source == source and other.name == tag]) >= 3:
+                in_force.remove(alike[0])
+            in_force.append(self._here)
+
+    def _end_formatting(self, name: str) -> None:
+        """The standard's adoption agency, which moves the formatting into one block in each of eight rounds."""
+        in_force = self._formatting[-1]
+        for _ in range(8):
+            ended = next((element for element in reversed(in_force) if element.name == name), None)
+            if ended is None:
+                if unlisted := self._here.innermost((name,), _SPECIAL):
+                    self._close_up_to(unlisted.parent)
+                return
+            blocks = [inner for inner in self._here.up_to(ended) if inner.name in _SPECIAL] if ended.is_open else []
+            if not blocks:
+                self._close_up_to(ended.parent if ended.is_open else self._here)
+                in_force.remove(ended)
+            if not blocks or any(block.name in _SCOPE for block in blocks):
+                return
+            self._move_into(ended, blocks[-1])
+
+    def _move_into(self, ended: _Element, block: _Element) -> None:
+        """Turn ``<b><i><p>`` into ``<b><i></i></b><i><p><b>`` by relinking, whatever the block holds."""
+        in_force, around, follows = self._formatting[-1], ended.parent, ended
+        block.parent.content.pop()
+        for distance, element in reversed(list(enumerate(block.parent.up_to(around)))):
+            element.is_open = False
+            if element is not ended and element in in_force:
+                if distance < 3:
+                    around = follows = in_force[in_force.index(element)] = _Element(element.name, element.source, around)
+                else:
+                    in_force.remove(element)
+        around.content.append(block)
+        held, block.parent, block.content = block.content, around, []
+        moved = _Element(ended.name, ended.source, block)
+        moved.content = held
+        if self._here is block:
+            self._here = moved
+        else:
+            held[-1].parent = moved
+        in_force.insert(in_force.index(follows) + 1, moved)
+        in_force.remove(ended)
 
     def _reopen(self) -> None:
-        while self._to_reopen:
-            self._emit(*self._to_reopen.pop(0))
-
-    def _start_tag(self, element: Nesting) -> list:
-        return self._mended[self._start_by_depth[element.depth]][:2]
-
-    def _emit(self, tag: str, attributes: str = "") -> None:
-        after = self._here[tag]
-        if after.opened:
-            self._start_by_depth[after.depth] = len(self._mended)
-        self._here = after.around_text
-        self._mended.append([tag, attributes, ""])
+        in_force = self._formatting[-1]
+        n_open = len(in_force)
+        while n_open and not in_force[n_open - 1].is_open:
+            n_open -= 1
+        for place, closed in enumerate(in_force[n_open:], n_open):
+            self._here = in_force[place] = _Element(closed.name, closed.source, self._here)
+
+    def _open(self, name: str, source: str, is_empty: bool, is_foreign: bool) -> None:
+        element = _Element(name, source, self._here, is_foreign)
+        if not is_empty:
+            self._here = element
+            if name in _HIDES_FORMATTING:
+                self._formatting.append([])
+
+    def _close_up_to(self, kept: _Element) -> None:
+        for element in self._here.up_to(kept):
+            element.is_open = False
+            if element.name in _HIDES_FORMATTING:
+                self._formatting.pop()
+        self._here = kept
 
 
 def _opens(tag: str) -> bool:

@@ -1,6 +1,6 @@
 """Looking up elements in one untidy HTML page, inside a Spark task.
 
-No tree is built. A page is split into its tags, an element is the number of its start tag, and
+A page is split into its tags, an element is the number of its start tag, and
 attributes and text are decoded only for the elements that a lookup touches.
 """
 
@@ -8,24 +8,39 @@ import re
 from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
-from itertools import accumulate
+from itertools import accumulate, compress, count
 from operator import getitem
 
-from cataloom.functions.html_nesting import VOID, Misnested, Nesting, mend
+from cataloom.functions.html_nesting import VOID, Mender, Misnested, Nesting
 from cataloom.functions.text import WHITE_SPACE
 from cataloom.site import Path, Selector
 
-# Elements whose content is neither markup nor part of the page's text.
-_OPAQUE = "script|style|template|title|textarea|iframe|noembed|noframes|xmp"
+# Elements whose content is not markup: that of the first is no text either, and only the second has entities.
+_CODE, _ESCAPABLE, _VERBATIM = ("script", "style"), ("title", "textarea"), ("iframe", "noembed", "noframes", "xmp")
+
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
+# A tag that is cut off, a comment, and a declaration.
+_NO_TAG = r"/?[A-Za-z].* | !--(?:-?>|.*?(?:--!?>|\Z)) | (?:[!?]|/(?=.))[^>]*+>?"
+# Within a comment in a script, an end tag first closes any script that began there.
+_IN_COMMENT = r"(?!-->|</script[\s/>])"
+_SCRIPT = rf"""(?i: [^<]++
+    | <!(?=--) (?: <script[\s/>] (?:{_IN_COMMENT}.)*+ (?:</script[\s/>])? | {_IN_COMMENT}. )*+
+    | <(?!/script[\s/>]) )*+"""
+_FLAGS = re.ASCII | re.DOTALL | re.VERBOSE
 
 _MARKUP = re.compile(
-    rf"""<(?: (/[A-Za-z][^\s/>]*+ | (?=[stinxSTINX])((?i:{_OPAQUE}))(?=[\s/>]) | [A-Za-z][^\s/>]*+)
-              ([^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+)>   # a tag and its attributes,
-              (?(2).*?(?=</(?i:\2)[\s/>]|\Z))                                  # with any opaque content
-            | /?[A-Za-z].*                                                     # a tag that is cut off
-            | !--(?:-?>|.*?(?:--!?>|\Z))                                       # a comment
-            | (?:[!?]|/(?=.))[^>]*+>? )                                        # a declaration""",
-    re.ASCII | re.DOTALL | re.VERBOSE,
+    rf"""<(?: (?P<tag> /[A-Za-z][^\s/>]*+
+                     | (?=[stinxSTINX]) (?P<raw>(?i:(?P<script>script)|{"|".join(_CODE + _ESCAPABLE + _VERBATIM)}))
+                       (?=[\s/>])
+                     | [A-Za-z][^\s/>]*+ )
+              (?P<source>{_ATTRIBUTES})>
+              (?(raw) (?P<content> (?(script) {_SCRIPT} | .*?(?=</(?i:(?P=raw))[\s/>]|\Z) )))
+            | {_NO_TAG} )""",
+    _FLAGS,
+)
+_FOREIGN_MARKUP = re.compile(
+    rf"<(?: (?P<tag>/?[A-Za-z][^\s/>]*+)(?P<source>{_ATTRIBUTES})> | !\[CDATA\[(?P<content>.*?)(?:]]>|\Z) | {_NO_TAG})",
+    _FLAGS,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#[0-9A-Za-z]+;?|[0-9A-Za-z]++(?:;|(?!=)))")
@@ -50,6 +65,27 @@ def _decode(entity: re.Match) -> str:
     return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
 
 
+def _as_text(tag: str, content: str) -> str:
+    """Content that is not markup, written as the text around it is."""
+    return "" if tag in _CODE else content if tag in _ESCAPABLE else content.replace("&", "&amp;")
+
+
+def _mended(html: str) -> Mender:
+    """Read a page tag by tag, since what counts as markup depends on whether it lies in SVG or MathML."""
+    mender, done = Mender(), 0
+    while found := (_FOREIGN_MARKUP if mender.in_foreign else _MARKUP).search(html, done):
+        mender.add_text(html[done : found.start()])
+        tag, source, content, done = (found["tag"] or "").lower(), found["source"] or "", found["content"], found.end()
+        if content and not tag:
+            mender.add_text(_as_text(tag, content))
+        else:
+            # A slash that ends a value without quotes belongs to that value.
+            closes_itself = source.endswith("/") and not _ATTRIBUTE.findall("_ " + source)[-1][-1].endswith("/")
+            mender.add_tag(tag, source, closes_itself, content and _as_text(tag, content))
+    mender.add_text(html[done:])
+    return mender
+
+
 class PageMemo:
     """What the pages of one batch have in common, so that it is worked out only once."""
 
@@ -67,12 +103,20 @@ class Page:
         self._memo = memo
         html = _DECIMAL_ENTITY.sub(r"&#\1", html.replace("\r\n", "\n").replace("\r", "\n"))
         pieces = _MARKUP.split("<body>" + html)
-        # Each piece of markup gives four: its tag, that again if opaque, its attributes and the text after it.
-        tokens = pieces[1::4], pieces[3::4], pieces[4::4]
+        # Each piece of markup gives its five groups and the text after it.
+        tags, contents = pieces[1::6], pieces[5::6]
         try:
-            self._nest(*tokens)
+            nestings = list(accumulate(tags[1:], getitem, initial=memo.body))
         except Misnested:
-            self._nest(*zip(*mend(zip(*tokens), memo.body)))
+            self._opened, kept_depths, self._parents, self._sources, self._texts = zip(*_mended(html).places())
+        else:
+            self._opened = [nesting.opened for nesting in nestings]
+            self._parents = [nesting.parent for nesting in nestings]
+            kept_depths = [nesting.kept_depth for nesting in nestings]
+            self._sources, self._texts = pieces[4::6], pieces[6::6]
+            for place in compress(count(), contents):
+                self._texts[place] = _as_text(tags[place].lower(), contents[place])
+        self._kept_depths, self._ends = [*kept_depths, -1], {self.root: len(kept_depths)}
 
     def find(self, within: int | None, path: Path | None) -> int | None:
         if within is None or path is None:
@@ -105,7 +149,7 @@ class Page:
         return element and self._tight_text(element, self._end(element))
 
     def parent_name(self, element: int) -> str:
-        return self._nestings[element].parent.name
+        return self._parents[element].name
 
     def texts_after_parent(self, element: int) -> Iterator[tuple[int, str]]:
         """The place and tight text of each later sibling, element or text, of the element's parent."""
@@ -117,13 +161,6 @@ class Page:
             yield place, self._tight_text(place, end)
             place = end
 
-    def _nest(self, tags, sources, texts) -> None:
-        self._nestings = list(accumulate(tags[1:], getitem, initial=self._memo.body))
-        self._opened = [nesting.opened for nesting in self._nestings]
-        self._kept_depths = [nesting.kept_depth for nesting in self._nestings] + [-1]
-        self._sources, self._texts = sources, texts
-        self._ends = {self.root: len(tags)}
-
     def _next_match(self, start: int, end: int, selector: Selector) -> int | None:
         while True:
             try:

@@ -1,5 +1,7 @@
 """The page reader on untidy markup. Every page here is made up for the test."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,6 +52,14 @@ def links(html: str) -> list[tuple]:
         ("<p>a\r\nb<br/>c<img src=x>d", "p", ["a\nbcd"]),
         ('<p>a<span title="b > c', "p", ["a"]),
         pytest.param(f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "p", ["\N{REPLACEMENT CHARACTER}A"], id="long entities"),
+        ("<b>1<i>2<p>3</b>4</i>5", "i", ["2", "", "34"]),
+        ("<svg><title/></svg><li>a<svg><style/><path d=x/></svg><li>b", "li", ["a", "b"]),
+        ("<a><svg><title>Home</title><text><![CDATA[&lt;<b>]]></text></svg></a>c", "a", ["Home&lt;<b>"]),
+        ("<li><svg/><title><li></title><li><svg><g>a<li>b<math><mi/>c</math>", "li", ["<li>", "a", "bc"]),
+        ("<p><svg><foreignObject><p>a</p></foreignObject></svg>b", "p", ["ab", "a"]),
+        ("<p>a<textarea><b>&amp;</textarea><xmp>&amp;</xmp>", "textarea", ["<b>&"]),
+        ("<li>a<template><template></template><li>x<td>y</template>b", "li", ["ab"]),
+        ("<li>a<script><!-- <script></script><li>x --></script>b<script><!--</script>c", "li", ["abc"]),
         ("<p>a</sp", "p", ["a"]),
         ("<p>a</", "p", ["a</"]),
         ("", "p", []),
@@ -57,6 +67,14 @@ def links(html: str) -> list[tuple]:
 )
 def test_elements_end_where_the_standard_says(html, tag, expected):
     assert texts(html, tag) == expected
+    # A stray tag sends the page through the mender, which must agree.
+    assert texts("</stray>" + html, tag) == expected
+
+
+def test_formatting_around_thousands_of_blocks_is_mended_quickly():
+    started = time.process_time()
+    assert texts("<main><b>" + "<div>x" * 5000 + "</b>y", "main") == ["x" * 5000 + "y"]
+    assert time.process_time() - started < 2
 
 
 @pytest.mark.parametrize(
@@ -87,7 +105,7 @@ def test_a_long_flat_cast_takes_the_one_label_at_its_end():
     assert [link[-1] for link in found] == [["英配"]] * 20_000
 
 
-_NAMES = "a b p li ul div span h2 h3 table tr td br button".split()
+_NAMES = "a b p li ul div span h2 h3 table tr td br button i svg g math mi".split()
 _PIECES = [f"<{end}{name}>" for name in _NAMES for end in ("", "/")]
 
 
