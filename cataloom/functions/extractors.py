@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from cataloom.functions.html_page import Page
 from cataloom.functions.sql import quoted
+from cataloom.functions.text import matches
 from cataloom.functions.urls import is_characters_url
 from cataloom.site import CardLayout, Selector, Site
 
@@ -121,7 +122,10 @@ def _links(site: Site, href_part: str, labels_wanted: int | None) -> Extractor:
 
 
 def _may_hold(selector: Selector) -> str:
-    """A cheap test that spares parsing: an id is in the text, unless entities spell it."""
+    """A cheap test that spares parsing: an id is in the text, unless an entity spells one of its characters."""
     if selector.id is None:
         return "true"
-    return f"(contains(html, {quoted(selector.id)}) OR contains(html, '&#'))"
+    codes = sorted(set(map(ord, selector.id)))
+    decimal, hexadecimal = ("|".join(format(code, base) for code in codes) for base in "dx")
+    spelt = matches("html", f"(?i)&#(?:0*+(?:{decimal})(?![0-9])|x0*+(?:{hexadecimal})(?![0-9a-f]))")
+    return f"(contains(html, {quoted(selector.id)}) OR contains(html, '&#') AND {spelt})"

@@ -52,7 +52,9 @@ ATTACH_LIST_PAGES_SQL = f"FROM ({PENDING_PAGES_SQL}) JOIN ({USABLE_RESPONSES_SQL
 
 def attach_list_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The stored markup of every pending page that has a usable response."""
-    return cards.attach_list_pages(pending_pages(spark, tables), usable_responses(spark, tables))
+    # A plain join on the URL runs within the shuffle that picks the final responses, so markup moves once.
+    attached = pending_pages(spark, tables).hint("merge").join(usable_responses(spark, tables), "url")
+    return attached.select("listing_id", "page", "url", "fetched_at", "html")
 
 
 def base_records(spark: SparkSession, tables: str) -> DataFrame:

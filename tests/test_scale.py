@@ -5,6 +5,7 @@ from statistics import median
 
 import pytest
 
+from cataloom.functions import extractors
 from cataloom.operators.ordering import (
     group_total,
     last_before,
@@ -16,6 +17,7 @@ from cataloom.operators.ordering import (
 )
 from cataloom.operators.skew import lookup
 from cataloom.plans import dataset, fetching, list_pages, quality, title_pages
+from cataloom.site import RANKED_CARDS
 from tests.support.frames import assert_rows, executed_plan, settings
 
 
@@ -89,3 +91,15 @@ def test_statuses_are_counted_without_reading_bodies(spark, sample_tables):
 
 def test_top_titles_are_limited_before_the_shuffle(spark, sample_tables):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(list_pages.top_titles(spark, sample_tables)))
+
+
+def test_attached_markup_is_shuffled_once(spark, sample_tables):
+    attached = list_pages.attach_list_pages(spark, sample_tables)
+    steps = spark._jvm.PythonSQLUtils.explainString(attached._jdf.queryExecution(), "formatted").split("\n\n")
+    assert sum(bool(re.match(r"\s*\(\d+\) Exchange\nInput.*(html|valueWithExtremum)", step)) for step in steps) == 1
+
+
+def test_only_entities_that_could_spell_an_id_have_a_page_parsed(spark):
+    cases = [("it&#39;s &#980;", False), ("<ul id=&#098;rowserItemList>", True), ("<ul id=browserItem&#X4C;ist>", True)]
+    pages = spark.createDataFrame(cases, "html string, wanted boolean")
+    assert_rows(pages.selectExpr("html", extractors.cards(RANKED_CARDS).applies), cases)
