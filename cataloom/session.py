@@ -56,5 +56,6 @@ def send_code_with_tasks() -> None:
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:
-    """Let the last of repeated JSON keys count. Spark offers this only as a session setting."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let the last of repeated JSON keys count. Spark has only a session setting for this; an explicit one stays."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cataloom.session import tune
 from cataloom.sources.filesystem import batch_folder, complete_batches, size_in_bytes, writer
 
 SCHEMAS = {
@@ -26,7 +25,7 @@ def table_path(tables: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
 def read_spread(spark: SparkSession, tables: str, name: str, key: str) -> DataFrame:
@@ -39,7 +38,7 @@ def read_spread(spark: SparkSession, tables: str, name: str, key: str) -> DataFr
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """The table's files as a stream, in the order of their arrival."""
     # By default Spark skips a late file that was written a week before the newest one it has seen.
-    reader = tune(spark).readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_EVER)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_EVER)
     # A file stream takes only a folder or a pattern; as a pattern, the name may also be one file.
     return reader.parquet(f"{tables}/{{{name}.parquet}}")
 
