@@ -25,6 +25,12 @@ _PLAIN_VALUE = {
 _UP_TO_FLOAT = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)'
 _SIGN_OF_ZERO = r"(?:-(?=0(?:\.0++)?+(?![.\d])))?+"
 _FLOAT = r"(-?\d++(?:\.\d++)?+)(?:[eE]([+-]?)(\d++))?"
+# Likewise everything up to the next integer of more than 38 digits, then that integer.
+_LONG_INTEGER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-?\d{39,}+[^.eE])[-+.\deE]++)*+)(-?\d++)'
+_LONE_SURROGATE = r"(?i)\\ud(?=[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\ud)[c-f])"
+
+# Marks what Spark cannot hold. Its first character, where the text itself has it, gets a minus instead.
+RESPELT = "\uffff+"
 
 
 def object_pattern(fields: Sequence[Field]) -> str:
@@ -96,7 +102,10 @@ def is_empty(value: str) -> str:
 def canonical(text: str) -> str:
     """Valid JSON in one spelling: keys sorted, the last of repeated keys, uniform escapes and numbers.
 
-    Every number with a fraction first gets an exponent, since Spark would print 9.0 as 9.
+    Every number with a fraction first gets an exponent, since Spark would print 9.0 as 9. Lone surrogates,
+    which it would read as question marks, and integers that it would round become marked text.
     """
+    text = replaced(f"replace({text}, {quoted(r'\\')}, {quoted(r'\u005c')})", r"(?i)\\uffff|\x{FFFF}", "$0-")
+    text = replaced(replaced(text, _LONE_SURROGATE, rf"{RESPELT}\\u0"), _LONG_INTEGER, f'$1"{RESPELT}$2"')
     with_exponents = replaced(text, _UP_TO_FLOAT + _SIGN_OF_ZERO + _FLOAT, r"$1$2e$3\0$4")
     return f"to_json(try_parse_json({with_exponents}))"

@@ -95,11 +95,13 @@ def with_fingerprint(parsed: DataFrame) -> DataFrame:
     object that a regular line could spell is told in full by its typed fields, which are far
     cheaper to digest than the canonical JSON that all others need.
     """
+    canonical = json_values.canonical("text")
     could_be_regular = " AND ".join(
         [
             "size(doc) = " + " + ".join(f"int({name} IS NOT NULL)" for name in COLUMNS),
             *(f"({json_values.is_integer(raw_value(name))}) IS NOT FALSE" for name, _, kind in FIELDS if kind == COUNT),
             f"({json_values.is_integer(raw_value('score'))} OR abs(score) > 1e16) IS NOT TRUE",
+            f"NOT ({matches('text', r'(?i)\\ud[89a-f]')} AND contains({canonical}, {quoted(json_values.RESPELT)}))",
         ]
     )
     # Each value follows a mark of its presence or length. Adding zero turns -0.0 into 0.0.
@@ -111,7 +113,7 @@ def with_fingerprint(parsed: DataFrame) -> DataFrame:
     }
     content = f"""CASE
         WHEN NOT loads THEN NULL
-        WHEN NOT {if_irregular(could_be_regular)} THEN {json_values.canonical("text")}
+        WHEN NOT {if_irregular(could_be_regular)} THEN {if_irregular(canonical)}
         ELSE concat_ws({_NOT_IN_TEXT}, {listed(pieces[kind].format(name) for name, _, kind in FIELDS)}) END"""
     return with_columns(parsed, fingerprint=f"unhex(sha2({content}, 256))")
 

@@ -57,6 +57,24 @@ def test_fingerprints_are_equal_exactly_for_equal_objects(spark, lines):
     assert list(found.values()) == list(expected.values())
 
 
+def test_lone_surrogates_and_long_integers_keep_their_identity(spark):
+    spellings = [
+        ['"?"', r'"\u003f"'],
+        [r'"\ud83d"', r'"\uD83D"'],
+        [r'"\ude00"'],
+        [r'"\ud83d\ude00"', '"😀"'],
+        [r'"\\ud83d"', r'"\u005cud83d"'],
+        [r'"\uffff+\u083d"', '"\uffff+\u083d"'],
+        *([str(10**40 + step)] for step in (1, 2)),
+        [f"[1.5, {-(10**40)}, true]", f"[15e-1,{-(10**40)},true]"],
+        ["1e40", f"{10**40}.0"],
+    ]
+    groups = [[f'{{"名称":{value}}}' for value in values] for values in spellings]
+    lines = lines_frame(spark, sum(groups, []))
+    found = records.with_fingerprint(records.parse_lines(lines)).groupBy("fingerprint").agg({"line": "collect_list"})
+    assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, groups))
+
+
 def test_what_counts_as_missing_depends_on_the_kind_of_field(spark):
     cases = [
         *((value, "strings numbers lists") for value in (ABSENT, 0, 0.0, False)),
