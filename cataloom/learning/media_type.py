@@ -1,28 +1,22 @@
 """Suggesting a title's format from its other fields.
 
 A format shows in a few telling categories, such as one episode or a title ending in "OVA". Naive
-Bayes learns those in a single pass, and its size does not depend on the number of titles.
+Bayes learns those in a single pass. Its counts stay a table, which titles are joined to, so there may be
+any number of formats and traits.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.sql import listed, named, with_columns
 from cataloom.functions.text import captured, is_known, replaced
 from cataloom.learning.holdout import TRAINING, with_split
+from cataloom.operators.skew import lookup
 from cataloom.workspace import materialize
 
 INPUT_COLUMNS = ("title", "episodes", "air_date", "score", "votes", "media_type", "voice_actors")
 
-# The model's size: it tells apart the commonest formats by the commonest traits.
-_MAX_FORMATS = 100
-_MAX_TRAITS = 2000
-
-# A trait seen in fewer training titles than this is too rare to learn from.
-_MIN_TITLES_PER_TRAIT = 5
+_SMOOTHING = "0.1D"
 
 _TRAITS = {
     "episodes": "episodes",
@@ -34,10 +28,11 @@ _TRAITS = {
 }
 
 
-def impute_media_type(titles: DataFrame) -> DataFrame:
+def impute_media_type(titles: DataFrame, min_titles_per_trait: int = 1) -> DataFrame:
     """A ``predicted_type`` with its ``confidence`` for the held-out and the unlabelled titles.
 
-    ``baseline_type`` is the commonest format among the training titles.
+    ``baseline_type`` is the commonest format among the training titles. It is also the answer for a title that
+    shares no trait with any of them. Traits of fewer than ``min_titles_per_trait`` training titles are ignored.
     """
     traits = listed(f"concat_ws('=', '{name}', string({value}))" for name, value in _TRAITS.items())
     described = titles.selectExpr(
@@ -45,12 +40,16 @@ def impute_media_type(titles: DataFrame) -> DataFrame:
     )
     described = materialize(with_split(described, "actual_type"), "title-traits")
     training, wanted = described.where(TRAINING), described.where(f"NOT {TRAINING}")
-    formats = _commonest(training, "actual_type", _MAX_FORMATS)
-    if formats:
-        wanted = _classify(training, wanted, formats)
-    else:
-        no_type = "string(NULL)"
-        wanted = with_columns(wanted, predicted_type=no_type, confidence="double(NULL)", baseline_type=no_type)
+    formats = training.groupBy(*named(label="actual_type")).agg(*named(n_label="count(*)"))
+    baseline, n_baseline = formats.orderBy(F.desc("n_label"), "label").first() or (None, None)
+    guesses = _classify(wanted.select("traits").distinct(), training, formats, min_titles_per_trait)
+    wanted = lookup(wanted, guesses, "traits").withColumns(
+        {
+            "predicted_type": F.coalesce("predicted_type", F.lit(baseline)),
+            "confidence": F.coalesce("confidence", F.lit(n_baseline and n_baseline / training.count())),
+            "baseline_type": F.lit(baseline).cast("string"),
+        }
+    )
     return wanted.select("detail_url", "split", "actual_type", "predicted_type", "confidence", "baseline_type")
 
 
@@ -65,22 +64,19 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _classify(training: DataFrame, wanted: DataFrame, formats: list[str]) -> DataFrame:
-    format_list = F.lit(formats)
-    vocabulary = _commonest(training, "explode(traits)", _MAX_TRAITS, _MIN_TITLES_PER_TRAIT)
-    # With too few titles for any trait, the model is left with the formats' frequencies alone.
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary or [""], "traits", "features")
-    labelled = training.withColumn("label", F.array_position(format_list, F.col("actual_type")) - 1.0)
-    model = NaiveBayes(smoothing=0.1).fit(encoder.transform(labelled.where("label >= 0")))
-    return model.transform(encoder.transform(wanted)).withColumns(
-        {
-            "predicted_type": format_list[F.col("prediction").cast("int")],
-            "confidence": F.array_max(vector_to_array("probability")),
-            "baseline_type": format_list[0],
-        }
+def _classify(profiles: DataFrame, training: DataFrame, formats: DataFrame, min_titles: int) -> DataFrame:
+    """For each list of ``traits``, the likeliest of the formats that have any of them."""
+    seen = training.selectExpr("actual_type AS label", "explode(traits) AS trait")
+    vocabulary = seen.groupBy("trait").count().where(f"count >= {min_titles}").drop("count")
+    counts = lookup(seen.groupBy("label", "trait").agg(*named(n="count(*)")), vocabulary, "trait", "inner")
+    matches = lookup(profiles.selectExpr("traits", "posexplode(traits) AS (field, trait)"), counts, "trait", "inner")
+    # Only traits that a format has are joined, each as its gain over the chance of one that it lacks.
+    gains = matches.groupBy("traits", "label").agg(
+        *named(gain=f"sum(log1p(n / {_SMOOTHING}))", fields="bit_or(shiftleft(1, field))")
+    )
+    lacking = f"{_SMOOTHING} / (n_label * {len(_TRAITS)} + {_SMOOTHING} * {vocabulary.count()})"
+    n_known = "bit_count(bit_or(fields) OVER (PARTITION BY traits))"
+    odds = with_columns(lookup(gains, formats, "label"), odds=f"n_label * exp(gain + {n_known} * ln({lacking}))")
+    return odds.groupBy("traits").agg(
+        *named(predicted_type="min_by(label, struct(-float(ln(odds)), label))", confidence="max(odds) / sum(odds)")
     )
-
-
-def _commonest(rows: DataFrame, value: str, at_most: int, min_count: int = 1) -> list[str]:
-    counts = rows.selectExpr(f"{value} AS value").groupBy("value").count().where(f"count >= {min_count}")
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(at_most).collect()]

@@ -157,3 +157,9 @@ def test_names_in_the_date_field_are_suspected(spark, sample_tables):
     shifted = {(row["file_path"], row["file_pos"]) for row in records(sample_tables) if row["air_date"] in staff}
     found = {(row.file_path, row.file_pos) for row in estimates.suspicious_records(spark, sample_tables).collect()}
     assert shifted and shifted <= found and len(found) < 2 * len(shifted)
+
+
+def test_every_format_is_learnt_however_many_there_are(spark):
+    lines = [record(n, episodes=1 + n % 130, media_type=f"F{n % 130}" if n >= 130 else UNKNOWN) for n in range(2600)]
+    filled = media_type.impute_media_type(current_catalog(lines_frame(spark, lines))).where("split = 'fill'")
+    assert_rows(filled.select("detail_url", "predicted_type"), [(f"{SITE}/subject/{n}", f"F{n}") for n in range(130)])
