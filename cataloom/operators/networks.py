@@ -4,7 +4,6 @@ Titles and people stay the two sides of one graph, so a cast is never expanded i
 person may have any number of titles, but a window over one title holds only that record's names.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,8 @@ from cataloom.operators.components import connected_components
 from cataloom.operators.overlap import casts_of
 from cataloom.operators.rankings import NAMES_BY_ROLE
 from cataloom.operators.skew import lookup
-from cataloom.workspace import materialize
+from cataloom.sources.tables import save_table
+from cataloom.workspace import materialize, scratch_path
 
 # After this many steps the state is saved, which keeps plans short and bounds the work that a failure loses.
 _STEPS_PER_PLAN = 5
@@ -66,24 +66,23 @@ def actor_influence(titles: DataFrame, steps: int = 20, damping: float = 0.85) -
 def actor_distance(titles: DataFrame) -> DataFrame:
     """Each actor's number of steps, through shared casts, from the ``hub``: the actor in most casts.
 
-    The search goes level by level. Casts that it has reached are dropped, so each level reads less.
+    The credits are saved once, and each level joins them to its frontier alone. A step leads back one level
+    at most, so only the last two levels need be ruled out. All levels are partitions of one table.
     """
-    unreached = materialize(_roles(titles), "roles")
-    busiest = unreached.groupBy("actor").count().orderBy(F.desc("count"), "actor").first()
-    hub = F.lit(busiest and busiest.actor).cast("string")
-    frontier = unreached.where(F.col("actor") == hub).select("actor")
-    levels = [frontier.withColumn("distance", F.lit(0))]
-    for distance in count(1):
-        marked = lookup(unreached, frontier.distinct().selectExpr("actor", "true AS known"), "actor").selectExpr(
-            "*", "count(known) OVER (PARTITION BY title_id) > 0 AS reached"
-        )
-        marked = materialize(marked.where("known IS NULL").drop("known"), "level")
-        frontier, unreached = marked.where("reached").select("actor"), marked.where("NOT reached").drop("reached")
+    spark, roles = titles.sparkSession, materialize(_roles(titles), "roles")
+    busiest = roles.groupBy("actor").count().orderBy(F.desc("count"), "actor").first()
+    hub, levels = F.lit(busiest and busiest.actor).cast("string"), scratch_path(spark, "levels")
+    reached, behind = roles.where(F.col("actor") == hub).select("actor").distinct(), roles.select("actor").limit(0)
+    for distance in count():
+        frontier = save_table(reached, f"{levels}/distance={distance}")
         if frontier.isEmpty():
             break
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
-    levels.append(unreached.selectExpr("actor", "int(NULL) AS distance"))
-    return reduce(DataFrame.union, levels).groupBy("actor").agg(hub.alias("hub"), *named(distance="min(distance)"))
+        casts = materialize(roles.join(frontier, "actor", "left_semi").select("title_id").distinct(), "casts")
+        met = roles.join(casts, "title_id", "left_semi").select("actor").distinct()
+        reached, behind = met.join(frontier.union(behind), "actor", "left_anti"), frontier
+    distances = spark.read.schema("actor string, distance int").parquet(levels)
+    actors = roles.select("actor").distinct()
+    return actors.join(distances, "actor", "left").select("actor", hub.alias("hub"), "distance")
 
 
 def _roles(titles: DataFrame) -> DataFrame:

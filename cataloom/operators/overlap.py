@@ -15,6 +15,9 @@ from cataloom.workspace import materialize
 # Where many rows share a key, its pairs are made in tiles of about this many rows a side.
 TILE_SIDE = 1000
 
+# A career up to this long may be keyed by pairs of its titles. This chooses only between two exact plans.
+_SHORT_CAREER = 64
+
 
 def casts_of(titles: DataFrame) -> DataFrame:
     """The titles that have a cast, each with the set of its ``actors``."""
@@ -22,11 +25,17 @@ def casts_of(titles: DataFrame) -> DataFrame:
 
 
 def costar_pairs(titles: DataFrame, min_shared: int = 3) -> DataFrame:
-    """The pairs of actors who share at least ``min_shared`` titles, with the lift of that count."""
-    casts = materialize(casts_of(titles), "casts")
-    roles = casts.selectExpr("struct(size(actors) AS cast_size, detail_url) AS title", "explode(actors) AS actor")
+    """The pairs of actors who share at least ``min_shared`` titles, with the lift of that count.
+
+    Actors with few titles but large casts meet each other only where they share two titles. All other
+    pairs meet where they share one.
+    """
+    casts = materialize(casts_of(titles).selectExpr("monotonically_increasing_id() AS id", "actors"), "casts")
+    roles = casts.selectExpr("struct(size(actors) AS cast_size, id) AS title", "explode(actors) AS actor")
 
     # An actor's largest casts are set aside; Spark finds them with a limit in every task.
+    is_set_aside = f"FILTER (WHERE nth_largest < {min_shared})"
+    is_short = f"n_titles <= {_SHORT_CAREER} AND n_titles * n_titles < n_met - n_set_aside"
     careers = (
         roles.selectExpr("*", "row_number() OVER (PARTITION BY actor ORDER BY title DESC) AS nth_largest")
         .where(f"nth_largest <= {min_shared}")
@@ -34,37 +43,18 @@ def costar_pairs(titles: DataFrame, min_shared: int = 3) -> DataFrame:
         .agg(
             *named(
                 prefix_end="min(title)",
-                set_aside=f"collect_list(title.detail_url) FILTER (WHERE nth_largest < {min_shared})",
+                set_aside=f"collect_list(title.id) {is_set_aside}",
+                n_set_aside=f"sum(title.cast_size) {is_set_aside}",
             )
         )
-        .join(roles.groupBy("actor").agg(*named(n_titles="count(*)")), "actor")
+        .join(roles.groupBy("actor").agg(*named(n_titles="count(*)", n_met="sum(title.cast_size)")), "actor")
         .where(f"n_titles >= {min_shared}")
+        .selectExpr("* EXCEPT (n_met, n_set_aside)", f"({is_short}) IS TRUE AS is_short")
     )
     careers = materialize(careers, "careers")
-    prefixes = (
-        lookup(roles, careers.select("actor", "prefix_end"), "actor", "inner")
-        .where("title <= prefix_end")
-        .selectExpr("title.detail_url AS shared", "title.cast_size", "struct(prefix_end, actor) AS member")
-    )
-
-    # All titles shared up to the earlier end of the two prefixes are counted here. Any others
-    # are among the few set aside for the actor whose prefix ends first.
-    candidates = (
-        _pair_up(prefixes, prefixes, "cast_size", "cast_size")
-        .where("one < other")
-        .groupBy(*named(actor="one.actor", partner="other.actor"))
-        .agg(*named(n_in_prefix="count(*)"))
-    )
-    probes = lookup(candidates, careers.drop("prefix_end"), "actor").selectExpr(
-        "* EXCEPT (set_aside)", "explode_outer(set_aside) AS detail_url"
-    )
-    partner_roles = roles.selectExpr("actor AS partner", "title.detail_url", "true AS is_shared")
-    pairs = (
-        lookup(probes, partner_roles, ["partner", "detail_url"])
-        .groupBy("actor", "partner", "n_titles")
-        .agg(*named(n_shared="max(n_in_prefix) + count(is_shared)"))
-        .where(f"n_shared >= {min_shared}")
-    )
+    credits = lookup(roles, careers.select("actor", "prefix_end", "is_short"), "actor", "inner")
+    pairs = _met_in_one_title(credits, roles, careers).unionByName(_met_in_two_titles(credits, min_shared))
+    pairs = pairs.where(f"n_shared >= {min_shared}")
     return lookup(pairs, careers.selectExpr("actor AS partner", "n_titles AS n_partner_titles"), "partner").selectExpr(
         "least(actor, partner) AS actor_a",
         "greatest(actor, partner) AS actor_b",
@@ -108,6 +98,47 @@ def related_titles(titles: DataFrame, min_shared: int = 3, min_overlap: float =
     )
 
 
+def _met_in_one_title(credits: DataFrame, roles: DataFrame, careers: DataFrame) -> DataFrame:
+    """Candidates ``actor`` and ``partner``, not both with short careers, with ``n_titles`` and ``n_shared``."""
+    prefixes = credits.where("title <= prefix_end").selectExpr(
+        "title.id AS shared", "title.cast_size", "struct(prefix_end, actor, is_short) AS member"
+    )
+    # All titles shared up to the earlier end of the two prefixes are counted here. Any others
+    # are among the few set aside for the actor whose prefix ends first.
+    candidates = (
+        _pair_up(prefixes.where("NOT member.is_short"), prefixes, "cast_size", "cast_size")
+        .where("other.is_short OR one < other")
+        .groupBy(*named(actor="least(one, other).actor", partner="greatest(one, other).actor"))
+        .agg(*named(n_in_prefix="count(*)"))
+    )
+    probes = lookup(candidates, careers.select("actor", "n_titles", "set_aside"), "actor").selectExpr(
+        "* EXCEPT (set_aside)", "explode_outer(set_aside) AS id"
+    )
+    partner_roles = roles.selectExpr("actor AS partner", "title.id", "true AS is_shared")
+    return (
+        lookup(probes, partner_roles, ["partner", "id"])
+        .groupBy("actor", "partner", "n_titles")
+        .agg(*named(n_shared="max(n_in_prefix) + count(is_shared)"))
+    )
+
+
+def _met_in_two_titles(credits: DataFrame, min_shared: int) -> DataFrame:
+    """The same where both careers are short. Two shared titles lie outside the ``min_shared - 2`` largest of either."""
+    careers = credits.where("is_short").groupBy("actor").agg(*named(ids="sort_array(collect_list(title)).id"))
+    careers = materialize(careers, "short-careers")
+    n_usable = f"size(ids) - {min_shared - 2}"
+    keys = (
+        careers.selectExpr("*", f"posexplode(slice(ids, 1, {n_usable})) AS (place, first)")
+        .selectExpr("actor", "first", f"explode(slice(ids, place + 2, {n_usable} - place - 1)) AS second")
+        .selectExpr("struct(first, second) AS shared", "actor AS member")
+    )
+    keys = lookup(keys, keys.groupBy("shared").agg(*named(n="count(*)")).where("n > 1"), "shared", "inner")
+    candidates = _pair_up(keys, keys, "n", "n").where("one < other").selectExpr("one AS actor", "other AS partner")
+    both = lookup(lookup(candidates.distinct(), careers, "actor"), careers.toDF("partner", "partner_ids"), "partner")
+    counts = named(n_titles="bigint(size(ids))", n_shared="bigint(size(array_intersect(ids, partner_ids)))")
+    return both.select("actor", "partner", *counts)
+
+
 def _candidate_casts(casts: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
     """Pairs ``id_a`` and ``id_b`` of different casts, among which are all that overlap enough."""
     roles = casts.selectExpr("cast_id", "size(actors) AS cast_size", "explode(actors) AS actor")

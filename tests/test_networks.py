@@ -1,7 +1,7 @@
 """Graph and overlap queries against brute force."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -98,3 +98,32 @@ def test_huge_casts_are_not_expanded_into_their_pairs(spark):
     costars = overlap.costar_pairs(titles_frame(spark, by_url))
     assert_rows(costars.select("actor_a", "actor_b", "n_shared"), [("a0", "a1", 3)])
     assert_rows(overlap.related_titles(titles_frame(spark, by_url)), [("crowd", "same crowd", 60_000, 1.0)])
+
+
+def test_three_large_casts_that_barely_overlap_give_no_candidates(spark, monkeypatch):
+    by_url, paired, pair_up = defaultdict(list), [], overlap._pair_up
+    for row, column in product(range(101), repeat=2):
+        for url in (f"row {row}", f"column {column}", f"diagonal {(row + column) % 101}"):
+            by_url[url].append(f"{row} {column}")
+
+    def recorded(*arguments):
+        paired.append(pair_up(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(overlap, "_pair_up", recorded)
+    assert_rows(overlap.costar_pairs(titles_frame(spark, by_url)), [])
+    assert sum(pairs.count() for pairs in paired) == 0
+
+
+def test_a_long_chain_saves_its_credits_once(spark, monkeypatch):
+    saved, materialize = [], networks.materialize
+
+    def recorded(*arguments):
+        saved.append(materialize(*arguments))
+        return saved[-1]
+
+    monkeypatch.setattr(networks, "materialize", recorded)
+    by_url = {str(n): [f"a{n}", f"a{n + 1}", *(f"extra {n} {k}" for k in range(50))] for n in range(6)}
+    found = networks.actor_distance(titles_frame(spark, by_url)).where("actor LIKE 'a%'")
+    assert_rows(found, [(f"a{n}", "a1", abs(n - 1)) for n in range(7)])
+    assert sum(table.count() for table in saved) < 1.1 * 6 * 52
