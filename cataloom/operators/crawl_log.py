@@ -8,6 +8,7 @@ from cataloom.functions.dates import millis_between
 from cataloom.functions.sql import named, with_columns
 from cataloom.functions.text import captured, matches, strip_end
 from cataloom.operators.ordering import last_before, mark_middle, scan_ordered
+from cataloom.workspace import materialize
 
 # The messages by event. N is a page, M an amount, S a status and X any text.
 MESSAGES = {
@@ -104,6 +105,39 @@ def page_timings(events: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_saved_pages(events: DataFrame, parsed_lines: DataFrame) -> DataFrame:
+    """Each ``parsed`` event beside the dataset lines that its listing appended from then until the next one.
+
+    Lines from before a listing's first such event form a row of their own, with ``line_no`` 0.
+    """
+    logged = events.where("event = 'parsed'").selectExpr(
+        "listing_id", "logged_at AS at", "false AS is_saved", "line_no", "struct(line_no, page, amount) AS own"
+    )
+    saved = (
+        parsed_lines.groupBy("listing_id", *named(at="appended_at", is_saved="true"))
+        .agg(*named(n_saved="count_if(loads)", n_rejected="count(reason)"))
+        .where("n_saved + n_rejected > 0")
+    )
+    # Range partitioning samples its input first, which would otherwise parse everything twice.
+    timeline = materialize(logged.unionByName(saved, allowMissingColumns=True), "timeline")
+    verdict = """CASE WHEN event IS NULL THEN 'unlogged' WHEN n_saved < event.amount THEN 'short'
+        WHEN n_rejected > 0 THEN 'damaged' WHEN n_saved > event.amount THEN 'surplus' ELSE 'matched' END"""
+    return (
+        scan_ordered(timeline, ["listing_id"], ["at", "is_saved", "line_no"], earlier=last_before("own"))
+        .groupBy("listing_id", *named(event="coalesce(own, earlier)"))
+        .agg(*named(n_saved="coalesce(sum(n_saved), 0)", n_rejected="coalesce(sum(n_rejected), 0)"))
+        .selectExpr(
+            "listing_id",
+            "coalesce(event.line_no, 0) AS line_no",
+            "event.page",
+            "coalesce(event.amount, 0L) AS n_logged",
+            "n_saved",
+            "n_rejected",
+            f"{verdict} AS verdict",
+        )
+    )
+
+
 def _with_time(log: DataFrame) -> DataFrame:
     """Add the trimmed ``text`` and ``logged_at``, which is null unless the line is a whole entry."""
     time = "try_cast(replace(left(text, 23), ',', '.') AS TIMESTAMP_NTZ)"

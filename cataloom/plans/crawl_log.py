@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.operators import crawl_log
+from cataloom.operators.records import parse_lines
 from cataloom.sources.tables import read_table, save_table
 from cataloom.workspace import output_folder
 
@@ -81,3 +82,9 @@ FROM (SELECT *, (epoch_ms(ended_at) - epoch_ms(logged_at)) / 1000 AS s FROM span
 def page_timings(spark: SparkSession, tables: str) -> DataFrame:
     """Per day: how long list pages took to fetch and parse, and whole pages with their enrichment."""
     return crawl_log.page_timings(crawl_log.parse_crawl_log(read_table(spark, tables, "crawl_log")))
+
+
+def reconcile_saved_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The dataset against the log: pages whose records were lost, damaged or doubled between parsing and saving."""
+    events = crawl_log.parse_crawl_log(read_table(spark, tables, "crawl_log"))
+    return crawl_log.reconcile_saved_pages(events, parse_lines(read_table(spark, tables, "dataset_lines"), []))
