@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom import plans
 from cataloom.jobs.check import check_dataset
+from cataloom.jobs.clean import clean_dataset
 from cataloom.jobs.ingest import Ingest
+from cataloom.jobs.takeover import take_over
+from cataloom.jobs.titles import compact_dataset
 from cataloom.session import build_session
-from cataloom.sources.tables import read_table
+from cataloom.sources.jsonl import read_dataset
+from cataloom.sources.tables import read_table, stream_table
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -50,9 +54,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _execute(spark: SparkSession, options: argparse.Namespace, queries: dict[str, Callable]) -> DataFrame:
     if options.command == "check":
         return check_dataset(spark, options.dataset, options.output)
+    if options.command == "clean":
+        return clean_dataset(read_dataset(spark, options.dataset), options.output)
+    if options.command == "titles":
+        return compact_dataset(read_dataset(spark, options.dataset), options.output).read()
     if options.command == "ingest":
-        listings, responses = (read_table(spark, options.tables, name) for name in ("listings", "responses"))
-        return Ingest(spark, options.output, options.ledger).run(listings, responses).left_pending
+        inputs = read_table(spark, options.tables, "listings"), stream_table(spark, options.tables, "responses")
+        ingest = Ingest(spark, options.output, options.ledger)
+        if options.progress_files:
+            return take_over(ingest, *inputs, options.progress_files)
+        return ingest.run(*inputs).left_pending
     output = {"output": options.output} if options.output else {}
     return queries[options.query](spark, options.tables, **output)
 
@@ -76,8 +87,14 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
     ingest.add_argument("--tables", required=True, help=tables_help)
     ingest.add_argument("--output", required=True, help="the folder that records are appended to")
     ingest.add_argument("--ledger", required=True, help="the Parquet folder of done pages; it need not exist")
-
-    check = commands.add_parser("check", parents=[common], help="check a folder of JSON Lines files")
-    check.add_argument("dataset", help="the folder of UTF-8 JSON Lines files")
-    check.add_argument("--output", required=True, help="the folder for the report and the quarantine")
+    ingest.add_argument("--progress-files", help="the folder of a crawler's <listing_id>.json files to resume from")
+
+    for name, purpose in {
+        "check": "check a folder of JSON Lines files",
+        "clean": "clean a folder of JSON Lines files, and export it as JSON Lines and CSV",
+        "titles": "make the title table from a folder of JSON Lines files",
+    }.items():
+        command = commands.add_parser(name, parents=[common], help=purpose)
+        command.add_argument("dataset", help="the folder of UTF-8 JSON Lines files")
+        command.add_argument("--output", required=True, help="the folder for the results")
     return parser

@@ -17,8 +17,8 @@ def check_dataset(spark: SparkSession, dataset: DataFrame | str, output: str) ->
 
     Writes, under ``output``: ``report`` (JSON) and ``quarantine`` (the lines that do not load).
     """
-    lines = jsonl.read_lines(spark, dataset) if isinstance(dataset, str) else dataset.select(*LINE_KEY, "line")
-    checked = materialize(check_lines(lines), "checked-lines")
+    lines = jsonl.read_dataset(spark, dataset) if isinstance(dataset, str) else dataset
+    checked = materialize(check_lines(lines.select(*LINE_KEY, "line")), "checked-lines")
     save_table(jsonl_rejects(checked), f"{output}/quarantine")
     return save_report(quality_report(checked), f"{output}/report")
 

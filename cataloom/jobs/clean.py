@@ -2,28 +2,43 @@
 
 from pyspark.sql import DataFrame
 
-from cataloom.operators.cleaning import clean_records, cleaning_report, distinct_records
-from cataloom.operators.records import SAVE_ORDER, jsonl_rejects, parse_lines, with_raw_rejects
-from cataloom.record import COLUMNS
+from cataloom.jobs.ingest import Ingest
+from cataloom.jobs.titles import compact_dataset
+from cataloom.operators.cleaning import IS_IDENTIFIED, clean_records, cleaning_report, distinct_records
+from cataloom.operators.records import jsonl_rejects, parse_lines, with_fingerprint, with_raw_rejects
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import csv, jsonl
 from cataloom.sources.tables import save_table
-from cataloom.workspace import materialize
 
 
-def clean_dataset(lines: DataFrame, output: str, site: Site = CATALOG_SITE) -> DataFrame:
+def clean_dataset(lines: DataFrame, output: str, site: Site = CATALOG_SITE, keep_variants: bool = False) -> DataFrame:
     """Clean the records, drop their copies, and return those kept with their origin and ``changes``.
 
+    Records that are equal once cleaned are copies, and one with neither title nor URL goes. With
+    ``keep_variants``, only records that were saved equal are copies, and nothing else goes.
+
     Writes, under ``output``: ``jsonl``, ``csv``, ``records`` (the returned rows), ``quarantine``
     (the lines that do not load) and ``report`` (JSON that accounts for every line).
     """
-    cleaned = clean_records(with_raw_rejects(parse_lines(lines)), site).selectExpr(
-        *SAVE_ORDER, "loads", "reason", "raw", *COLUMNS, "changes"
-    )
-    cleaned = materialize(cleaned, "cleaned-lines")
-    kept = save_table(distinct_records(cleaned), f"{output}/records")
+    parsed, also_by, worth_keeping = with_raw_rejects(parse_lines(lines)), [], IS_IDENTIFIED
+    if keep_variants:
+        parsed, also_by, worth_keeping = with_fingerprint(parsed), ["fingerprint"], "loads"
+    cleaned = clean_records(parsed, site)
+    kept = save_table(distinct_records(cleaned, also_by, worth_keeping), f"{output}/records")
     jsonl.write_records(kept, f"{output}/jsonl", mode="overwrite")
     csv.write_records(kept, f"{output}/csv", mode="overwrite")
     save_table(jsonl_rejects(cleaned), f"{output}/quarantine")
-    cleaning_report(cleaned, kept.count()).write.json(f"{output}/report", mode="overwrite")
+    cleaning_report(cleaned, kept.count(), worth_keeping).write.json(f"{output}/report", mode="overwrite")
     return kept
+
+
+def crawl_and_clean(ingest: Ingest, listings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Run the ingest, and make ``cleaned`` and the title table ``titles`` under its output from the files it wrote.
+
+    Returns the cleaned CSV as read back, with the number of titles as ``n_titles``.
+    """
+    ingest.run(listings, responses)
+    lines = jsonl.read_dataset(ingest.spark, ingest.dataset)
+    clean_dataset(lines, f"{ingest.output}/cleaned", ingest.site, keep_variants=True)
+    n_titles = compact_dataset(lines, f"{ingest.output}/titles").read().count()
+    return csv.read_records(ingest.spark, f"{ingest.output}/cleaned/csv").selectExpr("*", f"{n_titles}L AS n_titles")

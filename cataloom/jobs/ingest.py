@@ -5,15 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.operators.cards import base_records, parse_list_pages
-from cataloom.operators.catalog import TitleDetails, catalog_records
+from cataloom.functions import extractors
+from cataloom.operators.cards import base_records
+from cataloom.operators.catalog import catalog_records
+from cataloom.operators.details import enrich_cast
 from cataloom.operators.progress import page_frontier, pending_pages, productive_pages
-from cataloom.operators.responses import narrow_to
 from cataloom.record import KEYED_RECORD_SCHEMA
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import filesystem, jsonl
 from cataloom.sources.ledger import next_batch_id, read_progress, write_progress
 from cataloom.sources.tables import read_batches, save_table
+from cataloom.streaming.pages import parsed_pages
 from cataloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -50,7 +52,11 @@ class Ingest:
         return f"{self.output}/dataset"
 
     def run(self, listings: DataFrame, responses: DataFrame) -> IngestReport:
-        """Ingest every pending page that gives a record, and save the rest in ``left_pending``."""
+        """Ingest every pending page that gives a record, and save the rest in ``left_pending``.
+
+        Give ``responses`` as a stream of files, and each file is parsed only once, into ``pages``. Every run
+        is then a join against that table, whatever the number of pending pages.
+        """
         filesystem.make_folder(self.spark, self.dataset)
         self.mark_saved_pages()
         pending = self.pending(listings)
@@ -74,12 +80,12 @@ class Ingest:
 
     def save_records(self, pending: DataFrame, responses: DataFrame) -> int:
         """Save the records of ``pending`` pages as a new batch, if there are any, and count them."""
-        list_pages = parse_list_pages(narrow_to(responses, pending, pending.count()), self.site)
-        base = materialize(base_records(pending, list_pages, self.site), "base-records")
+        pages = parsed_pages(responses, f"{self.output}/pages", self.site, extractors.cards(self.site.cards))
+        base = materialize(base_records(pending, pages, self.site), "base-records")
         n_records = base.count()
         if n_records:
             batch_id = max(next_batch_id(self.progress()), max(self._batch_ids(), default=0) + 1)
-            records = catalog_records(base, TitleDetails(responses, self.site).covering(base, n_records))
+            records = catalog_records(base, enrich_cast(pages, pages, self.site))
             self._publish(save_table(records, self._records_folder(batch_id)), batch_id)
         return n_records
 

@@ -5,10 +5,11 @@ from pyspark.sql.types import StructType
 
 from cataloom.functions.sql import listed
 from cataloom.operators import titles
-from cataloom.operators.catalog import TitleDetails
+from cataloom.operators.details import enrich_cast
 from cataloom.record import FIELD, TITLE_COLUMNS
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources.keyed_table import KeyedTable
+from cataloom.streaming.pages import parsed_pages
 from cataloom.workspace import materialize
 
 
@@ -33,9 +34,12 @@ def merge_crawl(table: KeyedTable, catalog: DataFrame) -> DataFrame:
 
 
 def repair_titles(table: KeyedTable, responses: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
-    """Fill in the incomplete titles of ``table`` from stored pages, and return them with their ``outcome``."""
-    incomplete = titles.incomplete_titles(table.read())
-    details = TitleDetails(responses, site).covering(incomplete, incomplete.count())
+    """Fill in the incomplete titles of ``table`` from stored pages, and return them with their ``outcome``.
+
+    Give ``responses`` as a stream of files, and later repairs parse only the new ones.
+    """
+    pages = parsed_pages(responses, f"{table.path}/pages", site)
+    incomplete, details = titles.incomplete_titles(table.read()), enrich_cast(pages, pages, site)
     repaired = materialize(titles.repair_enrichment(incomplete, details), "repaired-titles")
     table.upsert(repaired.where("outcome = 'changed'"))
     return repaired

@@ -1,15 +1,12 @@
 """Joining base records with their titles' details into catalog records."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from cataloom.functions import extractors
 from cataloom.functions.sql import quoted, with_columns
-from cataloom.functions.urls import characters_url
 from cataloom.operators.cards import base_records
 from cataloom.operators.details import enrich_cast, parse_title_attempts
-from cataloom.operators.responses import can_narrow, keep_final, narrow_to
+from cataloom.operators.responses import keep_final
 from cataloom.operators.skew import lookup
 from cataloom.record import CARD_KEY, COLUMNS, UNKNOWN
 from cataloom.site import CATALOG_SITE, Site
@@ -21,34 +18,6 @@ def parse_site(responses: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
     return materialize(keep_final(parse_title_attempts(responses, site, extractors.cards(site.cards))), "pages")
 
 
-class TitleDetails:
-    """Supplies the details of titles from stored responses, parsing no more than is worthwhile.
-
-    A first request for few titles parses only their pages. A large or a further request parses all
-    title pages and keeps the result, so any number of requests scans the responses at most twice.
-    """
-
-    def __init__(self, responses: DataFrame, site: Site = CATALOG_SITE):
-        self._responses, self._site = responses, site
-        self._n_requests = 0
-
-    def covering(self, titles: DataFrame, n_titles: int) -> DataFrame:
-        """Details for at least the ``detail_url`` of each of the ``n_titles`` rows of ``titles``."""
-        self._n_requests += 1
-        if self._n_requests > 1 or not can_narrow(2 * n_titles):
-            return self._of_all_titles
-        urls = titles.selectExpr(f"explode(array(detail_url, {characters_url('detail_url', self._site)})) AS url")
-        return self._parse(narrow_to(self._responses, urls, 2 * n_titles))
-
-    @cached_property
-    def _of_all_titles(self) -> DataFrame:
-        return self._parse(self._responses)
-
-    def _parse(self, responses: DataFrame) -> DataFrame:
-        pages = materialize(keep_final(parse_title_attempts(responses, self._site)), "title-pages")
-        return enrich_cast(pages, pages, self._site)
-
-
 def attach_details(records: DataFrame, details: DataFrame) -> DataFrame:
     """Add the struct ``details``, null without a usable detail page. No row is added or dropped."""
     by_url = details.where("url <> ''").selectExpr("url AS detail_url", "struct(* EXCEPT (url)) AS details")

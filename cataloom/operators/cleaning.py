@@ -3,6 +3,7 @@
 In a cleaned record null is the only way to say "unknown", and lists are never null.
 """
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,20 @@ from cataloom.functions.json_values import typed
 from cataloom.functions.sql import listed, named, quoted, with_columns
 from cataloom.functions.text import captured, digits_or_zero, finite_number, is_known, matches, replaced, strip
 from cataloom.operators.records import LINE_KEY, SAVE_ORDER, if_irregular, raw_value
+from cataloom.operators.skew import lookup
 from cataloom.record import COLUMNS, COUNT, FIELDS, NAME_SEPARATOR, NAMES, NUMBER, TEXT
 from cataloom.site import CATALOG_SITE, Site
+from cataloom.workspace import materialize
 
-# What the site writes in place of a date that is not yet announced.
-_DATE_TO_BE_ANNOUNCED = "待定"
+IS_IDENTIFIED = "title IS NOT NULL OR detail_url IS NOT NULL"
 
 _MONTH_OR_DAY = r"\A[0-9]{1,2}\z"
+_IS_NO_DATE = f"NOT {matches('air_date', '[0-9０-９]')}"
 
 
 def cleaning_rules(site: Site = CATALOG_SITE) -> dict[str, dict[str, str]]:
     """The rules in the order of their use, each with the new values of the fields that it may change."""
+    placeholders = listed(map(quoted, ("", *site.date_placeholders)))
     return {
         "retyped": {name: f"coalesce({name}, {if_irregular(_converted(name, kind))})" for name, _, kind in FIELDS},
         "trimmed": {
@@ -33,7 +37,7 @@ def cleaning_rules(site: Site = CATALOG_SITE) -> dict[str, dict[str, str]]:
             **{name: f"if({is_known(name)}, {name}, NULL)" for name in _columns(TEXT)},
             **{name: f"nullif({name}, 0)" for name in _columns(COUNT, NUMBER)},
             **{name: f"filter(coalesce({name}, array()), name -> {is_known('name')})" for name in _columns(NAMES)},
-            "air_date": f"if({is_known('air_date')}, nullif(air_date, {quoted(_DATE_TO_BE_ANNOUNCED)}), NULL)",
+            "air_date": f"if({is_known('air_date')} AND air_date NOT IN ({placeholders}), air_date, NULL)",
         },
         "out_of_range": {
             **{name: f"if({name} > 0, {name}, NULL)" for name in _columns(COUNT)},
@@ -49,33 +53,34 @@ def cleaning_rules(site: Site = CATALOG_SITE) -> dict[str, dict[str, str]]:
 
 
 def clean_records(parsed: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
-    """Clean the twelve fields of parsed lines, and add ``changes``: the rules that had an effect."""
-    records = parsed
-    rules = cleaning_rules(site)
+    """Clean the twelve fields of parsed lines, and replace their text by ``changes``: the rules that had an effect."""
+    records, rules = parsed, cleaning_rules(site)
     for rule, values in rules.items():
+        if rule == "staff_unshifted":
+            records = _with_staff_evidence(materialize(records.drop("line", "text", "doc"), "tidied-lines"))
         proposed = with_columns(records, **{f"new_{name}": value for name, value in values.items()})
         records = proposed.selectExpr(
             *(f"new_{name} AS {name}" if name in values else name for name in records.columns),
             f"NOT ({' AND '.join(f'new_{name} <=> {name}' for name in values)}) AS {rule}",
         )
     changes = listed(f"if({rule}, '{rule}', '')" for rule in rules)
-    return records.selectExpr(*parsed.columns, f"array_remove(array({changes}), '') AS changes")
+    return with_columns(records, changes=f"array_remove(array({changes}), '')").drop("date_is_staff", *rules)
 
 
-def distinct_records(cleaned: DataFrame) -> DataFrame:
-    """The first of each set of equal cleaned records, with ``n_copies``. A record needs a title or a URL."""
+def distinct_records(cleaned: DataFrame, also_by: Sequence[str] = (), kept: str = IS_IDENTIFIED) -> DataFrame:
+    """The first, with ``n_copies``, of each set of ``kept`` records that agree on their fields and ``also_by``."""
     first_copy = f"min(struct({listed(SAVE_ORDER)}, changes))"
     return (
-        cleaned.where("title IS NOT NULL OR detail_url IS NOT NULL")
-        .groupBy(*COLUMNS)
+        cleaned.where(kept)
+        .groupBy(*COLUMNS, *also_by)
         .agg(*named(n_copies="count(*)", first_copy=first_copy))
         .selectExpr(*(f"first_copy.{name}" for name in LINE_KEY), *COLUMNS, "n_copies", "first_copy.changes")
     )
 
 
-def cleaning_report(cleaned: DataFrame, n_kept: int) -> DataFrame:
+def cleaning_report(cleaned: DataFrame, n_kept: int, kept: str = IS_IDENTIFIED) -> DataFrame:
     """One row that accounts for every line, given ``loads``, ``reason`` and ``changes`` for each."""
-    identified = "count_if(title IS NOT NULL OR detail_url IS NOT NULL)"
+    identified = f"count_if({kept})"
     by_rule = listed(f"count_if(loads AND array_contains(changes, '{rule}')) AS {rule}" for rule in cleaning_rules())
     return cleaned.agg(
         *named(
@@ -122,14 +127,24 @@ def _rejoin_date() -> dict[str, str]:
     }
 
 
+def _with_staff_evidence(records: DataFrame) -> DataFrame:
+    """Add ``date_is_staff``, true where some record has the air date as a director or writer, spaces aside."""
+    staff = f"explode(concat(split(coalesce(director, ''), {quoted(NAME_SEPARATOR)}), writers)) AS name"
+    names = with_columns(records.selectExpr(staff), name="replace(name, ' ', '')").distinct()
+    suspects = records.where(_IS_NO_DATE).selectExpr("air_date", "replace(air_date, ' ', '') AS name").distinct()
+    proven = suspects.join(names, "name").selectExpr("air_date", "true AS date_is_staff")
+    return lookup(records, materialize(proven, "staff-in-dates"), "air_date")
+
+
 def _unshift_staff() -> dict[str, str]:
     """An info line that lacks a piece puts the director in the date, and a leading year in the episodes.
 
-    Staff is moved back only where no detail page was read, since an infobox has corrected it already.
+    A date without a digit counts as shifted only on evidence: it is a staff name somewhere, or the episodes are
+    a year. Staff is moved back only where no detail page was read, since an infobox has corrected it already.
     """
-    shifted = f"NOT {matches('air_date', '[0-9０-９]')}"
-    from_list = f"{shifted} AND media_type IS NULL AND NOT contains(replace(director, ' ', ''), air_date)"
     is_year, is_cut_year = "episodes BETWEEN 1900 AND 2099", "episodes BETWEEN 190 AND 209"
+    shifted = f"{_IS_NO_DATE} AND (date_is_staff OR {is_year})"
+    from_list = f"{shifted} AND media_type IS NULL AND NOT contains(replace(director, ' ', ''), air_date)"
     return {
         "episodes": f"if({shifted} AND ({is_year} OR {is_cut_year}), NULL, episodes)",
         "air_date": f"if({shifted}, if({is_year}, string(episodes), NULL), air_date)",

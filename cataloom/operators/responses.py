@@ -5,7 +5,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cataloom.functions.extractors import Extractor
 from cataloom.functions.sql import with_columns
@@ -22,9 +21,6 @@ USABLE = "status <=> 200"
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
 MAX_ATTEMPTS = 6
 
-# Up to this many wanted URLs are broadcast, as 8-byte hashes.
-MAX_BROADCAST_URLS = 2_000_000
-
 
 def decode_bodies(captures: DataFrame) -> DataFrame:
     """Read raw bodies as UTF-8 whatever was declared, with U+FFFD in place of damaged bytes."""
@@ -68,22 +64,6 @@ def parse_final(responses: DataFrame, *extractors: Extractor) -> DataFrame:
     return keep_final(parse_attempts(responses, extractors))
 
 
-def can_narrow(n_wanted: int) -> bool:
-    return n_wanted <= MAX_BROADCAST_URLS
-
-
-def narrow_to(responses: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
-    """Spare the parsing of responses whose ``url`` is not among at most ``n_wanted`` ones.
-
-    This only saves work: other responses may pass, and all do when the URLs are too many to
-    broadcast, because parsing a page in place is better than shuffling it.
-    """
-    if not can_narrow(n_wanted):
-        return responses
-    hashes = wanted.selectExpr("xxhash64(url) AS wanted_hash")
-    return responses.join(F.broadcast(hashes), F.expr("xxhash64(url) = wanted_hash"), "left_semi")
-
-
 def _with_usable_body(responses: DataFrame) -> DataFrame:
     return with_columns(responses, html=f"if({USABLE}, coalesce(html, ''), NULL)")
 

@@ -28,12 +28,14 @@ def current_catalog(lines: DataFrame, columns: Sequence[str] = TITLE_COLUMNS) ->
     """The newest record of each title, whole, with how often and when the title was seen.
 
     Works on a table or a stream. Asking for fewer ``columns`` makes the shuffle narrower.
+    Where the lines name their commit in ``batch_id``, a later commit is newer whatever its time.
     """
+    order = listed(["batch_id", *SAVE_ORDER] if "batch_id" in lines.columns else SAVE_ORDER)
     seen = {"n_records": "count(*)", "first_seen": "min(appended_at)", "last_seen": "max(appended_at)"}
     return (
         title_records(lines, columns)
         .groupBy("detail_url")
-        .agg(*named(newest=f"max_by(struct({listed(columns)}), struct({listed(SAVE_ORDER)}))", **seen))
+        .agg(*named(newest=f"max_by(struct({listed(columns)}), struct({order}))", **seen))
         .selectExpr("detail_url", "newest.*", *seen)
     )
 

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.jobs import check
+from cataloom.jobs import check, clean
 from cataloom.jobs.ingest import Ingest
 from cataloom.operators.progress import done_pages
-from cataloom.plans.list_pages import productive_pages
 from cataloom.plans.progress import given_ledger
 from cataloom.record import PAGE_KEY
 from cataloom.sources import jsonl, ledger
@@ -61,13 +60,18 @@ def append_jsonl(spark: SparkSession, tables: str, output: str | None = None) ->
 
 
 def write_progress(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Mark the productive pending pages done, for records saved by other means, and return the ledger."""
+    """Save the records of the pending pages, mark exactly those pages done, and return the ledger."""
     ingest = _open_ingest(spark, tables, output)
-    unmarked = productive_pages(spark, tables).join(ingest.progress(), list(PAGE_KEY), "left_anti")
-    ledger.write_progress(unmarked, ingest.ledger, ledger.next_batch_id(ingest.progress()))
+    ingest.run(*_listings_and_responses(spark, tables))
     return ingest.progress()
 
 
+def crawl_and_clean(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Ingest every page, then clean, export and compact the JSON Lines files that the ingest wrote."""
+    output = output_folder(spark, output, "crawl")
+    return clean.crawl_and_clean(Ingest(spark, output, f"{output}/ledger"), *_listings_and_responses(spark, tables))
+
+
 def _open_ingest(spark: SparkSession, tables: str, output: str | None) -> Ingest:
     output = output_folder(spark, output, "ingest")
     ledger.start_ledger(given_ledger(spark, tables), f"{output}/ledger")
@@ -75,4 +79,4 @@ def _open_ingest(spark: SparkSession, tables: str, output: str | None) -> Ingest
 
 
 def _listings_and_responses(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "listings"), read_table(spark, tables, "responses")
+    return read_table(spark, tables, "listings"), stream_table(spark, tables, "responses")

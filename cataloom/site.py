@@ -87,6 +87,8 @@ class Site:
     # List pages
     cards: CardLayout = RANKED_CARDS
     votes_caption: str = "人评分"
+    # What stands in place of a date that is not yet announced
+    date_placeholders: tuple[str, ...] = ("待定", "未定", "TBA", "TBD")
 
     # Detail pages
     header: Selector = Selector("div", id="headerSubject")

@@ -1,8 +1,10 @@
 """The few questions that jobs ask of a Hadoop-compatible file system."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -13,6 +15,11 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def locate_in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path of a ``qualified`` location, for Python code on an executor."""
+    return pyarrow.fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _locate(spark, location)
     return filesystem.exists(path)
@@ -39,6 +46,27 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in ``folder`` that match a glob; none if it is missing."""
+    filesystem, path = _locate(spark, f"{folder}/{pattern}")
+    return [entry.getPath().getName() for entry in filesystem.globStatus(path) or ()]
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, which gets its name only once it is whole."""
+    (filesystem, path), (_, unfinished) = _locate(spark, location), _locate(spark, f"{location}.unfinished")
+    with closing(filesystem.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if not filesystem.rename(unfinished, path):
+        raise FileExistsError(location)
+
+
 def writer(rows: DataFrame, mark_complete: bool = True) -> DataFrameWriter:
     """A writer that leaves the marker for ``is_complete``, or none, whatever the cluster's default."""
     return rows.write.option(_SUCCESS_MARKER_OPTION, mark_complete)
@@ -82,3 +110,19 @@ def temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
     finally:
         filesystem, path = _locate(spark, folder)
         filesystem.delete(path, True)
+
+
+class MadeHere:
+    """The files and folders that one run of a job has made, and may therefore remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._locations = spark, set()
+
+    def add(self, *locations: str) -> None:
+        self._locations.update(locations)
+
+    def remove_all_but(self, needed: set[str]) -> None:
+        for location in self._locations - needed:
+            filesystem, path = _locate(self._spark, location)
+            filesystem.delete(path, True)
+        self._locations &= needed

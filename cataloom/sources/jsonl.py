@@ -1,11 +1,18 @@
 """JSON Lines files: catalog records under their JSON keys, and raw lines."""
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.functions.sql import listed
-from cataloom.functions.text import replaced
+from cataloom.functions.sql import listed, named, with_columns
+from cataloom.functions.text import captured, replaced
 from cataloom.record import FIELDS
-from cataloom.sources.filesystem import writer
+from cataloom.session import send_code_with_tasks
+from cataloom.sources.filesystem import locate_in_task, writer
+from cataloom.workspace import materialize
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Where a row stands in its file. A task reads each split in order, so the split's offset, widened
 # to leave room, plus the row's count within the task grows along the file.
@@ -19,6 +26,17 @@ def write_records(records: DataFrame, path: str, mode: str = "errorifexists") ->
     writer(keyed).json(path, mode=mode, ignoreNullFields=True)
 
 
+def replace_partitions(records: DataFrame, path: str, partition_by: Sequence[str], is_record: str) -> None:
+    """Write anew, in one job, just the partitions that ``records`` has. They are swapped in once all are written.
+
+    A row that fails ``is_record`` becomes a blank line, by which a partition that has lost its records is emptied.
+    """
+    fields = listed(f"{field.column} AS `{field.key}`" for field in FIELDS)
+    line = f"if({is_record}, to_json(struct({fields}), map('ignoreNullFields', 'true')), '')"
+    lines = writer(records.selectExpr(*partition_by, line)).partitionBy(*partition_by)
+    lines.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
+
+
 def read_records(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """Read back what ``write_records`` wrote. Files of unknown origin need ``read_lines`` instead."""
     schema = listed(f"`{field.key}` {field.type}" for field in FIELDS)
@@ -33,8 +51,43 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.selectExpr(_FILE_PATH, _FILE_POS, "make_valid_utf8(value) AS line")
 
 
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of JSON Lines files as a table of dataset lines, for the jobs that check, clean and export one.
+
+    Files name no listing, and ``appended_at`` is when they last changed. ``batch_id`` is the commit of an ingest
+    that a file lies in, if any. A byte order mark stays on its line, which it makes invalid.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        _FILE_PATH,
+        _FILE_POS,
+        "bigint(NULL) AS listing_id",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS appended_at",
+        "make_valid_utf8(value) AS line",
+        f"try_cast(nullif({captured('_metadata.file_path', '.*/batch_id=([0-9]+)/')}, '') AS bigint) AS batch_id",
+    )
+    # Spark's reader drops a mark at the start of a file, so the files' first bytes are looked at separately.
+    send_code_with_tasks()
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr("path", _FILE_PATH)
+    marked = materialize(files.mapInArrow(_with_byte_order_mark, "file_path string"), "marked-files")
+    if marked.isEmpty():
+        return lines
+    firsts = lines.groupBy("file_path").agg(*named(file_pos="min(file_pos)")).join(marked, "file_path")
+    joined = lines.join(firsts.selectExpr("*", f"'{_BYTE_ORDER_MARK}' AS mark"), ["file_path", "file_pos"], "left")
+    return with_columns(joined, line="concat_ws('', mark, line)").drop("mark")
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write raw lines so that each reads back as one line that loads, or fails, as it did before."""
     # Readers drop a byte order mark that starts a file, and JSON treats both line ends alike.
     guarded = replaced(r"replace(line, '\n', '\r')", r"\A\x{FEFF}", " $0")
     writer(lines.selectExpr(guarded)).mode(mode).text(path)
+
+
+def _with_byte_order_mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def is_marked(location: str) -> bool:
+        files, path = locate_in_task(location)
+        with files.open_input_stream(path) as stream:
+            return stream.read(3) == _BYTE_ORDER_MARK.encode()
+
+    for batch in batches:
+        yield batch.select(["file_path"]).filter(pa.array(map(is_marked, batch["path"].to_pylist()), pa.bool_()))

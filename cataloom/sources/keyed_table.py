@@ -1,68 +1,118 @@
 """A saved table with one row per key, updated by writing only the rows that change."""
 
+import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cataloom.functions.sql import listed
 from cataloom.operators.skew import last_per_key
-from cataloom.sources.filesystem import batch_folder, complete_batches, writer
+from cataloom.sources import filesystem
 from cataloom.sources.tables import empty_table
 
+DEFAULT_BUCKETS = 16
+
+# For each bucket's folder name, the versions that hold its rows, oldest first.
+Buckets = dict[str, list[str]]
+
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """Parquet folders ``snapshots/batch_id=N`` and ``changes/batch_id=N`` under ``path``.
+    """Parquet folders ``versions/<version>/key_bucket=<n>`` under ``path``, and ``commits`` that say which count.
+
+    A write adds one version with the buckets that it touches, and counts only once its commit exists. A bucket
+    with ``versions_per_bucket`` versions is compacted by itself. Rows are bucketed by a hash of ``bucket_by``,
+    which the keys must determine; ``n_buckets`` is fixed by the first write. There must be one writer at a time.
 
-    The table is its newest snapshot, overlaid with all later changes. Only folders that were
-    written to their end count, so a write that stops midway leaves the earlier table readable.
-    There must be one writer at a time. Superseded folders are kept, for their owner to expire.
+    What this object wrote and then superseded is removed one commit later, so that a reader of the commit before
+    can finish. What earlier runs wrote is never removed: their owner may expire all that the last commit omits.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    keys: Sequence[str]
-    changes_per_snapshot: int = 20
-
-    def read(self) -> DataFrame:
-        snapshot, changes = self._live_batches()
-        rows = self._read_batches("snapshots", snapshot).selectExpr(*self.schema.names)
-        if not changes:
-            return rows
-        changed = self._read_batches("changes", changes)
-        if len(changes) > 1:
-            changed = last_per_key(changed, self.keys, ["_version"])
-        changed = changed.selectExpr(*self.schema.names)
-        return changed.unionByName(rows.join(changed, list(self.keys), "left_anti")) if snapshot else changed
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        n_buckets: int = DEFAULT_BUCKETS,
+        bucket_by: Sequence[str] | None = None,
+        versions_per_bucket: int = 8,
+    ):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self._versions_per_bucket, self._made = versions_per_bucket, filesystem.MadeHere(spark)
+        self._n_buckets = self._commit(self.last_batch_id()).get("n_buckets", n_buckets)
+        self.bucket = f"pmod(xxhash64({listed(bucket_by or keys)}), {self._n_buckets})"
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The whole table, or just the buckets that the rows of ``near`` would fall into."""
+        buckets = self._commit(self.last_batch_id())["buckets"]
+        if buckets and near is not None:
+            wanted = {f"key_bucket={number}" for (number,) in near.selectExpr(self.bucket).distinct().collect()}
+            buckets = {bucket: versions for bucket, versions in buckets.items() if bucket in wanted}
+        return self._read(buckets)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "snapshots", self.last_batch_id() + 1)
+        self._publish(self._write(rows), self.last_batch_id() + 1)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace ``rows``, one per key. Writing a ``batch_id`` again replaces that batch."""
-        batch_id = self.last_batch_id() + 1 if batch_id is None else batch_id
-        self._write(rows, "changes", batch_id)
-        if len(self._live_batches()[1]) >= self.changes_per_snapshot:
-            self._write(self.read(), "snapshots", batch_id)
+        """Insert or replace ``rows``, one per key. A ``batch_id`` that is committed already changes nothing."""
+        last = self.last_batch_id()
+        if batch_id is not None and batch_id <= last:
+            # A stream's state moves on only if the batch is computed.
+            rows.write.save(format="noop", mode="append")
+            return
+        buckets = self._commit(last)["buckets"]
+        for bucket, versions in self._write(rows).items():
+            buckets.setdefault(bucket, []).extend(versions)
+        due = {bucket: versions for bucket, versions in buckets.items() if len(versions) >= self._versions_per_bucket}
+        if due:
+            buckets |= self._write(self._read(due))
+        self._publish(buckets, last + 1 if batch_id is None else batch_id)
 
     def last_batch_id(self) -> int:
         """The id of the last finished write; -1 before the first."""
-        snapshot, changes = self._live_batches()
-        return max(snapshot + changes, default=-1)
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = complete_batches(self.spark, f"{self.path}/snapshots")[-1:]
-        changes = complete_batches(self.spark, f"{self.path}/changes")
-        return snapshot, [batch_id for batch_id in changes if batch_id > max(snapshot, default=-1)]
-
-    def _read_batches(self, kind: str, batch_ids: list[int]) -> DataFrame:
-        folders = [batch_folder(f"{self.path}/{kind}", batch_id) for batch_id in batch_ids]
-        schema = StructType(list(self.schema)).add("_version", "long")
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        versioned = rows.selectExpr(*self.schema.names, f"{batch_id}L AS _version")
-        writer(versioned).parquet(batch_folder(f"{self.path}/{kind}", batch_id), mode="overwrite")
+        names = filesystem.names_in(self.spark, f"{self.path}/commits", "*.json")
+        return max((int(name.removesuffix(".json")) for name in names), default=-1)
+
+    def _commit(self, batch_id: int) -> dict:
+        if batch_id < 0:
+            return {"buckets": {}}
+        return json.loads(filesystem.read_note(self.spark, self._commit_file(batch_id)))
+
+    def _commit_file(self, batch_id: int) -> str:
+        return f"{self.path}/commits/{batch_id}.json"
+
+    def _folders(self, buckets: Buckets, part: slice = slice(None)) -> list[str]:
+        return [f"{self.path}/versions/{name}/{bucket}" for bucket, names in buckets.items() for name in names[part]]
+
+    def _with_parents(self, buckets: Buckets) -> set[str]:
+        return {path for folder in self._folders(buckets) for path in (folder, folder.rpartition("/")[0])}
+
+    def _read(self, buckets: Buckets) -> DataFrame:
+        if not buckets:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("_version", "long"))
+        rows = reader.parquet(*self._folders(buckets, slice(1)))
+        if later := self._folders(buckets, slice(1, None)):
+            changed = last_per_key(reader.parquet(*later), self.keys, ["_version"])
+            rows = changed.unionByName(rows.join(changed, self.keys, "left_anti"))
+        return rows.selectExpr(*self.schema.names)
+
+    def _write(self, rows: DataFrame) -> Buckets:
+        version = self.last_batch_id() + 1
+        name = f"{version}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/versions/{name}"
+        rows = rows.selectExpr(*self.schema.names, f"{version}L AS _version", f"{self.bucket} AS key_bucket")
+        rows.hint("rebalance", "key_bucket").write.parquet(folder, partitionBy="key_bucket")
+        written = {bucket: [name] for bucket in filesystem.names_in(self.spark, folder, "key_bucket=*")}
+        self._made.add(folder, *self._folders(written))
+        return written
+
+    def _publish(self, buckets: Buckets, batch_id: int) -> None:
+        last, commit_file = self.last_batch_id(), self._commit_file(batch_id)
+        needed = self._with_parents(buckets) | self._with_parents(self._commit(last)["buckets"])
+        filesystem.write_note(self.spark, commit_file, json.dumps({"n_buckets": self._n_buckets, "buckets": buckets}))
+        self._made.add(commit_file)
+        self._made.remove_all_but(needed | {commit_file, self._commit_file(last)})

@@ -14,13 +14,6 @@ def read_progress(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["progress"]).parquet(path)
 
 
-def read_progress_file(spark: SparkSession, path: str, listing_id: int) -> DataFrame:
-    """A crawler's own progress file as a row of ``listing_id`` and ``body``; no row if it is missing or empty."""
-    if not filesystem.exists(spark, path):
-        return empty_table(spark, "listing_id bigint, body string")
-    return spark.read.text(path, wholetext=True).selectExpr(f"{listing_id}L AS listing_id", "value AS body")
-
-
 def write_progress(pages: DataFrame, path: str, batch_id: int) -> None:
     """Mark ``pages`` done by ``batch_id``. Their records must be saved already."""
     pages.selectExpr(*PAGE_KEY, f"{batch_id}L AS batch_id").write.parquet(path, mode="append")

@@ -3,83 +3,84 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cataloom.functions.sql import listed
+from cataloom.functions.sql import listed, named, with_columns
 from cataloom.operators.cards import attach_list_pages, parse_list_pages, records_on
-from cataloom.operators.catalog import TitleDetails, catalog_records
-from cataloom.operators.progress import page_frontier, pending_pages, productive_pages
-from cataloom.operators.responses import FETCH_ORDER, narrow_to
-from cataloom.record import CARD_KEY, COLUMNS, KEYED_RECORD_SCHEMA, PAGE_KEY
+from cataloom.operators.catalog import catalog_records
+from cataloom.operators.details import enrich_cast
+from cataloom.operators.progress import page_frontier, pending_pages
+from cataloom.operators.responses import FETCH_ORDER
+from cataloom.record import COLUMNS, FIELDS, PAGE_KEY
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import jsonl
-from cataloom.sources.filesystem import batch_folder
-from cataloom.sources.keyed_table import KeyedTable
-from cataloom.sources.tables import read_batches, save_table
+from cataloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from cataloom.streaming.pages import parsed_pages
 from cataloom.streaming.runner import run_available
 from cataloom.workspace import materialize
 
-_LEDGER_SCHEMA = """listing_id bigint, page int, batch_id bigint, done boolean,
-    response struct<fetched_at: timestamp_ntz, request_id: bigint, attempt: int>"""
+_LEDGER_SCHEMA = f"""listing_id bigint, page int, batch_id bigint, bucket bigint,
+    response struct<fetched_at: timestamp_ntz, request_id: bigint, attempt: int>,
+    records array<struct<pos: int, {listed(f"{field.column}: {field.type}" for field in FIELDS)}>>"""
+
+# The folder of the dataset that holds a page's lines.
+_PARTITION = ["batch_id", "bucket"]
 
 
 class StreamIngest:
     """Keeps the records of each list page's newest response in the ``dataset`` under ``output``.
 
-    The ``ledger`` says, for every page seen, which response counts, which batch handled it and
-    whether it is done. A batch saves its records first and its ledger rows last, so one that
-    stops midway is simply done again. When a newer response arrives for a done page, the JSON
-    Lines of the batch that held the page are written anew without it; keep batches moderate.
+    The ``ledger`` holds, for every page seen, the response that counts and its records. A page's lines stay in
+    one bucket of the batch that first gave it records. A newer response has that folder alone written anew, so
+    the cost of a batch does not grow with the job's history, and no page is ever in two places. A batch saves
+    its lines first and its ledger rows last, so one that stops midway is simply done again.
     """
 
-    def __init__(self, spark: SparkSession, output: str, site: Site = CATALOG_SITE):
-        self._spark, self._output, self._site = spark, output, site
-        self._ledger = KeyedTable(spark, f"{output}/ledger", StructType.fromDDL(_LEDGER_SCHEMA), PAGE_KEY)
+    def __init__(self, spark: SparkSession, output: str, site: Site = CATALOG_SITE, n_buckets: int = DEFAULT_BUCKETS):
+        self._output, self._site = output, site
+        self._ledger = KeyedTable(spark, f"{output}/ledger", StructType.fromDDL(_LEDGER_SCHEMA), PAGE_KEY, n_buckets)
         self.dataset = f"{output}/dataset"
 
     def run(self, arrivals: DataFrame, listings: DataFrame, progress: DataFrame, responses: DataFrame) -> None:
-        """Ingest the list pages among ``arrivals`` that ``progress`` lacks, with details from ``responses``."""
+        """Ingest the list pages among ``arrivals`` that ``progress`` lacks, with details from ``responses``.
+
+        Give ``responses`` as a stream too, and later runs parse only its new files.
+        """
         wanted = materialize(pending_pages(page_frontier(listings), progress), "pending")
-        n_wanted, details = wanted.count(), TitleDetails(responses, self._site)
+        title_pages = parsed_pages(responses, f"{self._output}/pages", self._site)
+        details = enrich_cast(title_pages, title_pages, self._site)
 
         def save_batch(arrived: DataFrame, batch_id: int) -> None:
             if batch_id > self._ledger.last_batch_id():
-                list_pages = parse_list_pages(narrow_to(arrived, wanted, n_wanted), self._site)
-                self._commit(self._newer_pages(attach_list_pages(wanted, list_pages)), details, batch_id)
+                pages = attach_list_pages(wanted, parse_list_pages(arrived, self._site))
+                pages = pages.selectExpr(*PAGE_KEY, "cards", f"struct({listed(FETCH_ORDER)}) AS response")
+                self._commit(materialize(pages, "list-pages"), details, batch_id)
 
         run_available(arrivals, self._output, save_batch)
 
     def records(self) -> DataFrame:
         """The records that the dataset holds now, with the keys of their cards."""
-        return self._live_records().selectExpr(*CARD_KEY, *COLUMNS)
+        return self._ledger.read().selectExpr(*PAGE_KEY, "inline(records)")
 
     def progress(self) -> DataFrame:
         """The pages that this stream has done."""
-        return self._ledger.read().where("done").select(*PAGE_KEY, "batch_id")
-
-    def _newer_pages(self, pages: DataFrame) -> DataFrame:
-        """The pages whose response is newer than the ledger's, with the batch whose records it ``replaces``."""
-        seen = self._ledger.read().selectExpr(*PAGE_KEY, "response AS seen", "if(done, batch_id, NULL) AS replaces")
-        newer = (
-            pages.selectExpr(*PAGE_KEY, "cards", f"struct({listed(FETCH_ORDER)}) AS response")
-            .join(seen, list(PAGE_KEY), "left")
-            .where("seen IS NULL OR response > seen")
+        return self._ledger.read().where("records IS NOT NULL").select(*PAGE_KEY, "batch_id")
+
+    def _commit(self, pages: DataFrame, details: DataFrame, batch_id: int) -> None:
+        known = self._ledger.read(near=pages)
+        seen = known.selectExpr(*PAGE_KEY, "response AS seen", "batch_id")
+        records = catalog_records(records_on(pages, self._site), details)
+        records = records.groupBy(*PAGE_KEY).agg(*named(records=f"collect_list(struct(pos, {listed(COLUMNS)}))"))
+        newer = pages.join(seen, list(PAGE_KEY), "left").where("seen IS NULL OR response > seen")
+        newer = with_columns(
+            newer.join(records, list(PAGE_KEY), "left"),
+            batch_id=f"coalesce(batch_id, if(records IS NULL, NULL, {batch_id}L))",
+            bucket=self._ledger.bucket,
         )
-        return materialize(newer, "newer-pages")
-
-    def _commit(self, pages: DataFrame, details: TitleDetails, batch_id: int) -> None:
-        base = materialize(records_on(pages, self._site), "base-records")
-        if n_records := base.count():
-            records = catalog_records(base, details.covering(base, n_records))
-            records = save_table(records, batch_folder(f"{self._output}/records", batch_id))
-            jsonl.write_records(records, batch_folder(self.dataset, batch_id), mode="overwrite")
-
-        # One id per earlier batch at most.
-        for (earlier,) in pages.select("replaces").dropna().distinct().collect():
-            kept = self._live_records().where(f"batch_id = {earlier}").join(pages, list(PAGE_KEY), "left_anti")
-            jsonl.write_records(kept, batch_folder(self.dataset, earlier), mode="overwrite")
-
-        marked = pages.join(productive_pages(base).selectExpr("*", "true AS productive"), list(PAGE_KEY), "left")
-        self._ledger.upsert(marked.selectExpr("*", f"{batch_id}L AS batch_id", "productive IS TRUE AS done"), batch_id)
-
-    def _live_records(self) -> DataFrame:
-        saved = read_batches(self._spark, f"{self._output}/records", KEYED_RECORD_SCHEMA)
-        return saved.join(self.progress(), [*PAGE_KEY, "batch_id"], "left_semi")
+        newer = materialize(newer.select(*known.columns), "newer-pages")
+
+        neighbours = known.join(newer.select(*_PARTITION).distinct(), _PARTITION, "left_semi")
+        neighbours = neighbours.join(newer, list(PAGE_KEY), "left_anti")
+        rewritten = newer.where("batch_id IS NOT NULL").unionByName(neighbours)
+        emptied = rewritten.groupBy(*_PARTITION).agg(*named(n_done="count(records)")).where("n_done = 0")
+        lines = rewritten.selectExpr(*_PARTITION, "inline(records)").unionByName(emptied, allowMissingColumns=True)
+        jsonl.replace_partitions(lines, self.dataset, _PARTITION, is_record="n_done IS NULL")
+        self._ledger.upsert(newer, batch_id)

@@ -1,0 +1,32 @@
+"""Keeping what stored pages say, so that no file of responses is parsed twice."""
+
+from pyspark.sql import DataFrame
+
+from cataloom.functions.extractors import Extractor
+from cataloom.operators.details import parse_title_attempts
+from cataloom.operators.responses import keep_final
+from cataloom.site import Site
+from cataloom.sources.keyed_table import KeyedTable
+from cataloom.streaming.runner import run_available
+from cataloom.workspace import materialize
+
+
+def parsed_pages(responses: DataFrame, folder: str, site: Site, *also: Extractor) -> DataFrame:
+    """What ``parse_title_attempts`` reads from each URL's final response, as a saved table without markup.
+
+    If ``responses`` is a stream of files, the table is kept in ``folder``, and a call parses only the files that
+    have arrived since the last. Any other table has no memory of what is new, and is parsed once per call.
+    """
+    attempts = parse_title_attempts(responses, site, *also)
+    if not responses.isStreaming:
+        return materialize(keep_final(attempts), "pages")
+    pages = KeyedTable(responses.sparkSession, folder, attempts.schema, ["url"])
+
+    def save_batch(arrived: DataFrame, batch_id: int) -> None:
+        if pages.last_batch_id() >= 0:
+            arrived = materialize(keep_final(arrived), "arrived-pages")
+            arrived = arrived.unionByName(pages.read(near=arrived).join(arrived, "url", "left_semi"))
+        pages.upsert(keep_final(arrived), batch_id)
+
+    run_available(attempts, folder, save_batch)
+    return pages.read()

@@ -4,29 +4,55 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from cataloom.workspace import scratch_scope
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Used where neither the caller nor the session says. The cores at the start are no guide, since more may come.
+_DEFAULT_PARTITIONS = 16
+# No row may be dropped for being late, so state never expires and must live on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_available(rows: DataFrame, output: str, save_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass each batch of new or updated ``rows`` to ``save_batch``, and stop when none is left.
 
     Offsets and state are kept in ``checkpoint`` under ``output``, so the next call goes on from
-    here. After a stop the last batch comes again with the same id and the same rows.
+    here. After a stop the last batch comes again with the same id and the same rows. The tables
+    that a batch materializes are removed when it is saved.
     """
-    spark = rows.sparkSession
-    # No row may be dropped for being late, so state never expires and must live on disk.
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    writer = rows.writeStream.outputMode("update").foreachBatch(save_batch).trigger(availableNow=True)
+    _start(rows, output, save_batch).awaitTermination()
+
+
+def run_with_state(
+    rows: DataFrame, output: str, save_batch: Callable[[DataFrame, int], None], state_partitions: int | None = None
+) -> None:
+    """``run_available`` for a stream that keeps state. The first run fixes ``state_partitions`` for good."""
+    conf = rows.sparkSession.conf
+    before = {key: conf.get(key, None) for key in (_PARTITIONS, *_STATE_ON_DISK)}
+    settings = {key: before[key] or value for key, value in _STATE_ON_DISK.items()}
+    settings[_PARTITIONS] = state_partitions or before[_PARTITIONS] or _DEFAULT_PARTITIONS
     try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        query = writer.start(checkpointLocation=f"{output}/checkpoint")
+        for key, value in settings.items():
+            conf.set(key, value)
+        query = _start(rows, output, save_batch)
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
     query.awaitTermination()
+
+
+def _start(rows: DataFrame, output: str, save_batch: Callable[[DataFrame, int], None]):
+    def save_and_release(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            save_batch(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(save_and_release).trigger(availableNow=True)
+    return writer.start(checkpointLocation=f"{output}/checkpoint")

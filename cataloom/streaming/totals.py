@@ -1,4 +1,8 @@
-"""Running aggregates. Spark keeps their state, and each batch saves only the rows that it changed."""
+"""Running aggregates. Spark keeps their state, and each batch saves only the rows that it changed.
+
+``state_partitions`` sets into how many parts the state and the saved result are cut. The first run fixes
+it, so choose it for the size that the data will reach.
+"""
 
 from collections.abc import Sequence
 
@@ -10,22 +14,24 @@ from cataloom.operators.quality import FLAGS, check_lines
 from cataloom.operators.titles import current_catalog
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources.filesystem import batch_folder, make_folder
-from cataloom.sources.keyed_table import KeyedTable
+from cataloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from cataloom.sources.tables import save_table
-from cataloom.streaming.runner import run_available
+from cataloom.streaming.runner import run_available, run_with_state
 
 
-def follow_current_catalog(lines: DataFrame, output: str) -> DataFrame:
+def follow_current_catalog(lines: DataFrame, output: str, state_partitions: int | None = None) -> DataFrame:
     """Upsert arriving dataset lines into the title table ``titles`` under ``output``."""
-    return _keep_saved(current_catalog(lines), ["detail_url"], f"{output}/titles")
+    return _keep_saved(current_catalog(lines), ["detail_url"], f"{output}/titles", state_partitions)
 
 
-def follow_fetch_health(responses: DataFrame, output: str, site: Site = CATALOG_SITE) -> DataFrame:
+def follow_fetch_health(
+    responses: DataFrame, output: str, site: Site = CATALOG_SITE, state_partitions: int | None = None
+) -> DataFrame:
     """Count arriving responses into the hourly ``windows`` under ``output``."""
-    return _keep_saved(fetch_health(responses, site), ["window_start", "kind"], f"{output}/windows")
+    return _keep_saved(fetch_health(responses, site), ["window_start", "kind"], f"{output}/windows", state_partitions)
 
 
-def follow_quality(lines: DataFrame, output: str) -> DataFrame:
+def follow_quality(lines: DataFrame, output: str, state_partitions: int | None = None) -> DataFrame:
     """Count arriving lines into each listing's ``report`` under ``output``, and ``quarantine`` bad ones.
 
     A first stream parses each line once and saves its narrow verdict in ``checked``. When that has
@@ -57,10 +63,10 @@ def follow_quality(lines: DataFrame, output: str) -> DataFrame:
             )
         )
     )
-    return _keep_saved(counts, ["listing_id"], f"{output}/report")
+    return _keep_saved(counts, ["listing_id"], f"{output}/report", state_partitions)
 
 
-def _keep_saved(totals: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
-    table = KeyedTable(totals.sparkSession, path, totals.schema, keys)
-    run_available(totals, path, table.upsert)
+def _keep_saved(totals: DataFrame, keys: Sequence[str], path: str, state_partitions: int | None) -> DataFrame:
+    table = KeyedTable(totals.sparkSession, path, totals.schema, keys, state_partitions or DEFAULT_BUCKETS)
+    run_with_state(totals, path, table.upsert, state_partitions)
     return table.read()

@@ -33,7 +33,7 @@ def written_lines(folder) -> list[str]:
 
 
 def written_json(folder) -> list:
-    return [json.loads(line) for line in written_lines(folder)]
+    return [json.loads(line) for line in written_lines(folder) if line]
 
 
 def executed_plan(frame) -> str:

@@ -24,6 +24,9 @@ def test_ingest_then_check_then_query(spark, tmp_path):
     cli.main(["ingest", "--tables", tables, "--output", f"{tmp_path}/out", "--ledger", f"{tables}/progress.parquet"])
     cli.main(["check", f"{tmp_path}/out/dataset", "--output", f"{tmp_path}/checked"])
     cli.main(["run", "pending_pages", "--tables", tables, "--save", f"{tmp_path}/pending"])
+    cli.main(["clean", f"{tmp_path}/out/dataset", "--output", f"{tmp_path}/cleaned"])
+    cli.main(["titles", f"{tmp_path}/out/dataset", "--output", f"{tmp_path}/titles", "--save", f"{tmp_path}/shown"])
+    assert len(written_json(tmp_path / "cleaned/jsonl")) == spark.read.parquet(f"{tmp_path}/shown").count() == 1
     [report] = written_json(tmp_path / "checked/report")
     assert (report["total_count"], report["duplicates"]) == (2, 1)
     assert_rows(spark.read.parquet(f"{tmp_path}/pending").select("page"), [(2,)])

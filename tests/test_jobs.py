@@ -9,8 +9,9 @@ from cataloom.jobs import catalog as catalog_job
 from cataloom.jobs import ingest as ingest_job
 from cataloom.jobs.check import check_dataset
 from cataloom.jobs.ingest import Ingest
+from cataloom.jobs.takeover import take_over
 from cataloom.jobs.titles import title_table
-from cataloom.operators import responses as response_operators
+from cataloom.operators.titles import current_catalog
 from cataloom.plans import catalog, crawl_log, ingest, progress, quality, titles
 from cataloom.record import CHECKED_COLUMNS, FIELDS, UNKNOWN
 from cataloom.sources import jsonl
@@ -19,6 +20,7 @@ from tests.support.frames import assert_rows, written_json
 from tests.support.inputs import (
     SITE,
     START,
+    add_file,
     card,
     detail_page,
     frame,
@@ -119,10 +121,53 @@ def test_a_stopped_ingest_neither_loses_nor_doubles_a_page(job, monkeypatch, ste
     assert_rows(job.progress(), [(1, 1, 1), (1, 4, 1)])
 
 
-def test_an_ingest_too_large_to_broadcast_its_urls_gives_the_same(job, monkeypatch):
-    monkeypatch.setattr(response_operators, "MAX_BROADCAST_URLS", 0)
-    run(job)
-    assert_rows(job.records().select("rank", "media_type"), [(1, "OVA"), (1, "OVA"), (4, UNKNOWN)])
+def test_a_later_ingest_reads_only_the_new_files_of_responses(spark, tmp_path):
+    tables = write_tables(tmp_path, listings=LISTINGS, responses=RESPONSES)
+    ingest.ingest_incremental(spark, tables, f"{tmp_path}/out", runs=1)
+    for file in tmp_path.glob("responses.parquet/*"):
+        file.write_bytes(b"spoilt on purpose: reading this again would fail")
+    add_file(tmp_path, "responses", [response(6, "/a?page=2", list_page(card(1)), hour=1)])
+    records = ingest.ingest_incremental(spark, tables, f"{tmp_path}/out", runs=1)
+    assert_rows(records.select("page", "media_type"), [(1, "OVA"), (1, "OVA"), (4, UNKNOWN), (2, "OVA")])
+
+
+def test_writing_progress_first_loses_no_records(spark, tmp_path):
+    tables = write_tables(tmp_path, listings=LISTINGS, responses=RESPONSES)
+    assert_rows(ingest.write_progress(spark, tables, f"{tmp_path}/out"), [(1, 1, 1), (1, 4, 1)])
+    records = ingest.ingest_incremental(spark, tables, f"{tmp_path}/out", runs=1)
+    assert_rows(records.select("rank"), [(1,), (1,), (4,)])
+
+
+def test_the_ingests_own_files_are_cleaned_exported_and_compacted(spark, tmp_path):
+    # A copy, a variant that cleaning makes equal to it, and a card with neither title nor link.
+    cards = card(1), card(1), card(1, href="/subject/1/"), card(2).replace("h3>", "h4>")
+    tables = write_tables(tmp_path, listings=LISTINGS, responses=[response(1, "/a?page=1", list_page(*cards))])
+    cleaned = ingest.crawl_and_clean(spark, tables, f"{tmp_path}/out")
+    expected = [(url, "2004-04-09", ["Bo"], 2) for url in (f"{SITE}/subject/1", f"{SITE}/subject/1", None)]
+    assert_rows(cleaned.select("detail_url", "air_date", "writers", "n_titles"), expected)
+
+
+def test_a_later_commit_is_newer_whenever_its_file_was_written(spark, tmp_path):
+    for batch_id in (10, 9):
+        (tmp_path / f"batch_id={batch_id}").mkdir()
+        (tmp_path / f"batch_id={batch_id}/a.json").write_text(record(votes=batch_id))
+    assert_rows(current_catalog(jsonl.read_dataset(spark, str(tmp_path))).select("votes", "n_records"), [(10, 2)])
+
+
+def test_a_crawl_is_taken_over_from_its_progress_files(spark, job, tmp_path):
+    bodies = {1: "[9, 1, 1]", 2: "[1,", 4: " [4, 1] "}
+    for listing_id, body in bodies.items():
+        (tmp_path / f"{listing_id}.json").write_text(body)
+    listings = frame(spark, "listings", [*(listing(number, 5) for number in range(1, 5)), listing(5, -1)])
+    expected = [
+        (1, "valid", 1, 1, [1, 4, 9], 3),
+        (2, "invalid", None, 0, None, None),
+        (3, "missing", 0, 3, [1, 4], 3),
+        (4, "valid", 2, 0, [1, 4], 3),
+        (5, "missing", 0, 0, [], 0),
+    ]
+    assert_rows(take_over(job, listings, frame(spark, "responses", RESPONSES), str(tmp_path)), expected)
+    assert {int(file.stem): file.read_text() for file in tmp_path.glob("*.json")} == bodies | {1: "[1,4,9]", 3: "[1,4]"}
 
 
 def test_a_folder_of_files_is_checked_and_the_report_replaced(spark, tmp_path):

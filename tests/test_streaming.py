@@ -11,10 +11,13 @@ from cataloom.operators.quality import check_lines, quality_counts
 from cataloom.operators.records import parse_lines
 from cataloom.operators.titles import current_catalog
 from cataloom.plans import fetching, ingest, quality, title_pages, titles
-from cataloom.sources import jsonl
+from cataloom.sources import filesystem, jsonl
 from cataloom.sources.keyed_table import KeyedTable
 from cataloom.sources.tables import read_table, stream_table
 from cataloom.streaming.ingest import StreamIngest
+from cataloom.streaming.runner import run_available
+from cataloom.streaming.totals import follow_fetch_health
+from cataloom.workspace import materialize
 from tests.support import inputs
 from tests.support.frames import assert_rows, written_json
 from tests.support.inputs import add_file, card, list_page, listing, response, write_tables
@@ -100,17 +103,52 @@ def test_ingest_follows_each_pages_newest_response(spark, tmp_path, monkeypatch)
     assert arrive(fetched(1, 11, 5), fetched(2, 21, 5), fetched(3, None, 5), fetched(4, 41, 5)) == [11, 11, 21]
     assert arrive(fetched(1, 11, 5), fetched(2, 20, 1), fetched(3, 30, 1)) == [11, 11, 21]
 
-    write_records = jsonl.write_records
+    replace_partitions = jsonl.replace_partitions
 
     def write_and_stop(*arguments, **options):
-        write_records(*arguments, **options)
+        replace_partitions(*arguments, **options)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(jsonl, "write_records", write_and_stop)
+        patch.setattr(jsonl, "replace_partitions", write_and_stop)
         arrive(fetched(1, 12, 6), fetched(3, 32, 6))
     assert StreamIngest(spark, output).progress().where("page = 3").isEmpty()
     assert arrive() == [12, 12, 21, 32]
 
     assert arrive(fetched(2, None, 7)) == [12, 12, 32]
     assert_rows(StreamIngest(spark, output).progress().drop("batch_id"), [(1, 1), (2, 1), (1, 3)])
+
+
+def test_a_refetched_page_rewrites_one_bucket(spark, tmp_path):
+    pages = [response(page, f"/a?page={page}", list_page(card(page))) for page in range(1, 41)]
+    tables, dataset = write_tables(tmp_path, listings=[listing(1, 40)], responses=pages), tmp_path / "stream_ingest"
+    ingest.ingest_stream(spark, tables, str(tmp_path))
+    before = set(dataset.glob("dataset/*/*/part-*"))
+    add_file(tmp_path, "responses", [response(99, "/a?page=40", list_page(card(99)), hour=1)])
+    ingest.ingest_stream(spark, tables, str(tmp_path))
+    assert len({file.parent for file in before ^ set(dataset.glob("dataset/*/*/part-*"))}) == 1 < len(before)
+    assert sorted(line["排名"] for line in written_json(dataset / "dataset")) == [*range(1, 40), 99]
+
+
+def test_a_long_stream_leaves_no_more_behind_than_a_short_one(spark, tmp_path):
+    for batch_id in range(22):
+        os.utime(add_file(tmp_path, "progress", [(1, batch_id % 2, batch_id)]), (batch_id + 1e9,) * 2)
+    arrivals, scratch = stream_table(spark, str(tmp_path), "progress", files_per_batch=1), []
+    table = KeyedTable(spark, f"{tmp_path}/out", arrivals.schema, ["page"], n_buckets=1)
+
+    def save_batch(rows, batch_id):
+        saved = materialize(rows, "batch")
+        scratch.extend(saved.inputFiles())
+        table.upsert(saved, batch_id)
+
+    run_available(arrivals, table.path, save_batch)
+    assert_rows(table.read(), [(1, 0, 20), (1, 1, 21)])
+    assert len(list(tmp_path.glob("out/versions/*"))) <= 9 and len(list(tmp_path.glob("out/commits/[0-9]*"))) == 2
+    assert len(scratch) >= 22 and not any(filesystem.exists(spark, file) for file in scratch)
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, tmp_path):
+    add_file(tmp_path, "responses", [response(1, "/a", "")])
+    follow_fetch_health(stream_table(spark, str(tmp_path), "responses"), f"{tmp_path}/out", state_partitions=3)
+    assert len(list(tmp_path.glob("out/windows/checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

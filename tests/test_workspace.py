@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from cataloom.sources import filesystem
-from cataloom.workspace import materialize, shared_folder
+from cataloom.workspace import materialize, scratch_scope, shared_folder
 
 
 class Context:
@@ -35,9 +35,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(session("yarn", {}))
 
 
-def test_a_local_session_gets_one_folder_of_its_own():
-    local = session("local[2]", {})
-    assert shared_folder(local) == shared_folder(local) and Path(shared_folder(local)).is_dir()
+def test_a_local_session_gets_one_folder_of_its_own(spark):
+    assert shared_folder(spark) == shared_folder(spark) and Path(shared_folder(spark).removeprefix("file:")).is_dir()
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3), "kept").inputFiles()
+    with scratch_scope(spark):
+        inside = materialize(spark.range(3), "released").inputFiles()
+    assert filesystem.exists(spark, outside[0]) and not filesystem.exists(spark, inside[0])
 
 
 def test_materialized_rows_are_files_in_the_shared_folder(spark):
