@@ -86,7 +86,8 @@ def drop_near_duplicates(
 def group_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """Add the ``least_id`` of its group to each ``id`` and ``fingerprint``. Copies are linked as one fingerprint."""
     distinct = materialize(prints.groupBy("fingerprint").agg(*named(least_id="min(id)")), "distinct-fingerprints")
-    components = connected_components(links(distinct.select("fingerprint"), max_distance))
+    # Two Python steps in one stage would leave every core with a second worker for the rest of the application.
+    components = connected_components(materialize(links(distinct.select("fingerprint"), max_distance), "links"))
     placed = look_up(distinct, components, node=F.col("fingerprint"))
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     least = placed.groupBy("component").agg(*named(least_id="min(least_id)"))
