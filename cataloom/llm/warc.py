@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cataloom.functions.sql import listed, named, quoted
 from cataloom.llm.frames import look_up
 from cataloom.llm.texts import utf8
-from cataloom.llm.warc_chain import GZIP, locate, read_raw_records
+from cataloom.llm.warc_chain import GZIP, read_raw_records
 from cataloom.session import send_code_with_tasks
 from cataloom.sources import filesystem
 from cataloom.workspace import materialize
@@ -150,7 +150,7 @@ def _record(captured_at: datetime) -> str:
 def _write_file(folder: str, gzip_level: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    task, (files, path), n_records = TaskContext.get(), locate(folder), 0
+    task, (files, path), n_records = TaskContext.get(), filesystem.locate_in_task(folder), 0
     unfinished = f"{path}/_attempt-{task.taskAttemptId()}"
     with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         for batch in chain([first], batches):

@@ -10,15 +10,14 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cataloom.session import send_code_with_tasks
+from cataloom.sources.filesystem import locate_in_task
 from cataloom.workspace import materialize
 
 # zlib's name for the gzip format.
@@ -44,11 +43,6 @@ _RECORD = pa.schema(
 )
 
 
-def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and path for a location as Hadoop writes it, which is without escapes."""
-    return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
 def read_raw_records(spark: SparkSession, folder: str, split_bytes: int) -> DataFrame:
     """Each record's place, headers and payload. A row without a header is the rest of a file whose chain breaks."""
     send_code_with_tasks()
@@ -156,7 +150,7 @@ def _stated_size(pieces: Iterator[bytes]) -> int | None:
 
 def _opened(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[tuple[dict, _Split]]:
     for row in (row for batch in batches for row in batch.to_pylist()):
-        files, path = locate(row["file"])
+        files, path = locate_in_task(row["file"])
         with files.open_input_file(path) as source:
             yield row, _Split(source, row, split_bytes)
 
