@@ -18,6 +18,7 @@ from cataloom.workspace import materialize
 
 # A task holds this many Arrow batches of edges at a time: a million edges by default.
 _BATCHES_AT_ONCE = 100
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,10 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         stars = materialize(stars, "stars")
         merges.append(stars.drop("centres"))
-        if stars.where("size(centres) > 1").isEmpty():
+        n_open = stars.selectExpr("sum(size(centres) - 1)").first()[0]
+        if not n_open:
             break
         spokes = stars.selectExpr("component AS a", "explode(centres) AS node").distinct()
         edges = lookup(spokes, merges[-1], "node").selectExpr("a", "component AS b").where("a <> b").distinct()
+        # The more of the remaining edges a task sees, the more it contracts, so tasks are kept full.
+        edges = edges.coalesce(n_open // _EDGES_PER_TASK + 1)
 
     components = merges.pop()
     for merge in reversed(merges):
