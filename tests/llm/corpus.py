@@ -14,7 +14,8 @@ SYLLABLES = {
     "fr": "le eau é ment oi ç que aux è ier".split(),
     "el": "κα το πη λο σμ ος νε ύ ρα δι".split(),
 }
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two WORDS", "ÉCOLE İ ß\u00a0𠀀 😀\x00 \u2028x", "12 34 !!", "a " * 5000, "b" * 9000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Two WORDS", "ÉCOLE İ ß\u00a0𠀀 😀\x00 \u2028x", "12 34 !!"]
+ODD_TEXTS += ["a " * 5000, "b" * 9000]
 _ASCII_LOWER = {code: code + 32 for code in range(65, 91)}
 
 
@@ -49,7 +50,8 @@ def write_odd_tables(folder) -> str:
         (202, f"{prose(91, 40)} ann@mail.example.com", "en", "s2"),
         (None, prose(92, 40), "en", "s0"),
     ]
-    urls = ["https://WWW.Example.com/en/1?x", "http://a.example.com/en/", "ftp://x.net/es/#", "net/fr/", None, "a://com"]
+    urls = ["https://WWW.Example.com/en/1?x", "http://a.example.com/en/", "ftp://x.net/es/#"]
+    urls += ["net/fr/", None, "a://com"]
     pages = [(n, url, [None, "", "<p>é</p>"][n % 3]) for n, url in enumerate(urls)]
     whole, text = pa.int64(), pa.string()
     tables = {

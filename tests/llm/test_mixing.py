@@ -29,7 +29,7 @@ def test_thresholds_are_as_good_as_sorting_and_nested(frame):
     rows += [(None, chance.randrange(1, 500), draw) for draw in range(400)] + [("unwanted", 9, 0)]
     sizes = frame(rows, SIZES)
     plan = mixing.plan_mix(sizes, {"hot": 1, None: 2}, budgets=(0.3, 0.9))
-    small, large = (mixing.apply_plan(sizes, plan, F.col("draw"), budget).sort("draw").collect() for budget in (0.3, 0.9))
+    small, large = (mixing.apply_plan(sizes, plan, F.col("draw"), part).sort("draw").collect() for part in (0.3, 0.9))
     copies = {(row.source, row.draw): row.copies for row in large}
     assert all(row.copies <= copies[row.source, row.draw] for row in small) and copies["unwanted", 0] == 0
     for mix, budget in ((small, 0.3), (large, 0.9)):
@@ -42,8 +42,9 @@ def test_thresholds_are_as_good_as_sorting_and_nested(frame):
 
 
 def test_the_report_covers_odd_rows(spark, odd_corpus):
-    docs, rows = spark.read.parquet(f"{odd_corpus}/documents.parquet").collect(), source_mix(spark, odd_corpus).collect()
-    assert Counter((row.doc_id, row.size) for row in rows) == Counter((d.doc_id, len(spaced_words(d.text))) for d in docs)
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet").collect()
+    rows = source_mix(spark, odd_corpus).collect()
+    assert Counter(row[:2] for row in rows) == Counter((d.doc_id, len(spaced_words(d.text))) for d in docs)
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(sum(row.size for row in rows))
     assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in rows)
 

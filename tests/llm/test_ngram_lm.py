@@ -11,7 +11,10 @@ from tests.support.frames import assert_rows
 def ngram_counts(texts, order):
     sequences = [tuple(word[0] for word in plain_words(text)) for text in texts]
     return Counter(
-        words[end - n : end] for words in sequences for n in range(order + 1) for end in range(max(n, 1), len(words) + 1)
+        words[end - n : end]
+        for words in sequences
+        for n in range(order + 1)
+        for end in range(max(n, 1), len(words) + 1)
     )
 
 

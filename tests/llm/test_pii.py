@@ -66,7 +66,8 @@ def all_cuts(model, line):
 
 def random_model(seed):
     chance = np.random.default_rng(seed)
-    return span_model.SpanModel(("x", "y"), chance.normal(0.3, 0.5, (1 << FEATURE_BITS, 2)), chance.normal(0, 2, (2, 2)))
+    weights = chance.normal(0.3, 0.5, (1 << FEATURE_BITS, 2))
+    return span_model.SpanModel(("x", "y"), weights, chance.normal(0, 2, (2, 2)))
 
 
 @pytest.mark.parametrize("seed", range(12))

@@ -37,7 +37,8 @@ def test_anchors_find_every_link_once(frame, max_distance):
         prints.append(chance.choice(prints) ^ 1 << chance.choice([0, 1, 2, 3, 63, chance.randrange(64)]))
     prints = sorted(set(prints))
     expected = [(signed(a), signed(b)) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_distance]
-    assert_rows(simhash.links(frame([(signed(bits),) for bits in prints], "fingerprint bigint"), max_distance), expected)
+    distinct = frame([(signed(bits),) for bits in prints], "fingerprint bigint")
+    assert_rows(simhash.links(distinct, max_distance), expected)
 
 
 def test_groups_follow_chains_of_edits(frame):

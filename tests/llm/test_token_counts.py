@@ -10,7 +10,8 @@ from cataloom.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, prose
 from tests.support.frames import assert_rows
 
-PIECES = [" ", "   ", "\n", "\r\n", "a", "aaaa", "ab", "'ll", "12", "=", "é", "e\u0301", "中文", "𠀀", "▁", "<s>", "<|endoftext|>"]
+PIECES = [" ", "   ", "\n", "\r\n", "a", "aaaa", "ab", "'ll", "12", "=", "é", "e\u0301", "中文", "𠀀"]
+PIECES += ["▁", "<s>", "<|endoftext|>"]
 
 
 def tokenizer_file(name):

@@ -22,7 +22,8 @@ def test_hosts_paths_and_precedence(frame):
         (None, "", "", None, "allow"),
         (f"a://{'x.' * 5000}net/fr/{'y/' * 5000}", f"{'x.' * 5000}net", f"/fr/{'y/' * 5000}", "net/fr/", "block"),
     ]
-    pages = frame([(case[0], "old", "kept", 1) for case in cases], "url string, verdict string, _spare string, prefix int")
+    schema = "url string, verdict string, _spare string, prefix int"
+    pages = frame([(case[0], "old", "kept", 1) for case in cases], schema)
     judged = judge_urls(pages, frame(URL_RULES, RULES))
     assert_rows(judged.select("url", "host", "path", "rule", "verdict", "_spare"), [(*case, "kept") for case in cases])
 
@@ -38,7 +39,8 @@ def test_many_rules_with_colliding_hash_prefixes_agree_with_brute_force(spark, f
     urls = [place(4) for _ in range(300)]
     expected = []
     for host, path in urls:
-        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        for_host = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}")]
+        fitting = [(len(h + p), len(h), v, h + p) for h, p, v in for_host if path.startswith(p)]
         *_, verdict, rule = max(fitting, default=("block", None))
         expected.append((f"s://{host}{path}", host, path, rule, verdict))
     ignored = [(None, "/", "allow"), ("a", "/", None), ("a", "/x", "maybe"), ("a.b.c.", "a/", "allow")]
