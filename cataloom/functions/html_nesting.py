@@ -148,9 +148,10 @@ class Mender:
         name = tag.removeprefix("/")
         while self.in_foreign and tag in _ENDS_FOREIGN:
             self._close_up_to(self._here.parent)
+        ended = self._here.is_foreign and tag != name and self._here.innermost((name,), ())
         if self.in_foreign and _opens(tag):
             self._open(tag, source, closes_itself, is_foreign=True)
-        elif self._here.is_foreign and tag != name and (ended := self._here.innermost((name,), ())) and ended.is_foreign:
+        elif ended and ended.is_foreign:
             self._close_up_to(ended.parent)
         elif tag == "a" or (tag != name and name in _FORMATTING):
             self._end_formatting(name)
@@ -225,7 +226,8 @@ class Mender:
             element.is_open = False
             if element is not ended and element in in_force:
                 if distance < 3:
-                    around = follows = in_force[in_force.index(element)] = _Element(element.name, element.source, around)
+                    around = follows = _Element(element.name, element.source, around)
+                    in_force[in_force.index(element)] = around
                 else:
                     in_force.remove(element)
         around.content.append(block)

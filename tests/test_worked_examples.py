@@ -70,8 +70,9 @@ def test_retry_outcomes(given):
 
 
 def test_page_versions(given):
-    rows = [response(n, "/a", body, hour=hour) for n, body, hour in [(1, "x", 0), (2, "y", 1), (3, "x", 1), (4, "x", 2)]]
-    rows += [rows[1], response(5, "/b", None), response(6, "/b", ""), response(7, "/c", "x"), response(8, "/c", "", 404)]
+    rows = [response(n, "/a", body, hour=hour) for n, body, hour in zip((1, 2, 3, 4), "xyxx", (0, 1, 1, 2))]
+    rows += [rows[1], response(5, "/b", None), response(6, "/b", "")]
+    rows += [response(7, "/c", "x"), response(8, "/c", "", 404)]
     expected = [(f"{SITE}/a", 4, 2, 2, at(0), at(1)), (f"{SITE}/b", 2, 1, 0, at(0), None)]
     assert_rows(given(responses=rows)(fetching.page_versions), expected)
 
@@ -120,7 +121,8 @@ def test_parse_air_dates(given):
 def test_rating_history(given):
     scores = [[7.0, 8.0], [8.0], [0.0], [9.0], [8.0]]
     lines = [row for n, own in enumerate(scores) for row in line_rows([record(score=s) for s in own], str(n), hour=n)]
-    expected = [(url(1), 1, 8.0, 10, at(0), at(3)), (url(1), 2, 9.0, 10, at(3), at(4)), (url(1), 3, 8.0, 10, at(4), None)]
+    expected = [(url(1), 1, 8.0, 10, at(0), at(3)), (url(1), 2, 9.0, 10, at(3), at(4))]
+    expected += [(url(1), 3, 8.0, 10, at(4), None)]
     assert_rows(given(dataset_lines=lines)(titles.rating_history), expected)
 
 
@@ -129,7 +131,8 @@ def test_ranks_within_and_between_crawls(given):
     new = [record(n, rank=rank) for n, rank in [(1, 2), (1, 1), (2, 5), (3, 7), (5, 6)]]
     run = given(dataset_lines=line_rows(old, "a") + line_rows(new, "b") + line_rows([record(1)], "c", listing_id=2))
     assert_rows(run(titles.rank_gaps), [(1, "a", 1, 2, 2), (1, "a", 5, 6, 2), (1, "b", 3, 4, 2)])
-    moves = [(3, 1, 2, "up"), (4, 5, -1, "down"), (7, 7, 0, "same"), (7, None, None, "unseen"), (None, 6, None, "entered")]
+    moves = [(3, 1, 2, "up"), (4, 5, -1, "down"), (7, 7, 0, "same")]
+    moves += [(7, None, None, "unseen"), (None, 6, None, "entered")]
     assert_rows(run(titles.rank_changes), [(1, url(n), *move) for n, move in enumerate(moves, 1)])
 
 
