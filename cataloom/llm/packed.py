@@ -30,7 +30,7 @@ def pack(numbers: np.ndarray) -> bytes:
 
 def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+    return planes.T.copy().view("<u8").ravel()
 
 
 def to_rows(keys: np.ndarray, values: np.ndarray, n_partitions: int) -> pa.RecordBatch:
