@@ -25,6 +25,8 @@ def fingerprinted(frame, pairs):
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(frame):
     pairs = [*zip(ODD_TEXTS, ODD_TEXTS[1:]), (None, None), (None, None), ("a\nb\na", "b\n\na")]
     pairs += [(lines(range(n)), lines(range(n // 3, n + n // 2))) for n in [*range(1, 90), 150, 400, 6000]]
+    # At 150, two digests share all their cells in the second table as well. These versions need just one retry.
+    pairs.append((lines(range(1000, 1150)), lines(range(1050, 1225))))
     compared = compare(fingerprinted(frame, pairs), "old_", "new_")
     rows = compared.collect()
     assert len(rows) == len(pairs)
