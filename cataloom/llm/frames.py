@@ -1,8 +1,11 @@
-"""Adding columns to rows whose other columns may have any names."""
+"""Widening and splitting rows whose other columns may have any names."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve broadcasts at most this many pairs of 64-bit numbers, however many hashes it holds.
+_SIEVE_WORDS = 1 << 20
+
 
 def spare_name(rows: DataFrame) -> str:
     """A name with which no column of ``rows`` begins."""
@@ -33,3 +36,25 @@ def look_up(rows: DataFrame, table: DataFrame, /, **keys: Column) -> DataFrame:
     joined = rows.join(renamed, [value.eqNullSafe(F.col(prefix + name)) for name, value in keys.items()], "left")
     added = {name: F.col(prefix + name) for name in table.columns if name not in keys}
     return joined.withColumns(added).drop(*renamed.columns)
+
+
+def sieve(
+    rows: DataFrame, row_hash: Column, hashes: DataFrame, n_words: int = _SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``row_hash`` may be among ``hashes``, and those whose hash is surely not.
+
+    ``hashes`` has one bigint column. It is folded into a bitmap of at most ``n_words`` words, so ``rows`` stay where
+    they are and only the first part needs an exact join. A fuller bitmap lets more rows into that part, but never
+    keeps a match out of it. A null hash matches nothing.
+    """
+    word, bits = (spare_name(rows) + name for name in ("word", "bits"))
+
+    def word_of(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(n_words))
+
+    def bit_of(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+    bitmap = hashes.groupBy(word_of(hashes[0]).alias(word)).agg(F.bit_or(bit_of(hashes[0])).alias(bits))
+    is_set = (word_of(row_hash) == F.col(word)) & (bit_of(row_hash).bitwiseAND(F.col(bits)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")

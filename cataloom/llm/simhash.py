@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.sql import named
 from cataloom.llm import packed
-from cataloom.llm.frames import look_up, spare_name
+from cataloom.llm.frames import look_up, sieve, spare_name
 from cataloom.llm.texts import AT_WHITESPACE, Words, read_texts
 from cataloom.operators.components import connected_components
 from cataloom.session import send_code_with_tasks
@@ -61,9 +61,10 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``near_duplicates``: that with the least id, null counting as greatest.
 
     Ties go by a hash of the text and then by the other columns, so reruns agree even where rows are repeated.
+    Only the texts that a ``sieve`` cannot tell from a dropped one are shuffled; the others are kept where they lie.
     """
-    ids = F.col(id_column)
-    identity = F.struct(ids.isNull().alias("is_null"), ids.alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    ids, text_hash = F.col(id_column), F.xxhash64(text_column)
+    identity = F.struct(ids.isNull().alias("is_null"), ids.alias("id"), text_hash.alias("text_hash"))
     prints = docs.select(identity.alias("id"), simhash(text_column, shingle_words).alias("fingerprint"))
     wins = spare_name(docs)
     contested = (
@@ -74,8 +75,9 @@ def drop_near_duplicates(
         .select("id.id", "id.text_hash", F.col("wins").alias(wins))
     )
     contested = materialize(contested, "contested")
-    judged = look_up(docs, contested, id=ids, text_hash=F.xxhash64(text_column))
-    kept = judged.where(F.col(wins).isNull()).drop(wins)
+    suspects, cleared = sieve(docs, text_hash, contested.select("text_hash"))
+    judged = look_up(suspects, contested, id=ids, text_hash=text_hash)
+    kept = cleared.union(judged.where(F.col(wins).isNull()).drop(wins))
     if contested.where(wins).isEmpty():
         return kept
     row = F.struct("*")

@@ -7,7 +7,7 @@ import xxhash
 from cataloom.llm import simhash
 from cataloom.llm.queries import simhash_groups
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, prose, spaced_words
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, settings
 
 
 def plain_fingerprint(text):
@@ -61,5 +61,14 @@ def test_exactly_one_row_of_each_group_stays(frame):
     assert_rows(simhash.drop_near_duplicates(frame(dropped + kept, f"{TEXTS}, id string")), kept)
 
 
+def test_texts_without_a_duplicate_are_not_shuffled(spark, frame):
+    rows = list(enumerate(prose(seed, 50) for seed in (*range(30), 0)))
+    docs = frame(rows, TEXTS).selectExpr("*", "spark_partition_id() AS home")
+    no_broadcasts = {f"spark.sql.{kind}autoBroadcastJoinThreshold": "-1" for kind in ("", "adaptive.")}
+    with settings(spark, no_broadcasts):
+        kept = simhash.drop_near_duplicates(docs).selectExpr("doc_id", "home = spark_partition_id() AS stayed")
+        assert_rows(kept, [(doc_id, doc_id != 0) for doc_id in range(30)])
+
+
 def test_an_empty_table(frame):
     assert_rows(simhash.near_duplicates(frame([], TEXTS)), [])
