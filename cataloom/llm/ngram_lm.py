@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cataloom.llm import packed
@@ -25,6 +25,9 @@ from cataloom.llm.texts import AT_ASCII_PUNCTUATION, Words, portions, utf8
 from cataloom.session import send_code_with_tasks
 from cataloom.workspace import materialize
 
+# A block's id holds the number of the task that made it, above this many bits for its number within that task.
+_SERIAL_BITS = 33
+
 
 def score_documents(
     docs: DataFrame,
@@ -61,8 +64,11 @@ def score_documents(
     if corpus is not None:
         blocks = blocks.union(to_blocks(corpus, F.lit(None).cast(id_type), counted=True, scored=False))
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    n_blocks, n_words, n_counted = blocks.selectExpr(
-        "count(*)", "coalesce(sum(n_words), 0)", "coalesce(sum(n_words) FILTER (WHERE counted), 0)"
+    n_blocks, n_makers, n_words, n_counted = blocks.selectExpr(
+        "count(*)",
+        f"coalesce(shiftright(max(block), {_SERIAL_BITS}) + 1, 0)",
+        "coalesce(sum(n_words), 0)",
+        "coalesce(sum(n_words) FILTER (WHERE counted), 0)",
     ).first()
 
     n_partitions = packed.partitions_for(spark, order * n_words)
@@ -76,13 +82,24 @@ def score_documents(
     def sum_documents(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _sum_documents(block, block_counts, order, backoff, n_counted)
 
-    scored, counts = (rows.repartition(max(1, n_blocks), "block") for rows in (blocks.where("scored"), counts))
+    scored, counts = (_by_block(rows, n_blocks, n_makers) for rows in (blocks.where("scored"), counts))
     schema = f"id {id_type}, n_words bigint, n_backed_off bigint, log10_score double"
-    sums = scored.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(sum_documents, schema)
+    sums = scored.cogroup(counts).applyInArrow(sum_documents, schema)
     perplexity = F.expr("pow(10, -log10_score / nullif(n_words, 0))")
     return sums.withColumn("perplexity", perplexity).withColumnRenamed("id", id_column)
 
 
+def _by_block(rows: DataFrame, n_blocks: int, n_makers: int) -> GroupedData:
+    """Deal the blocks out to tasks in turn, since hashing would pile up more on one task the more there are.
+
+    No two share a task unless one of the ``n_makers`` tasks that made them made over twice its share.
+    """
+    n_tasks = max(1, 2 * n_blocks)
+    turn = f"pmod(block, {1 << _SERIAL_BITS}) * {n_makers} + shiftright(block, {_SERIAL_BITS})"
+    dealt = rows.withColumn("task", F.expr(f"int(pmod({turn}, {n_tasks}))"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "block")
+
+
 def _encode_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A block holds whole texts: their lengths, its distinct words in order of first use, and each word's number.
 

@@ -49,6 +49,12 @@ def test_each_row_is_scored_by_all_others_whatever_the_blocks(frame, order):
     assert scores_by_id(scored.select("doc_id", "log10_score").collect()) == pytest.approx(scores_by_id(expected))
 
 
+def test_every_block_is_scored_by_a_task_of_its_own(frame):
+    docs = frame([(n, f"{n:02} one two three") for n in range(18)], TEXTS)
+    tasks = score_documents(docs, block_bytes=1).selectExpr("spark_partition_id()").collect()
+    assert len(set(tasks)) == len(tasks) == 18
+
+
 def test_tables_without_rows_or_words(frame):
     assert_rows(score_documents(frame([], TEXTS)), [])
     assert_rows(score_documents(frame([(1, None), (2, "?")], TEXTS)), [(1, 0, 0, 0.0, None), (2, 0, 0, 0.0, None)])
