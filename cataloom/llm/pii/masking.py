@@ -69,11 +69,10 @@ def _spans(model: SpanModel, bodies: list[bytes]) -> list[list]:
             spans[number].append((kind, start, end, True))
             is_covered[number][start:end] = True
 
-    lines = [(number, offset, line) for number, text in texts.items() for offset, line in anchored_lines(text)]
-    for place, (kind, start, end) in model.decode([line for *_, line in lines]):
-        number, offset, _ = lines[place]
-        if not is_covered[number][offset + start : offset + end].all():
-            spans[number].append((kind, offset + start, offset + end, False))
+    numbers = list(texts)
+    for place, (kind, start, end) in model.decode(list(texts.values()), anchored_lines):
+        if not is_covered[numbers[place]][start:end].all():
+            spans[numbers[place]].append((kind, start, end, False))
     kinds = (*KINDS, *model.kinds)
     for number in texts:
         spans[number].sort(key=lambda span: (span[1], kinds.index(span[0]), span[2]))

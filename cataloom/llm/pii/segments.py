@@ -5,8 +5,9 @@ No other run can be an entity, so the text far from any anchor need not be looke
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -15,6 +16,8 @@ from cataloom.llm.pii.patterns import luhn_sum
 
 MAX_TOKENS = 16
 FEATURE_BITS = 17
+# The features of a token take over a kilobyte, so only about this many tokens are held at a time.
+BATCH_TOKENS = 16_384
 # What personal data holds or follows: a digit, a written or spelt-out sign of an address, a title or a label.
 ANCHOR = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]|\b(?:dot|DOT|Mrs?|Ms|Dr|Prof|Mme|Herr|Frau|Sra?)\b|[Nn]ame(?: is\b|:)"
 
@@ -25,6 +28,9 @@ _TOKENS_AFTER_ANCHOR = 2
 _REACH = MAX_TOKENS + _TOKENS_AFTER_ANCHOR + 2
 _ANCHORED_TOKEN = re.compile(rf"(?a:{ANCHOR})[^\W_]*")
 _FOLLOWING_TOKENS = re.compile(rf"(?:[^\S\n]*+(?:{_TOKEN.pattern})){{0,{_REACH}}}")
+# More tokens than a candidate, its features and its anchor can reach over together.
+_CONTEXT_TOKENS = _REACH + 2
+_CONTEXT = re.compile(rf"(?:(?>{_TOKEN.pattern})\s*+){{1,{_CONTEXT_TOKENS}}}")
 # Empty tokens between lines, so that no feature looks into another line.
 _GAP = 3
 _CLASSES = ("none", "digits", "hex", "mixed", "lower", "title", "upper", "at", "dot", "sign", *"@.-:+()[]/,_")
@@ -47,6 +53,36 @@ def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
         yield start, text[start:end]
 
 
+class Piece(NamedTuple):
+    """A part of a line at ``offset``. It answers for the candidates that end after ``after`` and by ``until``."""
+
+    text: str
+    offset: int
+    after: int
+    until: int
+
+
+def in_batches(lines: Iterable[tuple[int, str]], n_tokens: int) -> Iterator[list[Piece]]:
+    """The lines, each given after its offset, in batches of at most about twice ``n_tokens`` tokens."""
+    batch, n_chars = [], 0
+    for piece in (piece for offset, line in lines for piece in _pieces(offset, line, n_tokens)):
+        batch.append(piece)
+        if (n_chars := n_chars + len(piece.text) + _GAP) >= n_tokens:
+            yield batch
+            batch, n_chars = [], 0
+    if batch:
+        yield batch
+
+
+def _pieces(offset: int, line: str, n_tokens: int) -> Iterator[Piece]:
+    """Cut a line every ``n_tokens`` tokens, with enough context on both sides to leave every feature as it was."""
+    ends = [len(line)] if len(line) <= n_tokens else [run.end() for run in _CONTEXT.finditer(line)]
+    cuts, step = [0, *ends], max(1, n_tokens // _CONTEXT_TOKENS)
+    for first in range(0, len(ends), step):
+        start, after, until, end = (cuts[min(max(first + n, 0), len(ends))] for n in (-1, 0, step, step + 1))
+        yield Piece(line[start:end], offset + start, offset + after, offset + until)
+
+
 class Tokens:
     """The tokens of several lines as one set of arrays. Boundary n lies before token n."""
 

@@ -5,14 +5,14 @@ for its kind, plus a weight for the kind of any entity directly before it; other
 Training follows the gradient of the conditional log-likelihood, and decoding finds the best cut.
 """
 
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 
 import numpy as np
 
-from cataloom.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, Tokens, anchored_lines
+from cataloom.llm.pii.segments import BATCH_TOKENS, FEATURE_BITS, MAX_TOKENS, Tokens, anchored_lines, in_batches
 
 Span = tuple[str, int, int]
 _LINES_PER_STEP = 24
@@ -32,35 +32,62 @@ class SpanModel:
     def scores(self, features: np.ndarray) -> np.ndarray:
         return sum((self.weights[column] for column in features.T), _PRIOR)
 
-    def decode(self, lines: list[str]) -> Iterator[tuple[int, Span]]:
-        """The entities of the best cut of each line, after the line's number."""
-        tokens, segments = Tokens(lines), []
+    def decode(
+        self,
+        texts: Sequence[str],
+        lines_of: Callable[[str], Iterable[tuple[int, str]]] = lambda text: [(0, text)],
+        batch_tokens: int = BATCH_TOKENS,
+    ) -> Iterator[tuple[int, Span]]:
+        """The entities of the best cut of each text, after the text's number.
+
+        ``lines_of`` gives the lines to read, each after its offset; by default a text is one line.
+        ``batch_tokens`` bounds the memory that features take, and changes no result.
+        """
+        origins = list(accumulate((len(text) + 1 for text in texts), initial=0))
+        lines = ((origin + offset, line) for origin, text in zip(origins, texts) for offset, line in lines_of(text))
+        for start, end, kind in self._best_cut(self._segments(lines, batch_tokens)):
+            number = bisect_right(origins, start) - 1
+            yield number, (self.kinds[kind], start - origins[number], end - origins[number])
+
+    def _segments(self, lines: Iterable[tuple[int, str]], batch_tokens: int) -> Iterator[tuple]:
+        """The possible entities by ascending end: end, end of the token before, kind, score and start."""
         # An entity that scores less than this would be better as other tokens, whatever its neighbours.
         least = -2 * np.abs(self.follows).max(initial=0)
-        for length, ends, features in tokens.candidates():
-            scores = self.scores(features)
-            rows, kinds = np.nonzero(scores > least)
-            columns = ends[rows], ends[rows] - length, kinds, scores[rows, kinds]
-            segments += zip(*(column.tolist() for column in columns))
-
+        for pieces in in_batches(lines, batch_tokens):
+            tokens, segments = Tokens([piece.text for piece in pieces]), []
+            places = np.array([(piece.offset, piece.after, piece.until) for piece in pieces])
+            for length, boundaries, features in tokens.candidates():
+                scores = self.scores(features)
+                rows, kinds = np.nonzero(scores > least)
+                first, last = boundaries[rows] - length, boundaries[rows] - 1
+                offset, after, until = places[tokens.line[last]].T
+                starts, ends = offset + tokens.start[first], offset + tokens.end[last]
+                columns = ends, offset + tokens.end[first - 1], kinds, scores[rows, kinds], starts
+                is_own = (after < ends) & (ends <= until)
+                segments += zip(*(column[is_own].tolist() for column in columns))
+            yield from sorted(segments)
+
+    def _best_cut(self, segments: Iterable[tuple]) -> Iterator[tuple[int, int, int]]:
+        """Start, end and kind of the segments that score most together without overlapping, last first."""
         # A path is its score, its last entity and the path before that.
         ends, best_so_far, ending_at = [-1], [(0.0, None, None)], {}
-        for end, start, kind, score in sorted(segments):
-            before = best_so_far[bisect_left(ends, start) - 1]
+        for end, end_before, kind, score, start in segments:
+            before = best_so_far[bisect_left(ends, end_before) - 1]
             total = before[0]
-            for adjacent in ending_at.get(start, ()):
+            for adjacent in ending_at.get(end_before, ()):
                 if (joined := adjacent[0] + float(self.follows[adjacent[1][2], kind])) > total:
                     total, before = joined, adjacent
             path = total + score, (start, end, kind), before
             ending_at.setdefault(end, []).append(path)
+            if len(ending_at) > MAX_TOKENS + 1:
+                del ending_at[min(ending_at)]
             if path[0] > best_so_far[-1][0]:
                 ends.append(end)
                 best_so_far.append(path)
 
         _, entity, before = best_so_far[-1]
         while entity:
-            start, end, kind = entity
-            yield int(tokens.line[start]), (self.kinds[kind], int(tokens.start[start]), int(tokens.end[end - 1]))
+            yield entity
             _, entity, before = before
 
 

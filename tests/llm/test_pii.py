@@ -1,6 +1,7 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -110,6 +111,29 @@ def test_skipping_the_text_far_from_anchors_changes_nothing():
     assert found == {span for _, span in default_model().decode([text])} and len(parts) > 100
 
 
+@pytest.mark.parametrize("batch_tokens", [1, 50, 700])
+def test_a_line_is_decoded_alike_in_any_batches(batch_tokens):
+    lines = [line for line, _ in generated_examples(60, seed=3)]
+    texts = [" ".join(lines), "", " " * 900, f"  {''.join(lines[:25])}  ", *lines[:5]]
+    # The random model puts entities side by side everywhere, so also across every seam.
+    for model in (default_model(), random_model(0)):
+        at_once = list(model.decode(texts, batch_tokens=10**6))
+        assert list(model.decode(texts, batch_tokens=batch_tokens)) == at_once and len(at_once) > 30
+
+
+def test_a_long_table_of_numbers_takes_no_more_memory_than_a_short_one():
+    def peak_bytes(n_numbers):
+        model, text = default_model(), " | ".join(str(n % 97) for n in range(n_numbers))
+        tracemalloc.start()
+        try:
+            list(model.decode([text], anchored_lines, batch_tokens=1000))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(5000) < 1.5 * peak_bytes(1000)
+
+
 def test_masking_adds_to_the_strict_matches_and_spares_lookalikes(frame):
     changed = {
         "😀 mail ann.lee@post.example.com.": "😀 mail <EMAIL>.",
