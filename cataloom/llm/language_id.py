@@ -8,7 +8,7 @@ scores honest probabilities (Guo et al., ICML 2017). Predicting needs no shuffle
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from zlib import crc32
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cataloom.functions.sql import named
 from cataloom.llm.frames import with_fields
+from cataloom.llm.packed import begins_run
 from cataloom.llm.texts import portions, read_texts, utf8
 from cataloom.session import send_code_with_tasks
 from cataloom.workspace import materialize
@@ -27,8 +28,11 @@ UNDETERMINED = "und"
 _LONGEST_NGRAM = 3
 _FEATURE_BITS = 18
 _N_FEATURES = 1 << _FEATURE_BITS
+_LETTER = regex.compile(r"\p{L}")
 _IN_WORD = regex.compile(r"[\p{L}\p{M}]")
 _SPACE = ord(" ")
+# A character takes some 50 bytes while its n-grams are counted, so only this many are held at a time.
+_SLICE_CHARS = 1 << 20
 _EXCERPT_CHARS = (8, 16, 32, 64, 128)
 _CALIBRATE_ON_ONE_IN = 5
 _LEAST_STEPS = 4_000
@@ -111,32 +115,50 @@ def _decoded(texts: list[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
 
-def _ngram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and count of each distinct n-gram, by text. Texts without a letter have none.
+def _ngram_counts(texts: list[str], slice_chars: int = _SLICE_CHARS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, feature and count of each distinct n-gram, by text. Texts without a letter have none."""
 
-    Letters are lower-cased, and all that lies between words counts as one space.
-    """
-    points = np.frombuffer(f" {'  '.join(texts)} ".encode("utf-32-le"), np.uint32)
-    present = np.bincount(points)
-    folded, is_letter = np.full(len(present), _SPACE, np.uint32), np.zeros(len(present), bool)
-    for char in filter(_IN_WORD.match, map(chr, np.flatnonzero(present))):
-        folded[ord(char)], is_letter[ord(char)] = ord(char.lower()[0]), char.isalpha()
-    lengths = np.array([len(text) + 2 for text in texts])
-    origins, chars = np.cumsum(lengths) - lengths, folded[points]
-    stays = np.r_[True, (chars[1:] != _SPACE) | (chars[:-1] != _SPACE)]
-    stays[origins] = True
-    stays &= np.repeat(np.logical_or.reduceat(is_letter[points], origins), lengths)
+    def added(earlier: tuple, later: tuple) -> tuple:
+        keys, places = np.unique(np.r_[earlier[0], later[0]], return_inverse=True)
+        return keys, np.bincount(places, np.r_[earlier[1], later[1]]).astype(np.int64)
+
+    keys, counts = reduce(added, (np.unique(keys, return_counts=True) for keys in _ngram_keys(texts, slice_chars)))
+    return (keys >> _FEATURE_BITS).astype(np.int32), (keys % _N_FEATURES).astype(np.int32), counts
+
+
+def _ngram_keys(texts: list[str], slice_chars: int) -> Iterator[np.ndarray]:
+    """Slice by slice, one number per n-gram: its text above its feature. All that lies between words is one space."""
     # Short keys sort twice as fast.
     key_type = np.uint32 if len(texts) * _N_FEATURES <= 1 << 32 else np.uint64
-    chars, text_bits = chars[stays], np.repeat(np.arange(len(texts), dtype=key_type) << _FEATURE_BITS, lengths)[stays]
-
-    keys, hashes = [], np.zeros(len(chars) + 1, np.uint32)
-    for before in range(_LONGEST_NGRAM):
-        hashes = ((hashes ^ hashes >> 15)[:-1] + chars[before:]) * np.uint32(0x9E3779B1)
-        in_one_text = text_bits[before:] == text_bits[: len(hashes)]
-        keys.append((text_bits[before:] | hashes >> 32 - _FEATURE_BITS)[in_one_text])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return (keys >> _FEATURE_BITS).astype(np.int32), (keys % _N_FEATURES).astype(np.int32), counts
+    numbers = [number for number, text in enumerate(texts) if _LETTER.search(text)]
+    joined = "".join(f" {texts[number]} " for number in numbers)
+    bounds = np.cumsum([0, *(len(texts[number]) + 2 for number in numbers)])
+    chars, text_bits = np.zeros(0, np.uint32), np.zeros(0, key_type)
+    for start in range(0, max(len(joined), 1), slice_chars):
+        n_carried, lengths = len(chars), np.diff(bounds.clip(start, start + slice_chars))
+        chars = np.r_[chars, _folded(joined[start : start + slice_chars])]
+        text_bits = np.r_[text_bits, np.repeat(np.array(numbers, key_type) << _FEATURE_BITS, lengths)]
+        stays = (chars != _SPACE) | begins_run(chars) | begins_run(text_bits)
+        chars, text_bits = chars[stays], text_bits[stays]
+
+        keys, hashes = [], np.zeros(len(chars) + 1, np.uint32)
+        for before in range(_LONGEST_NGRAM):
+            hashes = ((hashes ^ hashes >> 15)[:-1] + chars[before:]) * np.uint32(0x9E3779B1)
+            is_new = text_bits[before:] == text_bits[: len(hashes)]
+            is_new[: max(n_carried - before, 0)] = False
+            keys.append((text_bits[before:] | hashes >> 32 - _FEATURE_BITS)[is_new])
+        yield np.concatenate(keys)
+        chars, text_bits = chars[1 - _LONGEST_NGRAM :], text_bits[1 - _LONGEST_NGRAM :]
+
+
+def _folded(text: str) -> np.ndarray:
+    """The code points, with letters lower-cased and a space for all that is neither letter nor mark."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    present = np.bincount(points)
+    folded = np.full(len(present), _SPACE, np.uint32)
+    for char in filter(_IN_WORD.match, map(chr, np.flatnonzero(present))):
+        folded[ord(char)] = ord(char.lower()[0])
+    return folded[points]
 
 
 def _tf_idf(texts: list[str], idf: np.ndarray) -> tuple[np.ndarray, ...]:
