@@ -98,7 +98,7 @@ class _Split:
         return zlib.decompress(stored, GZIP) if self._is_gzip else stored
 
     def _read(self, offset: int, n_bytes: int) -> bytes:
-        if min(offset + n_bytes, self.size) <= self.start + len(self._held):
+        if self.start <= offset and min(offset + n_bytes, self.size) <= self.start + len(self._held):
             return self._held[offset - self.start : offset - self.start + n_bytes]
         return self._source.read_at(n_bytes, offset) if offset < self.size else b""
 
@@ -108,10 +108,15 @@ class _Split:
             yield piece
             offset, n_bytes = offset + len(piece), min(2 * n_bytes, 16 * _PIECE_BYTES)
 
+    def _follows_blank_line(self, offset: int) -> bool:
+        return offset >= len(_BLANK_LINE) and self._read(offset - len(_BLANK_LINE), len(_BLANK_LINE)) == _BLANK_LINE
+
     def _end_of_record(self, offset: int) -> int | None:
+        """A record follows the blank line that closes another, so no header is searched past the next candidate."""
+        if offset and not self._follows_blank_line(offset):
+            return None
         n_bytes = _stated_size(self._pieces(offset))
-        is_closed = n_bytes and self._read(offset + n_bytes - len(_BLANK_LINE), len(_BLANK_LINE)) == _BLANK_LINE
-        return offset + n_bytes if is_closed else None
+        return offset + n_bytes if n_bytes and self._follows_blank_line(offset + n_bytes) else None
 
     def _end_of_member(self, offset: int) -> int | None:
         """A gzip member counts if its checksum holds and it has exactly one record."""

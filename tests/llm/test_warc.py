@@ -4,10 +4,12 @@ from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 
 from cataloom.llm.queries import warc_round_trip
 from cataloom.llm.warc import read_archives, resolve_payloads, write_archives
+from cataloom.llm.warc_chain import _Split
 from tests.support.frames import assert_rows
 
 PAGES = "page_id bigint, url string, html string, payload int"
@@ -65,6 +67,18 @@ def test_only_records_on_the_chain_from_the_start_count(spark, tmp_path):
     assert_rows(found, [*expected, ("unreadable", None)])
 
 
+def test_version_lines_within_a_payload_are_not_searched_to_its_end():
+    # Made up to stall a reader: each of these lines would begin a header that runs to the end of the payload.
+    hostile = record(b"WARC/1.1\r\n" * 3000 + record(b"decoy"))
+    stored = hostile + record(b"next")
+    # The second record begins one byte into its split, so the blank line before it lies in both.
+    places = ({"file": "a.warc", "size": len(stored), "split": number} for number in (0, 1))
+    found = [list(_Split(pa.BufferReader(stored), place, len(hostile) - 1).candidates()) for place in places]
+    # Only the first of those lines follows a blank line. It is a candidate, for the chain to reject.
+    first_line = hostile.index(b"WARC/1.1"), len(hostile) - 4
+    assert found == [[(0, len(hostile)), first_line], [(len(hostile), len(stored))]]
+
+
 def test_an_empty_table(spark, frame, tmp_path):
     assert write_archives(frame([], PAGES), str(tmp_path / "none")) == 0
     assert_rows(resolve_payloads(read_archives(spark, str(tmp_path / "none"))), [])
