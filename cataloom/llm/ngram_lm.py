@@ -5,8 +5,9 @@
 3. Each partition sums those counts into its part of the count table and joins the n-grams to it.
 4. The joined counts return to their blocks, where each word backs off and each document is summed.
 
-The relations are packed (see ``packed``). However common an n-gram is, a block sends it once.
-N-grams are told apart by 64-bit hashes, and none is pruned.
+The relations are packed (see ``packed``). However common an n-gram is, a block sends it once, and so does
+each partition that it passes on the way to the count table. N-grams are told apart by 64-bit hashes, and
+none is pruned.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,10 @@ from cataloom.llm.texts import AT_ASCII_PUNCTUATION, Words, portions, utf8
 from cataloom.session import send_code_with_tasks
 from cataloom.workspace import materialize
 
-# A block's id holds the number of the task that made it, above this many bits for its number within that task.
+# A saved block's id holds the number of the task that made it, above this many bits for its number within that task.
 _SERIAL_BITS = 33
+_NGRAMS = f"{packed.SCHEMA}, block bigint, n bigint, scored boolean"
+_COUNTS = "block bigint, n bigint, partition int, counts binary"
 
 
 def score_documents(
@@ -37,6 +40,7 @@ def score_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = 12 << 20,
+    fan_out: int = packed.FAN_OUT,
 ) -> DataFrame:
     """For each row of ``docs``: its id, ``n_words``, ``n_backed_off``, ``log10_score`` and ``perplexity``.
 
@@ -48,6 +52,8 @@ def score_documents(
     The counts cover all of ``corpus``. Without one, each row is scored by all the other rows of ``docs``, so
     a text cannot vouch for itself, but a repeated row does for its twin. A null or wordless text has
     score 0 and no perplexity. Ids are only carried along, and may be null or repeated.
+
+    ``block_bytes`` and ``fan_out`` shape the shuffles, and change no score.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1.")
@@ -71,32 +77,54 @@ def score_documents(
         "coalesce(sum(n_words) FILTER (WHERE counted), 0)",
     ).first()
 
-    n_partitions = packed.partitions_for(spark, order * n_words)
-    ngrams = blocks.drop("ids").mapInArrow(
-        partial(_explode_ngrams, order, n_partitions), f"{packed.SCHEMA}, block bigint, n bigint, scored boolean"
-    )
-    counts = packed.by_partition(ngrams, n_partitions).applyInArrow(
-        _join_to_count_table, "block bigint, n bigint, partition int, counts binary"
-    )
+    # Every task's first block, then every task's second, and so on, so that the numbers have few gaps.
+    turn = f"pmod(block, {1 << _SERIAL_BITS}) * {n_makers} + shiftright(block, {_SERIAL_BITS})"
+    blocks = blocks.withColumn("block", F.expr(turn))
+
+    hops = packed.route(spark, order * n_words, fan_out)
+    counts = _corpus_counts(blocks.drop("ids").mapInArrow(partial(_explode_ngrams, order, hops[0]), _NGRAMS), hops)
 
     def sum_documents(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _sum_documents(block, block_counts, order, backoff, n_counted)
 
-    scored, counts = (_by_block(rows, n_blocks, n_makers) for rows in (blocks.where("scored"), counts))
+    n_tasks = min(max(1, 2 * n_blocks), packed.most_tasks(spark, fan_out))
+    scored, counts = (_by_block(rows, n_tasks) for rows in (blocks.where("scored"), counts))
     schema = f"id {id_type}, n_words bigint, n_backed_off bigint, log10_score double"
     sums = scored.cogroup(counts).applyInArrow(sum_documents, schema)
     perplexity = F.expr("pow(10, -log10_score / nullif(n_words, 0))")
     return sums.withColumn("perplexity", perplexity).withColumnRenamed("id", id_column)
 
 
-def _by_block(rows: DataFrame, n_blocks: int, n_makers: int) -> GroupedData:
-    """Deal the blocks out to tasks in turn, since hashing would pile up more on one task the more there are.
+def _corpus_counts(ngrams: DataFrame, hops: list[packed.Hop]) -> DataFrame:
+    """For each scored row of ``ngrams``, the counts of its n-grams in the whole corpus, in their order.
 
-    No two share a task unless one of the ``n_makers`` tasks that made them made over twice its share.
+    A partition before the last hop sums what it received, asks for the rest as a block would, and passes the
+    answers back.
     """
-    n_tasks = max(1, 2 * n_blocks)
-    turn = f"pmod(block, {1 << _SERIAL_BITS}) * {n_makers} + shiftright(block, {_SERIAL_BITS})"
-    dealt = rows.withColumn("task", F.expr(f"int(pmod({turn}, {n_tasks}))"))
+    hop, *further = hops
+    received = packed.by_partition(ngrams, hop)
+
+    def answer(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        return table.joined(table.counts)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        return pa.table(_ngram_rows(table.hashes, table.counts, further[0], rows["partition"][0].as_py()))
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        return _CountTable(rows).joined(_unpacked(answers.sort_by("source")["counts"]))
+
+    if not further:
+        return received.applyInArrow(answer, _COUNTS)
+    answers = _corpus_counts(received.applyInArrow(ask, _NGRAMS), further)
+    answers = answers.selectExpr("int(block) AS partition", "partition AS source", "counts")
+    return received.cogroup(packed.by_partition(answers, hop)).applyInArrow(pass_back, _COUNTS)
+
+
+def _by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Deal the blocks out to tasks in turn, since hashing would pile up more on one task the more there are."""
+    dealt = rows.withColumn("task", F.expr(f"int(pmod(block, {n_tasks}))"))
     return dealt.repartitionById(n_tasks, "task").groupBy("task", "block")
 
 
@@ -142,26 +170,44 @@ def _ngram_hashes(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np
         yield n, ends, hashes[ends]
 
 
-def _explode_ngrams(order: int, n_partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _explode_ngrams(order: int, hop: packed.Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
         for n, _, hashes in _ngram_hashes(block, order):
             distinct, counts = np.unique(hashes, return_counts=True)
-            rows = packed.to_rows(distinct, counts * block["counted"], n_partitions)
-            for name, value in (("block", block["block"]), ("n", n), ("scored", block["scored"])):
-                rows = rows.append_column(name, pa.repeat(value, len(rows)))
-            yield rows
+            yield _ngram_rows(distinct, counts * block["counted"], hop, block["block"], n, block["scored"])
 
 
-def _join_to_count_table(ngrams: pa.Table) -> pa.Table:
-    """Sum one partition of the count table, and give each row the counts of its n-grams, in their order."""
-    hashes, block_counts, row_starts = packed.from_rows(ngrams)
-    by_hash = np.argsort(hashes, kind="stable")
-    is_new = packed.begins_run(hashes[by_hash])
-    count_table = np.add.reduceat(block_counts[by_hash], np.flatnonzero(is_new))
-    joined = np.empty_like(block_counts)
-    joined[by_hash] = count_table[np.cumsum(is_new) - 1]
-    counts = pa.array(map(packed.pack, np.split(joined, row_starts)), pa.binary())
-    return ngrams.select(["block", "n", "partition"]).append_column("counts", counts).filter(ngrams["scored"])
+def _ngram_rows(
+    hashes: np.ndarray, counts: np.ndarray, hop: packed.Hop, block: int, n: int = 0, scored: bool = True
+) -> pa.RecordBatch:
+    rows = packed.to_rows(hashes, counts, hop, block)
+    for name, value in (("block", block), ("n", n), ("scored", scored)):
+        rows = rows.append_column(name, pa.repeat(value, len(rows)))
+    return rows
+
+
+class _CountTable:
+    """The ascending distinct ``hashes`` in the rows of one partition, and their summed ``counts``."""
+
+    def __init__(self, rows: pa.Table):
+        hashes, counts, self._row_starts = packed.from_rows(rows)
+        self._rows, self._by_hash = rows, np.argsort(hashes, kind="stable")
+        hashes = hashes[self._by_hash]
+        self._is_new = packed.begins_run(hashes)
+        self.hashes = hashes[self._is_new]
+        self.counts = np.add.reduceat(counts[self._by_hash], np.flatnonzero(self._is_new))
+
+    def joined(self, totals: np.ndarray) -> pa.Table:
+        """Give each scored row the ``totals``, one per distinct hash, of its own n-grams in their order."""
+        joined = np.empty(len(self._by_hash), totals.dtype)
+        joined[self._by_hash] = totals[np.cumsum(self._is_new) - 1]
+        counts = pa.array(map(packed.pack, np.split(joined, self._row_starts)), pa.binary())
+        answers = self._rows.select(["block", "n", "partition"]).append_column("counts", counts)
+        return answers.filter(self._rows["scored"])
+
+
+def _unpacked(runs: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([packed.unpack(run.as_py()) for run in runs])
 
 
 def _sum_documents(block_row: pa.Table, counts: pa.Table, order: int, backoff: float, n_counted: int) -> pa.Table:
@@ -173,7 +219,7 @@ def _sum_documents(block_row: pa.Table, counts: pa.Table, order: int, backoff: f
     for n, ends, hashes in _ngram_hashes(block, order):
         if not len(ends):
             break
-        totals = np.concatenate([packed.unpack(run.as_py()) for run in counts.filter(pc.field("n") == n)["counts"]])
+        totals = _unpacked(counts.filter(pc.field("n") == n)["counts"])
         seen = _occurrence_counts(hashes, totals, text_of[ends] if block["counted"] else None)
         score[ends] = np.divide(seen, context[ends], out=backoff * score[ends], where=seen > 0)
         backed_off[ends] = seen == 0

@@ -3,9 +3,14 @@
 N-grams and anchors outnumber documents a thousandfold. As Spark rows of their own they would take 28
 bytes each in a shuffle; sorted and packed by column they take about seven. Spark still moves the rows
 and recovers them, and a task sees one partition, whose size does not depend on that of the corpus.
+
+With millions of partitions, a sender would have hardly one key for each. So it cuts its keys into a bounded
+number of ranges, and a route of several hops merges the rows of many senders before it cuts them finer.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +19,34 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 SCHEMA = "partition int, keys binary, values binary"
 KEYS_PER_PARTITION = 1_500_000
+# This leaves a row about 90 keys at least. One hop then serves 2.4e10 keys, and two serve 4e14.
+FAN_OUT = 16_384
+
+
+@dataclass(frozen=True)
+class Hop:
+    """One shuffle. Senders are dealt into lanes, and there is a partition for each range of keys in each lane."""
+
+    n_ranges: int
+    n_lanes: int
+    n_tasks: int
+
+
+def route(spark: SparkSession, n_keys: int, fan_out: int = FAN_OUT) -> list[Hop]:
+    """The fewest hops that bring equal keys together if no sender writes more than ``fan_out`` rows at a time."""
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2.")
+    n_partitions = max(spark.sparkContext.defaultParallelism, -(-n_keys // KEYS_PER_PARTITION))
+    n_hops = next(n for n in count(1) if fan_out**n >= n_partitions)
+    n_cuts = next(n for n in count(1) if n**n_hops >= n_partitions)
+    n_lanes = n_cuts ** (n_hops - 1)
+    n_tasks = n_lanes * min(n_cuts, -(-most_tasks(spark, fan_out) // n_lanes))
+    return [Hop(n_cuts**step, n_cuts ** (n_hops - step), n_tasks) for step in range(1, n_hops + 1)]
 
 
-def partitions_for(spark: SparkSession, n_keys: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, -(-n_keys // KEYS_PER_PARTITION))
+def most_tasks(spark: SparkSession, fan_out: int) -> int:
+    """A stage with more partitions than this gives each task several, which it works through one at a time."""
+    return max(fan_out, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -33,9 +62,12 @@ def unpack(packed: bytes) -> np.ndarray:
     return planes.T.copy().view("<u8").ravel()
 
 
-def to_rows(keys: np.ndarray, values: np.ndarray, n_partitions: int) -> pa.RecordBatch:
-    """One row of ``SCHEMA`` per partition that has any of ``keys``, which must be ascending hashes."""
-    partition = ((keys >> 32) * n_partitions >> 32).astype(np.int32)
+def to_rows(keys: np.ndarray, values: np.ndarray, hop: Hop, sender: int) -> pa.RecordBatch:
+    """One row of ``SCHEMA`` per partition that has any of ``keys``, which must be ascending hashes.
+
+    ``sender`` chooses the lane, so it must be the same for these keys when a task runs again.
+    """
+    partition = ((keys >> 32) * hop.n_ranges >> 32).astype(np.int32) * hop.n_lanes + sender % hop.n_lanes
     cuts = np.flatnonzero(np.diff(partition, prepend=-1, append=-1))
     runs = [slice(start, end) for start, end in pairwise(cuts)]
     return pa.record_batch(
@@ -47,9 +79,24 @@ def to_rows(keys: np.ndarray, values: np.ndarray, n_partitions: int) -> pa.Recor
     )
 
 
-def by_partition(rows: DataFrame, n_partitions: int) -> GroupedData:
-    """Bring the rows of each partition together, in a task of their own."""
-    return rows.repartitionById(n_partitions, "partition").groupBy("partition")
+def by_partition(rows: DataFrame, hop: Hop) -> GroupedData:
+    """Bring the rows of each partition together."""
+    return rows.repartitionById(hop.n_tasks, "partition").groupBy("partition")
+
+
+def delivered(rows: DataFrame, hops: list[Hop]) -> GroupedData:
+    """Take rows that were cut for the first of ``hops`` to the partitions of the last."""
+    hop, *further = hops
+    if not further:
+        return by_partition(rows, hop)
+
+    def cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = pa.Table.from_batches(batches)
+        keys, values, _ = from_rows(received)
+        by_key = np.argsort(keys, kind="stable")
+        yield to_rows(keys[by_key], values[by_key], further[0], received["partition"][0].as_py())
+
+    return delivered(by_partition(rows, hop).applyInArrow(cut_finer, SCHEMA), further)
 
 
 def from_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,24 +98,25 @@ def group_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     return look_up(prints, groups, fingerprint=F.col("fingerprint"))
 
 
-def links(distinct: DataFrame, max_distance: int) -> DataFrame:
+def links(distinct: DataFrame, max_distance: int, fan_out: int = packed.FAN_OUT) -> DataFrame:
     """Every pair ``a``, ``b`` of the distinct values of ``fingerprint`` that differ in at most ``max_distance`` bits.
 
     A fingerprint has about 33 anchors at distance 1, 684 at 2 and 10,611 at 3; more is not practical.
+    ``fan_out`` shapes the ``packed.route`` to the anchors, and changes no link.
     """
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be from 0 to 3.")
     send_code_with_tasks()
     reach = _COVERING_RADIUS + max_distance
     n_anchors = -(-sum(comb(64, n_bits) for n_bits in range(reach + 1)) // 64)
-    n_partitions = packed.partitions_for(distinct.sparkSession, distinct.count() * n_anchors)
-    replicate = partial(_replicate, reach, packed.KEYS_PER_PARTITION // n_anchors, n_partitions)
-    replicas = distinct.repartition(n_partitions, "fingerprint").mapInArrow(replicate, packed.SCHEMA)
+    hops = packed.route(distinct.sparkSession, distinct.count() * n_anchors, fan_out)
+    replicate = partial(_replicate, reach, packed.KEYS_PER_PARTITION // n_anchors, hops[0])
+    replicas = distinct.repartition(hops[0].n_tasks, "fingerprint").mapInArrow(replicate, packed.SCHEMA)
 
     def compare(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _compare_at_anchors(pa.Table.from_batches(rows), max_distance)
 
-    return packed.by_partition(replicas, n_partitions).applyInArrow(compare, "a bigint, b bigint")
+    return packed.delivered(replicas, hops).applyInArrow(compare, "a bigint, b bigint")
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> list[np.ndarray]:
@@ -142,7 +144,7 @@ def _syndromes(numbers: np.ndarray) -> np.ndarray:
     return sum((np.bitwise_count(numbers & check) & 1) << bit for bit, check in enumerate(checks))
 
 
-def _replicate(reach: int, at_once: int, n_partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _replicate(reach: int, at_once: int, hop: packed.Hop, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Pack each fingerprint's anchors as keys, and the bits that it differs from them in as values."""
     steps = flips = np.array([0, *(1 << place for place in range(64))], np.uint64)
     for _ in range(reach - 1):
@@ -156,7 +158,7 @@ def _replicate(reach: int, at_once: int, n_partitions: int, batches: Iterator[pa
             offsets = flips[packed.ranges(first_flip[syndromes], n_flips[syndromes])]
             keys = (np.repeat(prints, n_flips[syndromes]) ^ offsets) * np.uint64(_SCRAMBLE)
             by_key = np.argsort(keys)
-            yield packed.to_rows(keys[by_key], offsets[by_key], n_partitions)
+            yield packed.to_rows(keys[by_key], offsets[by_key], hop, TaskContext.get().partitionId())
 
 
 def _compare_at_anchors(replicas: pa.Table, max_distance: int) -> Iterator[pa.RecordBatch]:

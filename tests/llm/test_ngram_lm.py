@@ -5,7 +5,7 @@ import pytest
 
 from cataloom.llm.ngram_lm import score_documents
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plain_words, prose
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, settings
 
 
 def ngram_counts(texts, order):
@@ -49,6 +49,16 @@ def test_each_row_is_scored_by_all_others_whatever_the_blocks(frame, order):
     assert scores_by_id(scored.select("doc_id", "log10_score").collect()) == pytest.approx(scores_by_id(expected))
 
 
+@pytest.mark.parametrize("has_corpus", [False, True])
+def test_counts_that_travel_over_several_hops_give_the_same_scores(spark, frame, has_corpus):
+    rows = numbered([*ODD_TEXTS, *(f"{prose(seed, 40)} {prose(seed % 3, 8)}" for seed in range(20))])
+    docs, corpus = frame(rows, TEXTS), frame(rows[::2], TEXTS) if has_corpus else None
+    direct = score_documents(docs, corpus).collect()
+    # So few tasks that each works through several partitions and blocks.
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_rows(score_documents(docs, corpus, block_bytes=700, fan_out=2), direct)
+
+
 def test_every_block_is_scored_by_a_task_of_its_own(frame):
     docs = frame([(n, f"{n:02} one two three") for n in range(18)], TEXTS)
     tasks = score_documents(docs, block_bytes=1).selectExpr("spark_partition_id()").collect()

@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from cataloom.llm import simhash
+from cataloom.llm.packed import FAN_OUT
 from cataloom.llm.queries import simhash_groups
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, prose, spaced_words
 from tests.support.frames import assert_rows, settings
@@ -30,15 +31,15 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
-@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
-def test_anchors_find_every_link_once(frame, max_distance):
+@pytest.mark.parametrize(("max_distance", "fan_out"), [*((bits, FAN_OUT) for bits in range(4)), (2, 2), (2, 3)])
+def test_anchors_find_every_link_once(frame, max_distance, fan_out):
     chance, prints = random.Random(max_distance), [0, 1, 1 << 63, (1 << 64) - 1, 0x123456789ABCDEF0]
     for _ in range(400):
         prints.append(chance.choice(prints) ^ 1 << chance.choice([0, 1, 2, 3, 63, chance.randrange(64)]))
     prints = sorted(set(prints))
     expected = [(signed(a), signed(b)) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= max_distance]
     distinct = frame([(signed(bits),) for bits in prints], "fingerprint bigint")
-    assert_rows(simhash.links(distinct, max_distance), expected)
+    assert_rows(simhash.links(distinct, max_distance, fan_out), expected)
 
 
 def test_groups_follow_chains_of_edits(frame):
