@@ -61,9 +61,9 @@ def train(
 ) -> LanguageModel:
     """Learn from the rows whose label is not null. A language is learnt if it has a text with a letter.
 
-    The weights are fitted to at most ``max_rows`` distinct whole texts, in even shares per language but at
-    least one each. Each is also shown as a short excerpt, so that short texts are learnt and calibrated too.
-    The model depends on neither the order nor the partitioning of the rows.
+    The weights are fitted to at most ``max_rows`` distinct whole texts, in even shares per language; more
+    languages than that are an error. Each text is also shown as a short excerpt, so that short texts are learnt
+    and calibrated too. The model depends on neither the order nor the partitioning of the rows.
     """
     send_code_with_tasks()
     rows = labelled.select(F.col(label_column).cast("string").alias("label"), F.col(text_column).alias("text"))
@@ -193,7 +193,9 @@ def _sample(rows: DataFrame, max_rows: int) -> DataFrame:
     drawn = rows.select("label", F.shiftrightunsigned(F.xxhash64("text"), 1).alias("draw"), utf8("text").alias("text"))
     draws = materialize(drawn.select("label", "draw").distinct(), "label-draws")
     sizes = materialize(draws.groupBy("label").agg(*named(n_texts="count(*)")), "label-sizes")
-    share = max(1, max_rows // max(1, sizes.count()))
+    if (n_languages := sizes.count()) > max_rows:
+        raise ValueError(f"max_rows must allow a text for each of the {n_languages} languages.")
+    share = max_rows // max(1, n_languages)
     chosen = (
         draws.join(sizes, "label")
         .where(f"draw / pow(2, 63) * n_texts <= {2 * share + 50}")
