@@ -84,21 +84,23 @@ class Ingest:
         base = materialize(base_records(pending, pages, self.site), "base-records")
         n_records = base.count()
         if n_records:
-            batch_id = max(next_batch_id(self.progress()), max(self._batch_ids(), default=0) + 1)
+            batch_id = max(next_batch_id(self.progress()), (self._last_batch_id() or 0) + 1)
             records = catalog_records(base, enrich_cast(pages, pages, self.site))
             self._publish(save_table(records, self._records_folder(batch_id)), batch_id)
         return n_records
 
     def mark_saved_pages(self) -> None:
         """Finish the newest batch: write whichever of its lines and ledger rows are still missing."""
-        for batch_id in self._batch_ids()[-1:]:
-            marker = f"{self._records_folder(batch_id)}/_MARKED_DONE"
-            if filesystem.exists(self.spark, marker):
-                return
-            records = self.records().where(f"batch_id = {batch_id}")
-            self._publish(records, batch_id)
-            write_progress(pending_pages(productive_pages(records), self.progress()), self.ledger, batch_id)
-            filesystem.touch(self.spark, marker)
+        if (batch_id := self._last_batch_id()) is None:
+            return
+        folder = self._records_folder(batch_id)
+        marker = f"{folder}/_MARKED_DONE"
+        if filesystem.exists(self.spark, marker):
+            return
+        records = self.spark.read.schema(KEYED_RECORD_SCHEMA).parquet(folder)
+        self._publish(records, batch_id)
+        write_progress(pending_pages(productive_pages(records), self.progress()), self.ledger, batch_id)
+        filesystem.touch(self.spark, marker)
 
     def records(self) -> DataFrame:
         """All saved records, with the keys of their cards and their ``batch_id``."""
@@ -112,8 +114,8 @@ class Ingest:
         if not filesystem.is_complete(self.spark, folder):
             jsonl.write_records(records, folder, mode="overwrite")
 
-    def _batch_ids(self) -> list[int]:
-        return filesystem.complete_batches(self.spark, f"{self.output}/records")
+    def _last_batch_id(self) -> int | None:
+        return filesystem.last_complete_batch(self.spark, f"{self.output}/records")
 
     def _records_folder(self, batch_id: int) -> str:
         return filesystem.batch_folder(f"{self.output}/records", batch_id)

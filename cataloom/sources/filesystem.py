@@ -88,6 +88,12 @@ def complete_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
 
 
+def last_complete_batch(spark: SparkSession, root: str) -> int | None:
+    """The greatest of the ``complete_batches``, if any, found without looking into the older folders."""
+    newest_first = sorted((int(name.partition("=")[2]) for name in names_in(spark, root, "batch_id=*")), reverse=True)
+    return next((batch_id for batch_id in newest_first if is_complete(spark, batch_folder(root, batch_id))), None)
+
+
 def make_new_folder(spark: SparkSession, folder: str) -> None:
     if exists(spark, folder):
         raise FileExistsError(folder)
