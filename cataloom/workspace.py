@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from cataloom.functions.sql import named
 from cataloom.sources import filesystem
 
 # The folder for this process's intermediate tables, by shared folder.
@@ -71,6 +72,21 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and what will hold their number ``n_rows`` and the ``aggregates`` once they have been written.
+
+    Write the returned rows as they are. Only the last stage of a job counts a repeated task once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *named(n_rows="count(*)", **aggregates)), observation
+
+
+def materialize_measured(rows: DataFrame, name: str, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize``, with ``n_rows`` and the ``aggregates`` taken during the write instead of by further jobs."""
+    rows, observation = measured(rows, **aggregates)
+    return materialize(rows, name), observation.get
+
+
 def _scratch_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_folders:
