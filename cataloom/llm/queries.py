@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table with its usual settings, as a report with one row per input row."""
+"""Each operator applied to a whole table with its usual settings, as a report."""
 
 import os
 
@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cataloom.functions.sql import named
-from cataloom.llm import decontamination, language_id, mixing, ngram_lm, simhash, token_counts, url_filter, warc
+from cataloom.llm import (
+    decontamination,
+    divergence,
+    language_id,
+    mixing,
+    ngram_lm,
+    simhash,
+    token_counts,
+    url_filter,
+    warc,
+)
+from cataloom.llm.hard_negatives import mine_negatives
 from cataloom.llm.pii.masking import find_personal_data
 from cataloom.llm.pii.patterns import KINDS
 from cataloom.llm.tables import read_benchmark, read_documents, read_pages
+from cataloom.llm.token_files.corpus import read_tokens, write_tokens
 from cataloom.workspace import materialize, scratch_path
 
 # Host, path and verdict.
@@ -23,6 +35,9 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+ANCHOR_SPACING = 100
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,3 +108,24 @@ def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_documents(spark, tables).selectExpr("doc_id", "text", "lang", held_out)
     model = language_id.train(docs.where("NOT held_out"))
     return language_id.predict(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's word use is from that of the others in its language, and the terms that it overuses."""
+    return divergence.audit_sources(read_documents(spark, tables))
+
+
+def token_file_round_trip(
+    spark: SparkSession, tables: str, output: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Write all documents as token ids to the new folder ``output`` or scratch space, and describe what reads back."""
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TRAINING_TOKENIZER)
+    folder = output or scratch_path(spark, "tokens")
+    write_tokens(read_documents(spark, tables), folder, tokenizer, END_OF_DOCUMENT)
+    documents = read_tokens(spark, folder, as_bytes=True)
+    return documents.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id as an anchor: its five nearest rows of the same label, each with five hard negatives."""
+    return mine_negatives(embeddings, is_anchor=F.col("vec_id") % ANCHOR_SPACING == 0)

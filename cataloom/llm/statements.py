@@ -68,3 +68,59 @@ SELECT doc_id, len(w) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items,
        sha256(coalesce(items, '')) AS items_sha256, totals.doc IS NOT NULL AS contaminated
 FROM docs LEFT JOIN totals ON docs.doc = totals.doc
 """
+
+SOURCE_DIVERGENCE_SQL = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS n_in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, n_in_lang, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS MATERIALIZED (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (n + 5)::HUGEINT // sum(n + 5) OVER of_source AS p,
+           1 + 1000000000 * (n_in_lang + 5)::HUGEINT // sum(n_in_lang + 5) OVER of_source AS q
+    FROM counts WINDOW of_source AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, one.source, other.source AS item, sum(abs(one.p - other.p)) AS distance
+    FROM shares AS one JOIN shares AS other USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(distance, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
+TRAINING_TRIPLES_SQL = """
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS MATERIALIZED (
+    SELECT a.row_no, a.vec_id AS anchor_id, b.vec_id AS id, a.label = b.label AS is_alike,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(a.v, b.v)]), 0)::BIGINT AS score
+    FROM vectors AS a JOIN vectors AS b ON a.vec_id % 100 = 0
+), positives AS (
+    SELECT row_no, id AS positive_id, score AS positive_score,
+           row_number() OVER (PARTITION BY row_no ORDER BY score DESC, id) AS place
+    FROM scores WHERE is_alike AND id <> anchor_id QUALIFY place <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY row_no, place ORDER BY score DESC, id)::INTEGER AS rank,
+       id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (row_no)
+WHERE NOT is_alike AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""

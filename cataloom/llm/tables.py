@@ -24,6 +24,11 @@ def read_benchmark(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, "benchmark"))
 
 
+def read_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(table_path(tables, "embeddings"))
+
+
 def _read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
     """The table, shuffled by ``key`` only if it is too small to be read by all cores."""
     rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism

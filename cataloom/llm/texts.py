@@ -60,6 +60,13 @@ def _word_rule(separators: bytes) -> bytes:
 
 AT_WHITESPACE = _word_rule(b" \t\n\v\f\r")
 AT_ASCII_PUNCTUATION = _word_rule(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+AT_ASCII_NON_LETTERS = _word_rule(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
+
+
+def cut_bytes(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``content`` between each two neighbouring ``bounds``, without copying them."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 class Words:
@@ -84,6 +91,11 @@ class Words:
         """Where each word begins in ``joined``, and lastly where a further word would."""
         return np.flatnonzero(np.frombuffer(self.joined, np.uint8) == _SPACE) + 1
 
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place among the distinct words, and those words."""
+        coded = cut_bytes(self.joined, self.starts).dictionary_encode()
+        return coded.indices.to_numpy(), pc.binary_slice(coded.dictionary, 0, -1)
+
     def byte_range(self, text: int, first_word: int, last_word: int) -> tuple[int, int]:
         """Where a run of words begins and ends in the original bytes of its text."""
         start, last_start = self._origins[[first_word, last_word]] - self._text_origins[text]

@@ -9,6 +9,7 @@ CASES = {
     queries.url_verdicts: statements.URL_VERDICTS_SQL,
     queries.backoff_scores: statements.BACKOFF_SCORES_SQL,
     queries.benchmark_overlap: statements.BENCHMARK_OVERLAP_SQL,
+    queries.source_divergence: statements.SOURCE_DIVERGENCE_SQL,
 }
 
 
@@ -16,6 +17,10 @@ def nearly(value):
     return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
+def exact_part(row) -> list[str]:
+    return [str(value) for value in row if not isinstance(value, float)]
+
+
 @pytest.mark.parametrize("folder", ["sample_tables", "odd_corpus"])
 @pytest.mark.parametrize("query", CASES)
 def test_query_agrees_with_its_sql(spark, request, folder, query):
@@ -24,5 +29,5 @@ def test_query_agrees_with_its_sql(spark, request, folder, query):
         for name in ("documents", "pages", "benchmark"):
             database.read_parquet(f"{tables}/{name}.parquet").create_view(name)
         expected = database.sql(CASES[query]).fetchall()
-    found, expected = (sorted(rows, key=lambda row: str(row[0])) for rows in (query(spark, tables).collect(), expected))
+    found, expected = (sorted(rows, key=exact_part) for rows in (query(spark, tables).collect(), expected))
     assert [tuple(row) for row in found] == [tuple(map(nearly, row)) for row in expected]
