@@ -3,6 +3,8 @@
 The rules work on each page's own arrays, so a page is reduced to four fields before any shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,15 @@ def collect_cast(pages: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
     return with_columns(actors, voice_actors="links.text").drop("links")
 
 
-def parse_title_attempts(responses: DataFrame, site: Site = CATALOG_SITE, *also: Extractor) -> DataFrame:
+def parse_title_attempts(
+    responses: DataFrame, site: Site = CATALOG_SITE, *also: Extractor, within: Sequence[str] = ()
+) -> DataFrame:
     """Reduce each response to ``media_type``, ``director``, ``writers`` and ``voice_actors``.
 
-    ``also`` names further extractors to serve from the same parse.
+    ``also`` names further extractors to serve from the same parse, and ``within`` is as in ``parse_attempts``.
     """
     wanted = [extractors.header_type(site), extractors.infobox(site), extractors.links_to_people(site), *also]
-    return collect_cast(pivot_staff(extract_media_type(parse_attempts(responses, wanted)), site), site)
+    return collect_cast(pivot_staff(extract_media_type(parse_attempts(responses, wanted, within)), site), site)
 
 
 def enrich_cast(detail_pages: DataFrame, cast_pages: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:

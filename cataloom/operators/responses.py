@@ -1,6 +1,7 @@
 """Stored HTTP attempts: which one counts for a URL, and what its page says."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from cataloom.functions.extractors import Extractor
 from cataloom.functions.sql import with_columns
+from cataloom.operators.bloom import likely_among
 from cataloom.operators.markup import read_markup
 from cataloom.operators.skew import last_per_key
 
@@ -32,9 +34,9 @@ def decode_bodies(captures: DataFrame) -> DataFrame:
     )
 
 
-def keep_final(attempts: DataFrame) -> DataFrame:
-    """The last attempt at each URL. An earlier success does not make up for a later failure."""
-    return last_per_key(attempts, ["url"], FETCH_ORDER)
+def keep_final(attempts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The last attempt at each URL, ``within`` any further keys. An earlier success does not mend a later failure."""
+    return last_per_key(attempts, ["url", *within], FETCH_ORDER)
 
 
 def final_responses(responses: DataFrame) -> DataFrame:
@@ -49,14 +51,24 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return responses.where(USABLE)
 
 
-def parse_attempts(responses: DataFrame, extractors: Sequence[Extractor]) -> DataFrame:
-    """Replace each body by what ``extractors`` read from it, ready for ``keep_final``.
+def attach_markup(wanted: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each row of ``wanted`` the final response of its ``url``, and drop it unless that is usable.
+
+    A Bloom filter of the wanted URLs drops other responses where they are scanned. The join then runs within the
+    shuffle that picks the final responses, so only the markup of wanted pages moves, and only once.
+    """
+    final = final_responses(likely_among(responses, wanted, "url"))
+    return wanted.hint("merge").join(usable_responses(final), "url")
+
+
+def parse_attempts(responses: DataFrame, extractors: Sequence[Extractor], within: Sequence[str] = ()) -> DataFrame:
+    """Replace each body by what ``extractors`` read from it, ready for ``keep_final`` with the same ``within``.
 
     Pages are parsed where they are scanned, so only the extracted fields are ever shuffled.
     Attempts that a later one in the same batch supersedes are dropped unparsed, so a polled URL
     costs one parse per batch however often it was fetched.
     """
-    return read_markup(_with_usable_body(responses), extractors, thin=_last_attempts_in_batch)
+    return read_markup(_with_usable_body(responses), extractors, thin=partial(_last_attempts, ["url", *within]))
 
 
 def parse_final(responses: DataFrame, *extractors: Extractor) -> DataFrame:
@@ -68,7 +80,7 @@ def _with_usable_body(responses: DataFrame) -> DataFrame:
     return with_columns(responses, html=f"if({USABLE}, coalesce(html, ''), NULL)")
 
 
-def _last_attempts_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _last_attempts(keys: list[str], batch: pa.RecordBatch) -> pa.RecordBatch:
     in_order = pc.sort_indices(batch, [(name, "ascending") for name in FETCH_ORDER])
-    last_rows = dict(zip(batch["url"].take(in_order).to_pylist(), in_order.to_pylist()))
+    last_rows = dict(zip(zip(*batch.select(keys).take(in_order).to_pydict().values()), in_order.to_pylist()))
     return batch.take(pa.array(last_rows.values(), pa.int64()))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.operators import cards, progress
-from cataloom.plans.fetching import USABLE_RESPONSES_SQL, read_responses, usable_responses
+from cataloom.operators.responses import attach_markup
+from cataloom.plans.fetching import USABLE_RESPONSES_SQL, read_responses
 from cataloom.plans.progress import PENDING_PAGES_SQL, page_frontier, pending_pages
 from cataloom.site import NAVIGATION_CARDS
 from cataloom.sources.tables import read_spread
@@ -52,8 +53,7 @@ ATTACH_LIST_PAGES_SQL = f"FROM ({PENDING_PAGES_SQL}) JOIN ({USABLE_RESPONSES_SQL
 
 def attach_list_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The stored markup of every pending page that has a usable response."""
-    # A plain join on the URL runs within the shuffle that picks the final responses, so markup moves once.
-    attached = pending_pages(spark, tables).hint("merge").join(usable_responses(spark, tables), "url")
+    attached = attach_markup(pending_pages(spark, tables), read_responses(spark, tables))
     return attached.select("listing_id", "page", "url", "fetched_at", "html")
 
 

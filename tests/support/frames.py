@@ -42,6 +42,21 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metric(frame, node: str, metric: str) -> int:
+    """Run ``frame``, and sum a metric over the nodes of its plan whose names begin with ``node``."""
+
+    def total(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply(metric).value() if plan.nodeName().startswith(node) else 0
+        return own + sum(total(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,11 +1,13 @@
 """The properties that let the jobs grow: hot keys are split, and markup is never shuffled."""
 
 import re
+from random import Random
 from statistics import median
 
 import pytest
 
 from cataloom.functions import extractors
+from cataloom.operators.bloom import likely_among
 from cataloom.operators.ordering import (
     group_total,
     last_before,
@@ -18,7 +20,8 @@ from cataloom.operators.ordering import (
 from cataloom.operators.skew import lookup
 from cataloom.plans import dataset, fetching, list_pages, quality, title_pages
 from cataloom.site import RANKED_CARDS
-from tests.support.frames import assert_rows, executed_plan, settings
+from tests.support.frames import assert_rows, executed_plan, plan_metric, settings
+from tests.support.inputs import add_file, listing, response, write_tables
 
 
 @pytest.mark.parametrize("slice_by", [None, "id DIV 70"])
@@ -99,6 +102,32 @@ def test_attached_markup_is_shuffled_once(spark, sample_tables):
     assert sum(bool(re.match(r"\s*\(\d+\) Exchange\nInput.*(html|valueWithExtremum)", step)) for step in steps) == 1
 
 
+def test_the_markup_shuffled_follows_the_pending_pages_and_not_the_archive(spark, tmp_path):
+    random = Random(0)
+
+    def fetched(paths) -> list[tuple]:
+        return [response(random.getrandbits(60), path, random.randbytes(2000).hex()) for path in paths]
+
+    def bytes_shuffled(n_pending: int) -> int:
+        attached = list_pages.attach_list_pages(spark, tables)
+        assert attached.count() == n_pending
+        return plan_metric(attached, "Exchange", "dataSize")
+
+    tables = write_tables(tmp_path, listings=[listing(1, 100)], responses=fetched(f"/a?page={n}" for n in range(101)))
+    alone = bytes_shuffled(100)
+    add_file(tmp_path, "responses", fetched(f"/subject/{number}" for number in range(3000)))
+    assert bytes_shuffled(100) < 1.05 * alone
+    add_file(tmp_path, "progress", [(1, page, 1) for page in range(91)])
+    assert bytes_shuffled(10) < 0.15 * alone
+
+
+@pytest.mark.parametrize(("max_words", "most_others"), [(1, 19_000), (200, 400), (1 << 21, 2)])
+def test_a_bloom_filter_of_any_size_keeps_every_needed_row(spark, max_words, most_others):
+    passed = likely_among(spark.range(20_000), spark.range(0, 20_000, 20), "id", max_words)
+    needed, others = passed.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)").first()
+    assert needed == 1000 and others <= most_others
+
+
 def test_only_entities_that_could_spell_an_id_have_a_page_parsed(spark):
     cases = [("it&#39;s &#980;", False), ("<ul id=&#098;rowserItemList>", True), ("<ul id=browserItem&#X4C;ist>", True)]
     pages = spark.createDataFrame(cases, "html string, wanted boolean")
