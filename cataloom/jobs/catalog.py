@@ -10,6 +10,7 @@ from cataloom.operators.records import LINE_KEY, LINE_SLICE
 from cataloom.record import CARD_KEY, PAGE_KEY
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import jsonl
+from cataloom.sources.publishing import staged
 from cataloom.sources.tables import save_table
 from cataloom.workspace import materialize
 
@@ -21,15 +22,16 @@ def save_catalog(listings: DataFrame, responses: DataFrame, output: str, site: S
     """Build every listing's records and return them with the keys of their cards.
 
     Writes, under ``output``: ``dataset`` (JSON Lines), ``records`` (the same with their keys),
-    ``card_rejects`` and ``page_yield``.
+    ``card_rejects`` and ``page_yield``. They replace earlier ones only once all four are written.
     """
     wanted, pages = page_frontier(listings), parse_site(responses, site)
-    records = save_table(build_catalog(wanted, pages, site), f"{output}/records")
-    jsonl.write_records(records, f"{output}/dataset", mode="overwrite")
-    wanted_cards = cards.extract_cards(cards.attach_list_pages(wanted, pages), *PAGE_KEY)
-    save_table(cards.card_rejects(wanted_cards), f"{output}/card_rejects")
-    save_table(cards.page_yield(wanted, pages), f"{output}/page_yield")
-    return records
+    with staged(listings.sparkSession, output) as stage:
+        records = save_table(build_catalog(wanted, pages, site), f"{stage}/records")
+        jsonl.write_records(records, f"{stage}/dataset")
+        wanted_cards = cards.extract_cards(cards.attach_list_pages(wanted, pages), *PAGE_KEY)
+        save_table(cards.card_rejects(wanted_cards), f"{stage}/card_rejects")
+        save_table(cards.page_yield(wanted, pages), f"{stage}/page_yield")
+    return listings.sparkSession.read.schema(records.schema).parquet(f"{output}/records")
 
 
 def export_in_order(records: DataFrame, path: str) -> DataFrame:

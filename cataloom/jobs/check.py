@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.functions.text import matches
 from cataloom.jobs.ingest import Ingest
+from cataloom.jobs.pages import Responses
 from cataloom.operators.quality import check_lines, quality_counts, quality_report
 from cataloom.operators.records import LINE_KEY, jsonl_rejects
 from cataloom.sources import filesystem, jsonl
@@ -23,7 +24,7 @@ def check_dataset(spark: SparkSession, dataset: DataFrame | str, output: str) ->
     return save_report(quality_report(checked), f"{output}/report")
 
 
-def crawl_and_check(ingest: Ingest, listings: DataFrame, responses: DataFrame, existing: DataFrame) -> DataFrame:
+def crawl_and_check(ingest: Ingest, listings: DataFrame, responses: Responses, existing: DataFrame) -> DataFrame:
     """Resume the crawl into the ``existing`` lines, and return the quality counts before and after.
 
     The lines are kept in ``earlier`` within the ingest's dataset folder, and the counts are

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 
 from cataloom.jobs.ingest import Ingest
+from cataloom.jobs.pages import Responses
 from cataloom.jobs.titles import compact_dataset
 from cataloom.operators.cleaning import IS_IDENTIFIED, clean_records, cleaning_report, distinct_records
 from cataloom.operators.records import jsonl_rejects, parse_lines, with_fingerprint, with_raw_rejects
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import csv, jsonl
+from cataloom.sources.publishing import staged
 from cataloom.sources.tables import save_table
+from cataloom.workspace import measured
 
 
 def clean_dataset(lines: DataFrame, output: str, site: Site = CATALOG_SITE, keep_variants: bool = False) -> DataFrame:
@@ -18,21 +21,24 @@ def clean_dataset(lines: DataFrame, output: str, site: Site = CATALOG_SITE, keep
     ``keep_variants``, only records that were saved equal are copies, and nothing else goes.
 
     Writes, under ``output``: ``jsonl``, ``csv``, ``records`` (the returned rows), ``quarantine``
-    (the lines that do not load) and ``report`` (JSON that accounts for every line).
+    (the lines that do not load) and ``report`` (JSON that accounts for every line). They replace
+    earlier ones only once all five are written.
     """
     parsed, also_by, worth_keeping = with_raw_rejects(parse_lines(lines)), [], IS_IDENTIFIED
     if keep_variants:
         parsed, also_by, worth_keeping = with_fingerprint(parsed), ["fingerprint"], "loads"
     cleaned = clean_records(parsed, site)
-    kept = save_table(distinct_records(cleaned, also_by, worth_keeping), f"{output}/records")
-    jsonl.write_records(kept, f"{output}/jsonl", mode="overwrite")
-    csv.write_records(kept, f"{output}/csv", mode="overwrite")
-    save_table(jsonl_rejects(cleaned), f"{output}/quarantine")
-    cleaning_report(cleaned, kept.count(), worth_keeping).write.json(f"{output}/report", mode="overwrite")
-    return kept
+    with staged(lines.sparkSession, output) as stage:
+        kept, written = measured(distinct_records(cleaned, also_by, worth_keeping))
+        kept = save_table(kept, f"{stage}/records")
+        jsonl.write_records(kept, f"{stage}/jsonl")
+        csv.write_records(kept, f"{stage}/csv")
+        save_table(jsonl_rejects(cleaned), f"{stage}/quarantine")
+        cleaning_report(cleaned, written.get["n_rows"], worth_keeping).write.json(f"{stage}/report")
+    return lines.sparkSession.read.schema(kept.schema).parquet(f"{output}/records")
 
 
-def crawl_and_clean(ingest: Ingest, listings: DataFrame, responses: DataFrame) -> DataFrame:
+def crawl_and_clean(ingest: Ingest, listings: DataFrame, responses: Responses) -> DataFrame:
     """Run the ingest, and make ``cleaned`` and the title table ``titles`` under its output from the files it wrote.
 
     Returns the cleaned CSV as read back, with the number of titles as ``n_titles``.

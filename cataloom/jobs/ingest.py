@@ -1,36 +1,57 @@
 """The resumable ingest: save the records of pending pages, then mark those pages done."""
 
 import logging
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.functions import extractors
+from cataloom.jobs.pages import Responses, parsed_pages
 from cataloom.operators.cards import base_records
 from cataloom.operators.catalog import catalog_records
-from cataloom.operators.details import enrich_cast
-from cataloom.operators.progress import page_frontier, pending_pages, productive_pages
+from cataloom.operators.page_ranges import find_gaps, pages_in
+from cataloom.operators.progress import pending_pages, productive_pages
 from cataloom.record import KEYED_RECORD_SCHEMA
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import filesystem, jsonl
-from cataloom.sources.ledger import next_batch_id, read_progress, write_progress
+from cataloom.sources.ledger import done_ranges, next_batch_id, read_progress, write_progress
+from cataloom.sources.publishing import claiming
 from cataloom.sources.tables import read_batches, save_table
-from cataloom.streaming.pages import parsed_pages
-from cataloom.workspace import materialize
+from cataloom.workspace import materialize_measured, measured
 
 logger = logging.getLogger(__name__)
 
+_PAGES_PER_TASK = 1_000_000
+
+
+class OverlappingRunError(RuntimeError):
+    """Another run saved a batch after this one had chosen its pages. This one saved nothing, and may be repeated."""
+
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one run did. ``left_pending`` holds the pages that still gave no record."""
+    """What one run did. ``batch_id`` is None if it saved nothing, and ``left_pending`` holds the pages still to do."""
 
+    batch_id: int | None
     n_skipped: int
+    n_completed: int
     n_records: int
     n_left_pending: int
     left_pending: DataFrame
 
 
+@dataclass(frozen=True)
+class Pending:
+    """The wanted ``pages`` that were not among the ``done`` ranges while ``after_batch`` was the newest batch."""
+
+    pages: DataFrame
+    n_pages: int
+    n_skipped: int
+    done: DataFrame
+    after_batch: int | None
+
+
 @dataclass(frozen=True)
 class Ingest:
     """Appends catalog records under ``output`` and keeps the done pages in ``ledger``.
@@ -38,7 +59,10 @@ class Ingest:
     A batch is saved in three steps: its records with their page keys in ``records/batch_id=N``,
     the same as JSON Lines in ``dataset/batch_id=N``, and its pages in the ledger. Once the first
     step is complete the others follow from it, so a run that finds a half-saved batch finishes it
-    and neither loses nor doubles a page. There must be one writer at a time.
+    and neither loses nor doubles a page.
+
+    The first step also claims the id. Of runs on one ``output`` that overlap, the first to get there wins, and the
+    others raise ``OverlappingRunError``.
     """
 
     spark: SparkSession
@@ -51,56 +75,56 @@ class Ingest:
         """The folder of JSON Lines files."""
         return f"{self.output}/dataset"
 
-    def run(self, listings: DataFrame, responses: DataFrame) -> IngestReport:
+    def run(self, listings: DataFrame, responses: Responses) -> IngestReport:
         """Ingest every pending page that gives a record, and save the rest in ``left_pending``.
 
-        Give ``responses`` as a stream of files, and each file is parsed only once, into ``pages``. Every run
-        is then a join against that table, whatever the number of pending pages.
+        Pending pages are judged by today's responses and ``site``; done pages never change. Give ``responses`` as the
+        location of their files, and a file is parsed again only if it or the site has changed.
         """
-        filesystem.make_folder(self.spark, self.dataset)
-        self.mark_saved_pages()
         pending = self.pending(listings)
-        n_records = self.save_records(pending, responses)
-        self.mark_saved_pages()
-
-        n_wanted = listings.selectExpr("coalesce(sum(greatest(total_pages, 0)), 0)").first()[0]
-        left = save_table(pending_pages(pending, self.progress()), f"{self.output}/left_pending")
-        report = IngestReport(n_wanted - pending.count(), n_records, left.count(), left)
-        logger.info(
-            "Skipped %d done pages, saved %d records, left %d pages pending",
-            report.n_skipped,
-            report.n_records,
-            report.n_left_pending,
-        )
-        return report
-
-    def pending(self, listings: DataFrame) -> DataFrame:
-        """The wanted pages that the ledger does not hold at this moment."""
-        return materialize(pending_pages(page_frontier(listings), self.progress()), "pending")
-
-    def save_records(self, pending: DataFrame, responses: DataFrame) -> int:
-        """Save the records of ``pending`` pages as a new batch, if there are any, and count them."""
-        pages = parsed_pages(responses, f"{self.output}/pages", self.site, extractors.cards(self.site.cards))
-        base = materialize(base_records(pending, pages, self.site), "base-records")
-        n_records = base.count()
-        if n_records:
-            batch_id = max(next_batch_id(self.progress()), (self._last_batch_id() or 0) + 1)
-            records = catalog_records(base, enrich_cast(pages, pages, self.site))
-            self._publish(save_table(records, self._records_folder(batch_id)), batch_id)
-        return n_records
-
-    def mark_saved_pages(self) -> None:
-        """Finish the newest batch: write whichever of its lines and ledger rows are still missing."""
-        if (batch_id := self._last_batch_id()) is None:
-            return
-        folder = self._records_folder(batch_id)
-        marker = f"{folder}/_MARKED_DONE"
-        if filesystem.exists(self.spark, marker):
-            return
-        records = self.spark.read.schema(KEYED_RECORD_SCHEMA).parquet(folder)
-        self._publish(records, batch_id)
-        write_progress(pending_pages(productive_pages(records), self.progress()), self.ledger, batch_id)
-        filesystem.touch(self.spark, marker)
+        batch_id, n_records = self.save_records(pending, responses)
+        left = pending.pages
+        if batch_id is not None:
+            completed = productive_pages(self._batch(batch_id))
+            self._mark_done(completed, batch_id)
+            left = pending_pages(left, completed)
+
+        left, written = measured(left)
+        left, n_left = save_table(left, f"{self.output}/left_pending"), written.get["n_rows"]
+        counts = pending.n_skipped, pending.n_pages - n_left, n_records, n_left
+        logger.info("Skipped %d done pages, completed %d with %d records, left %d pending", *counts)
+        return IngestReport(batch_id, *counts, left)
+
+    def pending(self, listings: DataFrame) -> Pending:
+        """Finish a half-saved batch, if there is one, and find the wanted pages that the ledger then lacks."""
+        filesystem.make_folder(self.spark, self.dataset)
+        if (newest := self._last_batch_id()) is not None:
+            self._finish(newest)
+        done = done_ranges(self.spark, self.ledger, f"{self.output}/done_ranges")
+        sums = {name: f"coalesce(sum({name}), 0)" for name in ("n_wanted", "n_pending")}
+        gaps, sums = materialize_measured(find_gaps(listings, done), "gaps", **sums)
+        if n_further_tasks := sums["n_pending"] // _PAGES_PER_TASK:
+            gaps = gaps.repartition(n_further_tasks + 1, "listing_id", "block")
+        return Pending(pages_in(gaps), sums["n_pending"], sums["n_wanted"] - sums["n_pending"], done, newest)
+
+    def save_records(self, pending: Pending, responses: Responses) -> tuple[int | None, int]:
+        """Save the records of ``pending`` pages as a new batch, if there are any. Returns its id and their number."""
+        site = self.site
+        pages = parsed_pages(self.spark, responses, f"{self.output}/pages", site, extractors.cards(site.cards))
+        base, written = materialize_measured(base_records(pending.pages, pages.at(pending.pages), site), "base-records")
+        if not written["n_rows"]:
+            return None, 0
+        batch_id = max(next_batch_id(pending.done), (pending.after_batch or 0) + 1)
+        overtaken = OverlappingRunError(f"Another run has saved records in {self.output} since this one began.")
+        try:
+            with claiming(self.spark, self._records_folder(batch_id)) as folder:
+                filesystem.writer(catalog_records(base, pages.details(base))).parquet(folder)
+                if self._last_batch_id() != pending.after_batch:
+                    raise overtaken
+        except FileExistsError as error:
+            raise overtaken from error
+        self._publish(batch_id)
+        return batch_id, written["n_rows"]
 
     def records(self) -> DataFrame:
         """All saved records, with the keys of their cards and their ``batch_id``."""
@@ -109,13 +133,32 @@ class Ingest:
     def progress(self) -> DataFrame:
         return read_progress(self.spark, self.ledger)
 
-    def _publish(self, records: DataFrame, batch_id: int) -> None:
+    def _finish(self, batch_id: int) -> None:
+        """Write whichever of a batch's lines and ledger rows are still missing."""
+        if not filesystem.exists(self.spark, self._done_marker(batch_id)):
+            self._publish(batch_id)
+            marked = self.progress().where(f"batch_id = {batch_id}")
+            self._mark_done(pending_pages(productive_pages(self._batch(batch_id)), marked), batch_id)
+
+    def _publish(self, batch_id: int) -> None:
         folder = filesystem.batch_folder(self.dataset, batch_id)
-        if not filesystem.is_complete(self.spark, folder):
-            jsonl.write_records(records, folder, mode="overwrite")
+        if not filesystem.exists(self.spark, folder):
+            # A run that starts just now may finish this batch too, with the same lines.
+            with suppress(FileExistsError), claiming(self.spark, folder) as unpublished:
+                jsonl.write_records(self._batch(batch_id), unpublished)
+
+    def _mark_done(self, pages: DataFrame, batch_id: int) -> None:
+        write_progress(pages, self.ledger, batch_id)
+        filesystem.touch(self.spark, self._done_marker(batch_id))
+
+    def _batch(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(KEYED_RECORD_SCHEMA).parquet(self._records_folder(batch_id))
 
     def _last_batch_id(self) -> int | None:
         return filesystem.last_complete_batch(self.spark, f"{self.output}/records")
 
     def _records_folder(self, batch_id: int) -> str:
         return filesystem.batch_folder(f"{self.output}/records", batch_id)
+
+    def _done_marker(self, batch_id: int) -> str:
+        return f"{self._records_folder(batch_id)}/_MARKED_DONE"

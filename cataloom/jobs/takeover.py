@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cataloom.functions.sql import named, with_columns
 from cataloom.jobs.ingest import Ingest
+from cataloom.jobs.pages import Responses
 from cataloom.operators.progress import parse_progress_files, pending_pages, sorted_progress
 from cataloom.sources import ledger, progress_files
 from cataloom.sources.tables import save_table
@@ -13,7 +14,7 @@ from cataloom.workspace import materialize
 _CRAWLERS_BATCH = 0
 
 
-def take_over(ingest: Ingest, listings: DataFrame, responses: DataFrame, folder: str) -> DataFrame:
+def take_over(ingest: Ingest, listings: DataFrame, responses: Responses, folder: str) -> DataFrame:
     """Ingest the pages that the progress files in ``folder`` lack, and then add them to those files.
 
     An invalid file stops only its own listing. It is left as it is, and copied to ``invalid_progress``

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cataloom.functions.sql import listed
+from cataloom.jobs.pages import Responses, parsed_pages
 from cataloom.operators import titles
-from cataloom.operators.details import enrich_cast
 from cataloom.record import FIELD, TITLE_COLUMNS
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources.keyed_table import KeyedTable
-from cataloom.streaming.pages import parsed_pages
 from cataloom.workspace import materialize
 
 
@@ -33,13 +32,13 @@ def merge_crawl(table: KeyedTable, catalog: DataFrame) -> DataFrame:
     return table.read().join(incoming.select("detail_url", "action"), "detail_url", "left").fillna("kept", ["action"])
 
 
-def repair_titles(table: KeyedTable, responses: DataFrame, site: Site = CATALOG_SITE) -> DataFrame:
+def repair_titles(table: KeyedTable, responses: Responses, site: Site = CATALOG_SITE) -> DataFrame:
     """Fill in the incomplete titles of ``table`` from stored pages, and return them with their ``outcome``.
 
-    Give ``responses`` as a stream of files, and later repairs parse only the new ones.
+    Give ``responses`` as the location of their files, and later repairs parse only the new and changed ones.
     """
-    pages = parsed_pages(responses, f"{table.path}/pages", site)
-    incomplete, details = titles.incomplete_titles(table.read()), enrich_cast(pages, pages, site)
-    repaired = materialize(titles.repair_enrichment(incomplete, details), "repaired-titles")
+    pages = parsed_pages(table.spark, responses, f"{table.path}/pages", site)
+    incomplete = materialize(titles.incomplete_titles(table.read()), "incomplete-titles")
+    repaired = materialize(titles.repair_enrichment(incomplete, pages.details(incomplete)), "repaired-titles")
     table.upsert(repaired.where("outcome = 'changed'"))
     return repaired

@@ -7,7 +7,7 @@ from cataloom.functions.text import matches
 from cataloom.functions.urls import page_url
 from cataloom.record import PAGE_KEY
 
-_PAGES_PER_BLOCK = 10_000
+PAGES_PER_BLOCK = 10_000
 
 _GAP = r"[ \t\n\r]*+"
 _INTEGER = rf"-?(?:0|[1-9][0-9]*+){_GAP}"
@@ -19,8 +19,8 @@ def page_frontier(listings: DataFrame) -> DataFrame:
 
     Pages are generated in blocks spread over the tasks, so no listing is too long for one.
     """
-    first_pages = f"sequence(1L, total_pages, {_PAGES_PER_BLOCK})"
-    pages = f"sequence(first_page, least(first_page + {_PAGES_PER_BLOCK - 1}, total_pages))"
+    first_pages = f"sequence(1L, total_pages, {PAGES_PER_BLOCK})"
+    pages = f"sequence(first_page, least(first_page + {PAGES_PER_BLOCK - 1}, total_pages))"
     return (
         listings.where("total_pages >= 1")
         .selectExpr("*", f"explode({first_pages}) AS first_page")

@@ -50,10 +50,10 @@ def missing_flags(parsed: DataFrame) -> DataFrame:
     return flag_missing_lists(flag_missing_numbers(flag_missing_strings(parsed)))
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
-    """Reduce every line to its verdict: ``fingerprint`` and flags, or ``reason`` and ``raw``."""
+def check_lines(lines: DataFrame, *fields: str) -> DataFrame:
+    """Reduce every line to its verdict: ``fingerprint``, flags and any typed ``fields``, or ``reason`` and ``raw``."""
     checked = with_raw_rejects(missing_flags(with_fingerprint(parse_lines(lines))))
-    return checked.selectExpr(*lines.drop("line").columns, "reason", "raw", "fingerprint", *FLAGS)
+    return checked.selectExpr(*lines.drop("line").columns, "reason", "raw", "fingerprint", *FLAGS, *fields)
 
 
 def record_count(parsed: DataFrame) -> DataFrame:

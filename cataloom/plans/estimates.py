@@ -6,7 +6,7 @@ from cataloom.learning import anomalies, media_type, score
 from cataloom.operators import sketches
 from cataloom.plans.dataset import dataset_lines
 from cataloom.plans.titles import current_titles
-from cataloom.sources.tables import save_table
+from cataloom.sources.tables import save_json, save_table
 from cataloom.workspace import output_folder
 
 
@@ -30,7 +30,7 @@ def impute_media_type(spark: SparkSession, tables: str, output: str | None = Non
     output = output_folder(spark, output, "media_types")
     titles = current_titles(spark, tables, *media_type.INPUT_COLUMNS)
     predictions = save_table(media_type.impute_media_type(titles), f"{output}/predictions")
-    media_type.accuracy(predictions).write.json(f"{output}/evaluation", mode="overwrite")
+    save_json(media_type.accuracy(predictions), f"{output}/evaluation")
     return predictions.drop("baseline_type")
 
 
@@ -39,7 +39,7 @@ def predict_score(spark: SparkSession, tables: str, output: str | None = None) -
     output = output_folder(spark, output, "scores")
     titles = current_titles(spark, tables, *score.INPUT_COLUMNS)
     predictions = save_table(score.predict_score(titles), f"{output}/predictions")
-    score.error(predictions).write.json(f"{output}/evaluation", mode="overwrite")
+    save_json(score.error(predictions), f"{output}/evaluation")
     return predictions.drop("baseline_score")
 
 

@@ -8,7 +8,7 @@ from cataloom.operators.progress import done_pages
 from cataloom.plans.progress import given_ledger
 from cataloom.record import PAGE_KEY
 from cataloom.sources import jsonl, ledger
-from cataloom.sources.tables import read_table, stream_table
+from cataloom.sources.tables import read_table, stream_table, table_path
 from cataloom.streaming.ingest import StreamIngest
 from cataloom.workspace import output_folder
 
@@ -78,5 +78,5 @@ def _open_ingest(spark: SparkSession, tables: str, output: str | None) -> Ingest
     return Ingest(spark, output, f"{output}/ledger")
 
 
-def _listings_and_responses(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, tables, "listings"), stream_table(spark, tables, "responses")
+def _listings_and_responses(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
+    return read_table(spark, tables, "listings"), table_path(tables, "responses")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.operators import progress
 from cataloom.sources import ledger
-from cataloom.sources.tables import read_table, save_table, table_path
+from cataloom.sources.tables import read_table, save_json, save_table, table_path
 from cataloom.workspace import output_folder
 
 
@@ -83,7 +83,7 @@ def merge_progress(spark: SparkSession, tables: str, output: str | None = None)
     save_table(files.where("pages IS NULL").drop("pages"), f"{output}/quarantine")
     merged = save_table(progress.merge_progress(earlier, files, ledger.next_batch_id(earlier)), f"{output}/ledger")
     summary = progress.merge_summary(merged, files)
-    summary.select("listing_id", "done_pages").write.json(f"{output}/progress_files", mode="overwrite")
+    save_json(summary.select("listing_id", "done_pages"), f"{output}/progress_files")
     return summary
 
 

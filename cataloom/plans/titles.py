@@ -8,7 +8,7 @@ from cataloom.plans.catalog import catalog_records
 from cataloom.plans.dataset import READ_JSONL_SQL, WHITE_SPACE_SQL, dataset_lines
 from cataloom.record import TITLE_COLUMNS
 from cataloom.sources.keyed_table import KeyedTable
-from cataloom.sources.tables import stream_table
+from cataloom.sources.tables import stream_table, table_path
 from cataloom.streaming.totals import follow_current_catalog
 from cataloom.workspace import output_folder
 
@@ -46,7 +46,7 @@ def upsert_catalog(spark: SparkSession, tables: str, output: str | None = None)
 
 def repair_enrichment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fill in titles that were saved after a failed lookup, from pages stored since then."""
-    repaired = repair_titles(_saved_titles(spark, tables, output), stream_table(spark, tables, "responses"))
+    repaired = repair_titles(_saved_titles(spark, tables, output), table_path(tables, "responses"))
     return repaired.select("detail_url", *titles.REPAIRED_COLUMNS, "outcome")
 
 

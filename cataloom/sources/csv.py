@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.functions.sql import listed
 from cataloom.record import FIELDS, NAMES, TEXT
+from cataloom.sources.publishing import destination
 
 _FORMAT = {
     "header": True,
@@ -28,7 +29,8 @@ _RECORDS_PER_FILE = 500_000
 def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     cells = (f"to_json({column}) AS {column}" if kind == NAMES else column for column, _, kind in FIELDS)
     writer = records.selectExpr(*cells).write.options(**_FORMAT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, mode=mode)
+    with destination(records.sparkSession, path, mode) as folder:
+        writer.csv(folder, mode=mode)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

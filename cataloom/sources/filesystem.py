@@ -46,6 +46,15 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if filesystem.exists(new):
+        raise FileExistsError(target)
+    if not filesystem.rename(old, new):
+        raise FileExistsError(target) if filesystem.exists(new) else OSError(f"Cannot rename {source} to {target}.")
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in ``folder`` that match a glob; none if it is missing."""
     filesystem, path = _locate(spark, f"{folder}/{pattern}")
@@ -81,15 +90,8 @@ def batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def complete_batches(spark: SparkSession, root: str) -> list[int]:
-    """The ids, ascending, of the batch folders under ``root`` that were written to their end."""
-    filesystem, pattern = _locate(spark, f"{root}/batch_id=*/_SUCCESS")
-    markers = filesystem.globStatus(pattern) or ()
-    return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
-
-
 def last_complete_batch(spark: SparkSession, root: str) -> int | None:
-    """The greatest of the ``complete_batches``, if any, found without looking into the older folders."""
+    """The id of the newest batch folder that was written to its end, if any. Older ones are not looked into."""
     newest_first = sorted((int(name.partition("=")[2]) for name in names_in(spark, root, "batch_id=*")), reverse=True)
     return next((batch_id for batch_id in newest_first if is_complete(spark, batch_folder(root, batch_id))), None)
 

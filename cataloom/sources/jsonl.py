@@ -10,6 +10,7 @@ from cataloom.functions.text import captured, replaced
 from cataloom.record import FIELDS
 from cataloom.session import send_code_with_tasks
 from cataloom.sources.filesystem import locate_in_task, writer
+from cataloom.sources.publishing import destination
 from cataloom.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -23,7 +24,8 @@ _FILE_POS = f"_metadata.file_block_start * 1024 + (monotonically_increasing_id()
 def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the twelve fields as UTF-8 JSON Lines. Null fields and all other columns are left out."""
     keyed = records.selectExpr(*(f"{field.column} AS `{field.key}`" for field in FIELDS))
-    writer(keyed).json(path, mode=mode, ignoreNullFields=True)
+    with destination(records.sparkSession, path, mode) as folder:
+        writer(keyed).json(folder, mode=mode, ignoreNullFields=True)
 
 
 def replace_partitions(records: DataFrame, path: str, partition_by: Sequence[str], is_record: str) -> None:
@@ -33,7 +35,7 @@ def replace_partitions(records: DataFrame, path: str, partition_by: Sequence[str
     """
     fields = listed(f"{field.column} AS `{field.key}`" for field in FIELDS)
     line = f"if({is_record}, to_json(struct({fields}), map('ignoreNullFields', 'true')), '')"
-    lines = writer(records.selectExpr(*partition_by, line)).partitionBy(*partition_by)
+    lines = writer(records.selectExpr(*partition_by, line).hint("rebalance", *partition_by)).partitionBy(*partition_by)
     lines.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(path)
 
 
@@ -80,7 +82,8 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> Non
     """Write raw lines so that each reads back as one line that loads, or fails, as it did before."""
     # Readers drop a byte order mark that starts a file, and JSON treats both line ends alike.
     guarded = replaced(r"replace(line, '\n', '\r')", r"\A\x{FEFF}", " $0")
-    writer(lines.selectExpr(guarded)).mode(mode).text(path)
+    with destination(lines.sparkSession, path, mode) as folder:
+        writer(lines.selectExpr(guarded)).mode(mode).text(folder)
 
 
 def _with_byte_order_mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
-"""A saved table with one row per key, updated by writing only the rows that change."""
+"""A saved table with one row per key, of which a batch reads and writes only about as much as it has rows."""
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,22 +12,40 @@ from cataloom.functions.sql import listed
 from cataloom.operators.skew import last_per_key
 from cataloom.sources import filesystem
 from cataloom.sources.tables import empty_table
+from cataloom.workspace import measured
 
-DEFAULT_BUCKETS = 16
+# Runs are merged once they add up to this many times the oldest of them.
+_FAN_IN = 4
+# A search names its keys to Parquet if they are this few, and if the table has so many rows for each.
+_MAX_NAMED_KEYS = 20_000
+_ROWS_PER_NAMED_KEY = 10
+_ROW_GROUP_ROWS = 8192
+# Every named key is tried on every filter, so false hits must be very rare.
+_BLOOM_FILTERS = {
+    "parquet.block.row.count.limit": _ROW_GROUP_ROWS,
+    "parquet.bloom.filter.enabled#key_hash": True,
+    "parquet.bloom.filter.expected.ndv#key_hash": _ROW_GROUP_ROWS,
+    "parquet.bloom.filter.fpp#key_hash": 1e-6,
+}
 
-# For each bucket's folder name, the versions that hold its rows, oldest first.
-Buckets = dict[str, list[str]]
+
+class Run(NamedTuple):
+    """A Parquet folder that never changes. If it has several slices, a row's ``key_hash`` tells its subfolder."""
+
+    name: str
+    n_rows: int
+    n_slices: int
 
 
 class KeyedTable:
-    """Parquet folders ``versions/<version>/key_bucket=<n>`` under ``path``, and ``commits`` that say which count.
+    """Parquet ``runs`` under ``path``, and ``commits`` that say which count. A later run's row replaces an earlier's.
 
-    A write adds one version with the buckets that it touches, and counts only once its commit exists. A bucket
-    with ``versions_per_bucket`` versions is compacted by itself. Rows are bucketed by a hash of ``bucket_by``,
-    which the keys must determine; ``n_buckets`` is fixed by the first write. There must be one writer at a time.
+    A write adds one run, and counts only once its commit exists. Runs of like size are merged, so over n batches a row
+    is written about log n times and the table has about log n runs. Rows are searched by the columns ``found_by``,
+    which the keys must determine. None of these may be null, and there must be one writer at a time.
 
     What this object wrote and then superseded is removed one commit later, so that a reader of the commit before
-    can finish. What earlier runs wrote is never removed: their owner may expire all that the last commit omits.
+    can finish. What earlier writers left is never removed: their owner may expire all that the last commit omits.
     """
 
     def __init__(
@@ -35,84 +54,115 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        n_buckets: int = DEFAULT_BUCKETS,
-        bucket_by: Sequence[str] | None = None,
-        versions_per_bucket: int = 8,
+        found_by: Sequence[str] | None = None,
+        rows_per_slice: int = 250_000,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
-        self._versions_per_bucket, self._made = versions_per_bucket, filesystem.MadeHere(spark)
-        self._n_buckets = self._commit(self.last_batch_id()).get("n_buckets", n_buckets)
-        self.bucket = f"pmod(xxhash64({listed(bucket_by or keys)}), {self._n_buckets})"
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The whole table, or just the buckets that the rows of ``near`` would fall into."""
-        buckets = self._commit(self.last_batch_id())["buckets"]
-        if buckets and near is not None:
-            wanted = {f"key_bucket={number}" for (number,) in near.selectExpr(self.bucket).distinct().collect()}
-            buckets = {bucket: versions for bucket, versions in buckets.items() if bucket in wanted}
-        return self._read(buckets)
+        self._found_by, self._rows_per_slice = list(found_by or keys), rows_per_slice
+        self._hash, self._made = f"xxhash64({listed(self._found_by)})", filesystem.MadeHere(spark)
+
+    def read(self) -> DataFrame:
+        """The whole table."""
+        folders = [self._folder(run) for run in self.runs()]
+        rows = self._scan(folders[:1])
+        if folders[1:]:
+            changed = self._newest(self._scan(folders[1:]))
+            rows = changed.unionByName(rows.join(changed, self.keys, "left_anti"))
+        return rows.select(*self.schema.names)
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in the columns ``found_by``. ``wanted`` is read twice.
+
+        For a small batch only its keys' slices are opened, and Bloom filters skip the row groups that lack them.
+        """
+        if not (runs := self.runs()):
+            return empty_table(self.spark, self.schema)
+        wanted = wanted.select(*(wanted[name].cast(self.schema[name].dataType) for name in self._found_by))
+        most = min(_MAX_NAMED_KEYS, sum(run.n_rows for run in runs) // _ROWS_PER_NAMED_KEY)
+        hashes = [row[0] for row in wanted.selectExpr(self._hash).distinct().limit(most + 1).collect()]
+        if len(hashes) > most:
+            rows = self._scan([self._folder(run) for run in runs])
+        else:
+            slices = {self._folder(run, value) for run in runs for value in hashes}
+            rows = self._scan([folder for folder in sorted(slices) if filesystem.exists(self.spark, folder)])
+            rows = rows.where(f"key_hash IN ({listed(f'{value}L' for value in hashes) or 'NULL'})")
+        rows = rows.join(wanted, self._found_by, "left_semi")
+        return (self._newest(rows) if runs[1:] else rows).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._write(rows), self.last_batch_id() + 1)
+        self._add([], rows, self.last_batch_id() + 1)
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace ``rows``, one per key. A ``batch_id`` that is committed already changes nothing."""
+    def upsert(
+        self, rows: DataFrame, batch_id: int | None = None, needed: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Insert or replace ``rows``, one per key. A ``batch_id`` that is committed already changes nothing.
+
+        If runs are merged, only the rows that ``needed`` returns of them are kept.
+        """
         last = self.last_batch_id()
         if batch_id is not None and batch_id <= last:
             # A stream's state moves on only if the batch is computed.
             rows.write.save(format="noop", mode="append")
-            return
-        buckets = self._commit(last)["buckets"]
-        for bucket, versions in self._write(rows).items():
-            buckets.setdefault(bucket, []).extend(versions)
-        due = {bucket: versions for bucket, versions in buckets.items() if len(versions) >= self._versions_per_bucket}
-        if due:
-            buckets |= self._write(self._read(due))
-        self._publish(buckets, last + 1 if batch_id is None else batch_id)
+        else:
+            self._add(self.runs(), rows, last + 1 if batch_id is None else batch_id, needed)
 
     def last_batch_id(self) -> int:
         """The id of the last finished write; -1 before the first."""
         names = filesystem.names_in(self.spark, f"{self.path}/commits", "*.json")
         return max((int(name.removesuffix(".json")) for name in names), default=-1)
 
-    def _commit(self, batch_id: int) -> dict:
-        if batch_id < 0:
-            return {"buckets": {}}
-        return json.loads(filesystem.read_note(self.spark, self._commit_file(batch_id)))
+    def runs(self) -> list[Run]:
+        """The runs that count, oldest first."""
+        if (batch_id := self.last_batch_id()) < 0:
+            return []
+        return [Run(**run) for run in json.loads(filesystem.read_note(self.spark, self._commit_file(batch_id)))]
+
+    def _add(self, earlier: list[Run], rows: DataFrame, batch_id: int, needed: Callable | None = None) -> None:
+        runs = [run for run in (*earlier, self._write(rows, batch_id)) if run.n_rows]
+        if due := runs[self._first_due(runs) :]:
+            merged = self._scan([self._folder(run) for run in due])
+            merged = self._newest(merged) if due[1:] else merged
+            n_slices = -(-sum(run.n_rows for run in due) // self._rows_per_slice)
+            runs[-len(due) :] = [self._write(needed(merged) if needed else merged, batch_id, n_slices)]
+
+        commits = self._commit_file(batch_id), self._commit_file(self.last_batch_id())
+        in_use = {*commits, *map(self._folder, runs), *map(self._folder, self.runs())}
+        filesystem.write_note(self.spark, commits[0], json.dumps([run._asdict() for run in runs]))
+        self._made.add(commits[0])
+        self._made.remove_all_but(in_use)
+
+    def _first_due(self, runs: list[Run]) -> int:
+        """The place of the oldest run that the newer ones have caught up with, or that has too few slices."""
+        for place, run in enumerate(runs):
+            is_outgrown = sum(later.n_rows for later in runs[place:]) >= _FAN_IN * run.n_rows
+            if is_outgrown or run.n_rows > _FAN_IN * run.n_slices * self._rows_per_slice:
+                return place
+        return len(runs)
+
+    def _write(self, rows: DataFrame, batch_id: int, n_slices: int = 1) -> Run:
+        rows, slicing = rows.selectExpr(*self.schema.names, f"{batch_id}L AS _version", f"{self._hash} AS key_hash"), []
+        if n_slices > 1:
+            rows, slicing = rows.selectExpr("*", f"int(pmod(key_hash, {n_slices})) AS key_slice"), ["key_slice"]
+            rows = rows.repartitionById(n_slices, "key_slice")
+        rows, written = measured(rows.sortWithinPartitions(*slicing, "key_hash"))
+        run = Run(f"{batch_id}-{uuid.uuid4().hex}", 0, n_slices)
+        rows.write.options(**_BLOOM_FILTERS).parquet(self._folder(run), partitionBy=slicing)
+        self._made.add(self._folder(run))
+        return run._replace(n_rows=written.get["n_rows"])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_version", "long").add("key_hash", "long")
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, ["_version"])
+
+    def _folder(self, run: Run, key_hash: int | None = None) -> str:
+        is_whole = key_hash is None or run.n_slices == 1
+        return f"{self.path}/runs/{run.name}" + ("" if is_whole else f"/key_slice={key_hash % run.n_slices}")
 
     def _commit_file(self, batch_id: int) -> str:
         return f"{self.path}/commits/{batch_id}.json"
-
-    def _folders(self, buckets: Buckets, part: slice = slice(None)) -> list[str]:
-        return [f"{self.path}/versions/{name}/{bucket}" for bucket, names in buckets.items() for name in names[part]]
-
-    def _with_parents(self, buckets: Buckets) -> set[str]:
-        return {path for folder in self._folders(buckets) for path in (folder, folder.rpartition("/")[0])}
-
-    def _read(self, buckets: Buckets) -> DataFrame:
-        if not buckets:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("_version", "long"))
-        rows = reader.parquet(*self._folders(buckets, slice(1)))
-        if later := self._folders(buckets, slice(1, None)):
-            changed = last_per_key(reader.parquet(*later), self.keys, ["_version"])
-            rows = changed.unionByName(rows.join(changed, self.keys, "left_anti"))
-        return rows.selectExpr(*self.schema.names)
-
-    def _write(self, rows: DataFrame) -> Buckets:
-        version = self.last_batch_id() + 1
-        name = f"{version}-{uuid.uuid4().hex}"
-        folder = f"{self.path}/versions/{name}"
-        rows = rows.selectExpr(*self.schema.names, f"{version}L AS _version", f"{self.bucket} AS key_bucket")
-        rows.hint("rebalance", "key_bucket").write.parquet(folder, partitionBy="key_bucket")
-        written = {bucket: [name] for bucket in filesystem.names_in(self.spark, folder, "key_bucket=*")}
-        self._made.add(folder, *self._folders(written))
-        return written
-
-    def _publish(self, buckets: Buckets, batch_id: int) -> None:
-        last, commit_file = self.last_batch_id(), self._commit_file(batch_id)
-        needed = self._with_parents(buckets) | self._with_parents(self._commit(last)["buckets"])
-        filesystem.write_note(self.spark, commit_file, json.dumps({"n_buckets": self._n_buckets, "buckets": buckets}))
-        self._made.add(commit_file)
-        self._made.remove_all_but(needed | {commit_file, self._commit_file(last)})

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cataloom.operators.page_ranges import RANGES, as_ranges, merge_ranges
 from cataloom.record import PAGE_KEY
 from cataloom.sources import filesystem
+from cataloom.sources.manifest import FILES_AT_ONCE, list_files, read_files
+from cataloom.sources.publishing import claiming
 from cataloom.sources.tables import SCHEMAS, empty_table
 
 
@@ -14,6 +17,37 @@ def read_progress(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["progress"]).parquet(path)
 
 
+def done_ranges(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The ledger's pages as merged ranges.
+
+    They are saved in ``folder`` together with the versions of the ledger files that they cover, so a call opens only
+    the files added since the last. If one has been changed or removed, the whole ledger is read again.
+    """
+    if not filesystem.exists(spark, path):
+        return empty_table(spark, RANGES)
+    schema, files = f"{RANGES}, covered bigint", list_files(spark, path)
+    number, summary = filesystem.last_complete_batch(spark, folder) or 0, empty_table(spark, schema)
+    if number:
+        summary = spark.read.schema(schema).parquet(filesystem.batch_folder(folder, number))
+    ranges, covered = summary.where("covered IS NULL").drop("covered"), summary.select("covered").dropna()
+    unmatched = files.join(covered, files.version == covered.covered, "full").where("NOT version <=> covered")
+    if not (added := [row.path for row in unmatched.select("path").limit(FILES_AT_ONCE).collect()]):
+        return ranges
+
+    if None in added or len(added) == FILES_AT_ONCE:
+        ranges = as_ranges(read_progress(spark, path))
+    else:
+        ranges = ranges.unionByName(as_ranges(read_files(spark, added, SCHEMAS["progress"])))
+    summary = merge_ranges(ranges).unionByName(files.selectExpr("version AS covered"), allowMissingColumns=True)
+    saved = filesystem.batch_folder(folder, number + 1)
+    try:
+        with claiming(spark, saved) as unpublished:
+            filesystem.writer(summary).parquet(unpublished)
+    except FileExistsError:
+        return done_ranges(spark, path, folder)
+    return spark.read.schema(schema).parquet(saved).where("covered IS NULL").drop("covered")
+
+
 def write_progress(pages: DataFrame, path: str, batch_id: int) -> None:
     """Mark ``pages`` done by ``batch_id``. Their records must be saved already."""
     pages.selectExpr(*PAGE_KEY, f"{batch_id}L AS batch_id").write.parquet(path, mode="append")

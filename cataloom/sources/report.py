@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cataloom.functions.sql import listed
 from cataloom.record import CHECKED_COLUMNS
+from cataloom.sources.tables import save_json
 
 
 def save_report(report: DataFrame, path: str) -> DataFrame:
@@ -11,7 +12,7 @@ def save_report(report: DataFrame, path: str) -> DataFrame:
     nested_names = {f"missing_{name}": name for name in CHECKED_COLUMNS}
     missing_fields = listed(f"{flat} AS {name}" for flat, name in nested_names.items())
     nested = report.selectExpr(f"* EXCEPT ({listed(nested_names)})", f"struct({missing_fields}) AS missing_fields")
-    nested.write.json(path, mode="overwrite")
+    save_json(nested, path)
     return report.sparkSession.read.json(path, nested.schema).selectExpr(
         *(f"missing_fields.{nested_names[name]} AS {name}" if name in nested_names else name for name in report.columns)
     )

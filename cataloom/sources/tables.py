@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cataloom.sources.filesystem import batch_folder, complete_batches, size_in_bytes, writer
+from cataloom.sources.filesystem import batch_folder, exists, size_in_bytes, writer
+from cataloom.sources.publishing import claiming, destination
 
 SCHEMAS = {
     "listings": "listing_id bigint, url_template string, total_pages int",
@@ -49,14 +50,27 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of any earlier table, and return them as read back."""
-    writer(rows).parquet(path, mode="overwrite")
+    with destination(rows.sparkSession, path) as folder:
+        writer(rows).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_json(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as JSON Lines in place of any earlier ones."""
+    with destination(rows.sparkSession, path) as folder:
+        rows.write.json(folder)
+
+
+def save_batch_once(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write ``rows`` as a batch under ``root`` unless that was done before, and return the batch as read back."""
+    spark, path = rows.sparkSession, batch_folder(root, batch_id)
+    if not exists(spark, path):
+        with claiming(spark, path) as folder:
+            writer(rows).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The rows of all finished batch folders under ``root``, with their ``batch_id``."""
+    """The rows of all batches under ``root``, with their ``batch_id``. Unfinished ones have hidden names."""
     schema = f"{schema}, batch_id bigint"
-    folders = [batch_folder(root, batch_id) for batch_id in complete_batches(spark, root)]
-    if not folders:
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    return spark.read.schema(schema).parquet(root) if exists(spark, root) else empty_table(spark, schema)

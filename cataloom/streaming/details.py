@@ -7,37 +7,34 @@ from cataloom.functions.urls import is_characters_url, is_detail_url, title_url
 from cataloom.operators.details import enrich_cast, parse_title_attempts
 from cataloom.operators.responses import USABLE, keep_final
 from cataloom.site import CATALOG_SITE, Site
-from cataloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from cataloom.sources.keyed_table import KeyedTable
 from cataloom.streaming.runner import run_available
 from cataloom.workspace import materialize
 
 
-def follow_title_details(
-    responses: DataFrame, output: str, site: Site = CATALOG_SITE, n_buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def follow_title_details(responses: DataFrame, output: str, site: Site = CATALOG_SITE) -> DataFrame:
     """Keep one current row per usable detail page in ``details`` under ``output``, and return those.
 
     A stream-to-stream join could not take a row back after a later failure. Instead ``pages``
     holds what each URL's final response said, however long its partner takes, and each batch joins
-    afresh the pages of just the titles that it touches, reading only the buckets that hold those.
+    afresh the pages of just the titles that it touches.
     """
     spark, is_detail = responses.sparkSession, is_detail_url("url", site)
     attempts = parse_title_attempts(responses.where(f"{is_detail} OR {is_characters_url('url', site)}"), site)
     attempts = with_columns(attempts, title_url=title_url("url", site))
-    pages = KeyedTable(spark, f"{output}/pages", attempts.schema, ["url"], n_buckets, bucket_by=["title_url"])
+    pages = KeyedTable(spark, f"{output}/pages", attempts.schema, ["url"], found_by=["title_url"])
 
     def join_pages(final: DataFrame) -> DataFrame:
         # A row with nothing but its URL withdraws a title whose detail page has failed.
         failed = final.where(f"{is_detail} AND NOT ({USABLE})").select("url")
         return enrich_cast(final.where(is_detail), final, site).unionByName(failed, allowMissingColumns=True)
 
-    details = KeyedTable(spark, f"{output}/details", join_pages(pages.read()).schema, ["url"], n_buckets)
+    details = KeyedTable(spark, f"{output}/details", join_pages(pages.read()).schema, ["url"])
 
     def save_batch(arrived: DataFrame, batch_id: int) -> None:
         touched = materialize(keep_final(arrived), "arrived-pages")
         if pages.last_batch_id() >= 0:
-            known = pages.read(near=touched).join(touched, "title_url", "left_semi")
-            touched = materialize(keep_final(touched.unionByName(known)), "touched-pages")
+            touched = materialize(keep_final(touched.unionByName(pages.find(touched))), "touched-pages")
         pages.upsert(touched, batch_id)
         details.upsert(join_pages(touched), batch_id)
 

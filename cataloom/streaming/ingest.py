@@ -4,83 +4,97 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cataloom.functions.sql import listed, named, with_columns
+from cataloom.jobs.pages import ParsedPages, Responses, parsed_pages
 from cataloom.operators.cards import attach_list_pages, parse_list_pages, records_on
 from cataloom.operators.catalog import catalog_records
-from cataloom.operators.details import enrich_cast
 from cataloom.operators.progress import page_frontier, pending_pages
 from cataloom.operators.responses import FETCH_ORDER
 from cataloom.record import COLUMNS, FIELDS, PAGE_KEY
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import jsonl
-from cataloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
-from cataloom.streaming.pages import parsed_pages
+from cataloom.sources.keyed_table import KeyedTable
 from cataloom.streaming.runner import run_available
-from cataloom.workspace import materialize
-
-_LEDGER_SCHEMA = f"""listing_id bigint, page int, batch_id bigint, bucket bigint,
-    response struct<fetched_at: timestamp_ntz, request_id: bigint, attempt: int>,
-    records array<struct<pos: int, {listed(f"{field.column}: {field.type}" for field in FIELDS)}>>"""
+from cataloom.workspace import materialize, materialize_measured, scratch_path
 
 # The folder of the dataset that holds a page's lines.
 _PARTITION = ["batch_id", "bucket"]
+_PAGES_PER_BUCKET = 1000
+
+_PLACED_PAGE = "listing_id bigint, page int, batch_id bigint, bucket bigint"
+_LEDGER = f"""{_PLACED_PAGE}, is_done boolean,
+    response struct<fetched_at: timestamp_ntz, request_id: bigint, attempt: int>"""
+_RECORDS = f"{_PLACED_PAGE}, records array<struct<pos: int, {listed(f'{f.column}: {f.type}' for f in FIELDS)}>>"
 
 
 class StreamIngest:
     """Keeps the records of each list page's newest response in the ``dataset`` under ``output``.
 
-    The ``ledger`` holds, for every page seen, the response that counts and its records. A page's lines stay in
-    one bucket of the batch that first gave it records. A newer response has that folder alone written anew, so
-    the cost of a batch does not grow with the job's history, and no page is ever in two places. A batch saves
-    its lines first and its ledger rows last, so one that stops midway is simply done again.
+    The ``ledger`` holds, for every page seen, the response that counts and where its lines are. They stay in one
+    bucket of the batch that first gave the page records. A batch has at least ``n_buckets``, of at most about a
+    thousand pages each, and a newer response has its bucket alone written anew from the table ``records``. So no page
+    is ever in two places, and a batch looks up only its own pages, their titles and their buckets.
+
+    A batch saves its lines first and its ledger rows last, so one that stops midway is simply done again.
     """
 
-    def __init__(self, spark: SparkSession, output: str, site: Site = CATALOG_SITE, n_buckets: int = DEFAULT_BUCKETS):
-        self._output, self._site = output, site
-        self._ledger = KeyedTable(spark, f"{output}/ledger", StructType.fromDDL(_LEDGER_SCHEMA), PAGE_KEY, n_buckets)
+    def __init__(self, spark: SparkSession, output: str, site: Site = CATALOG_SITE, n_buckets: int = 16):
+        self._spark, self._output, self._site, self._n_buckets = spark, output, site, n_buckets
+        self._ledger = KeyedTable(spark, f"{output}/ledger", StructType.fromDDL(_LEDGER), PAGE_KEY)
+        self._records = KeyedTable(spark, f"{output}/records", StructType.fromDDL(_RECORDS), PAGE_KEY, _PARTITION)
         self.dataset = f"{output}/dataset"
 
-    def run(self, arrivals: DataFrame, listings: DataFrame, progress: DataFrame, responses: DataFrame) -> None:
+    def run(self, arrivals: DataFrame, listings: DataFrame, progress: DataFrame, responses: Responses) -> None:
         """Ingest the list pages among ``arrivals`` that ``progress`` lacks, with details from ``responses``.
 
-        Give ``responses`` as a stream too, and later runs parse only its new files.
+        Give ``responses`` as the location of their files, and later runs parse only the new and changed ones.
         """
-        wanted = materialize(pending_pages(page_frontier(listings), progress), "pending")
-        title_pages = parsed_pages(responses, f"{self._output}/pages", self._site)
-        details = enrich_cast(title_pages, title_pages, self._site)
+        pending = pending_pages(page_frontier(listings), progress)
+        wanted = KeyedTable(self._spark, scratch_path(self._spark, "pending"), pending.schema, PAGE_KEY, ["url"])
+        wanted.replace(pending)
+        title_pages = parsed_pages(self._spark, responses, f"{self._output}/pages", self._site)
 
         def save_batch(arrived: DataFrame, batch_id: int) -> None:
             if batch_id > self._ledger.last_batch_id():
-                pages = attach_list_pages(wanted, parse_list_pages(arrived, self._site))
+                arrived = materialize(parse_list_pages(arrived, self._site), "arrived-pages")
+                pages = attach_list_pages(wanted.find(arrived), arrived)
                 pages = pages.selectExpr(*PAGE_KEY, "cards", f"struct({listed(FETCH_ORDER)}) AS response")
-                self._commit(materialize(pages, "list-pages"), details, batch_id)
+                pages, written = materialize_measured(pages, "list-pages")
+                if written["n_rows"]:
+                    self._commit(self._newer(pages, written["n_rows"], title_pages, batch_id), batch_id)
 
         run_available(arrivals, self._output, save_batch)
 
     def records(self) -> DataFrame:
         """The records that the dataset holds now, with the keys of their cards."""
-        return self._ledger.read().selectExpr(*PAGE_KEY, "inline(records)")
+        return self._records.read().selectExpr(*PAGE_KEY, "inline(records)")
 
     def progress(self) -> DataFrame:
         """The pages that this stream has done."""
-        return self._ledger.read().where("records IS NOT NULL").select(*PAGE_KEY, "batch_id")
+        return self._ledger.read().where("is_done").select(*PAGE_KEY, "batch_id")
 
-    def _commit(self, pages: DataFrame, details: DataFrame, batch_id: int) -> None:
-        known = self._ledger.read(near=pages)
-        seen = known.selectExpr(*PAGE_KEY, "response AS seen", "batch_id")
-        records = catalog_records(records_on(pages, self._site), details)
+    def _newer(self, pages: DataFrame, n_pages: int, title_pages: ParsedPages, batch_id: int) -> DataFrame:
+        """The pages whose response is newer than the ledger's, with their records and the place for those."""
+        seen = self._ledger.find(pages).selectExpr(*PAGE_KEY, "response AS seen", *_PARTITION)
+        base = records_on(pages, self._site)
+        records = catalog_records(base, title_pages.details(base))
         records = records.groupBy(*PAGE_KEY).agg(*named(records=f"collect_list(struct(pos, {listed(COLUMNS)}))"))
-        newer = pages.join(seen, list(PAGE_KEY), "left").where("seen IS NULL OR response > seen")
-        newer = with_columns(
+        newer = pages.join(seen, list(PAGE_KEY), "left").where("seen IS NULL OR response > seen").drop("cards", "seen")
+        n_buckets = max(self._n_buckets, n_pages // _PAGES_PER_BUCKET)
+        return with_columns(
             newer.join(records, list(PAGE_KEY), "left"),
+            is_done="records IS NOT NULL",
             batch_id=f"coalesce(batch_id, if(records IS NULL, NULL, {batch_id}L))",
-            bucket=self._ledger.bucket,
+            bucket=f"if(batch_id IS NULL, pmod(xxhash64({listed(PAGE_KEY)}), {n_buckets}), bucket)",
         )
-        newer = materialize(newer.select(*known.columns), "newer-pages")
 
-        neighbours = known.join(newer.select(*_PARTITION).distinct(), _PARTITION, "left_semi")
-        neighbours = neighbours.join(newer, list(PAGE_KEY), "left_anti")
-        rewritten = newer.where("batch_id IS NOT NULL").unionByName(neighbours)
+    def _commit(self, newer: DataFrame, batch_id: int) -> None:
+        newer, written = materialize_measured(newer, "newer-pages", n_revised=f"count_if(batch_id < {batch_id})")
+        rewritten = placed = newer.where("batch_id IS NOT NULL").select(*self._records.schema.names)
+        if written["n_revised"]:
+            neighbours = self._records.find(placed.where(f"batch_id < {batch_id}"))
+            rewritten = placed.unionByName(neighbours.join(placed, list(PAGE_KEY), "left_anti"))
         emptied = rewritten.groupBy(*_PARTITION).agg(*named(n_done="count(records)")).where("n_done = 0")
         lines = rewritten.selectExpr(*_PARTITION, "inline(records)").unionByName(emptied, allowMissingColumns=True)
         jsonl.replace_partitions(lines, self.dataset, _PARTITION, is_record="n_done IS NULL")
+        self._records.upsert(placed)
         self._ledger.upsert(newer, batch_id)

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from cataloom.sources import filesystem
 from cataloom.workspace import scratch_scope
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -25,7 +27,7 @@ def run_available(rows: DataFrame, output: str, save_batch: Callable[[DataFrame,
     here. After a stop the last batch comes again with the same id and the same rows. The tables
     that a batch materializes are removed when it is saved.
     """
-    _start(rows, output, save_batch).awaitTermination()
+    _start(rows, output, save_batch, availableNow=True).awaitTermination()
 
 
 def run_with_state(
@@ -39,7 +41,7 @@ def run_with_state(
     try:
         for key, value in settings.items():
             conf.set(key, value)
-        query = _start(rows, output, save_batch)
+        query = _start(rows, output, save_batch, availableNow=True)
     finally:
         for key, value in before.items():
             if value is None:
@@ -49,10 +51,24 @@ def run_with_state(
     query.awaitTermination()
 
 
-def _start(rows: DataFrame, output: str, save_batch: Callable[[DataFrame, int], None]):
+def keep_running(
+    rows: DataFrame, output: str, save_batch: Callable[[DataFrame, int], None], every_seconds: int
+) -> StreamingQuery:
+    """Like ``run_available``, but in the background and at an interval, until the returned query is stopped."""
+    return _start(rows, output, save_batch, processingTime=f"{every_seconds} seconds")
+
+
+def has_unfinished_batch(spark: SparkSession, output: str) -> bool:
+    """Whether the stream under ``output`` was stopped between planning a batch and committing it."""
+    logs = (filesystem.names_in(spark, f"{output}/checkpoint/{log}", "[0-9]*") for log in ("offsets", "commits"))
+    planned, committed = (max(map(int, names), default=-1) for names in logs)
+    return planned > committed
+
+
+def _start(rows: DataFrame, output: str, save_batch: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
     def save_and_release(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             save_batch(batch, batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(save_and_release).trigger(availableNow=True)
+    writer = rows.writeStream.outputMode("update").foreachBatch(save_and_release).trigger(**trigger)
     return writer.start(checkpointLocation=f"{output}/checkpoint")

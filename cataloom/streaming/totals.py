@@ -1,7 +1,7 @@
 """Running aggregates. Spark keeps their state, and each batch saves only the rows that it changed.
 
-``state_partitions`` sets into how many parts the state and the saved result are cut. The first run fixes
-it, so choose it for the size that the data will reach.
+``state_partitions`` sets into how many parts the state is cut. The first run fixes it,
+so choose it for the size that the data will reach.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,9 @@ from cataloom.operators.fetching import fetch_health
 from cataloom.operators.quality import FLAGS, check_lines
 from cataloom.operators.titles import current_catalog
 from cataloom.site import CATALOG_SITE, Site
-from cataloom.sources.filesystem import batch_folder, make_folder
-from cataloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
-from cataloom.sources.tables import save_table
+from cataloom.sources.filesystem import make_folder
+from cataloom.sources.keyed_table import KeyedTable
+from cataloom.sources.tables import save_batch_once
 from cataloom.streaming.runner import run_available, run_with_state
 
 
@@ -40,9 +40,9 @@ def follow_quality(lines: DataFrame, output: str, state_partitions: int | None =
     spark, checked, folder = lines.sparkSession, check_lines(lines), f"{output}/checked"
 
     def save_verdicts(batch: DataFrame, batch_id: int) -> None:
-        saved = save_table(batch, batch_folder(f"{folder}/lines", batch_id))
+        saved = save_batch_once(batch, f"{folder}/lines", batch_id)
         rejects = saved.where("reason IS NOT NULL").drop("fingerprint", *FLAGS)
-        save_table(rejects, batch_folder(f"{output}/quarantine", batch_id))
+        save_batch_once(rejects, f"{output}/quarantine", batch_id)
 
     make_folder(spark, f"{folder}/lines")
     run_available(checked, folder, save_verdicts)
@@ -67,6 +67,6 @@ def follow_quality(lines: DataFrame, output: str, state_partitions: int | None =
 
 
 def _keep_saved(totals: DataFrame, keys: Sequence[str], path: str, state_partitions: int | None) -> DataFrame:
-    table = KeyedTable(totals.sparkSession, path, totals.schema, keys, state_partitions or DEFAULT_BUCKETS)
+    table = KeyedTable(totals.sparkSession, path, totals.schema, keys)
     run_with_state(totals, path, table.upsert, state_partitions)
     return table.read()

@@ -1,6 +1,7 @@
 """Builders of input rows. All pages, records and log lines here, broken ones too, are made up for the tests."""
 
 import json
+import os
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -45,6 +46,20 @@ def add_file(folder, name: str, rows) -> Path:
     return file
 
 
+def write_file(file: Path, name: str, rows) -> None:
+    """Write rows of a table under a chosen name, in place of any earlier file."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), file)
+
+
+def spoil(files) -> None:
+    """Make reading these files fail, while their sizes and times show no change."""
+    for file in list(files):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def write_tables(folder, **tables) -> str:
     """Write every table, each as two files that interleave its rows. Tables not given are empty."""
     for name in SCHEMAS:

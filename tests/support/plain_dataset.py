@@ -3,7 +3,7 @@
 import json
 from functools import cache
 
-from cataloom.record import COUNT, FIELDS, NAMES, NUMBER, TEXT, UNKNOWN
+from cataloom.record import CHECKED_COLUMNS, COUNT, FIELD, FIELDS, NAMES, NUMBER, TEXT, UNKNOWN
 from tests.support.plain_site import table
 
 
@@ -41,3 +41,27 @@ def records(tables: str) -> list[dict]:
 def titles(tables: str) -> dict[str, dict]:
     in_order = sorted(records(tables), key=lambda row: (row["appended_at"], row["file_path"], row["file_pos"]))
     return {row["detail_url"]: row for row in in_order if row["detail_url"]}
+
+
+def n_missing(doc: dict) -> int:
+    checked = [(FIELD[name].type, FIELD[name].key) for name in CHECKED_COLUMNS]
+    return sum(
+        doc.get(key, 0) == 0 if kind in (COUNT, NUMBER) else not doc.get(key) or (kind, doc[key]) == (TEXT, UNKNOWN)
+        for kind, key in checked
+    )
+
+
+def verdicts(content: bytes) -> list[tuple]:
+    """The number, end, verdict, URL and missing fields of each finished line of a file."""
+    rows, seen, end = [], set(), 0
+    for number, raw in enumerate(content.split(b"\n")[:-1], 1):
+        line, end = raw.decode(errors="replace"), end + len(raw) + 1
+        if isinstance(doc := parse(line), dict):
+            spelling = json.dumps(doc, sort_keys=True)
+            found = "copy" if spelling in seen else "record", fields(doc)["detail_url"], n_missing(doc)
+            seen.add(spelling)
+        else:
+            fault = "malformed" if isinstance(doc, ValueError) else "not_object"
+            found = fault if line.strip() else "blank", None, None
+        rows.append((number, end, *found))
+    return rows

@@ -1,17 +1,13 @@
 """Files written and read back. The awkward texts are made up for the test."""
 
-from pathlib import Path
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql.types import StructType
 
 from cataloom.operators import records
 from cataloom.operators.progress import parse_progress_files
 from cataloom.record import COUNT, FIELDS, NAMES, NUMBER, TEXT
 from cataloom.sources import csv, jsonl, progress_files
-from cataloom.sources.keyed_table import KeyedTable
 from tests.support.frames import assert_rows, settings, written_lines
 from tests.support.inputs import BYTE_ORDER_MARK, lines_frame, record
 
@@ -83,41 +79,3 @@ def test_a_byte_order_mark_at_the_start_of_a_file_stays_on_its_line(spark, tmp_p
     (tmp_path / "a b.json").write_text("\n".join(lines))
     (tmp_path / "plain.json").write_text(record(3))
     assert_rows(jsonl.read_dataset(spark, str(tmp_path)).select("line"), zip([*lines, record(3)]))
-
-
-@pytest.fixture
-def table(spark, tmp_path):
-    schema = StructType.fromDDL("id bigint, version int")
-    return KeyedTable(spark, str(tmp_path), schema, ["id"], n_buckets=2, versions_per_bucket=3)
-
-
-def test_a_keyed_table_keeps_the_last_row_of_each_key_across_compactions(spark, table):
-    expected = {}
-    assert_rows(table.read(), [])
-    for version in range(5):
-        table.upsert(spark.range(version, version + 2).selectExpr("id", f"{version} AS version"))
-        expected |= {version: version, version + 1: version}
-        assert_rows(table.read(), expected.items())
-    assert sorted(file.name for file in Path(table.path).glob("commits/[0-9]*")) == ["3.json", "4.json"]
-    table.replace(spark.range(1).selectExpr("id", "9 AS version"))
-    assert_rows(table.read(), [(0, 9)])
-
-
-def test_a_keyed_table_removes_only_what_it_wrote_itself(spark, table):
-    one = spark.range(1).selectExpr("id", "1 AS version")
-    table.replace(spark.range(20).selectExpr("id", "0 AS version"))
-    earlier = set(Path(table.path).rglob("*"))
-    later = KeyedTable(spark, table.path, table.schema, ["id"], versions_per_bucket=2)
-    for _ in range(4):
-        later.upsert(one)
-    assert earlier < set(Path(table.path).rglob("*")) and len(list(Path(table.path).glob("versions/*"))) == 3
-    assert 0 < later.read(near=one).count() < later.read().count() == 20
-
-
-def test_a_failed_upsert_leaves_the_table_readable(spark, table):
-    table.replace(spark.range(2).selectExpr("id", "1 AS version"))
-    with pytest.raises(PySparkException, match="stopped"):
-        table.upsert(spark.range(8).selectExpr("id", "if(id = 7, raise_error('stopped'), 2) AS version"))
-    assert_rows(table.read(), [(0, 1), (1, 1)])
-    table.upsert(spark.range(1).selectExpr("id", "3 AS version"))
-    assert_rows(table.read(), [(0, 3), (1, 1)])

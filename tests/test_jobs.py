@@ -29,6 +29,7 @@ from tests.support.inputs import (
     listing,
     record,
     response,
+    spoil,
     write_tables,
 )
 
@@ -124,8 +125,7 @@ def test_a_stopped_ingest_neither_loses_nor_doubles_a_page(job, monkeypatch, ste
 def test_a_later_ingest_reads_only_the_new_files_of_responses(spark, tmp_path):
     tables = write_tables(tmp_path, listings=LISTINGS, responses=RESPONSES)
     ingest.ingest_incremental(spark, tables, f"{tmp_path}/out", runs=1)
-    for file in tmp_path.glob("responses.parquet/*"):
-        file.write_bytes(b"spoilt on purpose: reading this again would fail")
+    spoil(tmp_path.glob("responses.parquet/*"))
     add_file(tmp_path, "responses", [response(6, "/a?page=2", list_page(card(1)), hour=1)])
     records = ingest.ingest_incremental(spark, tables, f"{tmp_path}/out", runs=1)
     assert_rows(records.select("page", "media_type"), [(1, "OVA"), (1, "OVA"), (4, UNKNOWN), (2, "OVA")])

@@ -134,7 +134,7 @@ def test_a_long_stream_leaves_no_more_behind_than_a_short_one(spark, tmp_path):
     for batch_id in range(22):
         os.utime(add_file(tmp_path, "progress", [(1, batch_id % 2, batch_id)]), (batch_id + 1e9,) * 2)
     arrivals, scratch = stream_table(spark, str(tmp_path), "progress", files_per_batch=1), []
-    table = KeyedTable(spark, f"{tmp_path}/out", arrivals.schema, ["page"], n_buckets=1)
+    table = KeyedTable(spark, f"{tmp_path}/out", arrivals.schema, ["page"])
 
     def save_batch(rows, batch_id):
         saved = materialize(rows, "batch")
@@ -143,7 +143,7 @@ def test_a_long_stream_leaves_no_more_behind_than_a_short_one(spark, tmp_path):
 
     run_available(arrivals, table.path, save_batch)
     assert_rows(table.read(), [(1, 0, 20), (1, 1, 21)])
-    assert len(list(tmp_path.glob("out/versions/*"))) <= 9 and len(list(tmp_path.glob("out/commits/[0-9]*"))) == 2
+    assert len(list(tmp_path.glob("out/runs/*"))) <= 9 and len(list(tmp_path.glob("out/commits/[0-9]*"))) == 2
     assert len(scratch) >= 22 and not any(filesystem.exists(spark, file) for file in scratch)
 
 
