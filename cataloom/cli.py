@@ -17,7 +17,8 @@ from cataloom.jobs.takeover import take_over
 from cataloom.jobs.titles import compact_dataset
 from cataloom.session import build_session
 from cataloom.sources.jsonl import read_dataset
-from cataloom.sources.tables import read_table, stream_table
+from cataloom.sources.tables import read_table, table_path
+from cataloom.streaming.dataset import DatasetFollower
 
 
 def find_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -58,8 +59,15 @@ def _execute(spark: SparkSession, options: argparse.Namespace, queries: dict[str
         return clean_dataset(read_dataset(spark, options.dataset), options.output)
     if options.command == "titles":
         return compact_dataset(read_dataset(spark, options.dataset), options.output).read()
+    if options.command == "follow":
+        follower = DatasetFollower(spark, options.dataset, options.output)
+        if options.every:
+            follower.start(options.every).awaitTermination()
+        else:
+            follower.catch_up()
+        return follower.report()
     if options.command == "ingest":
-        inputs = read_table(spark, options.tables, "listings"), stream_table(spark, options.tables, "responses")
+        inputs = read_table(spark, options.tables, "listings"), table_path(options.tables, "responses")
         ingest = Ingest(spark, options.output, options.ledger)
         if options.progress_files:
             return take_over(ingest, *inputs, options.progress_files)
@@ -91,10 +99,12 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
 
     for name, purpose in {
         "check": "check a folder of JSON Lines files",
+        "follow": "check the lines that were appended to a folder of JSON Lines files since the last call",
         "clean": "clean a folder of JSON Lines files, and export it as JSON Lines and CSV",
         "titles": "make the title table from a folder of JSON Lines files",
     }.items():
         command = commands.add_parser(name, parents=[common], help=purpose)
         command.add_argument("dataset", help="the folder of UTF-8 JSON Lines files")
         command.add_argument("--output", required=True, help="the folder for the results")
+    commands.choices["follow"].add_argument("--every", type=int, metavar="SECONDS", help="keep looking for new lines")
     return parser

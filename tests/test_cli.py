@@ -27,6 +27,8 @@ def test_ingest_then_check_then_query(spark, tmp_path):
     cli.main(["clean", f"{tmp_path}/out/dataset", "--output", f"{tmp_path}/cleaned"])
     cli.main(["titles", f"{tmp_path}/out/dataset", "--output", f"{tmp_path}/titles", "--save", f"{tmp_path}/shown"])
     assert len(written_json(tmp_path / "cleaned/jsonl")) == spark.read.parquet(f"{tmp_path}/shown").count() == 1
+    cli.main(["follow", f"{tmp_path}/out/dataset", "--output", f"{tmp_path}/followed", "--save", f"{tmp_path}/counts"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts").select("total_count", "duplicates"), [(2, 1)])
     [report] = written_json(tmp_path / "checked/report")
     assert (report["total_count"], report["duplicates"]) == (2, 1)
     assert_rows(spark.read.parquet(f"{tmp_path}/pending").select("page"), [(2,)])
