@@ -1,12 +1,10 @@
 """Which elements are open after each tag of a page, by the HTML standard's rules for a body.
 
-Implied end tags, stray tags, formatting that is left open or closed out of turn, templates, SVG and
-MathML are all covered. Misplaced content is not moved out of tables.
-
-A tag is its name here, with a leading slash for an end tag, and ``None`` or empty for a comment.
+No tree is built. A tag is its name here, with a leading slash for an end tag, and ``None`` or empty for a comment.
 """
 
 from collections.abc import Collection, Iterator
+from itertools import dropwhile
 from typing import Self
 
 # Element categories of the HTML standard's parsing rules.
@@ -34,6 +32,7 @@ _END_TAG_SCOPE = {
     **dict.fromkeys(_TABLE_LEVEL, ("table", "template")),
     "p": _SCOPE | {"button"},
     "li": _SCOPE | {"ol", "ul"},
+    **dict.fromkeys(("template", "svg", "math"), ()),
 }
 
 
@@ -45,7 +44,7 @@ class _Open:
     """An open element, and through its ``parent`` all those around it."""
 
     def __init__(self, name: str, parent: Self | None):
-        self.name, self.parent = name, parent
+        self.name, self.parent, self.depth = name, parent, parent.depth + 1 if parent else 0
         around = parent.open_names if parent else frozenset()
         self.open_names = around if name in around else around | {name}
 
@@ -58,8 +57,7 @@ class _Open:
             return self
         if tag.startswith("/"):
             name = tag[1:]
-            scope = () if name == "template" else _END_TAG_SCOPE.get(name, _SPECIAL)
-            ended = self.innermost(_HEADINGS if name in _HEADINGS else (name,), scope)
+            ended = self.innermost(_HEADINGS if name in _HEADINGS else (name,), _END_TAG_SCOPE.get(name, _SPECIAL))
             return ended.parent if ended else self if name == "p" else None
         if tag in _BLOCKS:
             kept = self._without(_SIBLING_ITEMS.get(tag, ()), _ITEM_SCOPE)
@@ -98,7 +96,6 @@ class Nesting(_Open, dict):
 
     def __init__(self, name: str = "body", parent: Self | None = None, just_opened: bool = False):
         super().__init__(name, parent)
-        self.depth = 0 if parent is None else parent.depth + 1
         self.opened = name if just_opened else None
         self.kept_depth = self.depth - just_opened
         self.around_text = self if not just_opened else parent if name in VOID else Nesting(name, parent)
@@ -118,150 +115,91 @@ class Nesting(_Open, dict):
 
 
 class _Element(_Open):
-    """An element of a page under repair. Its ``content`` is elements, texts and, for comments, ``None``."""
+    """An open element of a page under repair. ``places`` holds that of its start tag, and any put in beside it."""
 
-    def __init__(self, name: str, source: str, parent: Self | None, is_foreign: bool = False):
+    def __init__(self, name: str, source: str, parent: Self | None, places: list):
         super().__init__(name, parent)
-        self.source, self.is_foreign, self.is_open, self.content = source, is_foreign, True, []
-        if parent:
-            parent.content.append(self)
+        self.source, self.places, self.place = source, places, (name, self.depth - 1, source, [])
+        self.is_foreign = name in ("svg", "math") or parent and parent.is_foreign and name not in _HTML_WITHIN_FOREIGN
 
 
 class Mender:
-    """Takes a page's tags and texts in order, and nests them properly without ever going back.
+    """Turns tags and texts into ``places``: what a tag opens, its kept depth, its attributes and the texts after it.
 
-    Stray tags go. Formatting that a block cuts short is opened again after it, at most three
-    alike, and formatting that ends inside a later block is moved into that block.
+    Stray tags go. Formatting that a block cuts short is opened again after it. Of elements with one name only the last
+    three are, whatever their attributes, so a page takes memory in proportion to its size.
     """
 
     def __init__(self):
-        self._body = self._here = _Element("body", "", None)
-        # The formatting in force, with a list of its own for each open table cell and the like.
-        self._formatting: list[list[_Element]] = [[]]
-
-    @property
-    def in_foreign(self) -> bool:
-        """Whether the next tag is one of SVG or MathML."""
-        return self._here.is_foreign and self._here.name not in _HTML_WITHIN_FOREIGN
+        self.here, self.places = _Element("body", "", None, []), [[(None, 0, "", [])]]
+        # The formatting to be opened again, with a list of its own for each open table cell and the like.
+        self._waiting: list[list[_Element]] = [[]]
 
     def add_tag(self, tag: str, source: str, closes_itself: bool, raw_text: str | None) -> None:
-        name = tag.removeprefix("/")
-        while self.in_foreign and tag in _ENDS_FOREIGN:
-            self._close_up_to(self._here.parent)
-        ended = self._here.is_foreign and tag != name and self._here.innermost((name,), ())
-        if self.in_foreign and _opens(tag):
-            self._open(tag, source, closes_itself, is_foreign=True)
-        elif ended and ended.is_foreign:
-            self._close_up_to(ended.parent)
-        elif tag == "a" or (tag != name and name in _FORMATTING):
-            self._end_formatting(name)
-            if tag == "a":
-                self._start(tag, source, closes_itself, raw_text)
-        elif kept := self._here.kept_by(tag):
+        while self.here.is_foreign and tag in _ENDS_FOREIGN:
+            self._close_up_to(self.here.parent)
+        if (tag == "a" and not self.here.is_foreign) or (tag.startswith("/") and tag[1:] in _FORMATTING):
+            self._end_formatting(tag.removeprefix("/"))
+        elif kept := self.here if self.here.is_foreign and _opens(tag) else self.here.kept_by(tag):
             self._close_up_to(kept)
-            if _opens(tag):
-                self._start(tag, source, closes_itself, raw_text)
-            else:
-                # Any tag that counts parts the text around it, as a comment does.
-                kept.content.append(None)
+        else:
+            return
+        if _opens(tag):
+            if tag not in _BLOCKS and tag not in _TABLE_LEVEL and raw_text is None:
+                self._reopen()
+            self._open(tag, source)
+            self.here.place[-1].append(raw_text or "")
+            if tag in VOID or closes_itself and (self.here.is_foreign or self.here.parent.is_foreign):
+                self._close_up_to(self.here.parent)
 
     def add_text(self, text: str) -> None:
-        if text:
+        if text and "template" not in self.here.open_names:
             self._reopen()
-            self._here.content.append(text)
-
-    def places(self) -> Iterator[tuple]:
-        """For each tag of the mended page: what it opens, its kept depth, its parent, attributes and text."""
-        place, texts = (None, 0, None, ""), []
-        unfinished = [(self._body, iter(self._body.content))]
-        while unfinished:
-            element, rest = unfinished[-1]
-            if isinstance(item := next(rest, element), str):
-                texts.append(item)
-                continue
-            if item is element:
-                unfinished.pop()
-            yield *place, "".join(texts)
-            place, texts = (None, len(unfinished) - 1, None, ""), []
-            if item and item is not element:
-                place = item.name, len(unfinished) - 1, element, item.source
-                if item.name not in VOID:
-                    unfinished.append((item, iter(() if item.name == "template" else item.content)))
-
-    def _start(self, tag: str, source: str, closes_itself: bool, raw_text: str | None) -> None:
-        if tag not in _BLOCKS and tag not in _TABLE_LEVEL and raw_text is None:
-            self._reopen()
-        is_foreign = tag in ("svg", "math")
-        self._open(tag, source, closes_itself if is_foreign else tag in VOID, is_foreign)
-        if raw_text:
-            self._here.content.append(raw_text)
-        if tag in _FORMATTING:
-            in_force = self._formatting[-1]
-            if len(alike := [other for other in in_force if other.source == source and other.name == tag]) >= 3:
-                in_force.remove(alike[0])
-            in_force.append(self._here)
+            self.places[-1][-1][-1].append(text)
 
     def _end_formatting(self, name: str) -> None:
-        """The standard's adoption agency, which moves the formatting into one block in each of eight rounds."""
-        in_force = self._formatting[-1]
-        for _ in range(8):
-            ended = next((element for element in reversed(in_force) if element.name == name), None)
-            if ended is None:
-                if unlisted := self._here.innermost((name,), _SPECIAL):
-                    self._close_up_to(unlisted.parent)
-                return
-            blocks = [inner for inner in self._here.up_to(ended) if inner.name in _SPECIAL] if ended.is_open else []
-            if not blocks:
-                self._close_up_to(ended.parent if ended.is_open else self._here)
-                in_force.remove(ended)
-            if not blocks or any(block.name in _SCOPE for block in blocks):
+        """End it, turning ``<b><i><p>`` into ``<b><i></i></b><i><p><b>``. Like the standard, give up beyond eight."""
+        if alike := [element for element in self._waiting[-1] if element.name == name]:
+            self._waiting[-1].remove(alike[-1])
+        elif ended := self.here.innermost((name,), _SCOPE):
+            staying = list(dropwhile(lambda element: element.name not in _SPECIAL, self.here.up_to(ended)))
+            if len(staying) > 8:
                 return
-            self._move_into(ended, blocks[-1])
-
-    def _move_into(self, ended: _Element, block: _Element) -> None:
-        """Turn ``<b><i><p>`` into ``<b><i></i></b><i><p><b>`` by relinking, whatever the block holds."""
-        in_force, around, follows = self._formatting[-1], ended.parent, ended
-        block.parent.content.pop()
-        for distance, element in reversed(list(enumerate(block.parent.up_to(around)))):
-            element.is_open = False
-            if element is not ended and element in in_force:
-                if distance < 3:
-                    around = follows = _Element(element.name, element.source, around)
-                    in_force[in_force.index(element)] = around
-                else:
-                    in_force.remove(element)
-        around.content.append(block)
-        held, block.parent, block.content = block.content, around, []
-        moved = _Element(ended.name, ended.source, block)
-        moved.content = held
-        if self._here is block:
-            self._here = moved
-        else:
-            held[-1].parent = moved
-        in_force.insert(in_force.index(follows) + 1, moved)
-        in_force.remove(ended)
+            self._close_up_to(staying[0] if staying else ended)
+            self.here, lifted = ended.parent, []
+            for element in reversed(staying):
+                self.here = _Element(element.name, element.source, self.here, element.places)
+                lifted.append(self.here.place)
+                if element.name in _SPECIAL:
+                    at, moved = element.places.index(element.place), (name, self.here.depth, ended.source)
+                    element.places[at : at + 1], lifted = [*lifted, (*moved, element.place[-1])], []
+            self._close_up_to(self.here)
 
     def _reopen(self) -> None:
-        in_force = self._formatting[-1]
-        n_open = len(in_force)
-        while n_open and not in_force[n_open - 1].is_open:
-            n_open -= 1
-        for place, closed in enumerate(in_force[n_open:], n_open):
-            self._here = in_force[place] = _Element(closed.name, closed.source, self._here)
-
-    def _open(self, name: str, source: str, is_empty: bool, is_foreign: bool) -> None:
-        element = _Element(name, source, self._here, is_foreign)
-        if not is_empty:
-            self._here = element
-            if name in _HIDES_FORMATTING:
-                self._formatting.append([])
+        while self._waiting[-1]:
+            closed = self._waiting[-1].pop(0)
+            self._open(closed.name, closed.source)
+
+    def _open(self, name: str, source: str) -> None:
+        self.here = _Element(name, source, self.here, [])
+        self.here.places.append(self.here.place)
+        self._show(self.here.places)
+        if name in _HIDES_FORMATTING:
+            self._waiting.append([])
 
     def _close_up_to(self, kept: _Element) -> None:
-        for element in self._here.up_to(kept):
-            element.is_open = False
+        for element in self.here.up_to(kept):
             if element.name in _HIDES_FORMATTING:
-                self._formatting.pop()
-        self._here = kept
+                self._waiting.pop()
+            elif element.name in _FORMATTING and not element.is_foreign:
+                if sum(other.name == element.name for other in self._waiting[-1]) < 3:
+                    self._waiting[-1].insert(0, element)
+        self.here = kept
+        self._show([(None, kept.depth, "", [])])
+
+    def _show(self, places: list) -> None:
+        if "template" not in self.here.open_names:
+            self.places.append(places)
 
 
 def _opens(tag: str) -> bool:

@@ -70,10 +70,10 @@ def _as_text(tag: str, content: str) -> str:
     return "" if tag in _CODE else content if tag in _ESCAPABLE else content.replace("&", "&amp;")
 
 
-def _mended(html: str) -> Mender:
+def _mended(html: str) -> Iterator[tuple]:
     """Read a page tag by tag, since what counts as markup depends on whether it lies in SVG or MathML."""
     mender, done = Mender(), 0
-    while found := (_FOREIGN_MARKUP if mender.in_foreign else _MARKUP).search(html, done):
+    while found := (_FOREIGN_MARKUP if mender.here.is_foreign else _MARKUP).search(html, done):
         mender.add_text(html[done : found.start()])
         tag, source, content, done = (found["tag"] or "").lower(), found["source"] or "", found["content"], found.end()
         if content and not tag:
@@ -83,7 +83,7 @@ def _mended(html: str) -> Mender:
             closes_itself = source.endswith("/") and not _ATTRIBUTE.findall("_ " + source)[-1][-1].endswith("/")
             mender.add_tag(tag, source, closes_itself, content and _as_text(tag, content))
     mender.add_text(html[done:])
-    return mender
+    return ((*place, "".join(texts)) for places in mender.places for *place, texts in places)
 
 
 class PageMemo:
@@ -108,10 +108,9 @@ class Page:
         try:
             nestings = list(accumulate(tags[1:], getitem, initial=memo.body))
         except Misnested:
-            self._opened, kept_depths, self._parents, self._sources, self._texts = zip(*_mended(html).places())
+            self._opened, kept_depths, self._sources, self._texts = zip(*_mended(html))
         else:
             self._opened = [nesting.opened for nesting in nestings]
-            self._parents = [nesting.parent for nesting in nestings]
             kept_depths = [nesting.kept_depth for nesting in nestings]
             self._sources, self._texts = pieces[4::6], pieces[6::6]
             for place in compress(count(), contents):
@@ -148,8 +147,12 @@ class Page:
         """The element's text nodes, each trimmed, with nothing between them."""
         return element and self._tight_text(element, self._end(element))
 
-    def parent_name(self, element: int) -> str:
-        return self._parents[element].name
+    def parent_names(self) -> Iterator[str]:
+        """For each place, the name of the element that it lies in."""
+        names = {0: "body"}
+        for opened, depth in zip(self._opened, self._kept_depths):
+            yield names[depth]
+            names[depth + 1] = opened
 
     def texts_after_parent(self, element: int) -> Iterator[tuple[int, str]]:
         """The place and tight text of each later sibling, element or text, of the element's parent."""

@@ -1,6 +1,7 @@
 """The page reader on untidy markup. Every page here is made up for the test."""
 
 import time
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -77,6 +78,19 @@ def test_formatting_around_thousands_of_blocks_is_mended_quickly():
     assert time.process_time() - started < 2
 
 
+@pytest.mark.parametrize("left_open", ["<font color={}>", "<small class={0}><b id={0}>"])
+def test_a_long_list_of_unclosed_formatting_takes_memory_in_proportion(left_open):
+    def peak_bytes(n_items: int) -> int:
+        tracemalloc.start()
+        try:
+            assert texts("".join(f"<li>{left_open.format(n)}x" for n in range(n_items)), "li") == ["x"] * n_items
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(5000) < min(6 * peak_bytes(1000), 40e6)
+
+
 @pytest.mark.parametrize(
     ("attributes", "href"),
     [
