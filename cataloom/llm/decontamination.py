@@ -1,25 +1,28 @@
-"""Finding passages of benchmarks in training documents with an Aho-Corasick automaton.
+"""Finding passages of benchmarks in training documents with one Aho-Corasick automaton.
 
-All windows of the normalised benchmark go into one automaton, which reads each normalised text once,
-where it is stored. Matches are mapped back to offsets in the original text.
+All windows of the normalised benchmark go into the automaton, which is built once and broadcast. It reads each
+normalised text once, where it is stored. Matches are mapped back to offsets in the original text.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from string import ascii_lowercase, ascii_uppercase
+from functools import partial
+from itertools import repeat
 
-import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.sql import named
-from cataloom.llm.frames import look_up, spare_name, with_fields
+from cataloom.llm import aho_corasick
+from cataloom.llm.frames import with_fields
+from cataloom.llm.packed import ranges
 from cataloom.llm.texts import AT_ASCII_PUNCTUATION, Words, read_texts, utf8
-from cataloom.workspace import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
+# Enough text for thousands of the automaton's lanes.
+_PORTION_BYTES = 2 << 20
 
 
 def find_contamination(
@@ -28,37 +31,33 @@ def find_contamination(
     window: int = 10,
     text_column: str = "text",
     item_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = 4 << 20,
+    max_automaton_bytes: int = 1 << 30,
 ) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``items``, ``spans`` and ``contaminated`` to the documents.
+    """Add or replace ``n_words``, ``n_hit``, ``items``, ``spans`` and ``contaminated``. Every row stays, repeats too.
 
     Words are cut at ASCII punctuation and white space, with A-Z lower-cased; a null text has none. A window is
     so many consecutive words in one of the ``item_columns`` of ``benchmark``, such as question and answer, or
     all its words if it has fewer. ``n_hit`` counts the words within any occurrence of a window, and ``spans``
     gives their runs, in code points and in words, ends exclusive. ``items`` lists the distinct ``item_id`` of
-    those windows as ascending strings. An item with a null id hits words but is not listed.
+    those windows as ascending strings. An item with a null id hits words but is not listed. An empty benchmark
+    hits nothing, and no documents give no rows.
 
-    The benchmark is measured before it is collected. If its windows exceed ``automaton_bytes``, of which an
-    automaton takes about 40 times as much memory, it is searched block by block, with the same result.
+    The automaton takes about twelve times the benchmark's text, in the driver and in every Python worker. The benchmark
+    is measured before it is collected, and one that would exceed ``max_automaton_bytes`` is an error. A task also holds
+    2 MB of text or one whole text, and needs about twelve times that in memory.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    windows = materialize(_windows(benchmark, item_columns, window), "benchmark-windows")
-    n_bytes = windows.selectExpr("coalesce(sum(octet_length(concat_ws(' ', window, item))), 0)").first()[0]
-    n_blocks = n_bytes // automaton_bytes + 1
-
-    def scan(block: int, text: Column | str) -> Column:
-        rows = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(n_blocks)) == block).collect()
-        fields = f"n_words bigint, items array<string>, spans {_SPANS}"
-        return read_texts(text, fields, partial(_Scanner, [tuple(row) for row in rows]))
-
-    found = with_fields(docs, scan(0, text_column))
-    if n_blocks > 1:
-        digest = F.sha2(utf8(text_column), 256)
-        texts = docs.select(digest.alias("digest"), F.col(text_column).alias("text"))
-        blocks = (with_fields(texts, scan(block, "text")).where("size(spans) > 0") for block in range(1, n_blocks))
-        hits = [materialize(rows.select("digest", "items", "spans").distinct(), "benchmark-hits") for rows in blocks]
-        found = _with_further_hits(found, reduce(DataFrame.union, hits), digest)
+    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*item_columns)).alias("text")).distinct()
+    n_words, word_bytes = F.regexp_count("text", F.lit(_WORD)).cast("bigint"), aho_corasick.bytes_per_word(window) + 8
+    n_bytes = texts.select(F.sum(n_words * word_bytes + F.octet_length("text"))).first()[0] or 0
+    if n_bytes > max_automaton_bytes:
+        raise ValueError(f"The benchmark needs an automaton of {n_bytes} bytes, more than max_automaton_bytes.")
+    items = texts.where(n_words > 0).select("item_id", utf8("text").alias("text")).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(_compiled(items, window))
+
+    fields = f"n_words bigint, items array<string>, spans {_SPANS}"
+    found = with_fields(docs, read_texts(text_column, fields, partial(_Scanner, shared), _PORTION_BYTES))
     n_hit = F.expr("aggregate(spans, 0L, (_sum, _span) -> _sum + _span.end_word - _span.first_word)")
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
@@ -69,70 +68,50 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
     return find_contamination(rows, benchmark, **options).where("NOT contaminated").select("row.*")
 
 
-def _windows(benchmark: DataFrame, item_columns: Sequence[str], window: int) -> DataFrame:
-    text = F.explode(F.array(*item_columns)).alias("text")
-    words = F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
-    joined = f"concat_ws(' ', transform(sequence(first, first + {window - 1}), place -> get(words, place)))"
-    windows = f"transform(sequence(0, greatest(size(words) - {window}, 0)), first -> {joined})"
-    return (
-        benchmark.select(F.col("item_id").cast("string").alias("item"), text)
-        .select("item", words.alias("words"))
-        .where("size(words) > 0")
-        .selectExpr(f"explode({windows}) AS window", "item")
-        .distinct()
-    )
-
-
-def _with_further_hits(found: DataFrame, hits: DataFrame, digest: Column) -> DataFrame:
-    """Merge the hits of further blocks, at most one row per text and block, into those already found."""
-    more = spare_name(found)
-    gathered = "struct(flatten(collect_list(items)) AS items, flatten(collect_list(spans)) AS spans)"
-    joined = look_up(found, hits.groupBy("digest").agg(*named(**{more: gathered})), digest=digest)
-    items, spans = (f"concat({name}, coalesce({more}.{name}, array()))" for name in ("items", "spans"))
-    last = "try_element_at(_runs, -1)"
-    extended = (
-        f"named_struct('start', {last}.start, 'end', greatest({last}.end, _next.end), "
-        f"'first_word', {last}.first_word, 'end_word', greatest({last}.end_word, _next.end_word))"
-    )
-    step = (
-        f"if(_next.first_word <= {last}.end_word, "
-        f"array_append(slice(_runs, 1, size(_runs) - 1), {extended}), array_append(_runs, _next))"
-    )
-    merged = {
-        "items": F.expr(f"sort_array(array_distinct({items}))"),
-        "spans": F.expr(f"aggregate(sort_array({spans}), CAST(array() AS {_SPANS}), (_runs, _next) -> {step})"),
-    }
-    return joined.withColumns(merged).drop(more)
+def _compiled(items: pa.Table, window: int) -> tuple:
+    """The automaton, the numbers of its words, the ascending item ids, and which window's state has which item."""
+    words = Words(items["text"].to_pylist(), AT_ASCII_PUNCTUATION)
+    numbers, vocabulary = words.numbered()
+    lengths, n_windows = np.zeros(len(numbers), np.int32), np.maximum(words.counts - window, 0) + 1
+    starts = ranges(words.first[:-1], n_windows).astype(np.int32)
+    lengths[starts] = np.repeat(np.minimum(words.counts, window), n_windows)
+    del words
+    automaton, states = aho_corasick.build(numbers + 1, lengths)
+
+    item_ids = sorted(set(items["item_id"].drop_null().to_pylist()))
+    places = {item_id: place for place, item_id in enumerate([*item_ids, None])}
+    item_of = np.repeat(np.fromiter(map(places.get, items["item_id"].to_pylist()), np.int64), n_windows)
+    owners = np.unique(states[starts].astype(np.int64) << 32 | item_of)
+    return tuple(automaton), {word: n for n, word in enumerate(vocabulary.to_pylist(), 1)}, item_ids, owners
 
 
 class _Scanner:
-    """The automaton of one task. It reads UTF-8 bytes as characters, so its offsets are those of ``Words``."""
-
-    def __init__(self, windows: list[tuple[str, str | None]]):
-        items: dict[str, set[str]] = {}
-        for window, item in windows:
-            items.setdefault(window, set()).update([] if item is None else [item])
-        self._items = list(items.values())
-        self._n_words = np.array([window.count(" ") + 1 for window in items], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(items):
-            self._automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-        self._automaton.make_automaton()
+    def __init__(self, compiled: Broadcast):
+        arrays, self._numbers, self._item_ids, self._owners = compiled.value
+        self._automaton = aho_corasick.Automaton(*arrays)
 
     def __call__(self, texts: list[bytes]) -> list:
         words = Words(texts, AT_ASCII_PUNCTUATION)
-        matches = self._automaton.iter(words.joined.decode("latin-1")) if self._items else ()
-        last_bytes, windows = np.fromiter(matches, (np.int64, 2)).T
-        ends = np.searchsorted(words.starts, last_bytes)
-        firsts, text_of = ends - self._n_words[windows], np.searchsorted(words.first, ends) - 1
-        within_a_text = np.flatnonzero(firsts >= words.first[text_of])
+        places, distinct = words.numbered()
+        numbers = np.fromiter(map(self._numbers.get, distinct.to_pylist(), repeat(0)), np.int32)
+        lasts, states = self._automaton.scan(numbers[places])
+        firsts, text_of = lasts + 1 - self._automaton.depth(states), np.searchsorted(words.first, lasts, "right") - 1
+        hits = np.flatnonzero((self._owned(states)[1] > 0) & (firsts >= words.first[text_of]))
+        hits = hits[np.argsort(lasts[hits])]
+
         items, spans = [()] * len(texts), [()] * len(texts)
-        hit_texts, cuts = np.unique(text_of[within_a_text], return_index=True)
-        for text, own in zip(hit_texts.tolist(), np.split(within_a_text, cuts[1:])):
-            items[text] = sorted(set().union(*(self._items[window] for window in np.unique(windows[own]))))
-            spans[text] = _spans(texts[text], words, text, firsts[own], ends[own])
+        hit_texts, cuts = np.unique(text_of[hits], return_index=True)
+        for text, own in zip(hit_texts.tolist(), np.split(hits, cuts[1:])):
+            owners = np.unique(self._owners[ranges(*self._owned(np.unique(states[own])))] & 0xFFFFFFFF)
+            items[text] = [self._item_ids[place] for place in owners[owners < len(self._item_ids)]]
+            spans[text] = _spans(texts[text], words, text, firsts[own], lasts[own] + 1)
         return [words.counts, items, spans]
 
+    def _owned(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the items of each state begin, and how many it has: none unless it is a whole window."""
+        starts, ends = (np.searchsorted(self._owners, bound << 32) for bound in (states, states + 1))
+        return starts, ends - starts
+
 
 def _spans(body: bytes, words: Words, text: int, firsts: np.ndarray, ends: np.ndarray) -> list[tuple]:
     """The runs of words that matches cover, which come in the order of their ends, with their original offsets."""

@@ -36,7 +36,9 @@ def portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[sl
         yield from (slice(start, end) for start, end in pairwise(cuts))
 
 
-def read_texts(text: Column | str, fields: str, open_reader: Callable[[], Reader]) -> Column:
+def read_texts(
+    text: Column | str, fields: str, open_reader: Callable[[], Reader], portion_bytes: int = PORTION_BYTES
+) -> Column:
     """A struct of ``fields`` for each text. ``open_reader`` is called once per task; no other column leaves the JVM."""
     send_code_with_tasks()
     result = StructType.fromDDL(fields)
@@ -45,7 +47,7 @@ def read_texts(text: Column | str, fields: str, open_reader: Callable[[], Reader
     def read_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         read = open_reader()
         for texts in batches:
-            for portion in portions(texts):
+            for portion in portions(texts, portion_bytes):
                 columns = zip(read(texts[portion].to_pylist()), arrow_fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)

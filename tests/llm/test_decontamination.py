@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
+from cataloom.llm import aho_corasick
 from cataloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plain_words
 from tests.support.frames import assert_rows, executed_plan
@@ -24,8 +26,8 @@ def plain_result(text, items, window):
     return len(words), sorted(map(str, found - {None})), spans, len(hit), bool(hit)
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 400])
-def test_hits_and_offsets_agree_with_brute_force(frame, automaton_bytes):
+@pytest.mark.parametrize("window", [4, 1, 7])
+def test_hits_and_offsets_agree_with_brute_force(frame, window):
     chance = random.Random(0)
 
     def babble(n_words):
@@ -35,8 +37,8 @@ def test_hits_and_offsets_agree_with_brute_force(frame, automaton_bytes):
     items = [(n, babble(chance.randint(2, 9))) for n in range(5, 20)]
     items += [items[0], (None, "one"), (30, None), (31, "..."), (32, "one two")]
     rows = numbered([*ODD_TEXTS, *(babble(chance.randint(1, 40)) for _ in range(120))])
-    found = find_contamination(frame(rows, TEXTS), frame(items, ITEMS), window=4, automaton_bytes=automaton_bytes)
-    assert_rows(found, [(*row, *plain_result(row[1], items, 4)) for row in rows])
+    found = find_contamination(frame(rows, TEXTS), frame(items, ITEMS), window)
+    assert_rows(found, [(*row, *plain_result(row[1], items, window)) for row in rows])
 
 
 def test_questions_and_answers_count_separately_and_documents_are_not_shuffled(frame):
@@ -49,6 +51,29 @@ def test_questions_and_answers_count_separately_and_documents_are_not_shuffled(f
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_the_automaton_finds_every_occurrence_of_every_pattern(seed):
+    chance = np.random.default_rng(seed)
+    words, text = chance.integers(1, 2 + seed % 4, 60), chance.integers(seed % 2, 2 + seed % 4, 64 * (seed % 7))
+    lengths = np.minimum(chance.integers(0, 12, 60) * (chance.random(60) < 0.6), np.arange(60, 0, -1))
+    automaton, ends = aho_corasick.build(words, lengths)
+    patterns = {tuple(words[at : at + n]): ends[at] for at, n in enumerate(lengths) if n}
+    stretches = ((end - 1, tuple(text[start:end])) for end in range(len(text) + 1) for start in range(end)[-12:])
+    expected = sorted((last, patterns[stretch]) for last, stretch in stretches if stretch in patterns)
+    assert sorted(match for match in zip(*automaton.scan(text)) if match[1] in ends) == expected
+
+
+def test_a_benchmark_of_megabytes_still_takes_one_scan_or_is_refused(frame):
+    chance = random.Random(0)
+    items = [(n, " ".join(f"w{chance.randrange(50_000)}" for _ in range(60))) for n in range(6000)]
+    docs, benchmark = frame([(n, items[n * 1999][1][:200].upper()) for n in range(4)], TEXTS), frame(items, ITEMS)
+    found = find_contamination(docs, benchmark).select("doc_id", "items")
+    assert_rows(found, [(n, [str(n * 1999)]) for n in range(4)])
+    assert "Exchange" not in executed_plan(found) and executed_plan(found).count("Scan") == 1
+    with pytest.raises(ValueError, match="max_automaton_bytes"):
+        find_contamination(docs, benchmark, max_automaton_bytes=20 << 20)
+
+
 def test_empty_tables(frame):
     assert_rows(find_contamination(frame([(1, "a b")], TEXTS), frame([], ITEMS)), [(1, "a b", 2, [], [], 0, False)])
     assert_rows(find_contamination(frame([], TEXTS), frame([(1, "a")], ITEMS)), [])
