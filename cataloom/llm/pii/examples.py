@@ -7,6 +7,7 @@ brackets is drawn by ``_Writer.part``.
 import re
 from collections.abc import Iterator
 from random import Random
+from string import ascii_lowercase, ascii_uppercase
 
 from cataloom.llm.pii.patterns import luhn_sum
 from cataloom.llm.pii.span_model import Span
@@ -27,7 +28,7 @@ _FORMS = {
     "ip": (
         "<byte>.<byte>.<byte>.<byte>",
         "2^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^",
-        "2^^^:^^^:^^^^::^^^^:^^^:^^^^",
+        "2001:^^^:^^^^::^^^^:^^^:^^^^",
         "fe80::^^^^:^^^^:^^^^:^^^^",
     ),
     "card": ("%" + "#" * 15, "%### #### #### ####", "%###-####-####-####", "%###.####.####.####", "3### ###### #####"),
@@ -44,36 +45,63 @@ _FORMS = {
         "0%# #### ####",
     ),
     "national_id": ("###-##-####",),
-    "name": ("<Word> <Word>", "<Word> <Word>", "<Word>", "<Word> <Word>-<Word>"),
+    "name": ("<surname>", "<surname>", "<Word> <surname>", "<Word> <surname>", "<person>"),
     "address": ("<count> <Word> <street>", "<count> <Word> <Word> <street>"),
 }
-# What may stand before each kind. A name is known by that alone.
+_SHARES = {"email": 4, "ip": 2, "card": 2, "phone": 4, "national_id": 1, "name": 8, "address": 3}
+# What may stand before each kind. A name is known by that, or by beginning with a common given name.
 _CUES = {
     "email": ("", "", "mail ", "e-mail: ", "write to ", "contact "),
     "ip": ("", "", "from ", "host ", "IP: "),
     "card": ("", "", "card ", "card number: "),
     "phone": ("", "", "call ", "Tel. ", "phone: ", "at "),
     "national_id": ("", "SSN ", "SSN: "),
-    "name": ("Mr. ", "Mrs. ", "Ms. ", "Mr ", "Dr. ", "Dr ", "Prof. ", "Mme ", "Herr ", "Frau ", "Sr. ", "Sra. ")
+    "name": ("Mr. ", "Mrs. ", "Ms. ", "Mr ", "Mrs ", "Dr. ", "Dr ", "Prof. ", "Mme ", "Herr ", "Frau ", "Sr. ", "Sra. ")
     + ("my name is ", "Name: "),
-    "address": ("", "at ", "lives at ", "Address: "),
+    "address": ("", "at ", "to ", "lives at ", "Address: "),
 }
 # Lookalikes that are no personal data.
 _HARMLESS = (
-    *("20##-0%-1#", "1#/0%/19##", "1#.0%.20##", "19##-20##", "in 19##", "(20##)", "1#:##", "1#:##:##", "<count>"),
+    *("<year>-0%-1#", "1#/0%/<year>", "1#.0%.<year>", "<year>-<year>", "in <year>", "(<year>)", "1#:##", "1#:##:##"),
     *("version #.#", "Version #.#.", "v#.#.##", "#.#.#.#.##", "%###.<byte>.<byte>.<byte>", "<byte>.<byte>.9##.<byte>"),
-    *("$<count>.##", "<count>,###,###", "#.######", "<count> <count> <count> <count>", "<count> <word>", "#."),
-    *("order ########", "ref ##########", "ISBN 978-#-###-#####-#", "<count> <Word>", "<count> <Word> <Word>"),
+    *("$<count>.##", "<count>,###,###", "#.######", "#." + "#" * 16, "<count> <count> <count> <count>", "#.", "#.#.#"),
+    *("order ########", "ref ##########", "ISBN 978-#-###-#####-#", "<count>", "<count> <word>", "<count>-<count>"),
     *("^" * 40, 'key = "' + "^" * 32 + '"', "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^", "<word>##", "<WORD>-<WORD> #.#"),
     *("@<word>", "<count> @ $#.##", "https://<host>.<tld>/<word>/<count>", "at the dot", "at <count> on the dot"),
     *("a dot <word>", "the name is <word>", "name: <word>", "the Dr <word>", "die Frau <word>", "der Herr <word>"),
+    *("<word> at <host>.<tld>", "<word> at <common> dot <word>", "<word> @ <word>", "<word>[#:#]", "<word>::<word>"),
+    *("<count> <Words>", "<year> <Words>", "<Words>", "<code>", '"<code>"', "<code>(<word>, <count>)") * 3,
+    *("In <year> <Word> <street>", "<common> <year> <Words> <street>", "the <Words> <street>", "<given> <word>") * 2,
+    *("U+####", "U+0###", "+<count>", "<count>+<count>", "1e+##", "+0#00", "-<count>", "<WORD>"),
+    # These differ from names only in the word that stands for the title, label or given name.
+    *("<Word>. <surname>", "<Word>. <Word> <surname>", "<Word> <surname>", "<Common> <surname>") * 4,
+    *("<Word>: <Words>", "<word> is <Words>", "<surname> <surname>", "<Word> <initial>. <surname>") * 2,
 )
-_COMMON_WORDS = "the of and to a in is at for with on by that it as or der die und de la le et en el que".split()
-_TOP_LEVEL_DOMAINS = "com org net edu io de fr es".split()
-_STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Court".split()
+_PARTS = {
+    "#": "0123456789",
+    "%": "23456789",
+    "^": "0123456789abcdef",
+    "initial": ascii_uppercase,
+    "common": "the of and to a in is at for with on by that it as or was you not der die und de la le et en el".split(),
+    "tld": "com org net edu io de fr es".split(),
+    "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard Court".split(),
+    # Given names that are common in English, German, French and Spanish.
+    "given": """Alice Andrew Anna Barbara Carlos Carmen Charles Daniel David Elizabeth Emily Emma Hans James Jane Javier
+        Jean Jennifer Jessica John José Joseph Juan Julia Karen Klaus Laura Linda Lisa Maria Marie Mary Matthew Michael
+        Miguel Patricia Paul Peter Pierre Richard Robert Sarah Sophie Stefan Susan Thomas William""".split(),
+    "surname": ("<Word>",) * 6 + ("<Word>-<Word>", "O'<Word>", "Mc<Word>"),
+    "person": ("<given> <surname>",) * 5 + ("<given> <initial>. <surname>",),
+    "Words": ("<Word>", "<Word> <Word>", "<Word> <Word>", "<Word> <Word> <Word>", "<Word> <initial>. <Word>"),
+    "count": ("%", "%#", "1#", "1##", "%##", "%###"),
+    "year": ("18##", "19##", "19##", "200#", "201#", "202#"),
+    "host": ("<word>", "<word>", "<word>#", "<word>-<word>"),
+    "user": ("<word>", "<word>", "<word>.<word>", "<word>_<word>", "<word>##", "<word>.##"),
+    "code": ("<user>", "<word>.<host>", "<word>.<host>.<word>", "__<word>__", "<word>_<word>.<word>", "<Word>.<word>"),
+}
+_FILLERS = {"<common>": 16, "<word>": 18, "<Word>": 4, "<WORD>": 1, "<word>'s": 1, "<word>-<word>": 1, "<code>": 1}
 # What follows a word, in prose and then in tables and noise.
-_PROSE = (" ",) * 12 + (", ", ". ", "; ", ": ", " - ")
-_NOISE = (" | ", "!! ", "### ", "*** ", "$$$ ", '" ', ") ", " (")
+_PROSE = (" ",) * 16 + (", ", ", ", ". ", ". ", "; ", ": ", " - ", "? ")
+_NOISE = (" | ", ". | ", "!! ", "### ", "*** ", "$$$ ", '" ', ' "', ") ", " (", " <", "> ", " = ")
 _PLACEHOLDER = re.compile(r"<\w+>|[#%^]")
 
 
@@ -85,21 +113,29 @@ def generated_examples(n_lines: int, seed: int = 0) -> Iterator[tuple[str, list[
 class _Writer(Random):
     def line(self) -> tuple[str, list[Span]]:
         separators = _PROSE if self.random() < 0.85 else _NOISE
-        text, spans = self.filler(separators), []
-        for _ in range(self.choice((1, 1, 2))):
-            if self.random() < 0.45:
-                text += self.card(is_valid=False) if self.random() < 0.2 else self.filled(self.choice(_HARMLESS))
+        text, spans = self.filler(separators, 0), []
+        for n_to_come in reversed(range(self.choice((1, 1, 2)))):
+            if self.random() < 0.5:
+                text += self.card(is_valid=False) if self.random() < 0.09 else self.filled(self.choice(_HARMLESS))
             else:
-                kind = self.choices(list(_FORMS), [len(forms) + 3 for forms in _FORMS.values()])[0]
-                text += self.choice(_CUES[kind])
-                value = self.card(is_valid=True) if kind == "card" else self.filled(self.choice(_FORMS[kind]))
-                spans.append((kind, len(text), len(text) + len(value)))
-                text += value
-            text += self.choice(separators) + self.filler(separators)
+                kind, cue, value = self.entity()
+                spans.append((kind, len(text + cue), len(text + cue + value)))
+                text += cue + value + ("'s" if kind == "name" and self.random() < 0.05 else "")
+            text += self.choice(separators) + self.filler(separators, n_to_come and text[-1].isalpha())
         return text.rstrip(), spans
 
-    def filler(self, separators: tuple[str, ...]) -> str:
-        forms = self.choices(("<common>", "<word>", "<Word>", "<WORD>"), (8, 10, 2, 1), k=self.randrange(5))
+    def entity(self) -> tuple[str, str, str]:
+        """A kind, what stands before its value, and the value."""
+        kind = self.choices(list(_SHARES), _SHARES.values())[0]
+        if kind == "name" and self.random() < 0.5:
+            return kind, "", self.part("person")
+        value = self.card(is_valid=True) if kind == "card" else self.filled(self.choice(_FORMS[kind]))
+        return kind, self.choice(_CUES[kind]), value
+
+    def filler(self, separators: tuple[str, ...], n_least: int) -> str:
+        forms = self.choices(list(_FILLERS), _FILLERS.values(), k=self.randrange(n_least, 5))
+        # A capitalised word right after a name would be part of it.
+        forms[:1] = map(str.lower, forms[:1])
         return "".join(self.filled(form) + self.choice(separators) for form in forms)
 
     def card(self, is_valid: bool) -> str:
@@ -111,20 +147,11 @@ class _Writer(Random):
         return _PLACEHOLDER.sub(lambda placeholder: self.part(placeholder[0].strip("<>")), form)
 
     def part(self, name: str) -> str:
-        choices = {
-            "#": "0123456789",
-            "%": "23456789",
-            "^": "0123456789abcdef",
-            "common": _COMMON_WORDS,
-            "tld": _TOP_LEVEL_DOMAINS,
-            "street": _STREETS,
-            "count": ("%", "%#", "1##", "%###"),
-            "host": ("<word>", "<word>", "<word>#", "<word>-<word>"),
-            "user": ("<word>", "<word>", "<word>.<word>", "<word>_<word>", "<word>##", "<word>.##"),
-        }
-        if name in choices:
-            return self.filled(self.choice(choices[name]))
+        if name in _PARTS:
+            return self.filled(self.choice(_PARTS[name]))
+        if name == "Common":
+            return self.part("common").title()
         if name == "byte":
             return str(self.randrange(self.choice((10, 256, 256))))
-        word = "".join(self.choice("bcdfghklmnprstvw") + self.choice("aeiou") for _ in range(self.randint(1, 4)))
+        word = "".join(self.choices(ascii_lowercase, k=self.randint(4, 8)))
         return {"word": word, "Word": word.title(), "WORD": word.upper()}[name]

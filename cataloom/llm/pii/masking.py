@@ -2,7 +2,6 @@
 
 from functools import cache, partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cataloom.llm.frames import with_fields
 from cataloom.llm.pii.examples import generated_examples
-from cataloom.llm.pii.patterns import KINDS, strict_spans
-from cataloom.llm.pii.segments import ANCHOR, anchored_lines
+from cataloom.llm.pii.patterns import IN_EVERY_MATCH, KINDS, strict_spans
 from cataloom.llm.pii.span_model import SpanModel, fit
 from cataloom.llm.texts import read_texts
 
@@ -19,11 +17,12 @@ _SPANS = "array<struct<kind: string, start: int, end: int, is_strict: boolean>>"
 
 
 @cache
-def default_model(n_lines: int = 6_000) -> SpanModel:
+def default_model(n_lines: int = 12_000) -> SpanModel:
     """A model trained on generated lines.
 
     Beyond the strict patterns it knows spelt-out e-mail addresses, IPv6, national phone numbers, numbers that
-    run into each other, and the kinds ``national_id``, ``address`` and, after a title or label, ``name``.
+    run into each other, and the kinds ``national_id``, ``address`` and ``name``. It knows a name after a title or
+    label, or by a common given name.
     """
     return fit(generated_examples(n_lines))
 
@@ -31,9 +30,10 @@ def default_model(n_lines: int = 6_000) -> SpanModel:
 def train_model(labelled: DataFrame, max_rows: int = 20_000, n_epochs: int = 3) -> SpanModel:
     """Fit a model to at most ``max_rows`` distinct rows of ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
 
-    Rows with a null text or null spans, and spans with a null field, are left out.
+    Rows with a null text or null spans, and spans with a null field, are left out. A warning counts the other spans that
+    ``fit`` cannot learn.
     """
-    known = "span.kind IS NOT NULL AND span.start < span.end"
+    known = "span.kind IS NOT NULL AND span.start IS NOT NULL AND span.end IS NOT NULL"
     spans = f"transform(filter(spans, span -> {known}), span -> struct(span.kind, span.start, span.end)) AS spans"
     rows = labelled.selectExpr("text", spans).dropna().distinct()
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
@@ -41,11 +41,12 @@ def train_model(labelled: DataFrame, max_rows: int = 20_000, n_epochs: int = 3)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None, text_column: str = "text") -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start`` and ``end`` of each find, in code points with the end exclusive.
+    """Add or replace ``spans``: the ``kind``, ``start`` and ``end`` of each find, in code points, the end exclusive.
 
     All matches of the strict patterns are there, marked ``is_strict``, even if they overlap. The model adds the
     entities that those do not already cover. Spans are ordered by start, and then email, ip, card, phone and
-    the model's further kinds. A null or empty text has none.
+    the model's further kinds. A null or empty text has none. Every row stays, repeats too, and an empty table gives
+    none. The model reads every token of a text, a piece at a time, so a long text takes a few times its own size.
     """
     model = model or default_model()
     return with_fields(docs, read_texts(text_column, f"spans {_SPANS}", lambda: partial(_spans, model)))
@@ -61,22 +62,19 @@ def masked(text: Column | str, model: SpanModel | None = None) -> Column:
 
 
 def _spans(model: SpanModel, bodies: list[bytes]) -> list[list]:
-    has_anchor = pc.match_substring_regex(pa.array(bodies, pa.large_binary()), ANCHOR)
-    texts = {number: bodies[number].decode(errors="replace") for number in pc.indices_nonzero(has_anchor).to_pylist()}
-    spans, is_covered = [[] for _ in bodies], {number: np.zeros(len(text), bool) for number, text in texts.items()}
-    for number, text in texts.items():
-        for kind, start, end in strict_spans(text):
+    texts, spans, covered = [body.decode(errors="replace") for body in bodies], [[] for _ in bodies], {}
+    may_match = pc.match_substring_regex(pa.array(bodies, pa.large_binary()), IN_EVERY_MATCH)
+    for number in pc.indices_nonzero(may_match).to_pylist():
+        covered[number] = bytearray(len(texts[number]))
+        for kind, start, end in strict_spans(texts[number]):
             spans[number].append((kind, start, end, True))
-            is_covered[number][start:end] = True
+            covered[number][start:end] = b"\1" * (end - start)
 
-    numbers = list(texts)
-    for place, (kind, start, end) in model.decode(list(texts.values()), anchored_lines):
-        if not is_covered[numbers[place]][start:end].all():
-            spans[numbers[place]].append((kind, start, end, False))
+    for number, (kind, start, end) in model.decode(texts):
+        if number not in covered or not all(covered[number][start:end]):
+            spans[number].append((kind, start, end, False))
     kinds = (*KINDS, *model.kinds)
-    for number in texts:
-        spans[number].sort(key=lambda span: (span[1], kinds.index(span[0]), span[2]))
-    return [spans]
+    return [[sorted(found, key=lambda span: (span[1], kinds.index(span[0]), span[2])) for found in spans]]
 
 
 def _masked(model: SpanModel, bodies: list[bytes]) -> list[list]:

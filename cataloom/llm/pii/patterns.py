@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from string import ascii_letters, digits
 
 KINDS = ("email", "ip", "card", "phone")
+IN_EVERY_MATCH = "[0-9@]"
 
 _LOCAL_PART = ascii_letters + digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -1,60 +1,30 @@
-"""The candidate segments of lines of text, each with features of the span as a whole.
+"""The candidate segments of a text: any run of up to ``MAX_TOKENS`` tokens in one line.
 
-A candidate is a run of up to ``MAX_TOKENS`` tokens in one line that has an anchor, or begins just after one.
-No other run can be an entity, so the text far from any anchor need not be looked at.
+Every token has a few cheap features, by which a model judges whether an entity may begin there. The segments that
+begin at such a token have features of the span as a whole.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from functools import cache
+from collections.abc import Iterator
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 
-from cataloom.llm.pii.patterns import luhn_sum
+from cataloom.llm.pii.tokens import CLASSES, GAP, Tokens
 
 MAX_TOKENS = 16
-FEATURE_BITS = 17
-# The features of a token take over a kilobyte, so only about this many tokens are held at a time.
-BATCH_TOKENS = 16_384
-# What personal data holds or follows: a digit, a written or spelt-out sign of an address, a title or a label.
-ANCHOR = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]|\b(?:dot|DOT|Mrs?|Ms|Dr|Prof|Mme|Herr|Frau|Sra?)\b|[Nn]ame(?: is\b|:)"
-
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_HEXADECIMAL = re.compile(r"[0-9a-f]+")
-_TOKENS_AFTER_ANCHOR = 2
-_REACH = MAX_TOKENS + _TOKENS_AFTER_ANCHOR + 2
-_ANCHORED_TOKEN = re.compile(rf"(?a:{ANCHOR})[^\W_]*")
-_FOLLOWING_TOKENS = re.compile(rf"(?:[^\S\n]*+(?:{_TOKEN.pattern})){{0,{_REACH}}}")
-# More tokens than a candidate, its features and its anchor can reach over together.
-_CONTEXT_TOKENS = _REACH + 2
-_CONTEXT = re.compile(rf"(?:(?>{_TOKEN.pattern})\s*+){{1,{_CONTEXT_TOKENS}}}")
-# Empty tokens between lines, so that no feature looks into another line.
-_GAP = 3
-_CLASSES = ("none", "digits", "hex", "mixed", "lower", "title", "upper", "at", "dot", "sign", *"@.-:+()[]/,_")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
+FEATURE_BITS = 18
+PIECE_CHARS = 1 << 17
 
-def anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The parts of lines that candidates and their features can reach, each after its offset."""
-    start = end = 0
-    for anchor in _ANCHORED_TOKEN.finditer(text):
-        before = text[end : anchor.start()].rpartition("\n")[2]
-        far, *near = before.rsplit(None, _REACH) or [""]
-        reached = anchor.start() - len(before) + (len(far) if len(near) == _REACH else 0)
-        if reached > end:
-            if end:
-                yield start, text[start:end]
-            start = reached
-        end = _FOLLOWING_TOKENS.match(text, anchor.end()).end()
-    if end:
-        yield start, text[start:end]
+# The segments of one first token take some ten kilobytes.
+_FIRSTS_AT_ONCE = 1024
+# More tokens than a segment and its features can reach over.
+_CONTEXT = re.compile(rf"(?:\s*+(?:[^\W_]++|\S)){{0,{MAX_TOKENS + GAP + 2}}}\s*+")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Piece(NamedTuple):
-    """A part of a line at ``offset``. It answers for the candidates that end after ``after`` and by ``until``."""
+    """A part of a text at ``offset``. It answers for the segments that end after ``after`` and by ``until``."""
 
     text: str
     offset: int
@@ -62,112 +32,91 @@ class Piece(NamedTuple):
     until: int
 
 
-def in_batches(lines: Iterable[tuple[int, str]], n_tokens: int) -> Iterator[list[Piece]]:
-    """The lines, each given after its offset, in batches of at most about twice ``n_tokens`` tokens."""
-    batch, n_chars = [], 0
-    for piece in (piece for offset, line in lines for piece in _pieces(offset, line, n_tokens)):
-        batch.append(piece)
-        if (n_chars := n_chars + len(piece.text) + _GAP) >= n_tokens:
-            yield batch
-            batch, n_chars = [], 0
-    if batch:
-        yield batch
-
-
-def _pieces(offset: int, line: str, n_tokens: int) -> Iterator[Piece]:
-    """Cut a line every ``n_tokens`` tokens, with enough context on both sides to leave every feature as it was."""
-    ends = [len(line)] if len(line) <= n_tokens else [run.end() for run in _CONTEXT.finditer(line)]
-    cuts, step = [0, *ends], max(1, n_tokens // _CONTEXT_TOKENS)
-    for first in range(0, len(ends), step):
-        start, after, until, end = (cuts[min(max(first + n, 0), len(ends))] for n in (-1, 0, step, step + 1))
-        yield Piece(line[start:end], offset + start, offset + after, offset + until)
-
-
-class Tokens:
-    """The tokens of several lines as one set of arrays. Boundary n lies before token n."""
-
-    def __init__(self, lines: list[str]):
-        describe, empty = cache(_describe), (-1, 0, 0, 1, 0, *_describe(""))
-        rows, bounds = [empty] * (MAX_TOKENS + _GAP), []
-        for number, line in enumerate(lines):
-            first, last_end = len(rows), -1
-            anchor_ends = {anchor.end() for anchor in _ANCHOR.finditer(line)}
-            for token in _TOKEN.finditer(line):
-                start, end = token.span()
-                is_anchor = not anchor_ends.isdisjoint(range(start + 1, end + 1))
-                rows.append((number, start, end, start != last_end, is_anchor, *describe(token[0])))
-                last_end = end
-            bounds.append((first, len(rows)))
-            rows += [empty] * _GAP
-        columns = np.array(rows + [empty] * MAX_TOKENS, np.int64).T
-        self.line, self.start, self.end = columns[:3]
-        self._spaced, self._is_anchor, self._word, self._shape, self._class = columns[3:8].astype(np.uint64)
-        self._n_digits, self._exceeds_byte, *self._luhn = columns[8:].astype(np.uint64)
-        self.line_starts, self.line_ends = np.array(bounds, np.int64).reshape(-1, 2).T
-
-    def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the boundaries at which candidates end, and one row of feature numbers for each."""
-        n_anchors = np.r_[0, np.cumsum(self._is_anchor, dtype=np.int64)]
-        last = np.flatnonzero(self.line >= 0)
-        last = last[n_anchors[last + 1] > n_anchors[last + 1 - MAX_TOKENS - _TOKENS_AFTER_ANCHOR]]
-        word, spaced = self._word, self._spaced
-        shapes, classes = self._shape * 2 + spaced, self._class * 2 + spaced
-        # What clings to a span on either side, as the rest of a longer number would.
-        stuck_after = _hash(classes[last + 1], classes[last + 2]) * (1 - spaced[last + 1])
-        shape, outline, kinds, n_spaces, n_digits, luhn, exceeds_byte = np.zeros((7, len(last)), np.uint64)
-        for length in range(1, MAX_TOKENS + 1):
-            first = last - length + 1
-            inner_space = spaced[first + 1] * (length > 1)
-            shape = _hash(shape, self._shape[first], inner_space)
-            outline = _hash(outline, self._class[first], inner_space)
-            kinds, exceeds_byte = kinds | np.uint64(1) << self._class[first], exceeds_byte | self._exceeds_byte[first]
-            luhn = luhn + np.where(n_digits % 2, self._luhn[1][first], self._luhn[0][first])
-            n_spaces, n_digits = n_spaces + inner_space, n_digits + self._n_digits[first]
-            few_spaces, opening, closing = np.minimum(n_spaces, 6), classes[first], self._class[last]
-            templates = (
-                (shape,),
-                (outline,),
-                (outline, exceeds_byte),
-                (kinds, few_spaces),
-                (kinds, length),
-                (kinds, np.minimum(n_digits, 20)),
-                (np.minimum(n_digits, 20), luhn % 10 == 0),
-                (few_spaces, length),
-                (word[first], length > 1),
-                (word[last], length > 1),
-                (word[last], kinds),
-                (word[last - 1], closing, length > 2),
-                (self._shape[first], shapes[first + 1], length > 1),
-                (shapes[last], self._shape[last - 1], length > 1),
-                (opening, word[first - 1]),
-                (opening, word[first - 2], word[first - 1]),
-                (opening, self._class[first - 2], self._class[first - 1]),
-                (opening, classes[first - 1], self._class[first - 2] * (1 - spaced[first])),
-                (closing, classes[last + 1]),
-                (closing, stuck_after),
-            )
-            features = np.stack([_hash(number, *parts) for number, parts in enumerate(templates)], axis=1)
-            is_anchored = n_anchors[last + 1] > n_anchors[first - _TOKENS_AFTER_ANCHOR]
-            usable = is_anchored & (self.line[first] == self.line[last])
-            yield length, last[usable] + 1, (features[usable] >> 64 - FEATURE_BITS).astype(np.int32)
-
-
-def _describe(token: str) -> tuple[int, ...]:
-    """A token's word, shape, class, digits, whether it exceeds 255, and its Luhn sums at even and odd places."""
-    if token.isascii() and token.isdigit():
-        shape = crc32(b"digits %d %d" % (min(len(token), 20), token[0] == "0"))
-        sums = luhn_sum(token), luhn_sum(token + "0")
-        return shape, shape, _CLASSES.index("digits"), len(token), len(token) > 3 or int(token) > 255, *sums
-    if token.lower() in ("at", "dot"):
-        kind = token.lower()
-    elif token.isalpha():
-        kind = "title" if token.istitle() else "upper" if token.isupper() else "lower"
-    elif token.isalnum():
-        kind = "hex" if _HEXADECIMAL.fullmatch(token) else "mixed"
-    else:
-        kind = token if token in _CLASSES else "sign" if token else "none"
-    size = min(len(token), 5) if kind == "hex" else min(len(token), 2)
-    return crc32(token.lower().encode()), crc32(f"{kind} {size}".encode()), _CLASSES.index(kind), 0, 0, 0, 0
+def pieces(text: str, n_chars: int) -> Iterator[Piece]:
+    """Cut a text about every ``n_chars`` characters, with enough on both sides to leave every feature as it was."""
+    offset = after = 0
+    while after < len(text):
+        next_offset = min(after + n_chars, len(text))
+        until = _CONTEXT.match(text, next_offset).end()
+        yield Piece(text[offset : _CONTEXT.match(text, until).end()], offset, after, until)
+        offset, after = next_offset, until
+
+
+def start_features(tokens: Tokens) -> Iterator[np.ndarray]:
+    """Feature numbers for all tokens, one array per template. They see ``GAP`` tokens to either side."""
+    words, classes, shapes = (
+        {step: np.roll(values, -step) for step in steps}
+        for values, steps in (
+            (tokens.word, range(-2, 4)),
+            (tokens.kind * 2 + tokens.spaced, range(-2, 5)),
+            (tokens.shape * 2 + tokens.spaced, range(3)),
+        )
+    )
+
+    def outline(first: int, last: int) -> np.ndarray:
+        return sum(classes[step] << 6 * (step - first) for step in range(first, last + 1))
+
+    templates = (
+        *(word + (classes[0] << 56) for word in words.values()),
+        *(outline(first, last) for first, last in ((0, 0), (-2, 0), (-1, 1), (0, 2), (1, 3), (2, 4))),
+        shapes[0] | shapes[1] << 16 | shapes[2] << 32,
+    )
+    return (_numbered((values + np.uint64(number << 48)) * _MIX) for number, values in enumerate(templates))
+
+
+def candidates(tokens: Tokens, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The segments that begin at the tokens ``firsts``, a part at a time: their two boundaries and rows of features."""
+    for start in range(0, len(firsts), _FIRSTS_AT_ONCE):
+        first = firsts[start : start + _FIRSTS_AT_ONCE, None]
+        last = np.minimum(first + np.arange(MAX_TOKENS), len(tokens.line) - GAP)
+        in_line = tokens.line[last] == tokens.line[first]
+        hashes = (_hash(number, *parts) for number, parts in enumerate(_span_templates(tokens, first, last)))
+        features = [_numbered(np.broadcast_to(values, last.shape)[in_line]) for values in hashes]
+        yield np.broadcast_to(first, last.shape)[in_line], last[in_line] + 1, np.stack(features, axis=1)
+
+
+def _span_templates(tokens: Tokens, first: np.ndarray, last: np.ndarray) -> tuple[tuple, ...]:
+    """What is known of each span. The arrays have one row per first token, and one column per length."""
+
+    def spaced_class(at: np.ndarray) -> np.ndarray:
+        return tokens.kind[at] * 2 + tokens.spaced[at]
+
+    word, kind, length = tokens.word, tokens.kind, np.arange(1, MAX_TOKENS + 1, dtype=np.uint64)
+    inner_space = tokens.spaced[last] * (length > 1)
+    shape, outline = (_hash(values[last], inner_space, length).cumsum(axis=1) for values in (tokens.shape, kind))
+    kinds = np.bitwise_or.accumulate(np.uint64(1) << kind[last], axis=1)
+    n_digits, few_spaces = tokens.n_digits[last].cumsum(axis=1), np.minimum(inner_space.cumsum(axis=1), 6)
+    # Whether a token's digits stand at even places from the end depends on the parity of all the span's digits.
+    luhn = (np.where(n_digits % 2 == odd, *(sums[last] for sums in tokens.luhn)).cumsum(axis=1) for odd in (1, 0))
+    passes_luhn, n_digits = np.where(n_digits % 2, *luhn) % 10 == 0, np.minimum(n_digits, 20)
+    in_prose = inner_space * (kind[last] == CLASSES.index("lower")) * (kind[last - 1] == CLASSES.index("lower"))
+    opening, closing = spaced_class(first), kind[last]
+    return (
+        (shape,),
+        (outline,),
+        (outline, np.maximum.accumulate(tokens.exceeds_byte[last], axis=1)),
+        (kinds,),
+        (kinds, few_spaces),
+        (kinds, length),
+        (kinds, n_digits),
+        (n_digits, passes_luhn),
+        (few_spaces, length),
+        (np.maximum.accumulate(in_prose, axis=1),),
+        (word[first], length > 1),
+        (word[first], kinds),
+        (word[last], length > 1),
+        (word[last], kinds),
+        (word[last - 1], closing, length > 2),
+        (tokens.shape[first], tokens.shape[first + 1], tokens.spaced[first + 1], length > 1),
+        (tokens.shape[last], tokens.spaced[last], tokens.shape[last - 1], length > 1),
+        (opening, word[first - 1]),
+        (opening, word[first - 2], word[first - 1]),
+        (opening, kind[first - 2], kind[first - 1]),
+        (opening, spaced_class(first - 1), kind[first - 2] * (1 - tokens.spaced[first])),
+        (closing, spaced_class(last + 1)),
+        # What clings to the end of a span, as the rest of a longer number would.
+        (closing, _hash(spaced_class(last + 1), spaced_class(last + 2)) * (1 - tokens.spaced[last + 1])),
+    )
 
 
 def _hash(*parts) -> np.ndarray:
@@ -175,3 +124,7 @@ def _hash(*parts) -> np.ndarray:
     for part in parts:
         mixed = ((mixed ^ mixed >> 31) + np.asarray(part, np.uint64)) * _MIX
     return mixed
+
+
+def _numbered(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - FEATURE_BITS).view(np.int64)

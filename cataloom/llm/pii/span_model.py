@@ -5,65 +5,72 @@ for its kind, plus a weight for the kind of any entity directly before it; other
 Training follows the gradient of the conditional log-likelihood, and decoding finds the best cut.
 """
 
+import warnings
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, batched
 
 import numpy as np
 
-from cataloom.llm.pii.segments import BATCH_TOKENS, FEATURE_BITS, MAX_TOKENS, Tokens, anchored_lines, in_batches
+from cataloom.llm.pii.segments import FEATURE_BITS, MAX_TOKENS, PIECE_CHARS, candidates, pieces
+from cataloom.llm.pii.starts import fit_starts, likely_starts
+from cataloom.llm.pii.tokens import Tokens
 
 Span = tuple[str, int, int]
-_LINES_PER_STEP = 24
-_LEARNING_RATE = 0.5
+Example = tuple[str, Sequence[Span]]
+_LINES_PER_STEP = 48
+_LEARNING_RATE = 0.7
 # Every entity starts at a disadvantage, so that a span unlike any seen in training is left alone.
 _PRIOR = -7.0
+# Rarer words are learnt as the unknown word, which prepares the model for those that it has never seen.
+_LEAST_WORD_COUNT = 4
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Weights by feature and kind, and by the kinds of two adjacent entities. Its size is fixed."""
+    """The known words, and weights by feature and kind, by the kinds of two adjacent entities, and for ``starts``."""
 
     kinds: tuple[str, ...]
+    vocabulary: np.ndarray
     weights: np.ndarray
     follows: np.ndarray
+    start_weights: np.ndarray
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return sum((self.weights[column] for column in features.T), _PRIOR)
-
-    def decode(
-        self,
-        texts: Sequence[str],
-        lines_of: Callable[[str], Iterable[tuple[int, str]]] = lambda text: [(0, text)],
-        batch_tokens: int = BATCH_TOKENS,
-    ) -> Iterator[tuple[int, Span]]:
-        """The entities of the best cut of each text, after the text's number.
-
-        ``lines_of`` gives the lines to read, each after its offset; by default a text is one line.
-        ``batch_tokens`` bounds the memory that features take, and changes no result.
+        return sum((self.weights.take(column, axis=0) for column in features.T), _PRIOR)
+
+    def decode(self, texts: Sequence[str], piece_chars: int = PIECE_CHARS) -> Iterator[tuple[int, Span]]:
+        """The entities of the best cut of each whole text, after the text's number.
+
+        ``piece_chars`` bounds the memory that tokens and features take, and changes no result.
         """
-        origins = list(accumulate((len(text) + 1 for text in texts), initial=0))
-        lines = ((origin + offset, line) for origin, text in zip(origins, texts) for offset, line in lines_of(text))
-        for start, end, kind in self._best_cut(self._segments(lines, batch_tokens)):
+        origins = _origins(texts)
+        for start, end, kind in self._best_cut(self._segments("\n".join(texts), piece_chars)):
             number = bisect_right(origins, start) - 1
             yield number, (self.kinds[kind], start - origins[number], end - origins[number])
 
-    def _segments(self, lines: Iterable[tuple[int, str]], batch_tokens: int) -> Iterator[tuple]:
+    def start_recall(self, examples: Sequence[Example]) -> float:
+        """The share of these examples' entities whose first token is let through to be scored as a span."""
+        tokens, entities = _aligned(examples)
+        tokens.keep_words(self.vocabulary)
+        return np.isin([first for first, _, _ in entities], likely_starts(tokens, self.start_weights)).mean()
+
+    def _segments(self, text: str, piece_chars: int) -> Iterator[tuple]:
         """The possible entities by ascending end: end, end of the token before, kind, score and start."""
         # An entity that scores less than this would be better as other tokens, whatever its neighbours.
         least = -2 * np.abs(self.follows).max(initial=0)
-        for pieces in in_batches(lines, batch_tokens):
-            tokens, segments = Tokens([piece.text for piece in pieces]), []
-            places = np.array([(piece.offset, piece.after, piece.until) for piece in pieces])
-            for length, boundaries, features in tokens.candidates():
+        for piece in pieces(text, piece_chars):
+            tokens, segments = Tokens(piece.text), []
+            tokens.keep_words(self.vocabulary)
+            for firsts, boundaries, features in candidates(tokens, likely_starts(tokens, self.start_weights)):
                 scores = self.scores(features)
                 rows, kinds = np.nonzero(scores > least)
-                first, last = boundaries[rows] - length, boundaries[rows] - 1
-                offset, after, until = places[tokens.line[last]].T
-                starts, ends = offset + tokens.start[first], offset + tokens.end[last]
-                columns = ends, offset + tokens.end[first - 1], kinds, scores[rows, kinds], starts
-                is_own = (after < ends) & (ends <= until)
+                first, last = firsts[rows], boundaries[rows] - 1
+                starts, ends = piece.offset + tokens.start[first], piece.offset + tokens.end[last]
+                ends_before = np.where(tokens.line[first - 1] < 0, starts, piece.offset + tokens.end[first - 1])
+                columns = ends, ends_before, kinds, scores[rows, kinds], starts
+                is_own = (piece.after < ends) & (ends <= piece.until)
                 segments += zip(*(column[is_own].tolist() for column in columns))
             yield from sorted(segments)
 
@@ -91,63 +98,89 @@ class SpanModel:
             _, entity, before = before
 
 
-def fit(examples: Iterable[tuple[str, Sequence[Span]]], n_epochs: int = 1) -> SpanModel:
-    """Learn from texts and their entities by AdaGrad. An entity that is no candidate segment is not learnt."""
-    lines = [
-        (line, [(kind, start - at, end - at) for kind, start, end in spans if at <= start < at + len(line)])
-        for text, spans in examples
-        for at, line in anchored_lines(text)
-    ]
-    kinds = tuple(sorted({kind for _, spans in lines for kind, _, _ in spans}))
-    model = SpanModel(kinds, np.zeros((1 << FEATURE_BITS, len(kinds))), np.zeros((len(kinds), len(kinds))))
+def fit(examples: Iterable[Example], n_epochs: int = 1) -> SpanModel:
+    """Learn from whole texts and their entities by AdaGrad.
+
+    An entity must have from one to ``MAX_TOKENS`` tokens, lie in one line and overlap no earlier one. A warning tells
+    how many do not, and are therefore not learnt.
+    """
+    examples = list(examples)
+    lines = [line for text, spans in examples for line in _lines(text, spans)]
+    tokens, entities = _aligned(lines)
+    if n_unlearnt := sum(len(spans) for _, spans in examples) - len(entities):
+        warnings.warn(f"{n_unlearnt} spans are empty, too long, across lines or overlapping.", stacklevel=2)
+    kinds, vocabulary = tuple(sorted({kind for _, _, kind in entities})), tokens.frequent_words(_LEAST_WORD_COUNT)
+    tokens.keep_words(vocabulary)
+    start_weights = fit_starts(tokens, np.array([first for first, _, _ in entities], np.int64))
+
+    untrained = np.zeros((1 << FEATURE_BITS, len(kinds))), np.zeros((len(kinds), len(kinds)))
+    model = SpanModel(kinds, vocabulary, *untrained, start_weights)
     weight_squares, follow_squares = np.full_like(model.weights, 0.1), np.full_like(model.follows, 100.0)
-    for batch in batched(lines * n_epochs if kinds else (), _LINES_PER_STEP):
+    for batch in batched(lines * n_epochs if kinds else (), min(_LINES_PER_STEP, len(lines) // 20 + 1)):
         features, gradient, follow_gradient = _gradient(model, batch)
         weight_squares[features] += gradient**2
         model.weights[features] += _LEARNING_RATE * gradient / np.sqrt(weight_squares[features])
         follow_squares += follow_gradient**2
         model.follows[:] += _LEARNING_RATE * follow_gradient / np.sqrt(follow_squares)
     # Sums of such fractions are exact, so a line is decoded alike whatever other lines come with it.
-    weights, follows = ((np.round(values * 256) / 256).astype(np.float32) for values in (model.weights, model.follows))
-    return SpanModel(kinds, weights, follows)
+    learnt = model.weights, model.follows, start_weights
+    return SpanModel(kinds, vocabulary, *((np.round(values * 256) / 256).astype(np.float32) for values in learnt))
+
+
+def _origins(texts: Iterable[str]) -> list[int]:
+    """Where each text begins once they are joined by line feeds."""
+    return list(accumulate((len(text) + 1 for text in texts), initial=0))
 
 
-def _gradient(model: SpanModel, batch: Sequence[tuple[str, list[Span]]]) -> tuple[np.ndarray, ...]:
+def _lines(text: str, spans: Sequence[Span]) -> Iterator[Example]:
+    """The lines that have tokens, each with the spans that lie wholly in it."""
+    lines = text.split("\n")
+    origins, own = _origins(lines), [[] for _ in lines]
+    for kind, start, end in spans:
+        if 0 <= start < len(text) and end < origins[(number := bisect_right(origins, start))]:
+            own[number - 1].append((kind, start - origins[number - 1], end - origins[number - 1]))
+    return ((line, spans) for line, spans in zip(lines, own) if line.strip())
+
+
+def _aligned(examples: Sequence[Example]) -> tuple[Tokens, list[tuple[int, int, str]]]:
+    """The tokens of all examples, and each entity that is a segment, as its two boundaries and its kind."""
+    tokens, entities, reached = Tokens("\n".join(text for text, _ in examples)), [], 0
+    real = np.flatnonzero(tokens.line >= 0)
+    starts, ends = tokens.start[real], tokens.end[real]
+    for origin, (_, spans) in zip(_origins(text for text, _ in examples), examples):
+        for kind, start, end in sorted(spans, key=lambda span: span[1:]):
+            touched = real[ends.searchsorted(origin + start, "right") : starts.searchsorted(origin + end)]
+            if start < end and 0 < len(touched) <= MAX_TOKENS and touched[0] >= reached:
+                entities.append((touched[0], reached := touched[-1] + 1, kind))
+    return tokens, entities
+
+
+def _gradient(model: SpanModel, batch: Sequence[Example]) -> tuple[np.ndarray, ...]:
     """Observed less expected counts: the features concerned, their counts, and those of adjacent kinds."""
-    tokens = Tokens([line for line, _ in batch])
-    candidates = list(tokens.candidates())
+    tokens, entities = _aligned(batch)
+    tokens.keep_words(model.vocabulary)
+    certain = [*tokens.line_starts, *(first for first, _, _ in entities)]
+    parts = candidates(tokens, np.union1d(likely_starts(tokens, model.start_weights), certain))
+    firsts, ends, features = map(np.concatenate, zip(*parts))
     # By the boundary at which a segment ends, its length less one, and its label; label 0 is no entity.
-    scores = np.full((len(tokens.line), MAX_TOKENS, len(model.kinds) + 1), -np.inf)
-    scores[:, 0, 0] = 0
-    for length, ends, features in candidates:
-        scores[ends, length - 1, 1:] = model.scores(features)
+    scores = np.full((len(tokens.line) + MAX_TOKENS, MAX_TOKENS, len(model.kinds) + 1), -np.inf)
+    scores[:, 0, 0], scores[ends, ends - firsts - 1, 1:] = 0, model.scores(features)
     surplus, follow_surplus = (-chances for chances in _marginals(tokens, scores, np.pad(model.follows, (1, 0))))
 
     kind_ending_at = {}
-    for start, end, kind in _aligned(tokens, batch):
-        label = model.kinds.index(kind) + 1
-        if 0 < end - start <= MAX_TOKENS and np.isfinite(scores[end, end - start - 1, label]):
-            surplus[end, end - start - 1, label] += 1
-            follow_surplus[kind_ending_at.get(start, 0), label] += 1
-            kind_ending_at[end] = label
-
-    residuals = np.concatenate([surplus[ends, length - 1, 1:] for length, ends, _ in candidates])
+    for first, end, kind in entities:
+        label = kind_ending_at[end] = model.kinds.index(kind) + 1
+        surplus[end, end - first - 1, label] += 1
+        follow_surplus[kind_ending_at.get(first, 0), label] += 1
+
+    residuals = surplus[ends, ends - firsts - 1, 1:]
     matters = np.abs(residuals).max(axis=1) > 1e-4
-    features = np.concatenate([features for *_, features in candidates])[matters]
-    used, slots = np.unique(features, return_inverse=True)
+    used, slots = np.unique(features[matters], return_inverse=True)
     repeated = np.repeat(residuals[matters], features.shape[1], axis=0)
     gradient = np.stack([np.bincount(slots.ravel(), column, len(used)) for column in repeated.T], axis=1)
     return used, gradient, follow_surplus[1:, 1:]
 
 
-def _aligned(tokens: Tokens, batch: Sequence[tuple[str, list[Span]]]) -> Iterator[tuple[int, int, str]]:
-    """Each entity as the boundaries around the tokens that it touches, in order."""
-    for (_, spans), first, end in zip(batch, tokens.line_starts, tokens.line_ends):
-        for kind, start, stop in sorted(spans, key=lambda span: span[1]):
-            before = np.searchsorted(tokens.end[first:end], start, "right")
-            yield first + before, first + np.searchsorted(tokens.start[first:end], stop), kind
-
-
 def _marginals(tokens: Tokens, scores: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward over all lines at once: each segment's probability, and the expected label pairs."""
     total, lengths = np.logaddexp.reduce, np.arange(1, MAX_TOKENS + 1)
@@ -163,7 +196,7 @@ def _marginals(tokens: Tokens, scores: np.ndarray, follows: np.ndarray) -> tuple
         after_start[at] = total(scores[at[:, None] + lengths, lengths - 1] + after_end[at[:, None] + lengths], axis=1)
         after_end[at] = total(follows + after_start[at, None, :], axis=2)
 
-    log_total = total(before_end[tokens.line_ends], axis=1)[np.roll(tokens.line, 1), None, None]
+    log_total = total(before_end[tokens.line_ends], axis=1)[np.pad(tokens.line, (1, MAX_TOKENS - 1)), None, None]
     starts = np.arange(len(scores))[:, None] - lengths
     segments = np.exp(before_start[starts] + scores + after_end[:, None, :] - log_total)
     return segments, np.exp(before_end[:, :, None] + follows + after_start[:, None, :] - log_total).sum(axis=0)

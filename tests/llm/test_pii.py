@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from cataloom.llm.pii import span_model
 from cataloom.llm.pii.examples import generated_examples
 from cataloom.llm.pii.masking import default_model, find_personal_data, masked, train_model
-from cataloom.llm.pii.patterns import strict_spans
-from cataloom.llm.pii.segments import FEATURE_BITS, Tokens, anchored_lines
+from cataloom.llm.pii.patterns import luhn_sum, strict_spans
+from cataloom.llm.pii.segments import FEATURE_BITS, candidates
+from cataloom.llm.pii.tokens import CLASSES, Tokens
 from cataloom.llm.queries import personal_data
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose
 from tests.support.frames import assert_rows
@@ -44,12 +45,27 @@ def test_strict_patterns_equal_their_plain_form(text):
     assert list(strict_spans(text)) == plain_spans(text)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*PIECES, *"\n\tÉ²😀\x00", "AT", "Ab"]), max_size=14).map("".join))
+def test_tokens_equal_their_plain_form(text):
+    tokens, matches = Tokens(text), list(re.finditer(r"[^\W_]+|\S", text))
+    real = np.flatnonzero(tokens.line >= 0)
+    assert list(zip(tokens.start[real], tokens.end[real])) == [match.span() for match in matches]
+    assert len(tokens.line_starts) == len(tokens.line_ends) == sum(bool(line.strip()) for line in text.split("\n"))
+    for place, word in zip(real, (match[0] for match in matches)):
+        assert tokens.word[place] == Tokens(word.lower()).word.max()
+        assert (CLASSES[tokens.kind[place]] == "digits") == (word.isascii() and word.isdigit())
+        if tokens.n_digits[place]:
+            assert [sums[place] for sums in tokens.luhn] == [luhn_sum(word), luhn_sum(word + "0")]
+
+
 def all_cuts(model, line):
     """Every way to cut a line, as its score and its entities."""
-    tokens, starting = Tokens([line]), {}
-    for length, ends, features in tokens.candidates():
-        for end, scores in zip(ends, model.scores(features)):
-            starting.setdefault(end - length, []).append((end, scores))
+    tokens, starting = Tokens(line), {}
+    tokens.keep_words(model.vocabulary)
+    for firsts, ends, features in candidates(tokens, np.flatnonzero(tokens.line >= 0)):
+        for first, end, scores in zip(firsts, ends, model.scores(features)):
+            starting.setdefault(first, []).append((end, scores))
 
     def cuts(at, kind_before):
         if at == tokens.line_ends[0]:
@@ -68,7 +84,8 @@ def all_cuts(model, line):
 def random_model(seed):
     chance = np.random.default_rng(seed)
     weights = chance.normal(0.3, 0.5, (1 << FEATURE_BITS, 2))
-    return span_model.SpanModel(("x", "y"), weights, chance.normal(0, 2, (2, 2)))
+    vocabulary, any_start = Tokens("call - now @ a").frequent_words(1), np.zeros(1 << FEATURE_BITS)
+    return span_model.SpanModel(("x", "y"), vocabulary, weights, chance.normal(0, 2, (2, 2)), any_start)
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -101,24 +118,75 @@ def test_held_out_lines_are_tagged_exactly():
     truth = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
     found = set(default_model().decode([line for line, _ in examples]))
     assert len(found & truth) > 0.98 * max(len(found), len(truth))
-
-
-def test_skipping_the_text_far_from_anchors_changes_nothing():
-    lines = [f"{line} {prose(n, n % 70)}" for n, (line, _) in enumerate(generated_examples(300, seed=2))]
-    text = " ".join(lines)
-    offsets, parts = zip(*anchored_lines(text))
-    found = {(kind, offsets[n] + start, offsets[n] + end) for n, (kind, start, end) in default_model().decode(parts)}
-    assert found == {span for _, span in default_model().decode([text])} and len(parts) > 100
-
-
-@pytest.mark.parametrize("batch_tokens", [1, 50, 700])
-def test_a_line_is_decoded_alike_in_any_batches(batch_tokens):
+    assert default_model().start_recall(examples) > 0.995
+
+
+# Written by hand, with each entity as {kind:value}.
+SENTENCES = """
+Mr. {name:O'Brien} and Ms. {name:McDonald} signed the lease on Tuesday.
+In 1954 Supreme Court judges ruled against the school board.
+Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy it.
+If you import "pkg.subpkg1" you will import "pkg.subpkg2.mod" as well.
+Please send the parcel to {address:48 Orchard Lane}, and ring {phone:(415) 555-0132} when it ships.
+According to Dr. {name:Amara Okafor}, the trial enrolled 1,204 patients between 2011 and 2014.
+{name:Sarah Whitfield} moved from New York to Buenos Aires in 1998.
+You can reach me at {email:tom dot hale at fastpost dot net} or on {phone:020 7946 0958}.
+The High Court of Australia sat for 112 days. Wall Street barely noticed.
+Her SSN is {national_id:078-05-1120}, which the form prints under Section 4.2.
+Hello, my name is {name:Priya Raman} and I live at {address:2210 North Birch Avenue}.
+Python 3.11.4 was released on 2023-06-06 with 14 Security Fixes.
+The server answered from {ip:2001:db8:85a3::8a2e:370:7334} at 10:42:07.
+Gestern hat Frau {name:Lindemann} mit Herrn Bürgermeister über die Neue Brücke gesprochen.
+Mme {name:Lefèvre} habite à Lyon depuis 2004.
+We met at the dot com fair, where 300 Small Businesses had stands.
+Ask Prof. {name:Hartley-Jones} whether the Front-Cover Texts may be changed.
+The invoice (no. 20481337) totals $1,499.00 and is due by 15/03/2024.
+Write to {email:billing [at] acme [dot] com} if the amount is wrong.
+The Golden Gate Bridge opened in 1937. It cost about 35 million dollars.
+The award went to {name:John F. Mercer} and {name:Maria Gonçalves}.
+Call {phone:312-555-0175} before 5 p.m. or use code U+00A0 in the template.
+She paid with {card:4111 1111 1111 1111} and left. However, the bank declined it.
+Sequence Types are described in Chapter 5, Common Sequence Operations in Chapter 6.
+Mrs {name:Albright}’s garden at {address:7 Mill Road} won first prize.
+Pi is roughly 3.141592653589793, and the ISBN is 978-0-306-40615-7.
+Yesterday {name:Wei Zhang} presented the results to the European Central Bank.
+""".strip().split("\n")
+
+
+def test_precision_and_recall_on_prose_that_the_generator_did_not_write():
+    lines, truth = [], set()
+    for number, line in enumerate(SENTENCES):
+        while marked := re.search(r"\{(\w+):(.*?)}", line):
+            truth.add((number, (marked[1], marked.start(), marked.start() + len(marked[2]))))
+            line = line.replace(marked[0], marked[2], 1)
+        lines.append(line)
+    found = set(default_model().decode(lines))
+    assert len(found & truth) >= 0.9 * max(len(found), len(truth))
+
+
+def test_a_model_trained_on_names_without_titles_finds_them():
+    def line(seed: int) -> tuple[str, list]:
+        before, name = f"{prose(seed, seed % 5)} the patient ", prose(-seed - 1, 2, "fr").title()
+        return f"{before}{name} was admitted to {prose(seed, 2, 'de').title()}", [("name", len(before), len(before + name))]
+
+    model, unseen = span_model.fit(map(line, range(600))), [line(seed) for seed in range(600, 700)]
+    assert sorted(model.decode([text for text, _ in unseen])) == [(n, spans[0]) for n, (_, spans) in enumerate(unseen)]
+
+
+def test_spans_that_cannot_be_learnt_are_counted():
+    unlearnable = [("long", 4, 43), ("broken", 2, 5), ("blank", 1, 2), ("outside", 90, 95), ("again", 0, 3)]
+    with pytest.warns(UserWarning, match="^5 spans"):
+        assert span_model.fit([("a b\n" + "c " * 20, [("fine", 0, 1), *unlearnable])]).kinds == ("fine",)
+
+
+@pytest.mark.parametrize("piece_chars", [1, 50, 700])
+def test_a_line_is_decoded_alike_in_any_batches(piece_chars):
     lines = [line for line, _ in generated_examples(60, seed=3)]
     texts = [" ".join(lines), "", " " * 900, f"  {''.join(lines[:25])}  ", *lines[:5]]
     # The random model puts entities side by side everywhere, so also across every seam.
     for model in (default_model(), random_model(0)):
-        at_once = list(model.decode(texts, batch_tokens=10**6))
-        assert list(model.decode(texts, batch_tokens=batch_tokens)) == at_once and len(at_once) > 30
+        at_once = list(model.decode(texts, piece_chars=10**6))
+        assert list(model.decode(texts, piece_chars=piece_chars)) == at_once and len(at_once) > 30
 
 
 def test_a_long_table_of_numbers_takes_no_more_memory_than_a_short_one():
@@ -126,7 +194,7 @@ def test_a_long_table_of_numbers_takes_no_more_memory_than_a_short_one():
         model, text = default_model(), " | ".join(str(n % 97) for n in range(n_numbers))
         tracemalloc.start()
         try:
-            list(model.decode([text], anchored_lines, batch_tokens=1000))
+            list(model.decode([text], piece_chars=1000))
             return tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
