@@ -23,8 +23,9 @@ _NO_DIGESTS = "CAST(array() AS array<bigint>)"
 def fingerprint(docs: DataFrame, text_column: str = "text", prefix: str = "") -> DataFrame:
     """Add ``fingerprint``, the text's table as a string of at most 96 cells, and ``digests``, of its paragraphs.
 
-    Both names get ``prefix``. A paragraph is a line that is not empty, and its digest its XXH64. A text is
-    taken as the set of its paragraphs, so their order and repeats do not count. A null text has none.
+    Both names get ``prefix``, and replace any columns so named. A paragraph is a line that is not empty, and its
+    digest its XXH64. A text is taken as the set of its paragraphs, so their order and repeats do not count. A null text
+    has none. Every row stays, repeats too, and an empty table gives none. One text's paragraphs are all held at once.
     """
     paragraphs = F.array_remove(F.split(F.coalesce(text_column, F.lit("")), "\n"), "")
     digests = F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
@@ -35,7 +36,7 @@ def fingerprint(docs: DataFrame, text_column: str = "text", prefix: str = "") ->
 
 
 def compare(pairs: DataFrame, old: str, new: str) -> DataFrame:
-    """Add what changed between two versions, given as the prefixes of their columns from ``fingerprint``.
+    """Add or replace what changed between two versions, given as the prefixes of their columns from ``fingerprint``.
 
     ``removed`` and ``added`` are the ascending digests of the paragraphs in only one version. ``likeness`` is
     the share of all paragraphs that are in both, and 1 if there are none. ``n_cells`` is the size of the table

@@ -12,6 +12,7 @@ from cataloom.llm import (
     language_id,
     mixing,
     ngram_lm,
+    paragraph_sketch,
     simhash,
     token_counts,
     url_filter,
@@ -65,6 +66,15 @@ def backoff_scores(spark: SparkSession, tables: str) -> DataFrame:
     return ngram_lm.score_documents(read_documents(spark, tables))
 
 
+def version_likeness(versions: DataFrame) -> DataFrame:
+    """Add the fingerprints of ``text``, ``edited_text`` and ``next_text``, and the first's likeness to the other two."""
+    for version in ("", "edited_", "next_"):
+        versions = paragraph_sketch.fingerprint(versions, f"{version}text", prefix=version)
+    for other in ("edited", "next"):
+        versions = paragraph_sketch.compare(versions, "", f"{other}_").withColumn(f"near_{other}", F.col("likeness"))
+    return versions
+
+
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash, and the least id among its near duplicates."""
     groups = simhash.near_duplicates(read_documents(spark, tables))

@@ -1,9 +1,12 @@
 import json
 
+import pytest
 import xxhash
 
+from cataloom.llm.neighbours import with_next_text
 from cataloom.llm.paragraph_sketch import compare, fingerprint
-from tests.llm.corpus import ODD_TEXTS
+from cataloom.llm.queries import version_likeness
+from tests.llm.corpus import ODD_TEXTS, TEXTS
 from tests.support.frames import assert_rows, executed_plan
 
 VERSIONS = "old string, new string, likeness string, _c int"
@@ -53,3 +56,17 @@ def test_no_rows_no_python_and_no_shuffle(frame):
     compared = compare(fingerprinted(frame, []), "old_", "new_")
     plan = executed_plan(compared)
     assert compared.collect() == [] and not any(node in plan for node in ("Python", "Arrow", "Exchange"))
+
+
+@pytest.mark.parametrize("ids", [[], [7], [None, None, 5, 5, -(2**63), 2**63 - 1, 2**62, -1, 0, *range(250, 1300, 37)]])
+def test_each_document_is_compared_with_the_next_in_a_ring(frame, many_partitions, ids):
+    rows = [(doc_id, lines(range(n, n + 3 + n % 4)) if n % 9 else None) for n, doc_id in enumerate(ids, 1)]
+    ring = sorted((doc_id is None, doc_id, text or "") for doc_id, text in rows)
+
+    def likeness(one: str, other: str) -> float:
+        return len(digests(one) & digests(other)) / len(digests(one) | digests(other)) if one or other else 1.0
+
+    pairs = [(doc_id, text, following) for (_, doc_id, text), (*_, following) in zip(ring, ring[1:] + ring[:1])]
+    versions = with_next_text(frame(rows, TEXTS)).selectExpr("*", "left(text, 25) AS edited_text")
+    report = version_likeness(versions).select("doc_id", "text", "next_text", "near_edited", "near_next")
+    assert_rows(report, [(*row, likeness(row[1], row[1][:25]), likeness(*row[1:])) for row in pairs])
