@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cataloom.functions.sql import named, with_columns
-from cataloom.llm.frames import look_up, spare_name, with_fields
-from cataloom.llm.texts import AT_WHITESPACE, Words, read_texts
+from cataloom.llm.frames import look_up, spare_name
 from cataloom.operators.ordering import scan_ordered, sum_before
 from cataloom.workspace import materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _DRAW_BITS = 60
 _BITS_PER_LEVEL = 12
 
@@ -32,8 +32,8 @@ def draw(*identity: Column | str, seed: int = 0) -> Column:
 
 
 def with_size(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add ``size``, the number of words between ASCII white space; 0 for a null text."""
-    return with_fields(docs, read_texts(text_column, "size bigint", lambda: _count_words))
+    """Add or replace ``size``, the number of words between ASCII white space; 0 for a null text."""
+    return docs.withColumn("size", F.coalesce(F.regexp_count(text_column, F.lit(_WORD)), F.lit(0)).cast("bigint"))
 
 
 def plan_mix(sizes: DataFrame, weights: Weights, budgets: Sequence[float] = (1.0,), max_passes: int = 3) -> DataFrame:
@@ -70,7 +70,11 @@ def apply_plan(docs: DataFrame, plan: DataFrame, draws: Column, budget: float =
 
 
 def mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_passes: int = 3, seed: int = 0) -> DataFrame:
-    """The mixed corpus by ``plan_mix``: each document as often as it is taken, with ``copy`` counting from 1."""
+    """The mixed corpus by ``plan_mix``: each document as often as it is taken, with ``copy`` counting from 1.
+
+    That replaces any column of the same name. A null text has no words, repeated rows are taken equally often, and an
+    empty table gives no rows. All words of one text are held at once to be counted.
+    """
     draws = draw(seed=seed)
     sizes = with_size(docs.select("source", "text", draws.alias("draw"))).drop("text")
     plan = plan_mix(materialize(sizes, "sizes"), weights, [budget], max_passes)
@@ -80,10 +84,6 @@ def mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_passes: int
     return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
-def _count_words(texts: list[bytes]) -> list:
-    return [Words(texts, AT_WHITESPACE).counts]
-
-
 def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
     values = [float(value) for value in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:

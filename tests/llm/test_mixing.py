@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cataloom.llm import mixing
 from cataloom.llm.queries import source_mix
-from tests.llm.corpus import spaced_words
+from tests.llm.corpus import DOCUMENTS, spaced_words
 from tests.support.frames import assert_rows
 
 SIZES = "source string, size bigint, draw bigint"
@@ -54,3 +54,13 @@ def test_the_mix_repeats_whole_rows(frame):
     mixed = mixing.mix(frame([(None, "a b", "x", "old", "kept")] * 2 + [(2, "c", "y", "", "")], schema), {"x": 1}, 9)
     assert_rows(mixed, [(None, "a b", "x", copy, "kept") for copy in (1, 2, 3)] * 2)
     assert_rows(mixing.mix(frame([], schema), (5, 2, 1)), [])
+
+
+def test_each_source_gets_its_target_to_within_half_a_document(spark, sample_tables):
+    sources = source_mix(spark, sample_tables).groupBy("source", "target").agg(F.sum("taken"), F.max("size")).collect()
+    assert len(sources) > 3 and all(abs(taken - target) <= largest / 2 for _, target, taken, largest in sources)
+
+
+def test_the_report_of_an_empty_table(spark, frame, tmp_path):
+    frame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_rows(source_mix(spark, str(tmp_path)), [])
