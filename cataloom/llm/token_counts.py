@@ -13,6 +13,7 @@ A document with a seam that has no common unit is cut again with wider overlaps.
 """
 
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial, reduce
 from pathlib import Path
 
@@ -39,6 +40,10 @@ class _SentencePiece:
 
     def __init__(self, model: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        # Only a unigram model can list alternatives. Its best split depends on the whole text, so no splice is safe.
+        with suppress(RuntimeError):
+            if self._processor.nbest_encode_as_ids("a", 2):
+                raise ValueError("A SentencePiece model must be of the BPE kind, not a unigram model.")
 
     def count(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
@@ -82,12 +87,14 @@ def count_tokens(
     ``tokenizer_file`` is a SentencePiece BPE ``.model`` or a ``tokenizers`` ``.json``; only the submitting machine
     needs it. No begin or end tokens are added, and nothing is truncated or padded. A null text is empty.
     ``n_chunks`` tells in how many parts the text was encoded, which changes no count. Ids are only carried
-    along, and may be null or repeated.
+    along, and may be null or repeated. Other columns are ignored, and an empty table gives no rows.
     """
     path = Path(tokenizer_file)
     if path.suffix not in _ENCODERS or min(chunk_chars, overlap_chars) < 1:
         raise ValueError(f"The tokenizer must be one of {list(_ENCODERS)}, and chunks and overlaps not empty.")
     open_encoder = partial(_ENCODERS[path.suffix], path.read_bytes())
+    # A tokenizer that cannot be used is refused here, before any task starts.
+    open_encoder()
 
     def open_counter():
         encoder = open_encoder()

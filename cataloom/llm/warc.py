@@ -46,7 +46,8 @@ def write_archives(
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the greatest id is a response,
     as is any repeat of it, and the others are revisits of it. A null id is less than any other, null markup is
-    an empty payload, and a null URL is ``about:blank``. Line breaks in a URL or id are percent-encoded.
+    an empty payload, and a null URL is ``about:blank``. Line breaks in a URL or id are percent-encoded. Other
+    columns are ignored, an empty table gives a folder without archives, and a payload is held whole.
 
     Each task writes one file, with a gzip member per record unless ``gzip_level`` is None. A file gets its name
     only when it is whole, so a task that runs twice doubles nothing, and ``_SUCCESS`` is written last.
@@ -91,10 +92,11 @@ def resolve_payloads(records: DataFrame) -> DataFrame:
 
     The columns are ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1 in base 32), ``record_type``,
     ``refers_to`` (the page that a revisit refers to), ``url``, and ``is_intact``: whether the digest of the bytes
-    read is the one stated. A revisit whose response is not among the records has nulls and is not intact.
+    read is the one stated. A revisit whose response is not among the records has nulls and is not intact, and so
+    has the ``unreadable`` rest of a damaged archive. No records give no rows.
     """
     measures = named(payload_bytes="bigint(length(payload))", sha1="sha1(payload)")
-    captures = records.where("record_type IN ('response', 'revisit')").select(*_FIELDS, *measures)
+    captures = records.where("record_type IN ('response', 'revisit', 'unreadable')").select(*_FIELDS, *measures)
     captures = materialize(captures, "captures")
     responses = captures.where("record_type = 'response'")
     originals = responses.where("record_id IS NOT NULL").groupBy("record_id")
@@ -102,7 +104,8 @@ def resolve_payloads(records: DataFrame) -> DataFrame:
     revisits = captures.where("record_type = 'revisit'")
     revisits = look_up(revisits, originals.select("record_id", "first.*"), record_id=F.col("refers_to_record"))
     return (
-        responses.unionByName(revisits, allowMissingColumns=True)
+        captures.where("record_type <> 'revisit'")
+        .unionByName(revisits, allowMissingColumns=True)
         .withColumn("payload_digest", F.expr(_base32("sha1")))
         .withColumn("is_intact", F.expr("coalesce(stated_digest = concat('sha1:', payload_digest), false)"))
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "is_intact")

@@ -1,5 +1,6 @@
 import os
 import random
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -49,3 +50,10 @@ def test_the_report_flags_long_documents(spark, sample_tables):
 
 def test_an_empty_table(frame):
     assert_rows(count_tokens(frame([], TEXTS), tokenizer_file(TOKENIZER)), [])
+
+
+def test_a_unigram_model_is_refused(frame, tmp_path):
+    # These four bytes of protocol buffer make the model declare itself a unigram one.
+    (tmp_path / "unigram.model").write_bytes(Path(tokenizer_file(TOKENIZER)).read_bytes() + b"\x12\x02\x18\x01")
+    with pytest.raises(ValueError, match="BPE"):
+        count_tokens(frame([], TEXTS), str(tmp_path / "unigram.model"))

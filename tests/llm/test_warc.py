@@ -82,3 +82,12 @@ def test_version_lines_within_a_payload_are_not_searched_to_its_end():
 def test_an_empty_table(spark, frame, tmp_path):
     assert write_archives(frame([], PAGES), str(tmp_path / "none")) == 0
     assert_rows(resolve_payloads(read_archives(spark, str(tmp_path / "none"))), [])
+
+
+def test_a_damaged_archive_shows_in_the_report(spark, frame, tmp_path):
+    write_archives(frame([(n, None, f"page {n}", 0) for n in (1, 2)], PAGES).coalesce(1), str(tmp_path / "out"))
+    (file,) = tmp_path.glob("out/part-*")
+    # The archive is cut off on purpose.
+    file.write_bytes(file.read_bytes()[:-20])
+    report = resolve_payloads(read_archives(spark, str(tmp_path / "out"))).select("page_id", "record_type", "is_intact")
+    assert_rows(report, [("1", "response", True), (None, "unreadable", False)])
