@@ -86,10 +86,11 @@ def train(
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, from the whole text and nothing else.
+    """Add or replace ``lang_pred`` and its probability ``score``, from the whole text and nothing else.
 
     A null text, one without a letter, and any text under a model without languages get ``und`` and 0.
-    A tie goes to the first language in code point order.
+    A tie goes to the first language in code point order. Every row stays, repeats too, and an empty table gives none.
+    A long text is counted a slice at a time.
     """
     return with_fields(docs, read_texts(text_column, "lang_pred string, score double", partial(_Predictor, model)))
 

@@ -51,7 +51,8 @@ def score_documents(
 
     The counts cover all of ``corpus``. Without one, each row is scored by all the other rows of ``docs``, so
     a text cannot vouch for itself, but a repeated row does for its twin. A null or wordless text has
-    score 0 and no perplexity. Ids are only carried along, and may be null or repeated.
+    score 0 and no perplexity. Ids are only carried along, and may be null or repeated. Other columns are
+    ignored, and an empty table gives no rows. All words of one text are held at once, in about 20 times its size.
 
     ``block_bytes`` and ``fan_out`` shape the shuffles, and change no score.
     """

@@ -49,7 +49,8 @@ def near_duplicates(
     """For each row: its id, its ``fingerprint``, and as ``component_id`` the least id that links lead to.
 
     Fingerprints link if at most ``max_distance`` bits differ. Null ids link like others, but name a group
-    only if it has no other. Texts are read once and never shuffled.
+    only if it has no other. Texts are read once and never shuffled. Repeated rows stay repeated, other columns are
+    ignored, and an empty table gives no rows. All words of one text are held at once, in about 20 times its size.
     """
     prints = docs.select(F.col(id_column).alias("id"), simhash(text_column, shingle_words).alias("fingerprint"))
     grouped = group_fingerprints(materialize(prints, "fingerprints"), max_distance)

@@ -21,7 +21,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, url_column: str = "url", default: str = "allow", prefix_bytes: int = 4
 ) -> DataFrame:
-    """Add each URL's ``host``, ``path``, deciding ``rule`` and ``verdict``.
+    """Add or replace each URL's ``host``, ``path``, deciding ``rule`` and ``verdict``. Every row stays, repeats too.
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased, and the path
     from there to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
@@ -29,7 +29,8 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and ``verdict``, and may be of any size. A rule fits its host and all
     subdomains if the path starts with its own. The longest wins, then the one with the longer host, then
     ``block``. Without a fitting rule, ``rule`` is null and the verdict is ``default``. A null path in a rule
-    is empty. A rule without a host, with another verdict, or with a path that no URL can have is ignored.
+    is empty. A rule without a host, with another verdict, or with a path that no URL can have is ignored. No pages
+    give no rows.
     """
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be one of {VERDICTS}, and prefix_bytes from 1 to 7.")
