@@ -31,24 +31,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group whose SimHashes link. Wordless texts are one group."""
+    """Keep one row, with the least id, of each group whose SimHashes link. Wordless texts are one group.
+
+    So of null texts and of repeated rows one stays. All words of one text are held at once.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null texts stay, and repeated rows stay or go together. All words of one text are held at once.
+    """
     return decontamination.drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and correct ``n_chars`` where the text changes. Every row stays."""
+    """Replace personal data by its kind, and correct ``n_chars`` where the text changes. Every row stays.
+
+    A null text stays null, repeated rows stay repeated, and a text of any length is read whole.
+    """
     clean = spare_name(docs)
     n_chars = F.when(F.col(clean) != F.col("text"), F.length(clean)).otherwise(F.col("n_chars"))
     return docs.withColumn(clean, masked("text")).withColumns({"text": F.col(clean), "n_chars": n_chars}).drop(clean)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, numbered by ``copy``, to give the sources their weights at equal size."""
+    """Take each document up to three times, numbered by ``copy``, to give the sources their weights at equal size.
+
+    A null text has no size, a null source is one of its own, and repeated rows are taken equally often. Any earlier
+    column ``copy`` is replaced. All words of one text are held at once.
+    """
     return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
