@@ -160,7 +160,9 @@ def _term_rows(shares: DataFrame) -> DataFrame:
         .where("size(path) > 1")
         .groupBy("lang", "path")
         .agg(*named(n_terms="count(*)"))
-        .orderBy("lang", "path")
+        # The bounds of the ranges are sampled to the driver, so they must not grow with the number of sources.
+        .repartitionByRange("lang", F.slice("path", 1, 2), F.xxhash64("path"))
+        .sortWithinPartitions("lang", "path")
     )
 
 
