@@ -7,11 +7,13 @@
 
 The relations are packed (see ``packed``). However common an n-gram is, a block sends it once, and so does
 each partition that it passes on the way to the count table. N-grams are told apart by 64-bit hashes, and
-none is pruned.
+none is pruned. The count table can be saved, to score further texts without the corpus.
 """
 
+import json
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import compress, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +26,30 @@ from pyspark.sql import functions as F
 from cataloom.llm import packed
 from cataloom.llm.texts import AT_ASCII_PUNCTUATION, Words, portions, utf8
 from cataloom.session import send_code_with_tasks
-from cataloom.workspace import materialize
+from cataloom.sources import filesystem
+from cataloom.workspace import materialize_measured
 
 # A saved block's id holds the number of the task that made it, above this many bits for its number within that task.
 _SERIAL_BITS = 33
-_NGRAMS = f"{packed.SCHEMA}, block bigint, n bigint, scored boolean"
-_COUNTS = "block bigint, n bigint, partition int, counts binary"
+_NGRAMS = f"{packed.SCHEMA}, block bigint, scored boolean"
+_COUNTS = "block bigint, partition int, counts binary"
+# A block sends a row to every partition, so partitions are few and large: some 20 bytes of memory per n-gram.
+_NGRAMS_PER_PARTITION = 16_000_000
+_BLOCK_BYTES = 12 << 20
+# This leaves a block's row some 500 n-grams at least. One hop then serves 100 GB of text, and two serve 400 TB.
+_FAN_OUT = 4096
+_SETTINGS = "_settings.json"
 
 
 def score_documents(
     docs: DataFrame,
-    corpus: DataFrame | None = None,
+    corpus: DataFrame | str | None = None,
     order: int = 3,
     backoff: float = 0.4,
     id_column: str = "doc_id",
     text_column: str = "text",
-    block_bytes: int = 12 << 20,
-    fan_out: int = packed.FAN_OUT,
+    block_bytes: int = _BLOCK_BYTES,
+    fan_out: int = _FAN_OUT,
 ) -> DataFrame:
     """For each row of ``docs``: its id, ``n_words``, ``n_backed_off``, ``log10_score`` and ``perplexity``.
 
@@ -49,10 +58,11 @@ def score_documents(
     Where that n-gram is unseen, it scores ``backoff`` times what it would with one word less of context;
     a word that is itself unseen counts as seen ``backoff`` times. ``log10_score`` is the sum over the words.
 
-    The counts cover all of ``corpus``. Without one, each row is scored by all the other rows of ``docs``, so
-    a text cannot vouch for itself, but a repeated row does for its twin. A null or wordless text has
-    score 0 and no perplexity. Ids are only carried along, and may be null or repeated. Other columns are
-    ignored, and an empty table gives no rows. All words of one text are held at once, in about 20 times its size.
+    The counts cover all of ``corpus``: a table of texts, or the folder in which ``save_counts`` has counted one.
+    Without one, each row is scored by all the other rows of ``docs``, so a text cannot vouch for itself, but a repeated
+    row does for its twin. A null or wordless text has score 0 and no perplexity. Ids are only carried along, and may be
+    null or repeated. Other columns are ignored, and an empty table gives no rows. All words of one text are held at
+    once, in about 25 times its size.
 
     ``block_bytes`` and ``fan_out`` shape the shuffles, and change no score.
     """
@@ -61,29 +71,21 @@ def score_documents(
     send_code_with_tasks()
     spark, id_type = docs.sparkSession, docs.schema[id_column].dataType.simpleString()
 
-    def to_blocks(rows: DataFrame, ids, counted: bool, scored: bool) -> DataFrame:
-        schema = f"ids array<{id_type}>, lengths binary, vocabulary binary, words binary, n_words bigint"
-        texts = rows.select(ids.alias("id"), utf8(text_column).alias("text"))
-        encoded = texts.mapInArrow(partial(_encode_blocks, block_bytes), schema)
-        return encoded.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
-
-    blocks = to_blocks(docs, F.col(id_column), counted=corpus is None, scored=True)
-    if corpus is not None:
-        blocks = blocks.union(to_blocks(corpus, F.lit(None).cast(id_type), counted=True, scored=False))
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    n_blocks, n_makers, n_words, n_counted = blocks.selectExpr(
-        "count(*)",
-        f"coalesce(shiftright(max(block), {_SERIAL_BITS}) + 1, 0)",
-        "coalesce(sum(n_words), 0)",
-        "coalesce(sum(n_words) FILTER (WHERE counted), 0)",
-    ).first()
-
-    # Every task's first block, then every task's second, and so on, so that the numbers have few gaps.
-    turn = f"pmod(block, {1 << _SERIAL_BITS}) * {n_makers} + shiftright(block, {_SERIAL_BITS})"
-    blocks = blocks.withColumn("block", F.expr(turn))
-
-    hops = packed.route(spark, order * n_words, fan_out)
-    counts = _corpus_counts(blocks.drop("ids").mapInArrow(partial(_explode_ngrams, order, hops[0]), _NGRAMS), hops)
+    texts = [(docs.select(id_column, text_column), corpus is None, True)]
+    if isinstance(corpus, DataFrame):
+        texts.append((corpus.select(F.lit(None).cast(id_type), text_column), True, False))
+    blocks, n_blocks, n_words, n_counted = _saved_blocks(texts, block_bytes)
+
+    table = None
+    if isinstance(corpus, str):
+        saved = json.loads(filesystem.read_note(spark, f"{corpus}/{_SETTINGS}"))
+        if order > saved["order"]:
+            raise ValueError(f"The saved counts go only up to order {saved['order']}.")
+        table, n_counted = spark.read.schema(packed.SCHEMA).parquet(corpus), saved["n_words"]
+        n_words += n_counted * saved["order"] // order
+    hops = packed.route(spark, order * n_words, fan_out, _NGRAMS_PER_PARTITION)
+    ngrams = blocks.drop("ids").mapInArrow(partial(_explode_ngrams, order, hops[0]), _NGRAMS)
+    counts = _corpus_counts(ngrams, hops, table)
 
     def sum_documents(block: pa.Table, block_counts: pa.Table) -> pa.Table:
         return _sum_documents(block, block_counts, order, backoff, n_counted)
@@ -96,33 +98,82 @@ def score_documents(
     return sums.withColumn("perplexity", perplexity).withColumnRenamed("id", id_column)
 
 
-def _corpus_counts(ngrams: DataFrame, hops: list[packed.Hop]) -> DataFrame:
+def save_counts(
+    corpus: DataFrame, folder: str, order: int = 3, text_column: str = "text", fan_out: int = _FAN_OUT
+) -> None:
+    """Write the count table of all n-grams of ``corpus`` up to ``order`` to a new folder, for ``score_documents``."""
+    if order < 1:
+        raise ValueError("order must be at least 1.")
+    send_code_with_tasks()
+    spark = corpus.sparkSession
+    blocks, _, n_words, _ = _saved_blocks([(corpus.select(F.lit(0), text_column), True, False)], _BLOCK_BYTES)
+    hops = packed.route(spark, order * n_words, fan_out, _NGRAMS_PER_PARTITION)
+    ngrams = blocks.drop("ids").mapInArrow(partial(_explode_ngrams, order, hops[0]), _NGRAMS)
+    for hop, following in zip(hops, [*hops[1:], hops[-1]]):
+        ngrams = _summed(packed.by_partition(ngrams, hop), following)
+    ngrams.drop("block", "scored").write.parquet(folder)
+    filesystem.write_note(spark, f"{folder}/{_SETTINGS}", json.dumps({"order": order, "n_words": n_words}))
+
+
+def _saved_blocks(texts: list[tuple[DataFrame, bool, bool]], block_bytes: int) -> tuple[DataFrame, int, int, int]:
+    """Encode tables of id and text, each given with whether it is counted and whether it is scored.
+
+    Returns the blocks, their number, that of all their words and that of the counted ones.
+    """
+
+    def encoded(rows: DataFrame, counted: bool, scored: bool) -> DataFrame:
+        schema = f"ids array<{rows.dtypes[0][1]}>, lengths binary, vocabulary binary, words binary, n_words bigint"
+        rows = rows.toDF("id", "text").withColumn("text", utf8("text"))
+        blocks = rows.mapInArrow(partial(_encode_blocks, block_bytes), schema)
+        return blocks.withColumns({"counted": F.lit(counted), "scored": F.lit(scored)})
+
+    blocks, sizes = materialize_measured(
+        reduce(DataFrame.union, starmap(encoded, texts)).withColumn("block", F.monotonically_increasing_id()),
+        "word-blocks",
+        n_makers=f"coalesce(shiftright(max(block), {_SERIAL_BITS}) + 1, 0)",
+        n_words="coalesce(sum(n_words), 0)",
+        n_counted="coalesce(sum(if(counted, n_words, 0)), 0)",
+    )
+    # Every task's first block, then every task's second, and so on, so that the numbers have few gaps.
+    turn = f"pmod(block, {1 << _SERIAL_BITS}) * {sizes['n_makers']} + shiftright(block, {_SERIAL_BITS})"
+    return blocks.withColumn("block", F.expr(turn)), sizes["n_rows"], sizes["n_words"], sizes["n_counted"]
+
+
+def _corpus_counts(ngrams: DataFrame, hops: list[packed.Hop], saved: DataFrame | None) -> DataFrame:
     """For each scored row of ``ngrams``, the counts of its n-grams in the whole corpus, in their order.
 
     A partition before the last hop sums what it received, asks for the rest as a block would, and passes the
-    answers back.
+    answers back. A ``saved`` count table comes in at the last hop.
     """
     hop, *further = hops
+    if saved is not None and not further:
+        ngrams = ngrams.union(saved.mapInArrow(partial(_cut_saved, hop), _NGRAMS))
     received = packed.by_partition(ngrams, hop)
 
     def answer(rows: pa.Table) -> pa.Table:
         table = _CountTable(rows)
         return table.joined(table.counts)
 
-    def ask(rows: pa.Table) -> pa.Table:
-        table = _CountTable(rows)
-        return pa.table(_ngram_rows(table.hashes, table.counts, further[0], rows["partition"][0].as_py()))
-
     def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
         return _CountTable(rows).joined(_unpacked(answers.sort_by("source")["counts"]))
 
     if not further:
         return received.applyInArrow(answer, _COUNTS)
-    answers = _corpus_counts(received.applyInArrow(ask, _NGRAMS), further)
+    answers = _corpus_counts(_summed(received, further[0]), further, saved)
     answers = answers.selectExpr("int(block) AS partition", "partition AS source", "counts")
     return received.cogroup(packed.by_partition(answers, hop)).applyInArrow(pass_back, _COUNTS)
 
 
+def _summed(received: GroupedData, hop: packed.Hop) -> DataFrame:
+    """Each partition's part of the count table, cut for ``hop``."""
+
+    def sum_up(rows: pa.Table) -> pa.Table:
+        table = _CountTable(rows)
+        return pa.table(_ngram_rows(table.hashes, table.counts, hop, rows["partition"][0].as_py(), scored=True))
+
+    return received.applyInArrow(sum_up, _NGRAMS)
+
+
 def _by_block(rows: DataFrame, n_tasks: int) -> GroupedData:
     """Deal the blocks out to tasks in turn, since hashing would pile up more on one task the more there are."""
     dealt = rows.withColumn("task", F.expr(f"int(pmod(block, {n_tasks}))"))
@@ -159,7 +210,7 @@ def _word_hashes(block: dict) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64)[numbers - 1]
 
 
-def _ngram_hashes(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _ngram_hashes(block: dict, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n up to ``order``: the words at which an n-gram ends, and the hashes of those n-grams."""
     lengths = packed.unpack(block["lengths"]).astype(np.int64)
     n_before = packed.ranges(np.zeros_like(lengths), lengths).astype(np.int32)
@@ -168,21 +219,29 @@ def _ngram_hashes(block: dict, order: int) -> Iterator[tuple[int, np.ndarray, np
         if n > 1:
             hashes = np.roll(hashes ^ hashes >> 29, 1) * np.uint64(0x9E3779B97F4A7C15) + words
         ends = np.flatnonzero(n_before >= n - 1).astype(np.int32)
-        yield n, ends, hashes[ends]
+        yield ends, hashes[ends]
+
+
+def _distinct_ngrams(block: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of a block's n-grams of all orders, and their counts."""
+    return np.unique(np.concatenate([hashes for _, hashes in _ngram_hashes(block, order)]), return_counts=True)
 
 
 def _explode_ngrams(order: int, hop: packed.Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        for n, _, hashes in _ngram_hashes(block, order):
-            distinct, counts = np.unique(hashes, return_counts=True)
-            yield _ngram_rows(distinct, counts * block["counted"], hop, block["block"], n, block["scored"])
+        distinct, counts = _distinct_ngrams(block, order)
+        yield _ngram_rows(distinct, counts * block["counted"], hop, block["block"], block["scored"])
+
+
+def _cut_saved(hop: packed.Hop, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        hashes, counts, _ = packed.from_rows(row)
+        yield _ngram_rows(hashes, counts, hop, block=0, scored=False)
 
 
-def _ngram_rows(
-    hashes: np.ndarray, counts: np.ndarray, hop: packed.Hop, block: int, n: int = 0, scored: bool = True
-) -> pa.RecordBatch:
+def _ngram_rows(hashes: np.ndarray, counts: np.ndarray, hop: packed.Hop, block: int, scored: bool) -> pa.RecordBatch:
     rows = packed.to_rows(hashes, counts, hop, block)
-    for name, value in (("block", block), ("n", n), ("scored", scored)):
+    for name, value in (("block", block), ("scored", scored)):
         rows = rows.append_column(name, pa.repeat(value, len(rows)))
     return rows
 
@@ -191,37 +250,44 @@ class _CountTable:
     """The ascending distinct ``hashes`` in the rows of one partition, and their summed ``counts``."""
 
     def __init__(self, rows: pa.Table):
-        hashes, counts, self._row_starts = packed.from_rows(rows)
-        self._rows, self._by_hash = rows, np.argsort(hashes, kind="stable")
-        hashes = hashes[self._by_hash]
-        self._is_new = packed.begins_run(hashes)
-        self.hashes = hashes[self._is_new]
-        self.counts = np.add.reduceat(counts[self._by_hash], np.flatnonzero(self._is_new))
+        def hashes_by_row() -> Iterator[np.ndarray]:
+            return (np.cumsum(packed.unpack(gaps.as_py())) for gaps in rows["keys"])
+
+        # Unpacking twice spares the memory for a second copy and for the order of the first.
+        content = bytearray()
+        for own in hashes_by_row():
+            content += own.tobytes()
+        hashes = np.frombuffer(content, np.uint64)
+        hashes.sort()
+        self._rows, self.hashes = rows, hashes[packed.begins_run(hashes)]
+        del hashes, content
+        self._places = [self.hashes.searchsorted(own).astype(np.int32) for own in hashes_by_row()]
+        self.counts = np.zeros(len(self.hashes), np.uint64)
+        for places, counts in zip(self._places, rows["values"]):
+            self.counts[places] += packed.unpack(counts.as_py())
 
     def joined(self, totals: np.ndarray) -> pa.Table:
         """Give each scored row the ``totals``, one per distinct hash, of its own n-grams in their order."""
-        joined = np.empty(len(self._by_hash), totals.dtype)
-        joined[self._by_hash] = totals[np.cumsum(self._is_new) - 1]
-        counts = pa.array(map(packed.pack, np.split(joined, self._row_starts)), pa.binary())
-        answers = self._rows.select(["block", "n", "partition"]).append_column("counts", counts)
-        return answers.filter(self._rows["scored"])
+        counts = (packed.pack(totals[places]) for places in compress(self._places, self._rows["scored"].to_pylist()))
+        asking = self._rows.select(["block", "partition"]).filter(self._rows["scored"])
+        return asking.append_column("counts", pa.array(counts, pa.binary()))
 
 
 def _unpacked(runs: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([packed.unpack(run.as_py()) for run in runs])
+    return np.concatenate([np.zeros(0, np.uint64), *(packed.unpack(run.as_py()) for run in runs)])
 
 
 def _sum_documents(block_row: pa.Table, counts: pa.Table, order: int, backoff: float, n_counted: int) -> pa.Table:
-    block, counts = block_row.drop_columns("ids").to_pylist()[0], counts.sort_by("partition")
+    block = block_row.drop_columns("ids").to_pylist()[0]
+    table = _distinct_ngrams(block, order)[0], _unpacked(counts.sort_by("partition")["counts"])
     lengths = packed.unpack(block["lengths"]).astype(np.int64)
     text_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     context = np.maximum(n_counted - lengths * block["counted"], 1).astype(float)[text_of]
     score, backed_off = 1 / context, np.zeros(len(text_of), bool)
-    for n, ends, hashes in _ngram_hashes(block, order):
+    for ends, hashes in _ngram_hashes(block, order):
         if not len(ends):
             break
-        totals = _unpacked(counts.filter(pc.field("n") == n)["counts"])
-        seen = _occurrence_counts(hashes, totals, text_of[ends] if block["counted"] else None)
+        seen = _occurrence_counts(hashes, *table, text_of[ends] if block["counted"] else None)
         score[ends] = np.divide(seen, context[ends], out=backoff * score[ends], where=seen > 0)
         backed_off[ends] = seen == 0
         # An n-gram is the context of the next word's longer one.
@@ -236,11 +302,13 @@ def _sum_documents(block_row: pa.Table, counts: pa.Table, order: int, backoff: f
     )
 
 
-def _occurrence_counts(hashes: np.ndarray, totals: np.ndarray, own_text: np.ndarray | None) -> np.ndarray:
-    """Spread ``totals``, which follow the distinct hashes upwards, over all hashes, less those in their own text."""
+def _occurrence_counts(
+    hashes: np.ndarray, known: np.ndarray, totals: np.ndarray, own_text: np.ndarray | None
+) -> np.ndarray:
+    """Spread the ``totals`` of the ascending ``known`` hashes over all ``hashes``, less those in their own text."""
     by_hash = np.argsort(hashes, kind="stable")
     is_new = packed.begins_run(hashes[by_hash])
-    ordered = totals.astype(float)[np.cumsum(is_new) - 1]
+    ordered = totals[known.searchsorted(hashes[by_hash[is_new]])].astype(float)[np.cumsum(is_new) - 1]
     if own_text is not None:
         runs = np.diff(np.flatnonzero(is_new | packed.begins_run(own_text[by_hash])), append=len(hashes))
         ordered -= np.repeat(runs, runs)

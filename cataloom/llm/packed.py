@@ -32,11 +32,11 @@ class Hop:
     n_tasks: int
 
 
-def route(spark: SparkSession, n_keys: int, fan_out: int = FAN_OUT) -> list[Hop]:
-    """The fewest hops that bring equal keys together if no sender writes more than ``fan_out`` rows at a time."""
+def route(spark: SparkSession, n_keys: int, fan_out: int = FAN_OUT, at_most: int = KEYS_PER_PARTITION) -> list[Hop]:
+    """The fewest hops to partitions of ``at_most`` keys if no sender writes more than ``fan_out`` rows at a time."""
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2.")
-    n_partitions = max(spark.sparkContext.defaultParallelism, -(-n_keys // KEYS_PER_PARTITION))
+    n_partitions = max(spark.sparkContext.defaultParallelism, -(-n_keys // at_most))
     n_hops = next(n for n in count(1) if fan_out**n >= n_partitions)
     n_cuts = next(n for n in count(1) if n**n_hops >= n_partitions)
     n_lanes = n_cuts ** (n_hops - 1)

@@ -3,7 +3,7 @@ from math import log10
 
 import pytest
 
-from cataloom.llm.ngram_lm import score_documents
+from cataloom.llm.ngram_lm import save_counts, score_documents
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plain_words, prose
 from tests.support.frames import assert_rows, settings
 
@@ -59,6 +59,18 @@ def test_counts_that_travel_over_several_hops_give_the_same_scores(spark, frame,
         assert_rows(score_documents(docs, corpus, block_bytes=700, fan_out=2), direct)
 
 
+def test_a_saved_count_table_scores_as_its_corpus_does(frame, tmp_path):
+    rows = numbered([*ODD_TEXTS, *(f"{prose(seed, 40)} {prose(seed % 3, 8)}" for seed in range(20))])
+    save_counts(frame(rows[::2], TEXTS), f"{tmp_path}/counts", fan_out=3)
+    counts = ngram_counts([text for _, text in rows[::2]], 3)
+    for order, fan_out in ((3, 4096), (2, 4)):
+        scored = score_documents(frame(rows, TEXTS), f"{tmp_path}/counts", order, fan_out=fan_out)
+        expected = [(n, plain_score(text, counts, order)) for n, text in rows]
+        assert scores_by_id(scored.select("doc_id", "log10_score").collect()) == pytest.approx(scores_by_id(expected))
+    with pytest.raises(ValueError, match="order 3"):
+        score_documents(frame(rows, TEXTS), f"{tmp_path}/counts", order=4)
+
+
 def test_every_block_is_scored_by_a_task_of_its_own(frame):
     docs = frame([(n, f"{n:02} one two three") for n in range(18)], TEXTS)
     tasks = score_documents(docs, block_bytes=1).selectExpr("spark_partition_id()").collect()
