@@ -42,13 +42,14 @@ def find_contamination(
     those windows as ascending strings. An item with a null id hits words but is not listed. An empty benchmark
     hits nothing, and no documents give no rows.
 
-    The automaton takes about twelve times the benchmark's text, in the driver and in every Python worker. The benchmark
-    is measured before it is collected, and one that would exceed ``max_automaton_bytes`` is an error. A task also holds
-    2 MB of text or one whole text, and needs about twelve times that in memory.
+    The automaton takes about ten times the benchmark's text in every Python worker, and twice that in the driver. The
+    benchmark is measured before it is collected, and one that would exceed ``max_automaton_bytes`` is an error. A task
+    also holds 2 MB of text or one whole text, with all its words.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*item_columns)).alias("text")).distinct()
+    each_text = F.explode(F.array(*item_columns)).alias("text")
+    texts = benchmark.select(F.col("item_id").cast("string"), each_text).distinct()
     n_words, word_bytes = F.regexp_count("text", F.lit(_WORD)).cast("bigint"), aho_corasick.bytes_per_word(window) + 8
     n_bytes = texts.select(F.sum(n_words * word_bytes + F.octet_length("text"))).first()[0] or 0
     if n_bytes > max_automaton_bytes:

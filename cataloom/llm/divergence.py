@@ -34,7 +34,7 @@ _PAIR = ("lang", "first", "second")
 def audit_sources(
     docs: DataFrame, min_documents: int = 30, smoothing: int = 5, scale: int = 10**9, top_terms: int = 50
 ) -> DataFrame:
-    """Compare each ``source`` with the others of its ``lang``. Returns these two, ``part``, ``item``, ``value``, ``rank``.
+    """Compare each ``source`` with the others of its ``lang``, in rows of ``part``, ``item``, ``value`` and ``rank``.
 
     Terms are the runs of ``text`` between ASCII characters that are no letters, with A-Z lower-cased. A language
     keeps the V terms that at least ``min_documents`` of its rows have. Among N uses of kept terms, one used n times
@@ -46,7 +46,7 @@ def audit_sources(
 
     A null text, language or source is the empty string. A source without any kept term is still compared, and if its
     language has none, all distances are 0. Repeated rows count each time, other columns are ignored, and an empty table
-    gives no rows. A task holds 16 MB of text or one whole text, and needs about twelve times that in memory.
+    gives no rows. A task holds 16 MB of text or one whole text, with all its words.
     """
     if smoothing < 1 or scale < 1:
         raise ValueError("smoothing and scale must be positive.")

@@ -45,14 +45,15 @@ def mine_negatives(
     """Find triples among rows of an integer ``vec_id``, an ``embedding`` and a ``label``.
 
     A component x becomes ``floor(scale * x)``, and a row's score is its inner product with the anchor. Higher scores
-    come first, and ties go by the smaller id. An anchor's positives are its first ``n_positives`` rows of the same label
-    and another id. Each gets the first ``n_negatives`` rows of other labels whose score is within ``percent_range`` of
-    its own, so by default a positive with a negative score gets none. The columns are ``anchor_id``, ``positive_id``,
-    ``rank`` among the positive's negatives, ``negative_id``, ``positive_score`` and ``negative_score``.
-
-    Rows with a null id, label, vector or component, or a component that is not finite, take no part. Shorter vectors are
-    filled up with zeros, and one too large for 64-bit scores is an error. Repeated rows count each time, other columns
-    are ignored, and an empty table gives no rows. ``n_codes`` and ``block_bytes`` change no result.
+    come first, and ties go by the smaller id. An anchor's positives are its first ``n_positives`` rows of the same
+    label and another id. Each gets the first ``n_negatives`` rows of other labels whose score is within
+    ``percent_range`` of its own, so by default a positive with a negative score gets none. The columns are
+    ``anchor_id``, ``positive_id``, ``rank`` among the positive's negatives, ``negative_id``, ``positive_score`` and
+    ``negative_score``. The work grows as anchors times rows.
+
+    Rows with a null id, label, vector or component, or a component that is not finite, take no part. Shorter vectors
+    are filled up with zeros, and one too large for 64-bit scores is an error. Repeated rows count each time, other
+    columns are ignored, and an empty table gives no rows. ``n_codes`` and ``block_bytes`` change no result.
     """
     if min(n_positives, n_negatives, n_codes) < 1:
         raise ValueError("n_positives, n_negatives and n_codes must be positive.")

@@ -30,8 +30,8 @@ def default_model(n_lines: int = 12_000) -> SpanModel:
 def train_model(labelled: DataFrame, max_rows: int = 20_000, n_epochs: int = 3) -> SpanModel:
     """Fit a model to at most ``max_rows`` distinct rows of ``text`` and ``spans`` of ``kind``, ``start`` and ``end``.
 
-    Rows with a null text or null spans, and spans with a null field, are left out. A warning counts the other spans that
-    ``fit`` cannot learn.
+    Rows with a null text or null spans, and spans with a null field, are left out. A warning counts the other spans
+    that ``fit`` cannot learn.
     """
     known = "span.kind IS NOT NULL AND span.start IS NOT NULL AND span.end IS NOT NULL"
     spans = f"transform(filter(spans, span -> {known}), span -> struct(span.kind, span.start, span.end)) AS spans"

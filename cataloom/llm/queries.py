@@ -67,7 +67,7 @@ def backoff_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def version_likeness(versions: DataFrame) -> DataFrame:
-    """Add the fingerprints of ``text``, ``edited_text`` and ``next_text``, and the first's likeness to the other two."""
+    """Add the fingerprints of ``text``, ``edited_text`` and ``next_text``, and the first's likeness to the others."""
     for version in ("", "edited_", "next_"):
         versions = paragraph_sketch.fingerprint(versions, f"{version}text", prefix=version)
     for other in ("edited", "next"):

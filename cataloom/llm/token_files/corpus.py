@@ -44,7 +44,7 @@ def write_tokens(
     ``tokenizer_file`` is a ``tokenizers`` ``.json``; only the submitting machine needs it. A null text is empty, and
     bytes that are no UTF-8 count as U+FFFD. Null ids come first, equal ids go by their texts, and repeated rows are
     written each time. Other columns are ignored, and an empty table gives an empty index. A task holds 2 MB of text or
-    one whole text at a time, and needs about twenty times that in memory.
+    one whole text at a time, with all its ids.
 
     The texts are shuffled once, into ranges of ids with about ``shard_text_bytes`` each. A shard gets its name only
     when it is whole, so a task that runs twice doubles nothing. Planes are bytes, or bits if ``plane_bits`` is 1.

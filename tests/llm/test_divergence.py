@@ -18,8 +18,8 @@ def plain_audit(rows, min_documents, smoothing=5, scale=10**9, top_terms=50):
     for text, lang, source in rows:
         by_lang[lang or ""][source or ""].append(re.findall(rb"[a-z\x80-\xff]+", (text or "").encode().lower()))
     for lang, sources in by_lang.items():
-        everything = [terms for docs in sources.values() for terms in docs]
-        kept = [term for term, n in Counter(t for terms in everything for t in set(terms)).items() if n >= min_documents]
+        n_documents = Counter(term for docs in sources.values() for terms in docs for term in set(terms))
+        kept = [term for term, n in n_documents.items() if n >= min_documents]
         counts = {source: Counter(term for terms in docs for term in terms) for source, docs in sources.items()}
         counts[None] = sum(counts.values(), Counter())
         shares = {}
@@ -35,9 +35,9 @@ def plain_audit(rows, min_documents, smoothing=5, scale=10**9, top_terms=50):
 
 
 def mixed_rows():
-    chance, sources = random.Random(1), ["hot"] * 8 + [*"abcdefg", "É", "😀", "￿", None, ""]
-    langs = chance.choices(["en", "en", "de", "el"], k=200)
-    rows = [(prose(n, chance.randint(1, 60), lang).title(), lang, chance.choice(sources)) for n, lang in enumerate(langs)]
+    chance, sources = random.Random(1), ["hot"] * 8 + [*"abcdefg", "É", "😀", "\uffff", None, ""]
+    langs = enumerate(chance.choices(["en", "en", "de", "el"], k=200))
+    rows = [(prose(n, chance.randint(1, 60), lang).title(), lang, chance.choice(sources)) for n, lang in langs]
     rows += [(text, lang, f"odd {n % 3}") for n, text in enumerate(ODD_TEXTS) for lang in ("en", None)]
     return [*rows, *rows[:5], (None, "en", "silent"), ("rare", "fr", "a"), ("words", "fr", "b"), ("alone", "es", "a")]
 
@@ -63,7 +63,7 @@ def test_a_text_of_many_megabytes_is_one_document(frame):
 
 def test_other_columns_are_ignored_and_an_empty_table_gives_no_rows(frame):
     rows = [("a a b", "en", "x"), ("a b b", "en", "y")]
-    clashing = frame(rows, SOURCED).selectExpr("*", *(f"0 AS {name}" for name in ("term", "n", "rank", "value", "item")))
+    clashing = frame(rows, SOURCED).selectExpr("*", *(f"0 AS {name}" for name in "term n rank value item".split()))
     assert_rows(audit_sources(clashing, min_documents=2), plain_audit(rows, 2))
     nothing = audit_sources(frame([], SOURCED))
     assert nothing.collect() == [] and nothing.dtypes[-2:] == [("value", "bigint"), ("rank", "int")]

@@ -25,9 +25,10 @@ def plain_triples(rows, spacing, n_positives=5, n_negatives=5, percent_range=(80
     for anchor_id, anchor, label in (row for row in rows if row[0] % spacing == 0):
         scored = sorted((-sum(map(int.__mul__, anchor, vector)), vec_id, own == label) for vec_id, vector, own in rows)
         positives = [(vec_id, -score) for score, vec_id, is_alike in scored if is_alike and vec_id != anchor_id]
+        others = [(vec_id, -score) for score, vec_id, is_alike in scored if not is_alike]
         for positive_id, best in positives[:n_positives]:
             low, high = (percent * best for percent in percent_range)
-            near = [(vec_id, -score) for score, vec_id, is_alike in scored if not is_alike and low <= -100 * score <= high]
+            near = [(vec_id, score) for vec_id, score in others if low <= 100 * score <= high]
             for rank, (negative_id, score) in enumerate(near[:n_negatives], 1):
                 yield anchor_id, positive_id, rank, negative_id, best, score
 

@@ -167,7 +167,8 @@ def test_precision_and_recall_on_prose_that_the_generator_did_not_write():
 def test_a_model_trained_on_names_without_titles_finds_them():
     def line(seed: int) -> tuple[str, list]:
         before, name = f"{prose(seed, seed % 5)} the patient ", prose(-seed - 1, 2, "fr").title()
-        return f"{before}{name} was admitted to {prose(seed, 2, 'de').title()}", [("name", len(before), len(before + name))]
+        hospital = prose(seed, 2, "de").title()
+        return f"{before}{name} was admitted to {hospital}", [("name", len(before), len(before + name))]
 
     model, unseen = span_model.fit(map(line, range(600))), [line(seed) for seed in range(600, 700)]
     assert sorted(model.decode([text for text, _ in unseen])) == [(n, spans[0]) for n, (_, spans) in enumerate(unseen)]

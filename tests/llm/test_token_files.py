@@ -34,7 +34,7 @@ def plain_stream(rows, file: str, end: list[int]) -> list[tuple]:
 
 
 def awkward_texts(count: int) -> list[str]:
-    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "​", "﻿"]
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e", "\u200b", "\ufeff"]
     parts = [*spaces, *[" "] * 20, *"aé'sß.7😀\x00à…\x7f", "'ll", "the", "<|endoftext|>", "<|end", "\r\n"]
     chance = random.Random(3)
     return ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(count)]
@@ -124,7 +124,7 @@ def test_a_text_of_several_megabytes_and_bytes_that_are_no_text(spark, frame, tm
     rows = [("b", f"{prose(1, 3000)}\n" * 150), ("c", "after")]
     docs = frame(rows, "name string, body string").union(spark.sql("SELECT 'a', string(X'61FF')"))
     write_tokens(docs, f"{tmp_path}/out", tokenizer_file(), 2, id_column="name", text_column="body")
-    assert_rows(read_tokens(spark, f"{tmp_path}/out"), plain_stream([*rows, ("a", "a�")], tokenizer_file(), [2]))
+    assert_rows(read_tokens(spark, f"{tmp_path}/out"), plain_stream([*rows, ("a", "a\ufffd")], tokenizer_file(), [2]))
 
 
 def test_an_empty_corpus_is_told_from_an_unfinished_one(spark, frame, tmp_path):
