@@ -6,7 +6,6 @@ finished, and planning a batch needs only a listing of the folder.
 """
 
 from collections.abc import Iterator
-from contextlib import suppress
 from typing import BinaryIO
 
 import numpy as np
@@ -33,7 +32,8 @@ def stream_lines(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
     ``split`` is where the stretch that one task read begins, and ``place`` counts the lines in it from 0. Only a line
     feed ends a line, and what follows the last one waits. Names that begin with ``_`` or ``.`` are passed over.
 
-    Files may only grow or be removed. One that has become shorter fails the stream until it is restored or removed.
+    Files may only grow, or be removed once they have been read. One that has become shorter fails the stream until it
+    is restored or removed.
     """
     send_code_with_tasks()
     spark.dataSource.register(_GrowingFiles)
@@ -90,7 +90,9 @@ class LineReader(DataSourceStreamReader):
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         files, root = filesystem.locate_in_task(self._folder)
         for name, start, end in partition.value:
-            with suppress(FileNotFoundError), files.open_input_file(f"{root}/{name}") as file:
+            if start == end and not files.get_file_info(f"{root}/{name}").is_file:
+                continue
+            with files.open_input_file(f"{root}/{name}") as file:
                 if file.size() < end:
                     raise ValueError(f"{name} had {end} bytes and has only {file.size()} now. Restore or remove it.")
                 n_lines = 0

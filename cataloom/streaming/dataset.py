@@ -35,6 +35,8 @@ class DatasetFollower:
     A batch saves its verdicts in ``lines``, its bad lines in ``quarantine`` and the digests of its new records in
     ``first_copies``. Lastly it adds its counts to each file's row of ``report``, from which the next batch takes up
     the line numbers. A batch that stops before that is done again, with the same result.
+
+    A file is known by its name, so a removed file's name must not be given to another.
     """
 
     def __init__(self, spark: SparkSession, folder: str, output: str, split_bytes: int = 64 << 20):
@@ -56,8 +58,8 @@ class DatasetFollower:
     def lines(self) -> DataFrame:
         """One row per checked line, with its ``line_no`` in its file, its ``end_byte`` and its ``verdict``.
 
-        That is ``blank``, ``malformed``, ``not_object``, ``copy`` if an equal record stands earlier in the same file, or
-        else ``record``. Only the last two have a ``detail_url``, the nine missing flags and their sum ``n_missing``.
+        That is ``blank``, ``malformed``, ``not_object``, ``copy`` if an equal record stands earlier in the same file,
+        or else ``record``. Only the last two have a ``detail_url``, the nine missing flags and their sum ``n_missing``.
         """
         return read_batches(self._spark, f"{self._output}/lines", _LINES)
 

@@ -21,7 +21,7 @@ SHOWN = "file_path", "line_no", "end_byte", "verdict", "detail_url", "n_missing"
 
 def content(seed: int, n_lines: int) -> bytes:
     random = Random(seed)
-    odd = ["", " \r", "{cut", "[1]", "{}", BYTE_ORDER_MARK + record(), record() + record(), "a\rb c"]
+    odd = ["", " \r", "{cut", "[1]", "{}", BYTE_ORDER_MARK + record(), record() + record(), "a\rb\u2028c"]
     odd += [f" {record(2).replace(': ', ':')}\r", record(3, score=None, writers=[], title=ABSENT), record(4, rank=4.0)]
     lines = (random.choice(odd) if random.random() < 0.4 else record(random.randrange(25)) for _ in range(n_lines))
     return "".join(f"{line}\n" for line in lines).encode()
@@ -72,6 +72,8 @@ def test_a_file_that_shrinks_stops_the_stream_until_it_is_restored_or_removed(tm
     assert read_batch(reader, {"a.json": 4}, {"a.json": 2}) == []
     file.unlink()
     assert read_batch(reader, {"a.json": 4}, {"a.json": 2}) == []
+    with pytest.raises(FileNotFoundError):
+        read_batch(reader, {"a.json": 2}, {"a.json": 4})
 
 
 def test_cuts_and_a_stop_change_no_verdict_or_count(spark, tmp_path, monkeypatch):
