@@ -1,3 +1,3 @@
 """Turn a crawler's stored pages, datasets and logs into a checked media catalog, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
