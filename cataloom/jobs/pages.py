@@ -64,8 +64,7 @@ def parsed_pages(spark: SparkSession, responses: Responses, folder: str, site: S
     while unparsed := files.join(manifest.read(), "version", "left_anti").limit(FILES_AT_ONCE).toArrow():
         logger.info("Parsing %d files of responses", len(unparsed))
         batch = spark.createDataFrame(unparsed).coalesce(1)
-        rows = read_files(spark, unparsed["path"].to_pylist(), SCHEMAS["responses"]).select("*", "_metadata.file_path")
-        rows = rows.join(F.broadcast(batch.select("file_path", "version")), "file_path").drop("file_path")
+        rows = _with_versions(read_files(spark, unparsed["path"].to_pylist(), SCHEMAS["responses"]), batch)
         # The manifest is written last, so all that it still names must outlast a stop between the two writes.
         attempts.upsert(parse(rows), needed=lambda saved: current(saved, files.unionByName(manifest.read())))
         manifest.upsert(batch)
@@ -74,6 +73,13 @@ def parsed_pages(spark: SparkSession, responses: Responses, folder: str, site: S
     return ParsedPages(lambda wanted: keep_final(current(attempts.find(wanted), files).drop("version")), site)
 
 
+def _with_versions(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """Mark rows with the version under which their file was listed. One that changed since is parsed again later."""
+    versions = F.broadcast(batch.select("file_path", "version"))
+    marked = rows.select("*", "_metadata.file_path").join(versions, "file_path", "left")
+    return marked.selectExpr(*rows.columns, "coalesce(version, raise_error('Not listed: ' || file_path)) AS version")
+
+
 def _digest(site: Site, also: tuple[Extractor, ...]) -> str:
     """Stands for all that decides what is read from a page."""
     rules = cataloom.__version__, site, [(extractor.column, extractor.type, extractor.applies) for extractor in also]
