@@ -36,7 +36,7 @@ _COUNTS = "block bigint, partition int, counts binary"
 # A block sends a row to every partition, so partitions are few and large: some 20 bytes of memory per n-gram.
 _NGRAMS_PER_PARTITION = 16_000_000
 _BLOCK_BYTES = 12 << 20
-# This leaves a block's row some 500 n-grams at least. One hop then serves 100 GB of text, and two serve 400 TB.
+# This leaves a block's row some 500 n-grams at least. One hop then serves 2e10 words, and two serve 9e13.
 _FAN_OUT = 4096
 _SETTINGS = "_settings.json"
 
