@@ -14,6 +14,7 @@ from cataloom.functions.urls import characters_url
 from cataloom.operators.details import enrich_cast, parse_title_attempts
 from cataloom.operators.responses import keep_final
 from cataloom.site import Site
+from cataloom.sources import filesystem
 from cataloom.sources.keyed_table import KeyedTable
 from cataloom.sources.manifest import FILES_AT_ONCE, list_files, read_files
 from cataloom.sources.tables import SCHEMAS, empty_table
@@ -27,10 +28,14 @@ Responses = str | DataFrame
 
 @dataclass(frozen=True)
 class ParsedPages:
-    """``at`` takes a table with a ``url``, and gives what the final response of each such URL says."""
+    """``at`` takes a table with a ``url``, and gives what the final response of each such URL says.
+
+    ``revision`` grows whenever a known file has to be parsed again, but not when files are added. A table has none.
+    """
 
     at: Callable[[DataFrame], DataFrame]
     site: Site
+    revision: int | None = None
 
     def details(self, records: DataFrame) -> DataFrame:
         """The rows of ``enrich_cast`` that the ``detail_url`` of any of these records needs."""
@@ -61,8 +66,10 @@ def parsed_pages(spark: SparkSession, responses: Responses, folder: str, site: S
     schema = parse(empty_table(spark, f"{SCHEMAS['responses']}, version bigint")).schema
     attempts = KeyedTable(spark, f"{folder}/attempts", schema, ["url", "version"], found_by=["url"])
 
-    while unparsed := files.join(manifest.read(), "version", "left_anti").limit(FILES_AT_ONCE).toArrow():
+    while unparsed := _unparsed(files, manifest.read()).limit(FILES_AT_ONCE).toArrow():
         logger.info("Parsing %d files of responses", len(unparsed))
+        if any(unparsed["was_known"].to_pylist()):
+            filesystem.touch(spark, f"{folder}/revisions/{manifest.last_batch_id() + 1}")
         batch = spark.createDataFrame(unparsed).coalesce(1)
         rows = _with_versions(read_files(spark, unparsed["path"].to_pylist(), SCHEMAS["responses"]), batch)
         # The manifest is written last, so all that it still names must outlast a stop between the two writes.
@@ -70,7 +77,15 @@ def parsed_pages(spark: SparkSession, responses: Responses, folder: str, site: S
         manifest.upsert(batch)
         if len(unparsed) < FILES_AT_ONCE:
             break
-    return ParsedPages(lambda wanted: keep_final(current(attempts.find(wanted), files).drop("version")), site)
+    revision = max(map(int, filesystem.names_in(spark, f"{folder}/revisions", "[0-9]*")), default=0)
+    return ParsedPages(lambda wanted: keep_final(current(attempts.find(wanted), files).drop("version")), site, revision)
+
+
+def _unparsed(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The files whose present version the manifest lacks, and whether it ``was_known`` in another."""
+    known = manifest.selectExpr("file_path", "version AS parsed_version")
+    changed = files.join(known, "file_path", "left").where("NOT version <=> parsed_version")
+    return changed.selectExpr(*files.columns, "parsed_version IS NOT NULL AS was_known")
 
 
 def _with_versions(rows: DataFrame, batch: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cataloom.functions import extractors
 from cataloom.functions.sql import listed, named, with_columns
 from cataloom.jobs.pages import ParsedPages, Responses, parsed_pages
 from cataloom.operators.cards import attach_list_pages, parse_list_pages, records_on
@@ -11,10 +12,11 @@ from cataloom.operators.progress import page_frontier, pending_pages
 from cataloom.operators.responses import FETCH_ORDER
 from cataloom.record import COLUMNS, FIELDS, PAGE_KEY
 from cataloom.site import CATALOG_SITE, Site
-from cataloom.sources import jsonl
+from cataloom.sources import filesystem, jsonl
 from cataloom.sources.keyed_table import KeyedTable
+from cataloom.sources.publishing import claiming
 from cataloom.streaming.runner import run_available
-from cataloom.workspace import materialize, materialize_measured, scratch_path
+from cataloom.workspace import materialize, materialize_measured, measured, scratch_path, scratch_scope
 
 # The folder of the dataset that holds a page's lines.
 _PARTITION = ["batch_id", "bucket"]
@@ -34,7 +36,8 @@ class StreamIngest:
     thousand pages each, and a newer response has its bucket alone written anew from the table ``records``. So no page
     is ever in two places, and a batch looks up only its own pages, their titles and their buckets.
 
-    A batch saves its lines first and its ledger rows last, so one that stops midway is simply done again.
+    A batch is first saved whole in the ``journal``. Its lines follow, and its ledger rows come last. So the next run
+    finishes one that stopped midway just as it began, even if files, listings or selectors have changed since.
     """
 
     def __init__(self, spark: SparkSession, output: str, site: Site = CATALOG_SITE, n_buckets: int = 16):
@@ -46,23 +49,27 @@ class StreamIngest:
     def run(self, arrivals: DataFrame, listings: DataFrame, progress: DataFrame, responses: Responses) -> None:
         """Ingest the list pages among ``arrivals`` that ``progress`` lacks, with details from ``responses``.
 
+        A stream delivers each file once, so a resumed run also looks afresh at ``responses``. Pages still pending get
+        their records if a selector was corrected or a listing has grown, and a newer response in a file that was
+        replaced counts like one that has arrived.
+
         Give ``responses`` as the location of their files, and later runs parse only the new and changed ones.
         """
+        spark, site = self._spark, self._site
+        is_resumed = filesystem.exists(spark, f"{self._output}/checkpoint")
+        self._finish_stopped_batch()
         pending = pending_pages(page_frontier(listings), progress)
-        wanted = KeyedTable(self._spark, scratch_path(self._spark, "pending"), pending.schema, PAGE_KEY, ["url"])
+        wanted = KeyedTable(spark, scratch_path(spark, "pending"), pending.schema, PAGE_KEY, ["url"])
         wanted.replace(pending)
-        title_pages = parsed_pages(self._spark, responses, f"{self._output}/pages", self._site)
+        stored = parsed_pages(spark, responses, f"{self._output}/pages", site, extractors.cards(site.cards))
 
-        def save_batch(arrived: DataFrame, batch_id: int) -> None:
-            if batch_id > self._ledger.last_batch_id():
-                arrived = materialize(parse_list_pages(arrived, self._site), "arrived-pages")
-                pages = attach_list_pages(wanted.find(arrived), arrived)
-                pages = pages.selectExpr(*PAGE_KEY, "cards", f"struct({listed(FETCH_ORDER)}) AS response")
-                pages, written = materialize_measured(pages, "list-pages")
-                if written["n_rows"]:
-                    self._commit(self._newer(pages, written["n_rows"], title_pages, batch_id), batch_id)
+        def save_batch(arrived: DataFrame, _: int) -> None:
+            arrived = materialize(parse_list_pages(arrived, site), "arrived-pages")
+            self._take(attach_list_pages(wanted.find(arrived), arrived), stored)
 
         run_available(arrivals, self._output, save_batch)
+        if is_resumed:
+            self._look_again(wanted.read(), stored)
 
     def records(self) -> DataFrame:
         """The records that the dataset holds now, with the keys of their cards."""
@@ -72,29 +79,70 @@ class StreamIngest:
         """The pages that this stream has done."""
         return self._ledger.read().where("is_done").select(*PAGE_KEY, "batch_id")
 
-    def _newer(self, pages: DataFrame, n_pages: int, title_pages: ParsedPages, batch_id: int) -> DataFrame:
-        """The pages whose response is newer than the ledger's, with their records and the place for those."""
-        seen = self._ledger.find(pages).selectExpr(*PAGE_KEY, "response AS seen", *_PARTITION)
+    def _look_again(self, wanted: DataFrame, stored: ParsedPages) -> None:
+        """Take the stored responses of the pending pages and, once per revision of the files, of the done ones too."""
+        marker = f"{self._output}/revisions_seen/{stored.revision}"
+        if stored.revision == 0 or filesystem.exists(self._spark, marker):
+            wanted = pending_pages(wanted, self.progress())
+        with scratch_scope(self._spark):
+            wanted, written = materialize_measured(wanted, "revisited-pages")
+            if written["n_rows"]:
+                self._take(attach_list_pages(wanted, stored.at(wanted)), stored)
+        if stored.revision:
+            filesystem.touch(self._spark, marker)
+
+    def _take(self, pages: DataFrame, stored: ParsedPages) -> None:
+        """Commit the pages whose response is newer than the ledger's, or is the same and now gives records."""
+        pages = pages.selectExpr(*PAGE_KEY, "cards", f"struct({listed(FETCH_ORDER)}) AS response")
+        pages, written = materialize_measured(pages, "list-pages")
+        if not written["n_rows"]:
+            return
+        batch_id = self._ledger.last_batch_id() + 1
+        changes = self._changes(pages, written["n_rows"], stored, batch_id)
+        changes, counts = measured(changes, n_revised=f"count_if(batch_id < {batch_id})")
+        entry, made = self._journal_entry(batch_id), filesystem.MadeHere(self._spark)
+        with claiming(self._spark, entry) as folder:
+            filesystem.writer(changes).parquet(folder)
+        made.add(entry)
+        if counts.get["n_rows"]:
+            self._apply(self._spark.read.schema(changes.schema).parquet(entry), batch_id, counts.get["n_revised"] > 0)
+        made.remove_all_but(set())
+
+    def _changes(self, pages: DataFrame, n_pages: int, stored: ParsedPages, batch_id: int) -> DataFrame:
+        """The ledger rows that ``pages`` add or replace, with their records and the place for those."""
+        seen = self._ledger.find(pages).selectExpr(*PAGE_KEY, "response AS seen", "is_done AS was_done", *_PARTITION)
         base = records_on(pages, self._site)
-        records = catalog_records(base, title_pages.details(base))
+        records = catalog_records(base, stored.details(base))
         records = records.groupBy(*PAGE_KEY).agg(*named(records=f"collect_list(struct(pos, {listed(COLUMNS)}))"))
-        newer = pages.join(seen, list(PAGE_KEY), "left").where("seen IS NULL OR response > seen").drop("cards", "seen")
+        changed = (
+            pages.join(seen, list(PAGE_KEY), "left")
+            .join(records, list(PAGE_KEY), "left")
+            .where("seen IS NULL OR response > seen OR response = seen AND NOT was_done AND records IS NOT NULL")
+            .drop("cards", "seen", "was_done")
+        )
         n_buckets = max(self._n_buckets, n_pages // _PAGES_PER_BUCKET)
         return with_columns(
-            newer.join(records, list(PAGE_KEY), "left"),
+            changed,
             is_done="records IS NOT NULL",
             batch_id=f"coalesce(batch_id, if(records IS NULL, NULL, {batch_id}L))",
             bucket=f"if(batch_id IS NULL, pmod(xxhash64({listed(PAGE_KEY)}), {n_buckets}), bucket)",
         )
 
-    def _commit(self, newer: DataFrame, batch_id: int) -> None:
-        newer, written = materialize_measured(newer, "newer-pages", n_revised=f"count_if(batch_id < {batch_id})")
-        rewritten = placed = newer.where("batch_id IS NOT NULL").select(*self._records.schema.names)
-        if written["n_revised"]:
+    def _finish_stopped_batch(self) -> None:
+        batch_id = self._ledger.last_batch_id() + 1
+        if filesystem.exists(self._spark, entry := self._journal_entry(batch_id)):
+            self._apply(self._spark.read.parquet(entry), batch_id, may_revise=True)
+
+    def _apply(self, changes: DataFrame, batch_id: int, may_revise: bool) -> None:
+        rewritten = placed = changes.where("batch_id IS NOT NULL").select(*self._records.schema.names)
+        if may_revise:
             neighbours = self._records.find(placed.where(f"batch_id < {batch_id}"))
             rewritten = placed.unionByName(neighbours.join(placed, list(PAGE_KEY), "left_anti"))
         emptied = rewritten.groupBy(*_PARTITION).agg(*named(n_done="count(records)")).where("n_done = 0")
         lines = rewritten.selectExpr(*_PARTITION, "inline(records)").unionByName(emptied, allowMissingColumns=True)
         jsonl.replace_partitions(lines, self.dataset, _PARTITION, is_record="n_done IS NULL")
         self._records.upsert(placed)
-        self._ledger.upsert(newer, batch_id)
+        self._ledger.upsert(changes, batch_id)
+
+    def _journal_entry(self, batch_id: int) -> str:
+        return f"{self._output}/journal/{batch_id}"
