@@ -26,7 +26,7 @@ _PAGES_PER_TASK = 1_000_000
 
 
 class OverlappingRunError(RuntimeError):
-    """Another run saved a batch after this one had chosen its pages. This one saved nothing, and may be repeated."""
+    """Another run got ahead after this one had chosen its pages. This one saved no records, and may be repeated."""
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ class Ingest:
     step is complete the others follow from it, so a run that finds a half-saved batch finishes it
     and neither loses nor doubles a page.
 
-    The first step also claims the id. Of runs on one ``output`` that overlap, the first to get there wins, and the
-    others raise ``OverlappingRunError``.
+    The first step also claims the id, and each save of parsed pages before it makes a claim of its own. Of runs on one
+    ``output`` that overlap, the first to get to a claim wins, and the others raise ``OverlappingRunError``.
     """
 
     spark: SparkSession
@@ -109,22 +109,10 @@ class Ingest:
 
     def save_records(self, pending: Pending, responses: Responses) -> tuple[int | None, int]:
         """Save the records of ``pending`` pages as a new batch, if there are any. Returns its id and their number."""
-        site = self.site
-        pages = parsed_pages(self.spark, responses, f"{self.output}/pages", site, extractors.cards(site.cards))
-        base, written = materialize_measured(base_records(pending.pages, pages.at(pending.pages), site), "base-records")
-        if not written["n_rows"]:
-            return None, 0
-        batch_id = max(next_batch_id(pending.done), (pending.after_batch or 0) + 1)
-        overtaken = OverlappingRunError(f"Another run has saved records in {self.output} since this one began.")
         try:
-            with claiming(self.spark, self._records_folder(batch_id)) as folder:
-                filesystem.writer(catalog_records(base, pages.details(base))).parquet(folder)
-                if self._last_batch_id() != pending.after_batch:
-                    raise overtaken
+            return self._save_records(pending, responses)
         except FileExistsError as error:
-            raise overtaken from error
-        self._publish(batch_id)
-        return batch_id, written["n_rows"]
+            raise OverlappingRunError(f"Another run has written to {self.output} since this one began.") from error
 
     def records(self) -> DataFrame:
         """All saved records, with the keys of their cards and their ``batch_id``."""
@@ -133,6 +121,20 @@ class Ingest:
     def progress(self) -> DataFrame:
         return read_progress(self.spark, self.ledger)
 
+    def _save_records(self, pending: Pending, responses: Responses) -> tuple[int | None, int]:
+        site = self.site
+        pages = parsed_pages(self.spark, responses, f"{self.output}/pages", site, extractors.cards(site.cards))
+        base, written = materialize_measured(base_records(pending.pages, pages.at(pending.pages), site), "base-records")
+        if not written["n_rows"]:
+            return None, 0
+        batch_id = max(next_batch_id(pending.done), (pending.after_batch or 0) + 1)
+        with claiming(self.spark, self._records_folder(batch_id)) as folder:
+            filesystem.writer(catalog_records(base, pages.details(base))).parquet(folder)
+            if (newest := self._last_batch_id()) != pending.after_batch:
+                raise FileExistsError(self._records_folder(newest))
+        self._publish(batch_id)
+        return batch_id, written["n_rows"]
+
     def _finish(self, batch_id: int) -> None:
         """Write whichever of a batch's lines and ledger rows are still missing."""
         if not filesystem.exists(self.spark, self._done_marker(batch_id)):

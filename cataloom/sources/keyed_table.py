@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cataloom.functions.sql import listed
 from cataloom.operators.skew import last_per_key
 from cataloom.sources import filesystem
+from cataloom.sources.publishing import claiming
 from cataloom.sources.tables import empty_table
 from cataloom.workspace import measured
 
@@ -42,7 +43,7 @@ class KeyedTable:
 
     A write adds one run, and counts only once its commit exists. Runs of like size are merged, so over n batches a row
     is written about log n times and the table has about log n runs. Rows are searched by the columns ``found_by``,
-    which the keys must determine. None of these may be null, and there must be one writer at a time.
+    which the keys must determine. None of these may be null. Of two writes at once, one raises ``FileExistsError``.
 
     What this object wrote and then superseded is removed one commit later, so that a reader of the commit before
     can finish. What earlier writers left is never removed: their owner may expire all that the last commit omits.
@@ -109,14 +110,14 @@ class KeyedTable:
 
     def last_batch_id(self) -> int:
         """The id of the last finished write; -1 before the first."""
-        names = filesystem.names_in(self.spark, f"{self.path}/commits", "*.json")
-        return max((int(name.removesuffix(".json")) for name in names), default=-1)
+        names = filesystem.names_in(self.spark, f"{self.path}/commits", "[0-9]*")
+        return max(map(int, names), default=-1)
 
     def runs(self) -> list[Run]:
         """The runs that count, oldest first."""
         if (batch_id := self.last_batch_id()) < 0:
             return []
-        return [Run(**run) for run in json.loads(filesystem.read_note(self.spark, self._commit_file(batch_id)))]
+        return [Run(**run) for run in json.loads(filesystem.read_note(self.spark, f"{self._commit(batch_id)}/runs"))]
 
     def _add(self, earlier: list[Run], rows: DataFrame, batch_id: int, needed: Callable | None = None) -> None:
         runs = [run for run in (*earlier, self._write(rows, batch_id)) if run.n_rows]
@@ -126,9 +127,10 @@ class KeyedTable:
             n_slices = -(-sum(run.n_rows for run in due) // self._rows_per_slice)
             runs[-len(due) :] = [self._write(needed(merged) if needed else merged, batch_id, n_slices)]
 
-        commits = self._commit_file(batch_id), self._commit_file(self.last_batch_id())
+        commits = self._commit(batch_id), self._commit(self.last_batch_id())
         in_use = {*commits, *map(self._folder, runs), *map(self._folder, self.runs())}
-        filesystem.write_note(self.spark, commits[0], json.dumps([run._asdict() for run in runs]))
+        with claiming(self.spark, commits[0]) as folder:
+            filesystem.write_note(self.spark, f"{folder}/runs", json.dumps([run._asdict() for run in runs]))
         self._made.add(commits[0])
         self._made.remove_all_but(in_use)
 
@@ -164,5 +166,5 @@ class KeyedTable:
         is_whole = key_hash is None or run.n_slices == 1
         return f"{self.path}/runs/{run.name}" + ("" if is_whole else f"/key_slice={key_hash % run.n_slices}")
 
-    def _commit_file(self, batch_id: int) -> str:
-        return f"{self.path}/commits/{batch_id}.json"
+    def _commit(self, batch_id: int) -> str:
+        return f"{self.path}/commits/{batch_id}"

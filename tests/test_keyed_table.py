@@ -33,7 +33,7 @@ def test_the_last_row_of_each_key_is_kept_across_merges(spark, table):
         table.upsert(rows(spark, version, version + 2, version))
         expected |= {version: version, version + 1: version}
         assert_rows(table.read(), expected.items())
-    assert sorted(file.name for file in Path(table.path).glob("commits/[0-9]*")) == ["3.json", "4.json"]
+    assert sorted(file.name for file in Path(table.path).glob("commits/[0-9]*")) == ["3", "4"]
     table.upsert(rows(spark, 0, 9, 7), batch_id=4)
     table.upsert(rows(spark, 0, 0))
     assert_rows(table.find(spark.range(3, 9)), [(3, 3), (4, 4), (5, 4)])
