@@ -22,12 +22,26 @@ def as_ranges(progress: DataFrame) -> DataFrame:
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
     """Unite the ranges of a block that overlap or touch. Each result has the greatest ``batch_id`` of its parts."""
-    ends = {"last_page": "max(last_page)", "batch_id": "max(batch_id)"}
+    return _united(ranges, _BLOCK, batch_id="max(batch_id)")
+
+
+def across_blocks(merged: DataFrame) -> DataFrame:
+    """Merged ranges or gaps as the longest stretches of pages that they make up, each with its ``n_pages``.
+
+    Only those at the edge of a block can go on in the next, so no more than two per block come together in a task.
+    """
+    is_at_edge = f"pmod(first_page - 1, {PAGES_PER_BLOCK}) = 0 OR pmod(last_page, {PAGES_PER_BLOCK}) = 0"
+    return with_columns(_united(merged, f"if({is_at_edge}, NULL, {_BLOCK})"), n_pages="last_page - first_page + 1")
+
+
+def _united(ranges: DataFrame, block: str, **aggregates: str) -> DataFrame:
+    ends = {"last_page": "max(last_page)", **aggregates}
     along = "PARTITION BY listing_id, block ORDER BY first_page"
     reached = f"max(last_page) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         ranges.groupBy("listing_id", "first_page")
-        .agg(*named(**ends, block=_BLOCK))
+        .agg(*named(**ends))
+        .selectExpr("*", f"{block} AS block")
         .selectExpr("*", f"first_page > {reached} + 1 AS follows_gap")
         .selectExpr("*", f"count_if(follows_gap) OVER ({along}) AS n_gaps")
         .groupBy("listing_id", "block", "n_gaps")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cataloom.operators import progress
+from cataloom.operators import page_ranges, progress
 from cataloom.sources import ledger
 from cataloom.sources.tables import read_table, save_json, save_table, table_path
 from cataloom.workspace import output_folder
@@ -39,6 +39,32 @@ def pending_pages(spark: SparkSession, tables: str) -> DataFrame:
     return progress.pending_pages(page_frontier(spark, tables), given_ledger(spark, tables))
 
 
+_STRETCHES_SQL = """
+SELECT listing_id, min(page)::BIGINT AS first_page, max(page)::BIGINT AS last_page, count(*) AS n_pages
+FROM (SELECT *, page - row_number() OVER (PARTITION BY listing_id ORDER BY page) AS stretch FROM pages_given)
+GROUP BY listing_id, stretch"""
+
+DONE_PAGE_RANGES_SQL = f"WITH pages_given AS ({READ_PROGRESS_SQL}) {_STRETCHES_SQL}"
+
+
+def done_page_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """The ledger in short: each listing's unbroken stretches of done pages."""
+    return page_ranges.across_blocks(_merged_ledger(spark, tables))
+
+
+PENDING_PAGE_RANGES_SQL = f"WITH pages_given AS ({PENDING_PAGES_SQL}) {_STRETCHES_SQL}"
+
+
+def pending_page_ranges(spark: SparkSession, tables: str) -> DataFrame:
+    """The unbroken stretches of pages still to fetch, found by subtracting ranges without listing any page."""
+    gaps = page_ranges.find_gaps(read_table(spark, tables, "listings"), _merged_ledger(spark, tables))
+    return page_ranges.across_blocks(gaps.selectExpr("listing_id", "inline(gaps)"))
+
+
+def _merged_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    return page_ranges.merge_ranges(page_ranges.as_ranges(given_ledger(spark, tables)))
+
+
 COMPLETED_PAGE_COUNT_SQL = "SELECT listing_id, count(DISTINCT page) AS n_done FROM progress GROUP BY ALL"
 
 

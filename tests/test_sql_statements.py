@@ -11,6 +11,8 @@ STATEMENTS = {
     progress.page_frontier: progress.PAGE_FRONTIER_SQL,
     progress.read_progress: progress.READ_PROGRESS_SQL,
     progress.pending_pages: progress.PENDING_PAGES_SQL,
+    progress.done_page_ranges: progress.DONE_PAGE_RANGES_SQL,
+    progress.pending_page_ranges: progress.PENDING_PAGE_RANGES_SQL,
     progress.completed_page_count: progress.COMPLETED_PAGE_COUNT_SQL,
     progress.sorted_progress: progress.SORTED_PROGRESS_SQL,
     progress.merge_progress: progress.MERGE_PROGRESS_SQL,
