@@ -50,24 +50,25 @@ class Coder:
 
     def estimate(self, query: np.ndarray, coded: Coded) -> tuple[np.ndarray, np.ndarray]:
         """For each coded vector: its estimated inner product with ``query``, and the most by which that is off."""
-        rotated = query.astype(np.float64)
-        estimates, errors = np.zeros(len(coded.remainders)), np.linalg.norm(rotated) * coded.remainders
-        for bits, alignments in zip(coded.bits, coded.alignments):
+        rotated, largest = query.astype(np.float64), (1 << _QUERY_PLANES) - 1
+        # The narrower the sums of population counts, the more of them the processor adds at once.
+        n_differing = np.zeros(coded.alignments.shape, np.min_scalar_type(largest * self.n_dimensions))
+        steps, roundings, differing = [], [], np.empty(len(coded.remainders), np.uint64)
+        for bits, weighted in zip(coded.bits, n_differing):
             rotated = rotated @ self._rotation
             # Each component becomes an odd multiple of the step: the sum of +1 or -1, +2 or -2, +4 or -4 and so on.
-            largest = (1 << _QUERY_PLANES) - 1
             step = np.abs(rotated).max() / largest
             levels = np.rint((rotated / (step or 1) + largest) / 2).astype(np.int64)
-            planes = self._packed(levels >> np.arange(_QUERY_PLANES)[::-1, None] & 1)
-            n_differing = np.zeros(len(alignments), np.int32)
-            for plane in planes:
-                n_differing += n_differing
+            for plane in self._packed(levels >> np.arange(_QUERY_PLANES)[::-1, None] & 1):
+                weighted += weighted
                 for words, word in zip(bits, plane):
-                    n_differing += np.bitwise_count(words ^ word)
-            rounding = np.linalg.norm(rotated - step * (2 * levels - largest))
-            estimates += alignments * (step * (largest * self.n_dimensions - 2 * n_differing))
-            errors += alignments * (rounding * np.sqrt(self.n_dimensions))
-        return estimates, errors
+                    weighted += np.bitwise_count(np.bitwise_xor(words, word, out=differing))
+            steps.append(step)
+            roundings.append(np.linalg.norm(rotated - step * (2 * levels - largest)) * np.sqrt(self.n_dimensions))
+        products = n_differing * -2.0
+        products += largest * self.n_dimensions
+        products *= coded.alignments
+        return steps @ products, roundings @ coded.alignments + np.linalg.norm(rotated) * coded.remainders
 
     @cached_property
     def _rotation(self) -> np.ndarray:

@@ -28,8 +28,8 @@ _HIT_COLUMNS = ("anchor", "band", "id", "score")
 _SCORE_LIMIT = 1 << 62
 # Each round of a search has seen this many times the blocks of the round before.
 _GROWTH = 16
-# For each row wanted, so many of the best estimates are scored first, to raise the bands' lower ends.
-_TRIALS = 4
+# One in so many candidates, those with the best estimates, are scored first to raise the bands' lower ends.
+_CANDIDATES_PER_TRIAL = 32
 
 
 def mine_negatives(
@@ -192,18 +192,19 @@ class _Block:
         may_fit[ids == own_id if same_label else alike] = False
 
         def placed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The ids and exact scores of ``rows``, best first, and each one's rank in each band, or 0."""
-            scores = vectors[rows].astype(np.int64) @ vector.astype(np.int64)
-            order = np.lexsort((ids[rows], -scores))[: np.count_nonzero(scores >= lows.min())]
+            """The ids and exact scores of the ``rows`` in reach, best first, and each one's rank in each band, or 0."""
+            scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), vector.astype(np.int64))
+            order = np.flatnonzero((scores >= lows.min()) & (scores <= highs.max()))
+            order = order[np.lexsort((ids[rows[order]], -scores[order]))]
             fits = (lows[:, None] <= scores[order]) & (scores[order] <= highs[:, None])
             return ids[rows[order]], scores[order], np.cumsum(fits, axis=1) * fits
 
         candidates = np.flatnonzero(may_fit)
-        if len(candidates) > (n_trials := _TRIALS * n):
+        if (n_trials := len(candidates) // _CANDIDATES_PER_TRIAL) >= n:
             _, scores, ranks = placed(candidates[np.argpartition(-estimates[candidates], n_trials)[:n_trials]])
-            to_beat, (full, last) = lows.copy(), np.nonzero(ranks == n)
-            to_beat[full] = scores[last]
-            candidates = candidates[at_most[candidates] >= to_beat.min()]
+            lows, (full, last) = lows.copy(), np.nonzero(ranks == n)
+            lows[full] = scores[last]
+            candidates = candidates[at_most[candidates] >= lows.min()]
         found, scores, ranks = placed(candidates)
         band, place = np.nonzero((ranks > 0) & (ranks <= n))
         return band, found[place], scores[place]

@@ -61,14 +61,22 @@ def test_triples_agree_with_brute_force(frame, n_dimensions, wanted, layout):
     assert_rows(mine_negatives(table, F.col("vec_id") % 10 == 0, **wanted, **layout), expected)
 
 
-@pytest.mark.parametrize("n_dimensions", [1, 2, 64, 130])
+def test_blocks_of_thousands_of_rows_with_many_ties_agree_with_brute_force(frame):
+    chance = np.random.default_rng(1)
+    vectors, labels = chance.normal(0, 1, (24_000, 6)).tolist(), chance.integers(0, 3, 24_000).tolist()
+    rows = [(n, vectors[0 if n % 3 == 0 else n], labels[n]) for n in range(24_000)]
+    triples = mine_negatives(frame(rows, EMBEDDINGS), F.col("vec_id") % 2000 == 0, scale=2)
+    assert_rows(triples, list(plain_triples(rows, 2000, scale=2)))
+
+
+@pytest.mark.parametrize("n_dimensions", [1, 2, 4, 5, 64, 130, 1041])
 @pytest.mark.parametrize("n_codes", [1, 3])
 def test_every_interval_holds_the_exact_score(n_dimensions, n_codes):
     chance, coder = np.random.default_rng(0), Coder(n_dimensions, n_codes)
     vectors = chance.integers(-300, 300, (200, n_dimensions)) * chance.choice([0, 1, 1, 10_000], (200, 1))
     vectors = np.vstack([vectors, -vectors, np.eye(n_dimensions, dtype=np.int64)])
     coded = coder.encode(vectors)
-    for query in vectors[::3]:
+    for query in vectors[:: 3 if n_dimensions < 1000 else 60]:
         estimates, errors = coder.estimate(query, coded)
         assert (np.abs(vectors @ query - estimates) <= errors).all()
 
