@@ -1,12 +1,16 @@
 """The resumable ingest: save the records of pending pages, then mark those pages done."""
 
+import json
 import logging
+import uuid
 from contextlib import suppress
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.functions import extractors
+from cataloom.functions.sql import listed
 from cataloom.jobs.pages import Responses, parsed_pages
 from cataloom.operators.cards import base_records
 from cataloom.operators.catalog import catalog_records
@@ -17,12 +21,14 @@ from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources import filesystem, jsonl
 from cataloom.sources.ledger import done_ranges, next_batch_id, read_progress, write_progress
 from cataloom.sources.publishing import claiming
-from cataloom.sources.tables import read_batches, save_table
+from cataloom.sources.tables import empty_table, read_batches, save_table
 from cataloom.workspace import materialize_measured, measured
 
 logger = logging.getLogger(__name__)
 
 _PAGES_PER_TASK = 1_000_000
+_REPORTED = ("batch_id", "n_skipped", "n_completed", "n_records", "n_left_pending")
+_HISTORY = f"started_at timestamp, finished_at timestamp, {listed(f'{name} bigint' for name in _REPORTED)}"
 
 
 class OverlappingRunError(RuntimeError):
@@ -81,6 +87,7 @@ class Ingest:
         Pending pages are judged by today's responses and ``site``; done pages never change. Give ``responses`` as the
         location of their files, and a file is parsed again only if it or the site has changed.
         """
+        started_at = datetime.now(UTC)
         pending = self.pending(listings)
         batch_id, n_records = self.save_records(pending, responses)
         left = pending.pages
@@ -93,7 +100,9 @@ class Ingest:
         left, n_left = save_table(left, f"{self.output}/left_pending"), written.get["n_rows"]
         counts = pending.n_skipped, pending.n_pages - n_left, n_records, n_left
         logger.info("Skipped %d done pages, completed %d with %d records, left %d pending", *counts)
-        return IngestReport(batch_id, *counts, left)
+        report = IngestReport(batch_id, *counts, left)
+        self._add_to_history(report, started_at)
+        return report
 
     def pending(self, listings: DataFrame) -> Pending:
         """Finish a half-saved batch, if there is one, and find the wanted pages that the ledger then lacks."""
@@ -121,6 +130,21 @@ class Ingest:
     def progress(self) -> DataFrame:
         return read_progress(self.spark, self.ledger)
 
+    def history(self) -> DataFrame:
+        """One row per finished run: its number ``run`` from 1, its times and the counts of its report.
+
+        A run that stopped or was overtaken has no row. The pages that it saved count as skipped by the next.
+        """
+        folder, runs = f"{self.output}/history", empty_table(self.spark, _HISTORY)
+        if filesystem.exists(self.spark, folder):
+            runs = self.spark.read.json(folder, _HISTORY, mode="FAILFAST", pathGlobFilter="*.json")
+        return runs.selectExpr("row_number() OVER (ORDER BY finished_at) AS run", "*")
+
+    def _add_to_history(self, report: IngestReport, started_at: datetime) -> None:
+        entry = {"started_at": started_at.isoformat(), "finished_at": datetime.now(UTC).isoformat()}
+        entry |= {name: getattr(report, name) for name in _REPORTED}
+        filesystem.write_note(self.spark, f"{self.output}/history/{uuid.uuid4().hex}.json", json.dumps(entry))
+
     def _save_records(self, pending: Pending, responses: Responses) -> tuple[int | None, int]:
         site = self.site
         pages = parsed_pages(self.spark, responses, f"{self.output}/pages", site, extractors.cards(site.cards))

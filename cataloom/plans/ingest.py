@@ -21,6 +21,13 @@ def ingest_incremental(spark: SparkSession, tables: str, output: str | None = No
     return ingest.records()
 
 
+def ingest_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Resume the crawl, and show how many pages this and each earlier run skipped, completed and left pending."""
+    ingest = _open_ingest(spark, tables, output)
+    ingest.run(*_listings_and_responses(spark, tables))
+    return ingest.history().drop("started_at", "finished_at")
+
+
 def ingest_restart(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop an ingest between its records and its ledger, restart it, and show the ledger."""
     listings, responses = _listings_and_responses(spark, tables)
