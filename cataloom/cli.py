@@ -17,6 +17,7 @@ from cataloom.jobs.takeover import take_over
 from cataloom.jobs.titles import compact_dataset
 from cataloom.session import build_session
 from cataloom.sources.jsonl import read_dataset
+from cataloom.sources.publishing import finish_swaps
 from cataloom.sources.tables import read_table, table_path
 from cataloom.streaming.dataset import DatasetFollower
 
@@ -59,6 +60,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace, queries: dict[str
         return clean_dataset(read_dataset(spark, options.dataset), options.output)
     if options.command == "titles":
         return compact_dataset(read_dataset(spark, options.dataset), options.output).read()
+    if options.command == "recover":
+        return spark.createDataFrame([[name] for name in finish_swaps(spark, options.folder)], "published string")
     if options.command == "follow":
         follower = DatasetFollower(spark, options.dataset, options.output)
         if options.every:
@@ -97,6 +100,9 @@ def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
     ingest.add_argument("--ledger", required=True, help="the Parquet folder of done pages; it need not exist")
     ingest.add_argument("--progress-files", help="the folder of a crawler's <listing_id>.json files to resume from")
 
+    recover = commands.add_parser("recover", parents=[common], help="finish publishing the results of a killed job")
+    recover.add_argument("folder", help="the folder that holds the results")
+
     for name, purpose in {
         "check": "check a folder of JSON Lines files",
         "follow": "check the lines that were appended to a folder of JSON Lines files since the last call",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cataloom.functions.sql import listed
 from cataloom.record import FIELDS, NAMES, TEXT
-from cataloom.sources.publishing import destination
+from cataloom.sources.publishing import destination, readable
 
 _FORMAT = {
     "header": True,
@@ -36,7 +36,7 @@ def write_records(records: DataFrame, path: str, mode: str = "errorifexists") ->
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     schema = listed(f"{column} {TEXT if kind == NAMES else kind}" for column, _, kind in FIELDS)
     # Spark reads "" as null too, unless null has a spelling of its own; no cell holds this one.
-    cells = spark.read.options(**_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST").csv(path, schema)
-    return cells.selectExpr(
+    reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+    return reader.csv(readable(spark, path), schema).selectExpr(
         *(f"from_json({column}, '{NAMES}') AS {column}" if kind == NAMES else column for column, _, kind in FIELDS)
     )

@@ -10,7 +10,7 @@ from cataloom.functions.text import captured, replaced
 from cataloom.record import FIELDS
 from cataloom.session import send_code_with_tasks
 from cataloom.sources.filesystem import locate_in_task, writer
-from cataloom.sources.publishing import destination
+from cataloom.sources.publishing import destination, readable
 from cataloom.workspace import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -42,14 +42,14 @@ def replace_partitions(records: DataFrame, path: str, partition_by: Sequence[str
 def read_records(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
     """Read back what ``write_records`` wrote. Files of unknown origin need ``read_lines`` instead."""
     schema = listed(f"`{field.key}` {field.type}" for field in FIELDS)
-    keyed = spark.read.json(path, schema, lineSep="\n", mode="FAILFAST", recursiveFileLookup=True)
+    keyed = spark.read.json(readable(spark, path), schema, lineSep="\n", mode="FAILFAST", recursiveFileLookup=True)
     position = (_FILE_PATH, _FILE_POS) if with_position else ()
     return keyed.selectExpr(*position, *(f"`{field.key}` AS {field.column}" for field in FIELDS))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the UTF-8 files under ``path``, as ``file_path``, ``file_pos`` and ``line``."""
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(readable(spark, path), lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(_FILE_PATH, _FILE_POS, "make_valid_utf8(value) AS line")
 
 
@@ -59,6 +59,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     Files name no listing, and ``appended_at`` is when they last changed. ``batch_id`` is the commit of an ingest
     that a file lies in, if any. A byte order mark stays on its line, which it makes invalid.
     """
+    path = readable(spark, path)
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         _FILE_PATH,
         _FILE_POS,

@@ -6,7 +6,7 @@ from cataloom.operators.page_ranges import RANGES, as_ranges, merge_ranges
 from cataloom.record import PAGE_KEY
 from cataloom.sources import filesystem
 from cataloom.sources.manifest import FILES_AT_ONCE, list_files, read_files
-from cataloom.sources.publishing import claiming
+from cataloom.sources.publishing import appending, claiming
 from cataloom.sources.tables import SCHEMAS, empty_table
 
 
@@ -49,8 +49,9 @@ def done_ranges(spark: SparkSession, path: str, folder: str) -> DataFrame:
 
 
 def write_progress(pages: DataFrame, path: str, batch_id: int) -> None:
-    """Mark ``pages`` done by ``batch_id``. Their records must be saved already."""
-    pages.selectExpr(*PAGE_KEY, f"{batch_id}L AS batch_id").write.parquet(path, mode="append")
+    """Mark ``pages`` done by ``batch_id``. Their records must be saved already. Other writers may append meanwhile."""
+    with appending(pages.sparkSession, path) as folder:
+        pages.selectExpr(*PAGE_KEY, f"{batch_id}L AS batch_id").write.parquet(folder)
 
 
 def start_ledger(progress: DataFrame, path: str) -> None:

@@ -1,38 +1,90 @@
 """Writing a result out of sight, and giving it its name only once it is whole.
 
-Both ways rest on renaming a folder in one step, as HDFS, POSIX and hierarchical object stores do. Folders whose names
+All this rests on renaming a folder in one step, as HDFS, POSIX and hierarchical object stores do. Folders whose names
 begin with an underscore are hidden from Spark's readers.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from cataloom.sources import filesystem
 
+_STAGE = "_staged-"
+# Ends the name of an empty file that lies beside a whole stage while that is being swapped in.
+_READY = ".ready"
+
 
 @contextmanager
 def staged(spark: SparkSession, folder: str) -> Iterator[str]:
     """A private folder whose entries replace their namesakes in ``folder`` when the block ends without an error.
 
-    Until then the earlier results stay as they are, and a swap that fails is undone. Replaced results are not
-    deleted but kept in ``_superseded/<time>`` within ``folder``, for their owner to restore or expire.
+    Until then the earlier results stay as they are, and a swap that fails is undone. One that cannot be undone, as
+    when the process is killed, is left for ``finish_swaps`` or the next writer of these results. Replaced results are
+    not deleted but kept in ``_superseded/<time>`` within ``folder``, for their owner to restore or expire.
     """
-    aside = f"{folder}/_superseded/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-    with _stage_in(spark, folder) as stage, ExitStack() as undo:
+    swap = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+    stage, made = f"{folder}/{_STAGE}{swap}", filesystem.MadeHere(spark)
+    filesystem.make_new_folder(spark, stage)
+    made.add(stage)
+    moved = []
+    try:
         yield stage
-        for name in filesystem.names_in(spark, stage, "*"):
-            moves = [(f"{stage}/{name}", f"{folder}/{name}")]
-            if filesystem.exists(spark, f"{folder}/{name}"):
-                filesystem.make_folder(spark, aside)
-                moves.insert(0, (f"{folder}/{name}", f"{aside}/{name}"))
-            for source, target in moves:
+        finish_swaps(spark, folder, filesystem.names_in(spark, stage, "*"))
+        filesystem.touch(spark, stage + _READY)
+        made.add(stage + _READY)
+        for source, target in _moves(spark, folder, swap):
+            filesystem.move(spark, source, target)
+            moved.append((source, target))
+    except Exception:
+        for source, target in reversed(moved):
+            filesystem.move(spark, target, source)
+        made.remove_all_but({stage})
+        raise
+    else:
+        made.remove_all_but({stage})
+    finally:
+        if not filesystem.exists(spark, stage + _READY):
+            made.remove_all_but(set())
+
+
+def finish_swaps(spark: SparkSession, folder: str, of: Collection[str] | None = None) -> list[str]:
+    """Complete the swaps in ``folder`` that were cut off, or only those ``of`` these names. Returns what was put in.
+
+    The writers of these results must have ended. A call that is cut off itself may simply be repeated.
+    """
+    published = []
+    for swap in _begun_swaps(spark, folder):
+        names = filesystem.names_in(spark, f"{folder}/{_STAGE}{swap}", "*")
+        if of is None or not set(names).isdisjoint(of):
+            for source, target in _moves(spark, folder, swap):
                 filesystem.move(spark, source, target)
-                undo.callback(filesystem.move, spark, target, source)
-        undo.pop_all()
+            published += names
+    return published
+
+
+def readable(spark: SparkSession, path: str) -> str:
+    """``path``, or where its last result lies if a swap has taken that away and not yet put in the next."""
+    if filesystem.exists(spark, path):
+        return path
+    folder, _, name = filesystem.qualified(spark, path).rpartition("/")
+    set_aside = (f"{_aside(folder, swap)}/{name}" for swap in reversed(_begun_swaps(spark, folder, holding=name)))
+    return next((location for location in set_aside if filesystem.exists(spark, location)), path)
+
+
+@contextmanager
+def appending(spark: SparkSession, path: str) -> Iterator[str]:
+    """A private location whose part files join those in ``path``, one by one, when the block ends.
+
+    Spark's own appends to one folder share a working folder, which the first to finish removes under the others.
+    """
+    with _stage_in(spark, path) as stage:
+        yield f"{stage}/added"
+        for name in filesystem.names_in(spark, f"{stage}/added", "part-*"):
+            filesystem.move(spark, f"{stage}/added/{name}", f"{path}/{name}")
 
 
 @contextmanager
@@ -63,4 +115,24 @@ def claiming(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def _stage_in(spark: SparkSession, folder: str):
-    return filesystem.temporary_folder(spark, f"{folder}/_staged-{uuid.uuid4().hex}")
+    return filesystem.temporary_folder(spark, f"{folder}/{_STAGE}{uuid.uuid4().hex}")
+
+
+def _aside(folder: str, swap: str) -> str:
+    return f"{folder}/_superseded/{swap}"
+
+
+def _begun_swaps(spark: SparkSession, folder: str, holding: str = "") -> list[str]:
+    """The swaps whose stages are whole, and are still ``holding`` this entry. The oldest comes first."""
+    stages = sorted(name.removesuffix(_READY) for name in filesystem.names_in(spark, folder, f"{_STAGE}*{_READY}"))
+    return [stage.removeprefix(_STAGE) for stage in stages if filesystem.exists(spark, f"{folder}/{stage}/{holding}")]
+
+
+def _moves(spark: SparkSession, folder: str, swap: str) -> Iterator[tuple[str, str]]:
+    """The renames that a swap still needs. They follow from what its stage holds, however far it had got."""
+    stage = f"{folder}/{_STAGE}{swap}"
+    for name in filesystem.names_in(spark, stage, "*"):
+        if filesystem.exists(spark, f"{folder}/{name}"):
+            filesystem.make_folder(spark, _aside(folder, swap))
+            yield f"{folder}/{name}", f"{_aside(folder, swap)}/{name}"
+        yield f"{stage}/{name}", f"{folder}/{name}"

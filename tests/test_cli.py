@@ -1,8 +1,12 @@
 """The command line."""
 
+import sys
+
 import pytest
 
 from cataloom import cli
+from cataloom.sources import filesystem
+from cataloom.sources.tables import save_json
 from tests.support.frames import assert_rows, written_json
 from tests.support.inputs import card, list_page, listing, response, write_tables
 
@@ -38,3 +42,11 @@ def test_an_output_folder_is_refused_where_nothing_would_be_written(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "pending_pages", "--tables", "tables", "--output", "out"])
     assert "--save" in capsys.readouterr().err
+
+
+def test_recover_publishes_what_a_killed_job_had_written(spark, tmp_path, monkeypatch, capsys):
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(filesystem, "move", lambda *_: sys.exit())
+        save_json(spark.range(1), f"{tmp_path}/counts")
+    cli.main(["recover", str(tmp_path)])
+    assert "counts" in capsys.readouterr().out and written_json(tmp_path / "counts") == [{"id": 0}]

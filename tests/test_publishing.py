@@ -1,6 +1,8 @@
 """A result that fails midway leaves the one before it as it was."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from threading import Barrier
 
@@ -11,7 +13,7 @@ from cataloom.functions.sql import with_columns
 from cataloom.jobs import clean
 from cataloom.operators.quality import check_lines, quality_report
 from cataloom.operators.records import read_jsonl
-from cataloom.sources import csv, filesystem, jsonl
+from cataloom.sources import csv, filesystem, jsonl, ledger, publishing
 from cataloom.sources.publishing import claiming, staged
 from cataloom.sources.report import save_report
 from tests.support.frames import assert_rows, written_json
@@ -19,9 +21,9 @@ from tests.support.inputs import frame, line_rows, lines_frame, record
 
 
 def contents(folder: Path) -> dict[str, bytes]:
-    """The files that a reader of the folder would see."""
+    """The files that a reader of the folder would see, and their checksums."""
     names = (str(file.relative_to(folder)) for file in folder.rglob("*") if file.is_file())
-    return {name: (folder / name).read_bytes() for name in names if not name.startswith("_")}
+    return {name: (folder / name).read_bytes() for name in names if not name.startswith(("_", "._"))}
 
 
 def put(folder: str, text: str) -> None:
@@ -29,6 +31,27 @@ def put(folder: str, text: str) -> None:
     Path(folder.removeprefix("file:"), "part").write_text(text)
 
 
+def publish(spark, folder: Path, **texts: str) -> None:
+    with staged(spark, str(folder)) as stage:
+        for name, text in texts.items():
+            put(f"{stage}/{name}", text)
+
+
+@contextmanager
+def cut_off(n_moves: int):
+    """Let so many renames succeed and no later one, so that nothing can be undone, as when the process is killed."""
+    move, moves = filesystem.move, count()
+
+    def move_or_fail(*arguments):
+        if next(moves) >= n_moves:
+            raise OSError("cut off")
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="cut off"):
+        patch.setattr(filesystem, "move", move_or_fail)
+        yield
+
+
 @pytest.mark.parametrize("files", [jsonl, csv], ids=["jsonl", "csv"])
 def test_a_failed_export_leaves_the_last_and_an_export_may_be_made_from_itself(spark, tmp_path, files):
     path = f"{tmp_path}/export"
@@ -77,6 +100,56 @@ def test_a_swap_that_fails_is_undone(spark, tmp_path, monkeypatch, failing_move)
     assert contents(tmp_path) == before and not list(tmp_path.glob("_staged*"))
 
 
+@pytest.mark.parametrize("files", [jsonl, csv], ids=["jsonl", "csv"])
+def test_an_export_cut_off_between_its_renames_leaves_the_last_readable(spark, tmp_path, files):
+    path, records = f"{tmp_path}/export", read_jsonl(lines_frame(spark, [record(1), record(2)]))
+    files.write_records(records.where("rank = 1"), path, "overwrite")
+    with cut_off(1):
+        files.write_records(records.where("rank = 2"), path, "overwrite")
+    assert_rows(files.read_records(spark, path).select("rank"), [(1,)])
+    assert publishing.finish_swaps(spark, str(tmp_path)) == ["export"]
+    assert_rows(files.read_records(spark, path).select("rank"), [(2,)])
+
+
+@pytest.mark.parametrize("n_moves", [1, 2, 3, 4])
+def test_a_swap_that_is_cut_off_is_finished_even_if_that_is_cut_off_too(spark, tmp_path, n_moves):
+    publish(spark, tmp_path, a="old", b="old", c="old", other="old")
+    with cut_off(n_moves):
+        publish(spark, tmp_path, a="new", b="new", c="new")
+    with cut_off(1):
+        publishing.finish_swaps(spark, str(tmp_path))
+    assert publishing.finish_swaps(spark, str(tmp_path)) and not publishing.finish_swaps(spark, str(tmp_path))
+    assert contents(tmp_path) == {f"{name}/part": b"new" for name in "abc"} | {"other/part": b"old"}
+    assert list(map(contents, tmp_path.glob("_superseded/*"))) == [{f"{name}/part": b"old" for name in "abc"}]
+
+
+def test_a_swap_that_was_cut_off_never_replaces_a_later_result(spark, tmp_path):
+    publish(spark, tmp_path, a="first", b="first")
+    with cut_off(1):
+        publish(spark, tmp_path, a="second", b="second")
+    publish(spark, tmp_path, other="third")
+    assert b"second" not in contents(tmp_path).values()
+    publish(spark, tmp_path, b="third")
+    assert publishing.finish_swaps(spark, str(tmp_path)) == []
+    assert contents(tmp_path) == {"a/part": b"second", "b/part": b"third", "other/part": b"third"}
+
+
+def test_a_result_that_is_still_being_written_is_not_swapped_in(spark, tmp_path):
+    with staged(spark, str(tmp_path)) as stage:
+        put(f"{stage}/a", "half")
+        assert publishing.finish_swaps(spark, str(tmp_path)) == [] and contents(tmp_path) == {}
+
+
+def test_writers_that_append_to_one_ledger_at_once_lose_no_page(spark, tmp_path):
+    def mark_done(batch_id: int) -> None:
+        pages = spark.range(40, numPartitions=4).selectExpr(f"{batch_id}L AS listing_id", "int(id) AS page")
+        ledger.write_progress(pages, str(tmp_path), batch_id)
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(mark_done, range(12)))
+    assert_rows(ledger.read_progress(spark, str(tmp_path)), [(n, page, n) for n in range(12) for page in range(40)])
+
+
 def test_of_many_claims_at_once_exactly_one_succeeds(spark, tmp_path):
     def claim(path: str, writer: int, ready: Barrier) -> int:
         with claiming(spark, path) as folder:
