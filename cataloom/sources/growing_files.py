@@ -28,7 +28,7 @@ _LEAST_SPLIT_BYTES = 1 << 20
 def stream_lines(spark: SparkSession, folder: str, split_bytes: int = 64 << 20) -> DataFrame:
     """Every finished ``line`` of the UTF-8 files under ``folder``, with U+FFFD in place of damaged bytes.
 
-    ``file_path`` is relative to the folder, and ``end_byte`` counts the file's bytes through the line's line feed.
+    ``file_path`` is relative to the folder, and the line with its line feed runs from ``start_byte`` to ``end_byte``.
     ``split`` is where the stretch that one task read begins, and ``place`` counts the lines in it from 0. Only a line
     feed ends a line, and what follows the last one waits. Names that begin with ``_`` or ``.`` are passed over.
 
@@ -39,7 +39,7 @@ def stream_lines(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
     spark.dataSource.register(_GrowingFiles)
     options = {"split_bytes": split_bytes, "n_cores": spark.sparkContext.defaultParallelism}
     lines = spark.readStream.load(filesystem.qualified(spark, folder), _GrowingFiles.name(), **options)
-    return with_columns(lines, line="make_valid_utf8(string(line))")
+    return with_columns(lines, start_byte="end_byte - length(line) - 1", line="make_valid_utf8(string(line))")
 
 
 class _GrowingFiles(DataSource):

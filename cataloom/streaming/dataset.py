@@ -36,7 +36,8 @@ class DatasetFollower:
     ``first_copies``. Lastly it adds its counts to each file's row of ``report``, from which the next batch takes up
     the line numbers. A batch that stops before that is done again, with the same result.
 
-    A file is known by its name, so a removed file's name must not be given to another.
+    A file is known by its name, so a removed file's name must not be given to another. If a line no longer ends where
+    the last checked one did, the file was rewritten, and its batch fails without saving anything.
     """
 
     def __init__(self, spark: SparkSession, folder: str, output: str, split_bytes: int = 64 << 20):
@@ -106,7 +107,9 @@ def _numbered(checked: DataFrame, before: DataFrame) -> DataFrame:
     done = before.selectExpr("file_path", "n_bytes AS bytes_done", "n_lines AS lines_done")
     # A file that was missing from one listing is streamed from its start again.
     fresh = lookup(checked, done, "file_path").where("end_byte > coalesce(bytes_done, 0)")
-    splits = fresh.groupBy("file_path", "split", "lines_done").agg(*named(n="count(*)", last_place="max(place)"))
+    refusal = "raise_error(file_path || ' was rewritten after it was checked. Follow it into a new output folder.')"
+    n_lines = f"if(bool_or(start_byte < bytes_done), {refusal}, count(*))"
+    splits = fresh.groupBy("file_path", "split", "lines_done").agg(*named(n=n_lines, last_place="max(place)"))
     through_split = "coalesce(lines_done, 0) + sum(n) OVER (PARTITION BY file_path ORDER BY split)"
     shifts = splits.selectExpr("file_path", "split", f"{through_split} - last_place AS shift")
     return with_columns(lookup(fresh, shifts, ["file_path", "split"], "inner"), line_no="place + shift")

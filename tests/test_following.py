@@ -120,3 +120,14 @@ def test_a_running_follower_never_goes_over_a_checked_line_again(spark, tmp_path
     finally:
         query.stop()
     assert_checked(follower, {"a.json": first + second})
+
+
+def test_a_longer_file_under_a_known_name_is_not_taken_for_its_sequel(spark, tmp_path):
+    file, first = tmp_path / "in/a.json", f"{record(1)}\n".encode()
+    append(file, first)
+    follower = DatasetFollower(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    follower.catch_up()
+    file.write_text(f"{record(2000)}\n{record(3)}\n")
+    with pytest.raises(StreamingQueryException, match="a.json was rewritten"):
+        follower.catch_up()
+    assert_checked(follower, {"a.json": first})
