@@ -5,6 +5,7 @@ Beside the shards lies the Parquet table ``index``, with each ``file``, its ``n_
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -94,6 +95,16 @@ def read_tokens(spark: SparkSession, folder: str, as_bytes: bool = False) -> Dat
     )
 
 
+@contextmanager
+def open_shard(folder: str, name: str, n_ids: int) -> Iterator[Shard]:
+    """The shard that the index of a qualified ``folder`` lists under this name, unless it has another number of ids."""
+    files, path = filesystem.locate_in_task(folder)
+    with files.open_input_file(f"{path}/{name}") as file:
+        if (shard := Shard(file)).n_ids != n_ids:
+            raise ValueError(f"{name} has {shard.n_ids} ids, but the index says {n_ids}.")
+        yield shard
+
+
 def _write_shard(
     folder: str, tokenizer: Broadcast, end_id: int | None, chunk_ids: int, plane_bits: int, batches: Iterator
 ) -> Iterator[pa.RecordBatch]:
@@ -124,10 +135,8 @@ def _write_shard(
 
 
 def _read_shards(folder: str, as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, path = filesystem.locate_in_task(folder)
-    for entry in (entry for batch in batches for entry in batch.select(["file", "start"]).to_pylist()):
-        with files.open_input_file(f"{path}/{entry['file']}") as file:
-            shard = Shard(file)
+    for entry in (entry for batch in batches for entry in batch.select(["file", "n_ids", "start"]).to_pylist()):
+        with open_shard(folder, entry["file"], entry["n_ids"]) as shard:
             doc_ids, n_tokens = (column.combine_chunks() for column in shard.documents().columns)
             bounds = np.append(0, np.cumsum(n_tokens))
             for first, end in pairwise([*np.flatnonzero(begins_run(bounds[:-1] // _IDS_AT_ONCE)), len(doc_ids)]):

@@ -13,11 +13,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from cataloom.llm.queries import token_file_round_trip
 from cataloom.llm.token_files.corpus import read_tokens, write_tokens
 from cataloom.llm.token_files.encoder import Encoder
+from cataloom.llm.token_files.ranges import read_ranges
 from cataloom.llm.token_files.shard import Layout, Shard, ShardWriter
 from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, prose
 from tests.support.frames import assert_rows
@@ -141,3 +143,42 @@ def test_the_round_trip_query_agrees_with_the_library(spark, sample_tables):
     stream = plain_stream(zip(*docs.values()), tokenizer_file(), [2])
     expected = [(*row, zlib.crc32(np.array(ids, "<u4"))) for *row, ids in stream]
     assert_rows(token_file_round_trip(spark, sample_tables), expected)
+
+
+RANGES = "start bigint, n_tokens bigint"
+
+
+@pytest.fixture
+def written(frame, tmp_path):
+    """A folder of shards of very different sizes, their files in order, and all their ids."""
+    rows = [(n, " ".join(map(str, range(n, n + (2000 if n == 7 else n % 9))))) for n in range(200)]
+    folder, layout = f"{tmp_path}/ids", {"chunk_ids": 50, "shard_text_bytes": 1000}
+    index = write_tokens(frame(rows, "doc_id bigint, text string"), folder, tokenizer_file(), 2, **layout)
+    files = [Path(folder, entry.file) for entry in index.orderBy("shard").collect()]
+    return folder, files, [token for *_, ids in plain_stream(rows, tokenizer_file(), [2]) for token in ids]
+
+
+def test_any_range_equals_that_slice_of_the_whole_stream(frame, written):
+    folder, _, ids = written
+    chance, n = random.Random(5), len(ids)
+    ranges = [(chance.randrange(n), chance.choice([1, 2, 50, 51, 700])) for _ in range(500)]
+    ranges += [(0, n), (-5, 9), (-9, 5), (n - 3, 9), (n, 1), (7, 0), (7, -2), (9, 2**63 - 1), *[(3, 4)] * 200]
+    expected = [(start, size, ids[max(start, 0) : max(start + size, 0)], "x") for start, size in ranges]
+    table = frame([*ranges, (None, 1), (1, None)], RANGES).selectExpr("*", "0 AS ids", "'x' AS first")
+    assert_rows(read_ranges(table, folder), [*expected, (None, 1, None, "x"), (1, None, None, "x")])
+    assert_rows(read_ranges(frame([], RANGES), folder), [])
+
+
+def test_a_range_needs_only_its_own_shards_and_notices_a_swapped_one(spark, frame, written):
+    folder, files, ids = written
+    largest = max(files, key=lambda file: file.stat().st_size)
+    files[-1].write_bytes(largest.read_bytes())
+    assert_rows(read_ranges(frame([(1, 9)], RANGES), folder), [(1, 9, ids[1:10])])
+    for spoilt in (read_ranges(frame([(len(ids) - 1, 1)], RANGES), folder), read_tokens(spark, folder)):
+        with pytest.raises(PySparkException, match="the index says"):
+            spoilt.collect()
+
+
+def test_ranges_of_an_empty_stream_are_empty(frame, tmp_path):
+    write_tokens(frame([], "doc_id bigint, text string"), f"{tmp_path}/ids", tokenizer_file())
+    assert_rows(read_ranges(frame([(0, 5)], RANGES), f"{tmp_path}/ids"), [(0, 5, [])])
