@@ -3,11 +3,16 @@
 Every row is coded once by ``bit_codes``. Positives and negatives are then two searches of one kind: an anchor's best
 rows within bands of scores. Anchors and rows are cut into blocks of bounded size, and each pair of blocks is a task's
 tile. There the codes bound every score, and only rows whose interval reaches a band are scored in integers.
+
+For positives the labels are first hashed into groups, each with as many blocks as its size needs. So an anchor is not
+sent to the rows of other groups, and a label that holds most of the rows is still spread over many tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cataloom.functions.sql import named, with_columns
+from cataloom.functions.sql import listed, named, with_columns
 from cataloom.llm.bit_codes import Coded, Coder
 from cataloom.llm.texts import cut_bytes
 from cataloom.session import send_code_with_tasks
@@ -30,6 +35,8 @@ _SCORE_LIMIT = 1 << 62
 _GROWTH = 16
 # One in so many candidates, those with the best estimates, are scored first to raise the bands' lower ends.
 _CANDIDATES_PER_TRIAL = 32
+# The most groups that labels are hashed into. The driver holds two sizes for each.
+_MAX_GROUPS = 1024
 
 
 def mine_negatives(
@@ -63,12 +70,9 @@ def mine_negatives(
     coder = Coder(rows.selectExpr("max(size(vector))").first()[0] or 1, n_codes)
     coded = rows.mapInArrow(partial(_encode, coder, scale), _INDEX).withColumn("row", F.monotonically_increasing_id())
     row_bytes = f"length(vector) + {8 * n_codes * (coder.n_words + 1) + 32}"
-    index, sizes = materialize_measured(
-        coded, "coded-vectors", rows=f"sum({row_bytes})", anchors=f"sum(if(is_anchor, {row_bytes}, 0))"
-    )
-    n_row_blocks, n_anchor_blocks = (-(-(sizes[side] or 1) // block_bytes) for side in ("rows", "anchors"))
-    n_cores = embeddings.sparkSession.sparkContext.defaultParallelism
-    search = _Search(index, coder, max(n_row_blocks, n_cores // n_anchor_blocks), n_anchor_blocks)
+    sizes = {"rows": f"sum({row_bytes})", "anchors": f"sum(if(is_anchor, {row_bytes}, 0))"}
+    index, total = materialize_measured(coded, "coded-vectors", **sizes)
+    whole, by_label = _grids(index, sizes, total, block_bytes)
 
     anchors = index.where("is_anchor").selectExpr("row AS anchor", "id AS anchor_id")
     all_scores = with_columns(anchors, band="0L", low=f"{-_SCORE_LIMIT}L", high=f"{_SCORE_LIMIT}L")
@@ -76,22 +80,49 @@ def mine_negatives(
         f"bigint(greatest(least({rounded}(score * {percent}BD / 100), {_SCORE_LIMIT}), {-_SCORE_LIMIT}))"
         for rounded, percent in zip(("ceil", "floor"), percent_range, strict=True)
     )
-    positives = search.best(all_scores, n_positives, same_label=True).select(
+    positives = _Search(index, coder, by_label).best(all_scores, n_positives, same_label=True).select(
         "anchor", *named(band="bigint(rank)", positive_id="id", positive_score="score", low=low, high=high)
     )
-    negatives = search.best(positives.where("low <= high"), n_negatives, same_label=False)
+    negatives = _Search(index, coder, [whole]).best(positives.where("low <= high"), n_negatives, same_label=False)
     triples = negatives.join(positives, ["anchor", "band"]).join(anchors, "anchor")
     return triples.selectExpr(
         "anchor_id", "positive_id", "rank", "id AS negative_id", "positive_score", "score AS negative_score"
     )
 
 
+class _Grid(NamedTuple):
+    """How the rows and the anchors of one group of labels are cut. A group without anchors has no blocks of rows."""
+
+    n_row_blocks: int = 0
+    n_anchor_blocks: int = 1
+
+
+def _group(n_groups: int) -> str:
+    return f"int(pmod(xxhash64(label), {n_groups}))"
+
+
+def _grids(index: DataFrame, sizes: dict[str, str], total: dict, block_bytes: int) -> tuple[_Grid, list[_Grid]]:
+    """The grid of all rows, and one with blocks no larger for each group of labels."""
+
+    def n_blocks(n_bytes: int | None) -> int:
+        return -(-(n_bytes or 1) // block_bytes)
+
+    n_cores, n_anchor_blocks = index.sparkSession.sparkContext.defaultParallelism, n_blocks(total["anchors"])
+    whole = _Grid(max(n_blocks(total["rows"]), n_cores // n_anchor_blocks), n_anchor_blocks)
+    by_label = [_Grid()] * min(whole.n_row_blocks, _MAX_GROUPS)
+    for group, rows, anchors in index.groupBy(F.expr(_group(len(by_label)))).agg(*named(**sizes)).collect():
+        if anchors:
+            by_label[group] = _Grid(-(-whole.n_row_blocks * rows // total["rows"]), n_blocks(anchors))
+    return whole, by_label
+
+
 @dataclass(frozen=True)
 class _Search:
+    """Anchors meet only the rows of their own group of labels. There are as many groups as ``grids``."""
+
     index: DataFrame
     coder: Coder
-    n_row_blocks: int
-    n_anchor_blocks: int
+    grids: list[_Grid]
 
     def best(self, bands: DataFrame, n_wanted: int, same_label: bool) -> DataFrame:
         """The ``id``, ``score`` and ``rank`` of the best rows from ``low`` to ``high``, per ``anchor`` and ``band``.
@@ -100,8 +131,9 @@ class _Search:
         for as good ones. So the hits that are shuffled grow with the number of rounds, and not with that of blocks.
         """
         bands, best, n_done = bands.select("anchor", "band", "low", "high"), None, 0
-        while n_done < self.n_row_blocks:
-            blocks, narrowed = range(n_done, min(max(n_done, 1) * _GROWTH, self.n_row_blocks)), bands
+        n_row_blocks = max(grid.n_row_blocks for grid in self.grids) or 1
+        while n_done < n_row_blocks:
+            blocks, narrowed = range(n_done, min(max(n_done, 1) * _GROWTH, n_row_blocks)), bands
             if best is not None:
                 to_beat = best.where(f"rank = {n_wanted}").select("anchor", "band", "score")
                 narrowed = with_columns(bands.join(to_beat, ["anchor", "band"], "left"), low="greatest(low, score)")
@@ -113,22 +145,34 @@ class _Search:
 
     def _hits(self, bands: DataFrame, blocks: range, search_tile: partial) -> DataFrame:
         """Send each anchor to its tile in every block of rows, and each row to its tile in every block of anchors."""
-        n_tiles = len(blocks) * self.n_anchor_blocks
-        first_tile = f"int(pmod(xxhash64(anchor, 1), {self.n_anchor_blocks})) * {len(blocks)}"
-        described = named(anchor="row", id="id", label="label", vector="vector")
+
+        def of_group(values: Iterable[int]) -> str:
+            return f"array({listed(values)})[{_group(len(self.grids))}]"
+
+        # A group's tiles form a rectangle, with a column per block of rows and a line per block of anchors.
+        widths = [len(range(blocks.start, min(blocks.stop, grid.n_row_blocks))) for grid in self.grids]
+        heights = [grid.n_anchor_blocks for grid in self.grids]
+        *corners, n_tiles = accumulate((width * height for width, height in zip(widths, heights)), initial=0)
+        shape = {"corner": of_group(corners), "width": of_group(widths), "height": of_group(heights)}
+        placed = with_columns(self.index, **shape).where("width > 0")
+
+        first_tile = "corner + int(pmod(xxhash64(row, 1), height)) * width"
+        described = named(anchor="row", id="id", label="label", vector="vector", first_tile=first_tile, width="width")
         anchors = (
             bands.groupBy("anchor")
             .agg(*named(bands="collect_list(array(band, low, high))"))
-            .join(self.index.where("is_anchor").select(*described), "anchor")
-            .selectExpr("*", f"explode(sequence({first_tile}, {first_tile} + {len(blocks) - 1})) AS tile")
+            .join(placed.where("is_anchor").select(*described), "anchor")
+            .selectExpr("*", "explode(sequence(first_tile, first_tile + width - 1)) AS tile")
+            .drop("first_tile", "width")
         )
+        n_row_blocks = of_group(grid.n_row_blocks or 1 for grid in self.grids)
         rows = (
-            with_columns(self.index, block=f"int(pmod(xxhash64(row), {self.n_row_blocks})) - {blocks.start}")
-            .where(f"block BETWEEN 0 AND {len(blocks) - 1}")
-            .selectExpr("*", f"explode(sequence(block, {n_tiles - 1}, {len(blocks)})) AS tile")
-            .drop("row", "is_anchor", "block")
+            with_columns(placed, block=f"int(pmod(xxhash64(row), {n_row_blocks})) - {blocks.start}")
+            .where("block BETWEEN 0 AND width - 1")
+            .selectExpr("*", "explode(sequence(corner + block, corner + width * height - 1, width)) AS tile")
+            .drop("row", "is_anchor", "block", *shape)
         )
-        left, right = (side.repartitionById(n_tiles, "tile").groupBy("tile") for side in (anchors, rows))
+        left, right = (side.repartitionById(n_tiles or 1, "tile").groupBy("tile") for side in (anchors, rows))
         schema = ", ".join(f"{name} bigint" for name in _HIT_COLUMNS)
         return left.cogroup(right).applyInArrow(lambda anchors, rows: search_tile(anchors, rows), schema)
 

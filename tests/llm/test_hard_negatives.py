@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cataloom.llm import hard_negatives
 from cataloom.llm.bit_codes import Coder
 from cataloom.llm.hard_negatives import mine_negatives
 from cataloom.llm.queries import training_triples
 from cataloom.llm.statements import TRAINING_TRIPLES_SQL
 from cataloom.llm.tables import read_embeddings
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, plan_metric
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
 
@@ -69,6 +70,22 @@ def test_blocks_of_thousands_of_rows_with_many_ties_agree_with_brute_force(frame
     assert_rows(triples, list(plain_triples(rows, 2000, scale=2)))
 
 
+def test_positives_are_sought_only_among_blocks_that_hold_the_label(frame, monkeypatch):
+    vectors = np.random.default_rng(2).normal(0, 1, (3000, 4)).tolist()
+    rows = [(n, vector, 0 if n % 3 == 0 else n % 97) for n, vector in enumerate(vectors)]
+    save, n_shuffled = hard_negatives.materialize, []
+
+    def measure_and_save(best, name):
+        n_shuffled.append(plan_metric(best, "Generate", "numOutputRows"))
+        return save(best, name)
+
+    monkeypatch.setattr(hard_negatives, "materialize", measure_and_save)
+    triples = mine_negatives(frame(rows, EMBEDDINGS), F.col("vec_id") % 5 == 0, block_bytes=20_000)
+    assert_rows(triples, list(plain_triples(rows, 5)))
+    for_positives, for_negatives = n_shuffled
+    assert 0 < for_positives < for_negatives / 2
+
+
 @pytest.mark.parametrize("n_dimensions", [1, 2, 4, 5, 64, 130, 1041])
 @pytest.mark.parametrize("n_codes", [1, 3])
 def test_every_interval_holds_the_exact_score(n_dimensions, n_codes):
