@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from cataloom.functions import json_values
 from cataloom.functions.sql import listed, named, quoted, with_columns
-from cataloom.operators.ordering import last_before, scan_ordered
+from cataloom.operators.ordering import last_before, row_number, scan_ordered, sum_before
 from cataloom.operators.records import (
+    LINE_KEY,
+    LINE_SLICE,
     SAVE_ORDER,
     if_irregular,
     parse_lines,
@@ -17,7 +19,9 @@ from cataloom.operators.records import (
     with_fingerprint,
     with_raw_rejects,
 )
+from cataloom.operators.skew import lookup
 from cataloom.record import CHECKED_COLUMNS, COUNT, FIELDS, NAMES, NUMBER, TEXT, UNKNOWN
+from cataloom.workspace import materialize
 
 CHECKED_STRINGS = ("title", "air_date", "director", "media_type")
 CHECKED_NUMBERS = ("episodes", "score", "votes")
@@ -56,6 +60,33 @@ def check_lines(lines: DataFrame, *fields: str) -> DataFrame:
     return checked.selectExpr(*lines.drop("line").columns, "reason", "raw", "fingerprint", *FLAGS, *fields)
 
 
+def judge_lines(numbered: DataFrame, firsts: DataFrame, is_copy: str) -> DataFrame:
+    """The ``verdict`` on checked lines that have their ``line_no`` and ``end_byte``, and the flags of those that load.
+
+    ``firsts`` has a row per ``file_path`` and ``fingerprint``, by which ``is_copy`` tells if a line repeats a record.
+    """
+    loads = "fingerprint IS NOT NULL"
+    return lookup(numbered, firsts, ["file_path", "fingerprint"]).selectExpr(
+        "file_path",
+        "line_no",
+        "end_byte",
+        f"if({loads}, if({is_copy}, 'copy', 'record'), coalesce(reason, 'blank')) AS verdict",
+        "detail_url",
+        f"if({loads}, {' + '.join(f'int({flag})' for flag in FLAGS)}, NULL) AS n_missing",
+        *(f"if({loads}, {flag}, NULL) AS {flag}" for flag in FLAGS),
+    )
+
+
+def line_verdicts(lines: DataFrame) -> DataFrame:
+    """``judge_lines`` for finished files, as a follower would have judged them. No task holds a whole file."""
+    sized = lines.selectExpr(*LINE_KEY, "line", "octet_length(line) + 1L AS n_bytes")
+    checked = materialize(check_lines(sized, "detail_url").drop("raw"), "checked-lines")
+    places = {"line_no": row_number(), "end_byte": sum_before("n_bytes")._replace(finish="{} + n_bytes")}
+    numbered = scan_ordered(checked, ["file_path"], ["file_pos"], slice_by=LINE_SLICE, **places)
+    firsts = checked.groupBy("file_path", "fingerprint").agg(*named(first_pos="min(file_pos)"))
+    return judge_lines(numbered, firsts.where("fingerprint IS NOT NULL"), is_copy="first_pos < file_pos")
+
+
 def record_count(parsed: DataFrame) -> DataFrame:
     """How many lines load, copies included."""
     return parsed.agg(*named(total_count="count_if(loads)"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cataloom.jobs.check import check_dataset
 from cataloom.operators import quality
 from cataloom.operators.records import LINE_KEY, load_lines, parse_lines, with_fingerprint
-from cataloom.plans.dataset import LOADED_LINES_SQL, WHITE_SPACE_SQL, dataset_lines
+from cataloom.plans.dataset import JSONL_REJECTS_SQL, LOADED_LINES_SQL, READ_JSONL_SQL, WHITE_SPACE_SQL, dataset_lines
 from cataloom.record import CHECKED_COLUMNS, FIELD
 from cataloom.sources.report import save_report
 from cataloom.sources.tables import stream_table
@@ -59,6 +59,31 @@ def export_report(spark: SparkSession, tables: str, output: str | None = None) -
     return save_report(counts, output_folder(spark, output, "quality_counts"))
 
 
+LINE_VERDICTS_SQL = f"""
+WITH placed AS (
+    SELECT file_path, file_pos, count(*) OVER so_far AS line_no, (sum(strlen(line) + 1) OVER so_far)::BIGINT AS end_byte
+    FROM dataset_lines WINDOW so_far AS (PARTITION BY file_path ORDER BY file_pos)),
+judged AS (
+    SELECT file_path, file_pos, detail_url, {" + ".join(f"{flag}::INTEGER" for flag in quality.FLAGS)} AS n_missing,
+        if(min(file_pos) OVER (PARTITION BY file_path, content) < file_pos, 'copy', 'record') AS kind
+    FROM ({_CHECKED_SQL}) JOIN ({READ_JSONL_SQL}) USING (file_path, file_pos))
+SELECT file_path, line_no, end_byte, coalesce(kind, reason, 'blank') AS verdict, detail_url, n_missing
+FROM placed LEFT JOIN judged USING (file_path, file_pos) LEFT JOIN ({JSONL_REJECTS_SQL}) USING (file_path, line_no)"""
+
+
+def line_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line's number and last byte in its file, and whether it is a record, a copy, blank or bad."""
+    return quality.line_verdicts(dataset_lines(spark, tables)).drop(*quality.FLAGS)
+
+
+QUALITY_BY_FILE_SQL = f"SELECT file_path, {_COUNTS_OF_LINES} GROUP BY file_path"
+
+
+def quality_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality counts of each file by itself, which a follower's report reaches once it has caught up."""
+    return quality.quality_counts(quality.check_lines(dataset_lines(spark, tables)), "file_path")
+
+
 MISSING_STRINGS_SQL = f"SELECT file_path, file_pos, {_STRING_FLAGS} FROM ({LOADED_LINES_SQL})"
 
 

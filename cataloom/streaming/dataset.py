@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cataloom.functions.sql import listed, named, with_columns
-from cataloom.operators.quality import ANOMALIES, FLAGS, anomaly_counts, check_lines
+from cataloom.operators.quality import ANOMALIES, FLAGS, anomaly_counts, check_lines, judge_lines
 from cataloom.operators.skew import lookup
 from cataloom.sources.growing_files import stream_lines
 from cataloom.sources.keyed_table import KeyedTable
@@ -85,7 +85,8 @@ class DatasetFollower:
         firsts = materialize(self._firsts(checked.where("fingerprint IS NOT NULL")), "first-copies")
         numbered = _numbered(checked, before)
 
-        lines = save_batch_once(_with_verdicts(numbered, firsts), f"{self._output}/lines", batch_id)
+        lines = judge_lines(numbered, firsts, is_copy="first_byte < end_byte")
+        lines = save_batch_once(lines, f"{self._output}/lines", batch_id)
         if written["n_rejected"]:
             rejects = numbered.where("reason IS NOT NULL").select("file_path", "line_no", "raw", "reason")
             save_batch_once(rejects, f"{self._output}/quarantine", batch_id)
@@ -115,19 +116,6 @@ def _numbered(checked: DataFrame, before: DataFrame) -> DataFrame:
     return with_columns(lookup(fresh, shifts, ["file_path", "split"], "inner"), line_no="place + shift")
 
 
-def _with_verdicts(numbered: DataFrame, firsts: DataFrame) -> DataFrame:
-    loads = "fingerprint IS NOT NULL"
-    return lookup(numbered, firsts, _RECORD).selectExpr(
-        "file_path",
-        "line_no",
-        "end_byte",
-        f"if({loads}, if(first_byte < end_byte, 'copy', 'record'), coalesce(reason, 'blank')) AS verdict",
-        "detail_url",
-        f"if({loads}, {' + '.join(f'int({flag})' for flag in FLAGS)}, NULL) AS n_missing",
-        *(f"if({loads}, {flag}, NULL) AS {flag}" for flag in FLAGS),
-    )
-
-
 def _added_up(before: DataFrame, lines: DataFrame) -> DataFrame:
     added = lines.groupBy("file_path").agg(*named(n_bytes="max(end_byte)", **_COUNTS))
     both = added.unionByName(before.drop(*ANOMALIES)).groupBy("file_path")

@@ -39,6 +39,8 @@ STATEMENTS = {
     quality.duplicate_count: quality.DUPLICATE_COUNT_SQL,
     quality.duplicate_records: quality.DUPLICATE_RECORDS_SQL,
     quality.quality_by_crawl: quality.QUALITY_BY_CRAWL_SQL,
+    quality.quality_by_file: quality.QUALITY_BY_FILE_SQL,
+    quality.line_verdicts: quality.LINE_VERDICTS_SQL,
     quality.schema_profile: quality.SCHEMA_PROFILE_SQL,
     quality.stream_quality_report: quality.QUALITY_BY_LISTING_SQL,
     titles.current_catalog: titles.CURRENT_CATALOG_SQL,
