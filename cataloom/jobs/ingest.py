@@ -148,7 +148,8 @@ class Ingest:
     def _save_records(self, pending: Pending, responses: Responses) -> tuple[int | None, int]:
         site = self.site
         pages = parsed_pages(self.spark, responses, f"{self.output}/pages", site, extractors.cards(site.cards))
-        base, written = materialize_measured(base_records(pending.pages, pages.at(pending.pages), site), "base-records")
+        list_pages = pages.list_pages(pending.pages, pending.n_pages)
+        base, written = materialize_measured(base_records(pending.pages, list_pages, site), "base-records")
         if not written["n_rows"]:
             return None, 0
         batch_id = max(next_batch_id(pending.done), (pending.after_batch or 0) + 1)

@@ -1,7 +1,7 @@
 """Keeping what stored pages say, so that a file of responses is parsed again only if it or the rules have changed."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -12,7 +12,7 @@ import cataloom
 from cataloom.functions.extractors import Extractor
 from cataloom.functions.urls import characters_url
 from cataloom.operators.details import enrich_cast, parse_title_attempts
-from cataloom.operators.responses import keep_final
+from cataloom.operators.responses import FETCH_ORDER, keep_final
 from cataloom.site import Site
 from cataloom.sources import filesystem
 from cataloom.sources.keyed_table import KeyedTable
@@ -25,22 +25,28 @@ logger = logging.getLogger(__name__)
 # The location of a Parquet file or folder of responses, or any table of them.
 Responses = str | DataFrame
 
+_RESPONSE = ("url", *FETCH_ORDER, "status")
+
 
 @dataclass(frozen=True)
 class ParsedPages:
-    """``at`` takes a table with a ``url``, and gives what the final response of each such URL says.
+    """What the final responses say. ``find`` takes a table with a ``url``, the fields to read, and the table's size.
 
     ``revision`` grows whenever a known file has to be parsed again, but not when files are added. A table has none.
     """
 
-    at: Callable[[DataFrame], DataFrame]
+    find: Callable[[DataFrame, Sequence[str], int], DataFrame]
     site: Site
     revision: int | None = None
 
+    def list_pages(self, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        """The ``cards`` at the ``url`` of each of the ``n_wanted`` pages."""
+        return self.find(wanted, ["cards"], n_wanted)
+
     def details(self, records: DataFrame) -> DataFrame:
         """The rows of ``enrich_cast`` that the ``detail_url`` of any of these records needs."""
         both = f"explode(array(detail_url, {characters_url('detail_url', self.site)})) AS url"
-        pages = self.at(records.selectExpr(both))
+        pages = self.find(records.selectExpr(both), ["media_type", "director", "writers", "voice_actors"], 0)
         return enrich_cast(pages, pages, self.site)
 
 
@@ -53,7 +59,11 @@ def parsed_pages(spark: SparkSession, responses: Responses, folder: str, site: S
     """
     if isinstance(responses, DataFrame):
         pages = materialize(keep_final(parse_title_attempts(responses, site, *also)), "pages")
-        return ParsedPages(lambda wanted: pages.join(wanted.select("url"), "url", "left_semi"), site)
+
+        def find_in_table(wanted: DataFrame, fields: Sequence[str], _: int) -> DataFrame:
+            return pages.select(*_RESPONSE, *fields).join(wanted.select("url"), "url", "left_semi")
+
+        return ParsedPages(find_in_table, site)
 
     def parse(rows: DataFrame) -> DataFrame:
         return keep_final(parse_title_attempts(rows, site, *also, within=["version"]), within=["version"])
@@ -77,8 +87,13 @@ def parsed_pages(spark: SparkSession, responses: Responses, folder: str, site: S
         manifest.upsert(batch)
         if len(unparsed) < FILES_AT_ONCE:
             break
+
+    def find_saved(wanted: DataFrame, fields: Sequence[str], n_wanted: int) -> DataFrame:
+        saved = attempts.find(wanted, ["version", *_RESPONSE, *fields], n_wanted)
+        return keep_final(current(saved, files).drop("version"))
+
     revision = max(map(int, filesystem.names_in(spark, f"{folder}/revisions", "[0-9]*")), default=0)
-    return ParsedPages(lambda wanted: keep_final(current(attempts.find(wanted), files).drop("version")), site, revision)
+    return ParsedPages(find_saved, site, revision)
 
 
 def _unparsed(files: DataFrame, manifest: DataFrame) -> DataFrame:

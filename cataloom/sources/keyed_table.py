@@ -71,24 +71,20 @@ class KeyedTable:
             rows = changed.unionByName(rows.join(changed, self.keys, "left_anti"))
         return rows.select(*self.schema.names)
 
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in the columns ``found_by``. ``wanted`` is read twice.
+    def find(self, wanted: DataFrame, columns: Sequence[str] | None = None, n_wanted: int = 0) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in the columns ``found_by``, with all or just these ``columns``.
 
-        For a small batch only its keys' slices are opened, and Bloom filters skip the row groups that lack them.
+        For a small batch only its keys' slices are opened, and Bloom filters skip the row groups that lack them. To
+        tell, ``wanted`` is read twice, unless ``n_wanted`` says that it is large. That number changes no result.
         """
+        columns = list(columns or self.schema.names)
         if not (runs := self.runs()):
-            return empty_table(self.spark, self.schema)
+            return empty_table(self.spark, self.schema).select(*columns)
         wanted = wanted.select(*(wanted[name].cast(self.schema[name].dataType) for name in self._found_by))
-        most = min(_MAX_NAMED_KEYS, sum(run.n_rows for run in runs) // _ROWS_PER_NAMED_KEY)
-        hashes = [row[0] for row in wanted.selectExpr(self._hash).distinct().limit(most + 1).collect()]
-        if len(hashes) > most:
-            rows = self._scan([self._folder(run) for run in runs])
-        else:
-            slices = {self._folder(run, value) for run in runs for value in hashes}
-            rows = self._scan([folder for folder in sorted(slices) if filesystem.exists(self.spark, folder)])
-            rows = rows.where(f"key_hash IN ({listed(f'{value}L' for value in hashes) or 'NULL'})")
-        rows = rows.join(wanted, self._found_by, "left_semi")
-        return (self._newest(rows) if runs[1:] else rows).select(*self.schema.names)
+        rows = self._scan_near(wanted, n_wanted, runs).join(wanted, self._found_by, "left_semi")
+        # Spark cannot prune the columns of rows among which it picks the newest.
+        rows = rows.select(*dict.fromkeys([*self.keys, *columns, "_version"]))
+        return (self._newest(rows) if runs[1:] else rows).select(*columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -153,6 +149,17 @@ class KeyedTable:
         self._made.add(self._folder(run))
         return run._replace(n_rows=written.get["n_rows"])
 
+    def _scan_near(self, wanted: DataFrame, n_wanted: int, runs: list[Run]) -> DataFrame:
+        """At least the rows that are ``wanted``, of all versions."""
+        most = min(_MAX_NAMED_KEYS, sum(run.n_rows for run in runs) // _ROWS_PER_NAMED_KEY)
+        if n_wanted <= most:
+            hashes = [row[0] for row in wanted.selectExpr(self._hash).distinct().limit(most + 1).collect()]
+            if len(hashes) <= most:
+                slices = {self._folder(run, value) for run in runs for value in hashes}
+                rows = self._scan([folder for folder in sorted(slices) if filesystem.exists(self.spark, folder)])
+                return rows.where(f"key_hash IN ({listed(f'{value}L' for value in hashes) or 'NULL'})")
+        return self._scan([self._folder(run) for run in runs])
+
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("key_hash", "long")
         if not folders:

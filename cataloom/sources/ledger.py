@@ -26,18 +26,18 @@ def done_ranges(spark: SparkSession, path: str, folder: str) -> DataFrame:
     if not filesystem.exists(spark, path):
         return empty_table(spark, RANGES)
     schema, files = f"{RANGES}, covered bigint", list_files(spark, path)
-    number, summary = filesystem.last_complete_batch(spark, folder) or 0, empty_table(spark, schema)
+    number, ranges = filesystem.last_complete_batch(spark, folder) or 0, None
     if number:
         summary = spark.read.schema(schema).parquet(filesystem.batch_folder(folder, number))
-    ranges, covered = summary.where("covered IS NULL").drop("covered"), summary.select("covered").dropna()
-    unmatched = files.join(covered, files.version == covered.covered, "full").where("NOT version <=> covered")
-    if not (added := [row.path for row in unmatched.select("path").limit(FILES_AT_ONCE).collect()]):
-        return ranges
-
-    if None in added or len(added) == FILES_AT_ONCE:
+        known, covered = summary.where("covered IS NULL").drop("covered"), summary.select("covered").dropna()
+        unmatched = files.join(covered, files.version == covered.covered, "full").where("NOT version <=> covered")
+        if not (added := [row.path for row in unmatched.select("path").limit(FILES_AT_ONCE).collect()]):
+            return known
+        if None not in added and len(added) < FILES_AT_ONCE:
+            ranges = known.unionByName(as_ranges(read_files(spark, added, SCHEMAS["progress"])))
+    if ranges is None:
         ranges = as_ranges(read_progress(spark, path))
-    else:
-        ranges = ranges.unionByName(as_ranges(read_files(spark, added, SCHEMAS["progress"])))
+
     summary = merge_ranges(ranges).unionByName(files.selectExpr("version AS covered"), allowMissingColumns=True)
     saved = filesystem.batch_folder(folder, number + 1)
     try:

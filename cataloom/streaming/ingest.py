@@ -16,7 +16,7 @@ from cataloom.sources import filesystem, jsonl
 from cataloom.sources.keyed_table import KeyedTable
 from cataloom.sources.publishing import claiming
 from cataloom.streaming.runner import run_available
-from cataloom.workspace import materialize, materialize_measured, measured, scratch_path, scratch_scope
+from cataloom.workspace import materialize_measured, measured, scratch_path, scratch_scope
 
 # The folder of the dataset that holds a page's lines.
 _PARTITION = ["batch_id", "bucket"]
@@ -64,8 +64,8 @@ class StreamIngest:
         stored = parsed_pages(spark, responses, f"{self._output}/pages", site, extractors.cards(site.cards))
 
         def save_batch(arrived: DataFrame, _: int) -> None:
-            arrived = materialize(parse_list_pages(arrived, site), "arrived-pages")
-            self._take(attach_list_pages(wanted.find(arrived), arrived), stored)
+            arrived, written = materialize_measured(parse_list_pages(arrived, site), "arrived-pages")
+            self._take(attach_list_pages(wanted.find(arrived, n_wanted=written["n_rows"]), arrived), stored)
 
         run_available(arrivals, self._output, save_batch)
         if is_resumed:
@@ -87,7 +87,7 @@ class StreamIngest:
         with scratch_scope(self._spark):
             wanted, written = materialize_measured(wanted, "revisited-pages")
             if written["n_rows"]:
-                self._take(attach_list_pages(wanted, stored.at(wanted)), stored)
+                self._take(attach_list_pages(wanted, stored.list_pages(wanted, written["n_rows"])), stored)
         if stored.revision:
             filesystem.touch(self._spark, marker)
 

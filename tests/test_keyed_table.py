@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from cataloom.sources.keyed_table import KeyedTable
-from tests.support.frames import assert_rows, plan_metric
+from tests.support.frames import assert_rows, executed_plan, plan_metric
 
 
 @pytest.fixture
@@ -94,3 +94,14 @@ def test_rows_are_found_by_other_columns_and_dropped_once_not_needed(spark, tabl
     for version in range(4):
         table.upsert(rows(spark, 0, 20, version), needed=lambda saved: saved.where("version <> 1"))
     assert_rows(table.find(spark.range(5, 6)), [(5, 0), (5, 2), (5, 3)])
+
+
+def test_a_search_reads_only_the_named_columns_and_a_large_one_starts_no_job_of_its_own(spark, table):
+    table = KeyedTable(spark, table.path, StructType.fromDDL("id bigint, version int, bulk string"), ["id"])
+    for version in range(2):
+        table.upsert(rows(spark, version, 50, version).selectExpr("*", "'x' AS bulk"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    found = table.find(spark.range(30), ["version"], n_wanted=30)
+    assert set(jobs()) <= before and "bulk" not in executed_plan(found)
+    assert_rows(found, [(0,)] + [(1,)] * 29)
