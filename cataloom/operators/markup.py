@@ -1,9 +1,10 @@
 """Reading markup in Spark tasks: a map over Arrow batches, with no shuffle."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,16 +14,20 @@ from cataloom.functions.html_page import Page, PageMemo
 from cataloom.functions.sql import listed
 from cataloom.session import send_code_with_tasks
 
+# As Python objects, pages and their fields take many times the room of their markup, so only this much is read at once.
+_PORTION_BYTES = 1 << 20
+
 
 def read_markup(
     pages: DataFrame,
     extractors: Sequence[Extractor],
-    thin: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    thin: Callable[[pa.RecordBatch], Iterable[int]] | None = None,
 ) -> DataFrame:
     """Replace the ``html`` column by one column per extractor.
 
-    A body is parsed once per batch, however many rows hold it and extractors read it, and it does
-    not leave the JVM if no extractor applies. ``thin`` may drop rows from each batch beforehand.
+    Each batch is read and handed on in portions of about a megabyte of markup, of which nothing is kept. A body is
+    parsed once per portion, however many rows hold it and extractors read it, and it does not leave the JVM if no
+    extractor applies. ``thin`` may give the numbers of the only rows to keep of each batch.
     """
     send_code_with_tasks()
     kept = [field for field in pages.schema if field.name != "html"]
@@ -36,17 +41,33 @@ def read_markup(
         page = Page(body.decode("utf-8", "replace"), memo)
         return [extractor.read(page) if wanted else None for extractor, wanted in zip(extractors, applies)]
 
+    def read_portion(portion: pa.RecordBatch) -> pa.RecordBatch:
+        read_once = cache(partial(read_page, PageMemo()))
+        rows = list(map(read_once, portion["body"].to_pylist(), map(tuple, portion["applies"].to_pylist())))
+        result = portion.select(kept_names)
+        for place, (name, arrow_type) in enumerate(zip(added.names, arrow_types)):
+            result = result.append_column(name, pa.array([row[place] for row in rows], arrow_type))
+        return result
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(thin, batches) if thin else batches:
-            read_once = cache(partial(read_page, PageMemo()))
-            rows = list(map(read_once, batch["body"].to_pylist(), map(tuple, batch["applies"].to_pylist())))
-            result = batch.select(kept_names)
-            for place, (name, arrow_type) in enumerate(zip(added.names, arrow_types)):
-                result = result.append_column(name, pa.array([row[place] for row in rows], arrow_type))
-            yield result
+        for batch in batches:
+            yield from map(read_portion, _portions(batch, thin(batch) if thin else range(len(batch))))
 
     return (
         pages.selectExpr("*", f"array({listed(extractor.applies for extractor in extractors)}) AS applies")
         .selectExpr(*kept_names, "applies", "if(array_contains(applies, true), binary(html), NULL) AS body")
         .mapInArrow(read_batches, StructType([*kept, *added]))
     )
+
+
+def _portions(batch: pa.RecordBatch, rows: Iterable[int]) -> Iterator[pa.RecordBatch]:
+    """These ``rows`` of the batch. A portion ends with the body that fills it, so a page of any size stays whole."""
+    sizes, taken, n_bytes = pc.binary_length(batch["body"]).to_pylist(), [], 0
+    for row in rows:
+        taken.append(row)
+        n_bytes += sizes[row] or 0
+        if n_bytes >= _PORTION_BYTES:
+            yield batch.take(taken)
+            taken, n_bytes = [], 0
+    if taken:
+        yield batch.take(taken)

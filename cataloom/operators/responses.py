@@ -1,6 +1,6 @@
 """Stored HTTP attempts: which one counts for a URL, and what its page says."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -80,7 +80,7 @@ def _with_usable_body(responses: DataFrame) -> DataFrame:
     return with_columns(responses, html=f"if({USABLE}, coalesce(html, ''), NULL)")
 
 
-def _last_attempts(keys: list[str], batch: pa.RecordBatch) -> pa.RecordBatch:
+def _last_attempts(keys: list[str], batch: pa.RecordBatch) -> Iterable[int]:
     in_order = pc.sort_indices(batch, [(name, "ascending") for name in FETCH_ORDER])
     last_rows = dict(zip(zip(*batch.select(keys).take(in_order).to_pydict().values()), in_order.to_pylist()))
-    return batch.take(pa.array(last_rows.values(), pa.int64()))
+    return last_rows.values()
