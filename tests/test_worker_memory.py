@@ -6,7 +6,7 @@ import pytest
 
 from cataloom.functions import extractors
 from cataloom.operators.cards import parse_list_pages
-from cataloom.plans import ingest
+from cataloom.plans import catalog, ingest
 from tests.support.frames import assert_rows
 from tests.support.inputs import SITE, add_file, card, frame, list_page, listing, response, write_tables
 
@@ -58,3 +58,9 @@ def test_portions_lose_no_page_and_cut_none(spark):
 def test_crawl_and_clean_holds_few_pages_at_once(spark, crawl, peak_objects):
     assert_rows(ingest.crawl_and_clean(spark, crawl).select("rank", "n_titles"), [(n, 48) for n in range(24, 72)])
     assert peak_objects() < _MOST_OBJECTS
+
+
+def test_enrich_cast_holds_few_pages_at_once(spark, crawl, peak_objects):
+    casts = catalog.enrich_cast(spark, crawl).select("detail_url", "voice_actors")
+    assert_rows(casts, [(f"{SITE}/subject/{n}", []) for n in range(24, 72)])
+    assert peak_objects() < _MOST_OBJECTS
