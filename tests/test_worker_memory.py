@@ -64,3 +64,8 @@ def test_enrich_cast_holds_few_pages_at_once(spark, crawl, peak_objects):
     casts = catalog.enrich_cast(spark, crawl).select("detail_url", "voice_actors")
     assert_rows(casts, [(f"{SITE}/subject/{n}", []) for n in range(24, 72)])
     assert peak_objects() < _MOST_OBJECTS
+
+
+def test_ingest_stream_holds_few_pages_at_once(spark, crawl, peak_objects):
+    assert_rows(ingest.ingest_stream(spark, crawl).select("page", "rank"), [(n // 24, n) for n in range(24, 72)])
+    assert peak_objects() < _MOST_OBJECTS
