@@ -69,3 +69,8 @@ def test_enrich_cast_holds_few_pages_at_once(spark, crawl, peak_objects):
 def test_ingest_stream_holds_few_pages_at_once(spark, crawl, peak_objects):
     assert_rows(ingest.ingest_stream(spark, crawl).select("page", "rank"), [(n // 24, n) for n in range(24, 72)])
     assert peak_objects() < _MOST_OBJECTS
+
+
+def test_ingest_incremental_holds_few_pages_at_once(spark, crawl, peak_objects):
+    assert_rows(ingest.ingest_incremental(spark, crawl).select("page", "rank"), [(n // 24, n) for n in range(24, 72)])
+    assert peak_objects() < _MOST_OBJECTS
