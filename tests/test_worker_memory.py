@@ -74,3 +74,8 @@ def test_ingest_stream_holds_few_pages_at_once(spark, crawl, peak_objects):
 def test_ingest_incremental_holds_few_pages_at_once(spark, crawl, peak_objects):
     assert_rows(ingest.ingest_incremental(spark, crawl).select("page", "rank"), [(n // 24, n) for n in range(24, 72)])
     assert peak_objects() < _MOST_OBJECTS
+
+
+def test_ingest_history_holds_few_pages_at_once(spark, crawl, peak_objects):
+    assert_rows(ingest.ingest_history(spark, crawl).select("n_completed", "n_records", "n_left_pending"), [(2, 48, 0)])
+    assert peak_objects() < _MOST_OBJECTS
