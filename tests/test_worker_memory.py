@@ -79,3 +79,9 @@ def test_ingest_incremental_holds_few_pages_at_once(spark, crawl, peak_objects):
 def test_ingest_history_holds_few_pages_at_once(spark, crawl, peak_objects):
     assert_rows(ingest.ingest_history(spark, crawl).select("n_completed", "n_records", "n_left_pending"), [(2, 48, 0)])
     assert peak_objects() < _MOST_OBJECTS
+
+
+def test_list_guess_accuracy_holds_few_pages_at_once(spark, crawl, peak_objects):
+    verdicts = catalog.list_guess_accuracy(spark, crawl).select("field", "verdict", "n_records")
+    assert_rows(verdicts, [("director", "unchecked", 48), ("writers", "unchecked", 48)])
+    assert peak_objects() < _MOST_OBJECTS
