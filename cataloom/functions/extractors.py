@@ -101,7 +101,7 @@ def _links(site: Site, href_part: str, labels_wanted: int | None) -> Extractor:
     def read(page: Page) -> list:
         # Going backwards, each search ends where a later link's search began.
         labels_from: dict[int, list[str]] = {}
-        links, parents = [], list(page.parent_names())
+        links = []
         for pos, link in reversed(list(enumerate(page.find_all(page.root, anchor)))):
             if not page.may_hold(link, href_part):
                 continue
@@ -113,8 +113,10 @@ def _links(site: Site, href_part: str, labels_wanted: int | None) -> Extractor:
                     break
                 if text in site.role_labels:
                     labels.append(text)
+                    if len(labels) == labels_wanted:
+                        break
             labels = labels_from[began] = labels[:labels_wanted]
-            links.append((pos, page.attribute(link, "href"), page.tight_text(link), parents[link], labels))
+            links.append((pos, page.attribute(link, "href"), page.tight_text(link), page.parent_name(link), labels))
         return links[::-1]
 
     link = "pos: int, href: string, text: string, parent_tag: string, sibling_labels: array<string>"

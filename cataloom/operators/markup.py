@@ -43,7 +43,8 @@ def read_markup(
 
     def read_portion(portion: pa.RecordBatch) -> pa.RecordBatch:
         read_once = cache(partial(read_page, PageMemo()))
-        rows = list(map(read_once, portion["body"].to_pylist(), map(tuple, portion["applies"].to_pylist())))
+        applies = portion["applies"].flatten().to_numpy(zero_copy_only=False).reshape(len(portion), len(extractors))
+        rows = list(map(read_once, portion["body"].to_pylist(), map(tuple, applies.tolist())))
         result = portion.select(kept_names)
         for place, (name, arrow_type) in enumerate(zip(added.names, arrow_types)):
             result = result.append_column(name, pa.array([row[place] for row in rows], arrow_type))

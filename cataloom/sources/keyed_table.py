@@ -91,18 +91,23 @@ class KeyedTable:
         self._add([], rows, self.last_batch_id() + 1)
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, needed: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        n_rows: int = 0,
+        needed: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Insert or replace ``rows``, one per key. A ``batch_id`` that is committed already changes nothing.
 
-        If runs are merged, only the rows that ``needed`` returns of them are kept.
+        If runs are merged, only the rows that ``needed`` returns of them are kept. A large batch is written a second
+        time to slice it, unless ``n_rows`` says beforehand that it is large. That number changes no result.
         """
         last = self.last_batch_id()
         if batch_id is not None and batch_id <= last:
             # A stream's state moves on only if the batch is computed.
             rows.write.save(format="noop", mode="append")
         else:
-            self._add(self.runs(), rows, last + 1 if batch_id is None else batch_id, needed)
+            self._add(self.runs(), rows, last + 1 if batch_id is None else batch_id, needed, n_rows)
 
     def last_batch_id(self) -> int:
         """The id of the last finished write; -1 before the first."""
@@ -115,8 +120,11 @@ class KeyedTable:
             return []
         return [Run(**run) for run in json.loads(filesystem.read_note(self.spark, f"{self._commit(batch_id)}/runs"))]
 
-    def _add(self, earlier: list[Run], rows: DataFrame, batch_id: int, needed: Callable | None = None) -> None:
-        runs = [run for run in (*earlier, self._write(rows, batch_id)) if run.n_rows]
+    def _add(
+        self, earlier: list[Run], rows: DataFrame, batch_id: int, needed: Callable | None = None, n_rows: int = 0
+    ) -> None:
+        n_slices = -(-n_rows // self._rows_per_slice) if n_rows > _FAN_IN * self._rows_per_slice else 1
+        runs = [run for run in (*earlier, self._write(rows, batch_id, n_slices)) if run.n_rows]
         if due := runs[self._first_due(runs) :]:
             merged = self._scan([self._folder(run) for run in due])
             merged = self._newest(merged) if due[1:] else merged

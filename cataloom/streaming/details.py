@@ -9,7 +9,7 @@ from cataloom.operators.responses import USABLE, keep_final
 from cataloom.site import CATALOG_SITE, Site
 from cataloom.sources.keyed_table import KeyedTable
 from cataloom.streaming.runner import run_available
-from cataloom.workspace import materialize
+from cataloom.workspace import materialize_measured
 
 
 def follow_title_details(responses: DataFrame, output: str, site: Site = CATALOG_SITE) -> DataFrame:
@@ -32,11 +32,13 @@ def follow_title_details(responses: DataFrame, output: str, site: Site = CATALOG
     details = KeyedTable(spark, f"{output}/details", join_pages(pages.read()).schema, ["url"])
 
     def save_batch(arrived: DataFrame, batch_id: int) -> None:
-        touched = materialize(keep_final(arrived), "arrived-pages")
+        n_titles = f"count_if({is_detail})"
+        touched, counts = materialize_measured(keep_final(arrived), "arrived-pages", n_titles=n_titles)
         if pages.last_batch_id() >= 0:
-            touched = materialize(keep_final(touched.unionByName(pages.find(touched))), "touched-pages")
-        pages.upsert(touched, batch_id)
-        details.upsert(join_pages(touched), batch_id)
+            touched = keep_final(touched.unionByName(pages.find(touched, n_wanted=counts["n_titles"])))
+            touched, counts = materialize_measured(touched, "touched-pages", n_titles=n_titles)
+        pages.upsert(touched, batch_id, counts["n_rows"])
+        details.upsert(join_pages(touched), batch_id, counts["n_titles"])
 
     run_available(attempts, output, save_batch)
     return details.read().where("cast_ok IS NOT NULL")

@@ -119,6 +119,14 @@ def test_a_long_flat_cast_takes_the_one_label_at_its_end():
     assert [link[-1] for link in found] == [["英配"]] * 20_000
 
 
+def test_a_cast_is_read_without_decoding_the_attributes_after_each_address():
+    memo = PageMemo()
+    page = Page("".join(f'<p><a href="/person/{n}" class="l">A</a></p>CV' for n in range(50)), memo)
+    found = extractors.links_to_people(CATALOG_SITE).read(page)
+    assert found == [(n, f"/person/{n}", "A", "p", ["CV"]) for n in range(50)]
+    assert not memo.attributes
+
+
 _NAMES = "a b p li ul div span h2 h3 table tr td br button i svg g math mi".split()
 _PIECES = [f"<{end}{name}>" for name in _NAMES for end in ("", "/")]
 

@@ -1,6 +1,7 @@
 """The properties that let the jobs grow: hot keys are split, and markup is never shuffled."""
 
 import re
+from functools import partial
 from random import Random
 from statistics import median
 
@@ -20,8 +21,10 @@ from cataloom.operators.ordering import (
 from cataloom.operators.skew import lookup
 from cataloom.plans import dataset, fetching, list_pages, quality, title_pages
 from cataloom.site import RANKED_CARDS
+from cataloom.sources.keyed_table import KeyedTable
+from cataloom.streaming import details
 from tests.support.frames import assert_rows, executed_plan, plan_metric, settings
-from tests.support.inputs import add_file, listing, response, write_tables
+from tests.support.inputs import SITE, add_file, detail_page, listing, response, write_tables
 
 
 @pytest.mark.parametrize("slice_by", [None, "id DIV 70"])
@@ -132,3 +135,23 @@ def test_only_entities_that_could_spell_an_id_have_a_page_parsed(spark):
     cases = [("it&#39;s &#980;", False), ("<ul id=&#098;rowserItemList>", True), ("<ul id=browserItem&#X4C;ist>", True)]
     pages = spark.createDataFrame(cases, "html string, wanted boolean")
     assert_rows(pages.selectExpr("html", extractors.cards(RANKED_CARDS).applies), cases)
+
+
+def test_a_large_batch_of_title_details_is_written_once(spark, tmp_path, monkeypatch):
+    written = []
+
+    class WatchedTable(KeyedTable):
+        def _write(self, *arguments):
+            written.append(super()._write(*arguments))
+            return written[-1]
+
+    def media_types():
+        return title_pages.stream_title_details(spark, str(tmp_path), f"{tmp_path}/out").select("url", "media_type")
+
+    monkeypatch.setattr(details, "KeyedTable", partial(WatchedTable, rows_per_slice=5))
+    add_file(tmp_path, "responses", [response(n, f"/subject/{n}", detail_page("TV")) for n in range(30)])
+    assert_rows(media_types(), [(f"{SITE}/subject/{n}", "TV") for n in range(30)])
+    assert [(run.n_rows, run.n_slices) for run in written] == [(30, 6), (30, 6)]
+    late = [response(30 + n, f"/subject/{n}", detail_page("OVA"), hour=hour) for n, hour in enumerate((1, -1))]
+    add_file(tmp_path, "responses", late)
+    assert_rows(media_types(), [(f"{SITE}/subject/{n}", "TV" if n else "OVA") for n in range(30)])
