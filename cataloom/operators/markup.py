@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from cataloom.functions.extractors import Extractor
 from cataloom.functions.html_page import Page, PageMemo
 from cataloom.functions.sql import listed
-from cataloom.session import send_code_with_tasks
+from cataloom.session import send_code_with_tasks, send_small_batches
 
 # As Python objects, pages and their fields take many times the room of their markup, so only this much is read at once.
 _PORTION_BYTES = 1 << 20
@@ -28,8 +28,12 @@ def read_markup(
     Each batch is read and handed on in portions of about a megabyte of markup, of which nothing is kept. A body is
     parsed once per portion, however many rows hold it and extractors read it, and it does not leave the JVM if no
     extractor applies. ``thin`` may give the numbers of the only rows to keep of each batch.
+
+    A worker still holds one batch while it receives the next, so the batches are kept small too. Otherwise its memory
+    would grow with the number of large pages that lie together in a file.
     """
     send_code_with_tasks()
+    send_small_batches(pages.sparkSession)
     kept = [field for field in pages.schema if field.name != "html"]
     kept_names = [field.name for field in kept]
     added = StructType.fromDDL(listed(f"{extractor.column} {extractor.type}" for extractor in extractors))

@@ -55,6 +55,12 @@ def send_code_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(cataloom)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """End a batch for Python at about 8 MB. Spark has only a session setting for this; an explicit one stays."""
+    if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def allow_repeated_json_keys(spark: SparkSession) -> None:
     """Let the last of repeated JSON keys count. Spark has only a session setting for this; an explicit one stays."""
     if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None:

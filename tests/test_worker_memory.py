@@ -5,19 +5,27 @@ import sys
 import pytest
 
 from cataloom.functions import extractors
+from cataloom.operators import markup
 from cataloom.operators.cards import parse_list_pages
 from cataloom.plans import catalog, ingest
-from tests.support.frames import assert_rows
+from tests.support.frames import assert_rows, settings
 from tests.support.inputs import SITE, add_file, card, frame, list_page, listing, response, write_tables
 
 # The fields of all the crawl's 24,000 cards take more than twice as many.
 _MOST_OBJECTS = 150_000
+# The bulky crawl has three times as much markup.
+_MOST_BATCH_BYTES = 10_000_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def full_page(page: int) -> str:
     return list_page(*map(card, range(24 * page, 24 * page + 24)))
 
 
+def bulky_page(page: int, n_bytes: int = 100_000) -> str:
+    return f"<!--{'x' * n_bytes}-->{full_page(page)}"
+
+
 @pytest.fixture(scope="module")
 def crawl(tmp_path_factory):
     """A thousand list pages, which reach a worker as one batch. Two of them are wanted."""
@@ -46,6 +54,29 @@ def peak_objects(tmp_path, monkeypatch):
     return lambda: max(map(int, log.read_text().split()))
 
 
+@pytest.fixture(scope="module")
+def bulky_crawl(tmp_path_factory):
+    """List pages of 30 MB in all, which lie together in one file. Two of them are wanted."""
+    tables = write_tables(tmp_path_factory.mktemp("bulky-crawl"), listings=[listing(1, 2)])
+    add_file(tables, "responses", [response(page, f"/a?page={page}", bulky_page(page)) for page in range(300)])
+    return tables
+
+
+@pytest.fixture
+def largest_batch(spark, tmp_path, monkeypatch):
+    """Gives the bytes of the largest batch of pages that a worker has received, in a session that chose no size."""
+    log, portions = tmp_path / "batches", markup._portions
+
+    def watched_portions(batch, rows):
+        with log.open("a") as lines:
+            lines.write(f"{batch.nbytes}\n")
+        return portions(batch, rows)
+
+    monkeypatch.setattr(markup, "_portions", watched_portions)
+    spark.conf.unset(_BATCH_BYTES)
+    return lambda: max(map(int, log.read_text().split()))
+
+
 def test_portions_lose_no_page_and_cut_none(spark):
     rows = [response(page, f"/{page}", full_page(page)) for page in range(300)]
     rows += [response(300, "/0", list_page(*map(card, range(5000))), hour=1), response(301, "/1", None, 503, hour=1)]
@@ -85,3 +116,23 @@ def test_list_guess_accuracy_holds_few_pages_at_once(spark, crawl, peak_objects)
     verdicts = catalog.list_guess_accuracy(spark, crawl).select("field", "verdict", "n_records")
     assert_rows(verdicts, [("director", "unchecked", 48), ("writers", "unchecked", 48)])
     assert peak_objects() < _MOST_OBJECTS
+
+
+def test_a_page_larger_than_a_batch_stays_whole_and_the_last_attempt_counts_across_batches(spark, largest_batch):
+    rows = [response(0, "/0", full_page(3), hour=1), response(1, "/1", bulky_page(1, _MOST_BATCH_BYTES))]
+    parsed = parse_list_pages(frame(spark, "responses", [*rows, response(2, "/0", full_page(0))]).coalesce(1))
+    last_titles = parsed.selectExpr("url", "element_at(cards, -1).link_text")
+    assert_rows(last_titles, [(f"{SITE}/0", "Title 95"), (f"{SITE}/1", "Title 47")])
+    assert largest_batch() > _MOST_BATCH_BYTES
+
+
+def test_a_chosen_batch_size_stays(spark):
+    with settings(spark, {_BATCH_BYTES: "32m"}):
+        parse_list_pages(frame(spark, "responses", [response(0, "/0", full_page(0))]))
+        assert spark.conf.get(_BATCH_BYTES) == "32m"
+
+
+def test_enrich_cast_receives_large_pages_in_small_batches(spark, bulky_crawl, largest_batch):
+    casts = catalog.enrich_cast(spark, bulky_crawl).select("detail_url", "voice_actors")
+    assert_rows(casts, [(f"{SITE}/subject/{n}", []) for n in range(24, 72)])
+    assert largest_batch() < _MOST_BATCH_BYTES
