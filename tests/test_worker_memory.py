@@ -142,3 +142,9 @@ def test_ingest_stream_receives_large_pages_in_small_batches(spark, bulky_crawl,
     records = ingest.ingest_stream(spark, bulky_crawl).select("page", "rank")
     assert_rows(records, [(n // 24, n) for n in range(24, 72)])
     assert largest_batch() < _MOST_BATCH_BYTES
+
+
+def test_ingest_incremental_receives_large_pages_in_small_batches(spark, bulky_crawl, largest_batch):
+    records = ingest.ingest_incremental(spark, bulky_crawl).select("page", "rank")
+    assert_rows(records, [(n // 24, n) for n in range(24, 72)])
+    assert largest_batch() < _MOST_BATCH_BYTES
