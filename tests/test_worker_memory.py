@@ -148,3 +148,9 @@ def test_ingest_incremental_receives_large_pages_in_small_batches(spark, bulky_c
     records = ingest.ingest_incremental(spark, bulky_crawl).select("page", "rank")
     assert_rows(records, [(n // 24, n) for n in range(24, 72)])
     assert largest_batch() < _MOST_BATCH_BYTES
+
+
+def test_ingest_history_receives_large_pages_in_small_batches(spark, bulky_crawl, largest_batch):
+    runs = ingest.ingest_history(spark, bulky_crawl).select("n_completed", "n_records", "n_left_pending")
+    assert_rows(runs, [(2, 48, 0)])
+    assert largest_batch() < _MOST_BATCH_BYTES
