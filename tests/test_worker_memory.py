@@ -154,3 +154,9 @@ def test_ingest_history_receives_large_pages_in_small_batches(spark, bulky_crawl
     runs = ingest.ingest_history(spark, bulky_crawl).select("n_completed", "n_records", "n_left_pending")
     assert_rows(runs, [(2, 48, 0)])
     assert largest_batch() < _MOST_BATCH_BYTES
+
+
+def test_list_guess_accuracy_receives_large_pages_in_small_batches(spark, bulky_crawl, largest_batch):
+    verdicts = catalog.list_guess_accuracy(spark, bulky_crawl).select("field", "verdict", "n_records")
+    assert_rows(verdicts, [("director", "unchecked", 48), ("writers", "unchecked", 48)])
+    assert largest_batch() < _MOST_BATCH_BYTES
